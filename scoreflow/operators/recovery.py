@@ -1,0 +1,137 @@
+"""Second chances: replaying and repairing dead letters, and rescoring what was published."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from scoreflow.batch import Batch
+from scoreflow.functions.columns import all_of, column, digest
+from scoreflow.functions.payloads import encode_payload, parse_payload
+from scoreflow.operators.decode import (
+    ORIGIN,
+    PAYLOAD,
+    POSITION,
+    decode_messages,
+    decode_published,
+    origin,
+    position,
+)
+from scoreflow.operators.score import Scorer
+from scoreflow.sinks.topics import MessageSink, PredictionSink
+from scoreflow.sources.topic import Topic
+from scoreflow.storage import stored
+
+_PUBLISHED = "_published"
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """The earliest message with each distinct payload, and the number of its `copies`."""
+    first = F.min(F.struct("timestamp", *POSITION, "topic", "msg_key")).alias("first")
+    by_payload = messages.where(F.col("value").isNotNull()).groupBy("value")
+    return by_payload.agg(first, F.count("*").alias("copies")).select("first.*", "value", "copies")
+
+
+def replay(
+    dead_letters: DataFrame, published: DataFrame, scorer: Scorer, output: Topic, errors: Topic
+) -> DataFrame:
+    """Publish a prediction for each sound payload of `dead_letters` that has none yet.
+
+    A payload has one if a labelled message with its id and features is in `published` or, from an
+    earlier replay, in `output`. Payloads that still cannot be scored go to `errors` unless they are
+    there already, so running this again writes nothing more.
+
+    Returns a row per distinct payload: its first position, `copies`, `id`, `outcome` ('replayed',
+    'already_published' or 'still_invalid') and, if replayed, `prediction_label`.
+    """
+    spark = dead_letters.sparkSession
+    known = published.select("value", "timestamp").unionByName(
+        output.read(spark).select("value", "timestamp")
+    )
+    payloads = stored(_mark_published(scorer.decode(first_copies(dead_letters)), known, scorer))
+    pending = payloads.where(~F.col(_PUBLISHED)).drop(_PUBLISHED)
+    outcome = scorer.split(pending, scorer.score(pending))
+
+    batch = Batch.single()
+    set_aside = errors.read(spark).select("value")
+    MessageSink(errors)(outcome.dead_letters.join(set_aside, "value", "left_anti"), batch)
+    PredictionSink(output)(outcome.predictions, batch)
+
+    labels = outcome.predictions.select(*position(), "prediction_label", F.lit(True).alias("new"))
+    verdict = (
+        F.when(F.col(_PUBLISHED), "already_published")
+        .when(F.col("new"), "replayed")
+        .otherwise("still_invalid")
+    )
+    return (
+        payloads.select(*position(), origin("copies"), "id", _PUBLISHED)
+        .join(labels, list(POSITION), "left")
+        .select(*POSITION, "copies", "id", verdict.alias("outcome"), "prediction_label")
+    )
+
+
+def _mark_published(decoded: DataFrame, published: DataFrame, scorer: Scorer) -> DataFrame:
+    """Records are compared by digest, so the texts of the large published side are not shuffled."""
+    fields = scorer.schema.fieldNames()
+    records = (
+        _labelled(published, scorer.schema)
+        .select(digest(encode_payload(fields)).alias("_record"), F.lit(True).alias(_PUBLISHED))
+        .distinct()
+    )
+    # Incomplete records would all look alike and meet in one task, so they go by their payload.
+    content = F.when(_filled(fields), encode_payload(fields)).otherwise(
+        F.concat(F.lit(b"incomplete "), F.col(PAYLOAD).cast("binary"))
+    )
+    marked = decoded.withColumn("_record", digest(content)).join(records, "_record", "left")
+    return marked.withColumn(_PUBLISHED, F.col(_PUBLISHED).isNotNull()).drop("_record")
+
+
+def repair(
+    dead_letters: DataFrame, schema: StructType, text_field: str, other_names: Sequence[str]
+) -> DataFrame:
+    """Decode anew, more forgivingly, the messages that do not yield every field of `schema`.
+
+    `id` may have 64 bits and be a string of digits. `text_field` may go by any of `other_names`;
+    the first that holds a value counts, and `origin("text_key")` says which that was. The result is
+    a decoded frame, in which what is beyond repair is still null.
+    """
+    names = [text_field, *other_names]
+    broken = decode_messages(dead_letters, schema).where(~_filled(schema.fieldNames()))
+
+    # The keys may differ by case alone, which column names cannot, so they are taken by number.
+    as_text = StructType([StructField(name, StringType()) for name in ["id", *names]])
+    candidates = [f"_text_{number}" for number in range(len(names))]
+    texts = F.inline(F.array(parse_payload(F.col(PAYLOAD), as_text)))
+    reread = broken.select("*", texts.alias("_id_text", *candidates))
+
+    literal_id = parse_payload(F.col(PAYLOAD), StructType().add("id", "long"))["id"]
+    quoted_id = F.when(F.col("_id_text").rlike(r"^[0-9]+\z"), F.col("_id_text").try_cast("bigint"))
+    used = [F.when(F.col(text).isNotNull(), name) for text, name in zip(candidates, names)]
+    repairs = {
+        "id": F.coalesce(F.col("id").cast("bigint"), quoted_id, literal_id),
+        text_field: F.coalesce(*candidates),
+        ORIGIN: F.col(ORIGIN).withField("text_key", F.coalesce(*used)),
+    }
+    return reread.withColumns(repairs).drop("_id_text", *candidates)
+
+
+def rescore(published: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score the records inside published predictions again, and mark where the label `changed`."""
+    records = _labelled(published, scorer.schema).withColumnRenamed("prediction_label", "old_label")
+    changed = ~F.col("prediction_label").eqNullSafe(F.col("old_label"))
+    return scorer.apply(records).select(
+        *position(), "id", "old_label", "prediction", "prediction_label", changed.alias("changed")
+    )
+
+
+def _labelled(published: DataFrame, schema: StructType) -> DataFrame:
+    """The published messages that hold every field of `schema` and a label."""
+    with_label = StructType(list(schema)).add("prediction_label", "string")
+    return decode_published(published, with_label).where(_filled(with_label.fieldNames()))
+
+
+def _filled(names: Sequence[str]) -> Column:
+    return all_of(column(name).isNotNull() for name in names)
