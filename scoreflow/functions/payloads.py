@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreflow.functions.columns import column
+from scoreflow.functions.columns import quoted
 
 _UNREADABLE = "_unreadable"
 _READ_OPTIONS = {
@@ -51,4 +51,4 @@ def payload_keys(payload: Column) -> Column:
 
 def encode_payload(names: Iterable[str]) -> Column:
     """The named columns as one compact UTF-8 JSON object, with times in UTC milliseconds."""
-    return F.to_json(F.struct(*map(column, names)), _WRITE_OPTIONS).cast("binary")
+    return F.to_json(F.struct(*map(quoted, names)), _WRITE_OPTIONS).cast("binary")

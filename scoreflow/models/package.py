@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from scoreflow.models.config import PackageConfig, PackageError
 from scoreflow.storage import StoragePath
@@ -40,9 +40,7 @@ class ModelPackage:
         Raises `PackageError` if model and config disagree or the model emits no `prediction`.
         """
         fields = self.config.record_schema().add("timestamp", "timestamp")
-        no_records = spark.range(0).select(
-            *(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-        )
+        no_records = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(fields))))
         try:
             schema = self.model.transform(no_records).schema
         except PySparkException as error:
@@ -71,14 +69,12 @@ class ModelDirectory:
         return self._root.names()
 
     def load(self, name: str) -> ModelPackage:
-        """Read the package called `name` and check that its model and config agree."""
+        """Read the package called `name`. A `Scorer` checks its model against its config."""
         folder = self._folder(name)
         if not (folder / CONFIG_FILE).exists():
             raise PackageError(f"no package {name!r} with a {CONFIG_FILE} in {self._root}")
         config = PackageConfig.from_json((folder / CONFIG_FILE).read_text())
-        package = ModelPackage(name, config, PipelineModel.load(str(folder)))
-        package.output_schema(self._spark)
-        return package
+        return ModelPackage(name, config, PipelineModel.load(str(folder)))
 
     def save(self, package: ModelPackage) -> None:
         """Add a package. It appears whole or not at all, and never replaces another."""

@@ -2,8 +2,8 @@
 
 The table has the columns `term`, `class_index` and `weight`, with the intercepts under the empty
 term. A class's score is its intercept plus its weight for every token occurrence. The model adds
-`rawPrediction` (the scores), `probability` (their softmax) and `prediction` (the class with the
-highest score, the lowest on a tie).
+`TOKENS`, `rawPrediction` (the scores), `probability` (their softmax) and `prediction` (the class
+with the highest score, the lowest on a tie).
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def linear_text_model(
     """
     table = fetch_if_small(weights.select("term", "class_index", "weight"), max_broadcast_weights)
     if table is None:
-        return PipelineModel([TermTableModel.from_weights(text_column, weights)])
+        return PipelineModel([tokenizer(text_column), TermTableModel.from_weights(text_column, weights)])
     terms, matrix = _weight_matrix(table)
     counter = _term_counter(weights.sparkSession, terms)
     return PipelineModel([tokenizer(text_column), counter, _softmax_classifier(matrix)])

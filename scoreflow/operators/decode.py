@@ -6,14 +6,26 @@ Those have private names, so a model may have features called `value`, `topic` o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from scoreflow.functions.columns import column
+from scoreflow.functions.columns import column, quoted
 from scoreflow.functions.payloads import parse_payload
 from scoreflow.functions.times import parse_instant
 
+ENVELOPE_TYPES = {
+    "topic": "string",
+    "partition_id": "bigint",
+    "msg_offset": "bigint",
+    "msg_key": "string",
+    "value": "binary",
+    "timestamp": "timestamp",
+}
+"""The columns of a message in any kind of topic."""
+
 ORIGIN = "_origin"
 """A struct of the message's columns other than its payload: topic, position, key and time."""
 
@@ -25,22 +37,15 @@ POSITION = ("partition_id", "msg_offset")
 
 POSITION_SCHEMA = StructType([StructField(name, LongType()) for name in POSITION])
 
-_OPTIONAL_COLUMNS = {
-    "topic": "string",
-    "partition_id": "bigint",
-    "msg_offset": "bigint",
-    "msg_key": "string",
-}
-
 
 def origin(name: str) -> Column:
     """The column `name` of the message that a decoded row came from."""
     return F.col(f"{ORIGIN}.{name}")
 
 
-def position() -> list[Column]:
+def position() -> list[str]:
     """`partition_id` and `msg_offset` of the message that a decoded row came from."""
-    return [origin(name) for name in POSITION]
+    return [f"{ORIGIN}.{name}" for name in POSITION]
 
 
 def record_names(decoded: DataFrame) -> list[str]:
@@ -48,9 +53,10 @@ def record_names(decoded: DataFrame) -> list[str]:
     return [name for name in decoded.columns if name not in (ORIGIN, PAYLOAD)]
 
 
-def with_position(decoded: DataFrame) -> DataFrame:
-    """A plain table: each row's position, followed by its own columns."""
-    return decoded.select(*position(), *map(column, record_names(decoded)))
+def flatten(decoded: DataFrame, origin_columns: Sequence[str] = POSITION) -> DataFrame:
+    """A plain table: some columns of each row's message, if it has one, followed by its own."""
+    from_message = [f"{ORIGIN}.{name}" for name in origin_columns if ORIGIN in decoded.columns]
+    return decoded.select(*from_message, *map(quoted, record_names(decoded)))
 
 
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -59,10 +65,10 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     The fields are flattened by a generator, which Catalyst does not push filters through. With a
     plain projection, each later null check would get its own copy of the JSON parse.
     """
-    present = [column(name) for name in messages.columns if name != "value"]
+    present = [quoted(name) for name in messages.columns if name != "value"]
     absent = [
         F.lit(None).cast(kind).alias(name)
-        for name, kind in _OPTIONAL_COLUMNS.items()
+        for name, kind in ENVELOPE_TYPES.items()
         if name not in messages.columns
     ]
     return messages.select(
@@ -73,6 +79,11 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def raw_messages(decoded: DataFrame) -> DataFrame:
+    """The messages that `decode_messages` was given."""
+    return decoded.select(f"{ORIGIN}.*", F.col(PAYLOAD).alias("value"))
+
+
 def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per message of a predictions topic.
 
@@ -83,7 +94,7 @@ def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
     as_sent = StructType(
         [StructField(field.name, StringType()) if field.name in times else field for field in schema]
     )
-    envelope = [column(name) for name in messages.columns if name != "value"]
+    envelope = [quoted(name) for name in messages.columns if name != "value"]
     decoded = messages.select(
         F.inline(F.array(parse_payload(F.col("value"), as_sent))),
         F.struct(*envelope).alias(ORIGIN),

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.columns import all_of, column
+from scoreflow.functions.columns import all_of, column, quoted
 from scoreflow.functions.labels import LabelDictionary, LabelRule
 from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelPackage
@@ -77,7 +77,7 @@ class Scorer:
         # The generator stops filters on the label from being pushed below the model, where they
         # would run it a second time.
         predicted = self._transform(records, ["prediction", *keep]).select(
-            *map(column, [*records.columns, *keep]),
+            *map(quoted, [*records.columns, *keep]),
             F.explode(F.array("prediction")).alias("prediction"),
         )
         return predicted.withColumn("prediction_label", self._label)
@@ -92,7 +92,7 @@ class Scorer:
 
     def predictions(self, scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The labelled rows of `scored` with the published fields, and their origin if known."""
-        columns = [column(name) for name in [*self.prediction_schema.fieldNames(), *keep]]
+        columns = [quoted(name) for name in [*self.prediction_schema.fieldNames(), *keep]]
         if ORIGIN in scored.columns:
             stamped = F.col(ORIGIN).withField("package_name", F.lit(self.package.name))
             columns.append(stamped.alias(ORIGIN))

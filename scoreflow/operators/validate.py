@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +47,23 @@ class Validator:
         self._incomplete = any_of(self._null.values())
         self.accepts: Column = ~(self._incomplete | any_of(self._out_of_range.values()))
 
+    @cached_property
     def record_reason(self) -> Column:
         """Why a typed record is refused, or null if it is accepted."""
         return F.when(self._incomplete, Reason.INVALID_FIELDS).when(
             ~self.accepts, Reason.NON_FINITE
         )
 
+    @cached_property
     def message_reason(self) -> Column:
         """Why a decoded message is refused, or null if it is accepted."""
         return (
             F.when(F.col(PAYLOAD).isNull(), Reason.NULL_PAYLOAD)
             .when(all_of(self._null[name] for name in self._fields), Reason.MALFORMED_JSON)
-            .otherwise(self.record_reason())
+            .otherwise(self.record_reason)
         )
 
+    @cached_property
     def faulty_fields(self) -> Column:
         """The null fields or, failing those, the refused numbers, as names joined by commas."""
         return F.when(self._incomplete, _names_where(self._null)).otherwise(
@@ -68,13 +72,13 @@ class Validator:
 
     def refused_records(self, records: DataFrame) -> DataFrame:
         """The typed records that are refused, each with a `reason` and a `detail`."""
-        verdict = {"reason": self.record_reason(), "detail": self.faulty_fields()}
+        verdict = {"reason": self.record_reason, "detail": self.faulty_fields}
         return records.where(~self.accepts).withColumns(verdict)
 
     def dead_letters(self, decoded: DataFrame) -> DataFrame:
         """The dead letters of the refused messages in `decoded`."""
         refused = decoded.where(~self.accepts)
-        return as_dead_letters(refused, self.message_reason(), self.faulty_fields())
+        return as_dead_letters(refused, self.message_reason, self.faulty_fields)
 
 
 def valid_records(

@@ -1 +1,31 @@
-"""Ready-made jobs over a data folder. Each is a function of (spark, data_dir) to a DataFrame."""
+"""Ready-made jobs over a data folder. Each is a function of (spark, data_dir) to a DataFrame.
+
+The `.sql` files state the results of some of them in DuckDB's SQL, as an independent check.
+"""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def find_jobs() -> dict[str, Job]:
+    """Every job of this package, by name."""
+    modules = [import_module(f"{__name__}.{entry.name}") for entry in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def read_sql(name: str) -> str:
+    """The text of the `.sql` file called `name`."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
-from scoreflow.operators.decode import PAYLOAD, decode_messages, origin, position, with_position
+from scoreflow.operators.decode import PAYLOAD, decode_messages, flatten, origin, position
 from scoreflow.operators.validate import Validator, valid_records
 from scoreflow.plans.workspace import COMMENTS, Workspace
 from scoreflow.sinks.files import AppendTable
@@ -33,7 +33,7 @@ def keep_valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature messages that have all that a package declares; their other fields may be bad."""
     work = Workspace(spark, data_dir)
     schema = work.catalog.config("tier_slim").record_schema()
-    return with_position(valid_records(work.messages("feature_messages"), schema))
+    return flatten(valid_records(work.messages("feature_messages"), schema))
 
 
 def write_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from scoreflow.operators.decode import (
     POSITION,
     decode_messages,
     decode_published,
+    flatten,
     origin,
     position,
-    with_position,
 )
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite, Reason
@@ -50,7 +50,7 @@ def score_saved_package(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install a package as a folder, and score with what loading it by name gives back."""
     work = Workspace(spark, data_dir)
     scorer = Scorer(spark, work.install(work.catalog.load("mood_v2")))
-    return with_position(scorer.predict(work.messages("messages")))
+    return flatten(scorer.predict(work.messages("messages")))
 
 
 def score_wide_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, QuantileDiscretizer, RegexTokenizer
+from pyspark.ml.feature import (
+    QuantileDiscretizer,
+    RegexTokenizer,
+    SQLTransformer,
+    StandardScaler,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.models.config import PackageConfig
@@ -17,24 +23,28 @@ from scoreflow.plans.workspace import Workspace
 def score_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an unsupervised pipeline on each input topic, export both and serve them by name.
 
-    One clusters texts into themes and predicts an integer that is its own label. The other predicts
-    the quartile of an amount, as a double that a dictionary labels. Returns a row per message.
+    One ranks texts by their number of words, as a double that a dictionary labels. The other
+    clusters measurements and predicts an integer that is its own label. Returns a row per message.
     """
     work = Workspace(spark, data_dir)
-    themes = [
+    lengths = [
         RegexTokenizer(inputCol="clean_text", outputCol="words"),
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 12),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=8, maxIter=10, seed=7),
+        SQLTransformer(statement="SELECT *, size(words) AS n_words FROM __THIS__"),
+        QuantileDiscretizer(numBuckets=3, inputCol="n_words", outputCol="prediction"),
     ]
-    _export(work, "themes", "messages", PackageConfig({"clean_text": "STRING"}), themes)
-
-    quartiles = [QuantileDiscretizer(numBuckets=4, inputCol="feature_b", outputCol="prediction")]
-    sizes = PackageConfig({"feature_b": "DOUBLE"}, {0: "tiny", 1: "small", 2: "large", 3: "huge"})
-    _export(work, "sizes", "feature_messages", sizes, quartiles)
+    config = PackageConfig({"clean_text": "STRING"}, {0: "terse", 1: "plain", 2: "wordy"})
+    _export(work, "lengths", "messages", config, lengths)
+
+    config = PackageConfig({"feature_c": "DOUBLE", "feature_d": "INTEGER"})
+    clusters = [
+        VectorAssembler(inputCols=config.features, outputCol="measured"),
+        StandardScaler(inputCol="measured", outputCol="features", withMean=True),
+        KMeans(k=3, initMode="random", maxIter=8, seed=7),
+    ]
+    _export(work, "clusters", "feature_messages", config, clusters)
 
-    return serve_together(work, work.models, {"messages": "themes", "feature_messages": "sizes"})
+    packages = {"messages": "lengths", "feature_messages": "clusters"}
+    return serve_together(work, work.models, packages)
 
 
 def _export(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreflow.functions.columns import column, is_finite, quoted, sql_double
 from scoreflow.functions.text import tokens
 from scoreflow.functions.times import utc_day
-from scoreflow.models.text import linear_text_model
+from scoreflow.models.text import TOKENS, linear_text_model
 from scoreflow.operators.ranking import cumulative_counts
 
 N_BINS = 10
@@ -49,7 +49,7 @@ def daily_coverage(records: DataFrame, text_column: str, terms: DataFrame) -> Da
     counted = linear_text_model(text_column, weights).transform(texts)
     per_message = counted.select(
         utc_day(F.col("timestamp")).alias("day"),
-        F.size(tokens(text_column)).alias("n_tokens"),
+        F.size(TOKENS).alias("n_tokens"),
         vector_to_array(F.col("rawPrediction"))[1].cast("bigint").alias("n_known"),
     )
     n_unknown = F.sum("n_tokens") - F.sum("n_known")

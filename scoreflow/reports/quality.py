@@ -20,7 +20,7 @@ def reasons_by_day(dead_letters: DataFrame, schema: StructType) -> DataFrame:
 
     A payload that has nothing wrong with it can only have been part of a failed batch.
     """
-    reason = F.coalesce(Validator(schema).message_reason(), F.lit(Reason.BATCH_FAILURE))
+    reason = F.coalesce(Validator(schema).message_reason, F.lit(Reason.BATCH_FAILURE))
     counts = (
         decode_messages(dead_letters, schema)
         .groupBy(utc_day(F.col("timestamp")).alias("day"), reason.alias("reason"))

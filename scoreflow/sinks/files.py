@@ -10,22 +10,25 @@ from pyspark.sql.types import StructType
 
 from scoreflow.batch import Batch
 from scoreflow.functions.times import utc_day
-from scoreflow.operators.decode import ORIGIN, POSITION_SCHEMA, with_position
+from scoreflow.operators.decode import POSITION, POSITION_SCHEMA, flatten
 from scoreflow.storage import StoragePath
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Typed rows in any file format that Spark writes, with one folder per batch."""
+    """Typed rows in any file format that Spark writes, with one folder per batch.
+
+    Rows that came from messages begin with the `origin_columns` of those.
+    """
 
     path: str
     file_format: str = "parquet"
+    origin_columns: tuple[str, ...] = POSITION
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        if ORIGIN in rows.columns:
-            rows = with_position(rows)
+        writer = flatten(rows, self.origin_columns).write.format(self.file_format)
         folder = StoragePath(rows.sparkSession, f"{self.path}/batch-{batch}")
-        folder.create_once(lambda draft: rows.write.format(self.file_format).save(str(draft)))
+        folder.create_once(lambda draft: writer.save(str(draft)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.file_format).option("recursiveFileLookup", True)
@@ -43,7 +46,7 @@ class DailyFolders:
     path: str
 
     def __call__(self, predictions: DataFrame, batch: Batch) -> None:
-        rows = with_position(predictions).withColumns(
+        rows = flatten(predictions).withColumns(
             {"day": utc_day(F.col("timestamp")), "label": F.url_encode("prediction_label")}
         )
         # Few files per folder, while a crowded day and label is still split over several tasks.

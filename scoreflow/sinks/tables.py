@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
 from scoreflow.functions.columns import column
-from scoreflow.operators.decode import ORIGIN, POSITION, with_position
+from scoreflow.operators.decode import POSITION, flatten
 from scoreflow.storage import StoragePath
 
 # A reader has this many batches to finish before the parts that it reads may be removed.
@@ -49,9 +49,7 @@ class SnapshotTable:
         if any(old.stream == batch.stream and old.number >= batch.number for _, old in parts):
             return
         part = _Part(parts[-1].version + 1 if parts else 1, batch)
-        if ORIGIN in rows.columns:
-            rows = with_position(rows)
-        content = self._content(rows, part.version, parts)
+        content = self._content(flatten(rows), part.version, parts)
         if (root / str(part)).create_once(lambda draft: content.write.parquet(str(draft))):
             self._own_parts.append(part)
         self._remove_superseded(root, part.version)

@@ -1,4 +1,4 @@
-"""Sinks that write to a topic, and the one that writes to the console."""
+"""Sinks that write to a topic, and those that write to the console."""
 
 from __future__ import annotations
 
@@ -43,14 +43,13 @@ def prediction_messages(predictions: DataFrame) -> DataFrame:
     """Predictions as messages without a key, stamped with the time of publishing.
 
     The payload holds the prediction's own fields and nothing else. Where it came from travels
-    beside it: the input's topic and position, its key as `producer`, and `package_name`.
+    beside it: the input's topic and position, and `package_name`.
     """
     return predictions.select(
         origin("topic"),
         *position(),
         encode_payload(record_names(predictions)).alias("value"),
         F.current_timestamp().alias("timestamp"),
-        origin("msg_key").alias("producer"),
         origin("package_name"),
     )
 
@@ -60,3 +59,9 @@ def preview(rows: DataFrame, batch: Batch | None = None) -> DataFrame:
     rows = rows.drop(ORIGIN)
     rows.show(PREVIEW_ROWS)
     return rows
+
+
+def print_rows(rows: DataFrame, batch: Batch | None = None) -> None:
+    """Print every row, for a person who follows a topic in a terminal."""
+    for row in rows.drop(ORIGIN).toLocalIterator():
+        print(", ".join(f"{name}: {value}" for name, value in row.asDict().items()), flush=True)

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
-from scoreflow.operators.decode import POSITION
+from scoreflow.operators.decode import ENVELOPE_TYPES, POSITION
 from scoreflow.operators.partitioning import broadcast_if_small, spread_small_input
 from scoreflow.sources.topic import ENVELOPE, Start
 from scoreflow.storage import StoragePath
 
+# Scoring is slow per byte, so readers must be able to split a file finely to share it out evenly.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -59,7 +62,7 @@ class FolderTopic:
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
         def write(draft: StoragePath) -> None:
-            writer = self._enveloped(messages).write
+            writer = self._enveloped(messages).write.option("parquet.block.size", _ROW_GROUP_BYTES)
             writer.option("maxRecordsPerFile", self.file_messages or 0).parquet(str(draft))
 
         self._folder_of(messages.sparkSession, batch).create_once(write)
@@ -90,8 +93,7 @@ class FolderTopic:
         """The most messages that any file holds."""
         if self.file_messages is not None:
             return self.file_messages
-        counts = self._scan(spark).groupBy("_metadata.file_path").count()
-        return counts.agg(F.max("count")).first()[0] or 0
+        return self._scan(spark).agg(F.max("_metadata.row_index") + 1).first()[0] or 0
 
     def _scan(self, spark: SparkSession, schema: str = ENVELOPE) -> DataFrame:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
@@ -118,12 +120,11 @@ class FolderTopic:
         """`messages` with the envelope's types, and with positions if they came without."""
         if "msg_offset" not in messages.columns:
             messages = self._numbered(messages)
-        return messages.withColumns(
-            {
-                "value": F.col("value").cast("binary"),
-                "timestamp": F.col("timestamp").try_cast("timestamp"),
-            }
-        )
+        types = dict(messages.dtypes)
+        for name, wanted in ENVELOPE_TYPES.items():
+            if types.get(name, wanted) != wanted:
+                messages = messages.withColumn(name, F.col(name).try_cast(wanted))
+        return messages
 
     def _numbered(self, messages: DataFrame) -> DataFrame:
         """Give new messages the next free offsets. Each task appends to a partition of its own."""

@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 from scoreflow.batch import Batch
 from scoreflow.functions.columns import column
 from scoreflow.functions.payloads import encode_payload
+from scoreflow.operators.decode import ENVELOPE_TYPES
 
-ENVELOPE = (
-    "topic string, partition_id bigint, msg_offset bigint, "
-    "msg_key string, value binary, timestamp timestamp"
-)
-"""The columns of a message, wherever it is kept."""
+ENVELOPE = ", ".join(f"{name} {kind}" for name, kind in ENVELOPE_TYPES.items())
 
 Start = Literal["earliest", "latest"] | int | Mapping[int, int]
 """Where a new stream begins: at either end, at one offset everywhere, or at one per partition."""

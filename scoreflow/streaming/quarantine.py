@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ _MAX_CAUSE_LENGTH = 1_000
 Trial = Callable[[DataFrame], str | None]
 """Scores decoded messages and returns why that failed, or None if it did not."""
 
+FailedBlocks = list[tuple[int, str]]
+"""The hash of each failed block, with its cause."""
+
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -40,23 +44,28 @@ class Quarantine:
     block_size: int | None = None
     known_failure: Callable[[StructType], Column] | None = None
 
-    def mark(self, decoded: DataFrame, scorer: Scorer, trial: Trial) -> DataFrame:
-        """Add `CAUSE` to a micro-batch that failed: why the row's block fails, or null."""
-        offset = origin("msg_offset")
-        first_offset = offset - F.pmod(offset, F.lit(self.block_size))
-        blocks = decoded.withColumn(_BLOCK, F.xxhash64(origin("partition_id"), first_offset))
-        marked = blocks.withColumn(CAUSE, F.lit(None).cast("string"))
-        if self.known_failure is not None:
-            causes = scorer.accepted(blocks).select(
-                _BLOCK, self.known_failure(scorer.schema).alias("cause")
-            )
-            marked = _with_causes(marked, causes.dropna().groupBy(_BLOCK).agg(F.min("cause")))
-        found = list(_failing_blocks(marked.where(F.col(CAUSE).isNull()), trial))
+    def search(self, decoded: DataFrame, scorer: Scorer, trial: Trial) -> FailedBlocks:
+        """The blocks of a failed micro-batch that fail although `known_failure` clears them."""
+        suspects = self._mark_known(decoded, scorer).where(F.col(CAUSE).isNull())
+        return list(_bisect(suspects, trial))
+
+    def mark(self, decoded: DataFrame, scorer: Scorer, found: FailedBlocks) -> DataFrame:
+        """Add `CAUSE`: why the row's block fails, as known or as `search` found it, or null."""
+        marked = self._mark_known(decoded, scorer)
         if found:
             causes = decoded.sparkSession.createDataFrame(found, "block bigint, cause string")
             marked = _with_causes(marked, causes)
         return marked.drop(_BLOCK)
 
+    def _mark_known(self, decoded: DataFrame, scorer: Scorer) -> DataFrame:
+        offset = origin("msg_offset")
+        block = F.xxhash64(origin("partition_id"), offset - F.pmod(offset, F.lit(self.block_size)))
+        marked = decoded.withColumns({_BLOCK: block, CAUSE: F.lit(None).cast("string")})
+        if self.known_failure is None:
+            return marked
+        causes = scorer.accepted(marked).select(_BLOCK, self.known_failure(scorer.schema).alias("why"))
+        return _with_causes(marked, causes.dropna().groupBy(_BLOCK).agg(F.min("why")))
+
 
 def non_finite_failure(schema: StructType) -> Column:
     """The `known_failure` of a model that cannot score NaN or infinite features."""
@@ -69,15 +78,15 @@ def describe(error: Exception) -> str:
         root = error.java_exception
         while root.getCause() is not None:
             root = root.getCause()
-        text = root.toString()
+        report = root.toString()
     else:
-        text = f"{type(error).__name__}: {error}".split("JVM stacktrace:")[0]
-    lines = text.strip().splitlines()
-    # A Python traceback ends with its cause, where other reports begin with it.
-    return (lines[-1] if "Traceback" in text else " ".join(lines))[:_MAX_CAUSE_LENGTH]
+        report = f"{type(error).__name__}: {error}"
+    # If Python code failed, the cause is the first line after the frames of its traceback.
+    raised = re.findall(r"Traceback \(most recent call last\):\n(?: .*\n)+(.*)", report)
+    return (raised[-1] if raised else report.splitlines()[0])[:_MAX_CAUSE_LENGTH]
 
 
-def _failing_blocks(suspects: DataFrame, trial: Trial) -> Iterator[tuple[int, str]]:
+def _bisect(suspects: DataFrame, trial: Trial) -> Iterator[tuple[int, str]]:
     cause = trial(suspects)
     if cause is None:
         return
@@ -86,8 +95,8 @@ def _failing_blocks(suspects: DataFrame, trial: Trial) -> Iterator[tuple[int, st
         yield low, cause
         return
     in_lower_half = F.col(_BLOCK) <= (low + high) // 2
-    yield from _failing_blocks(suspects.where(in_lower_half), trial)
-    yield from _failing_blocks(suspects.where(~in_lower_half), trial)
+    yield from _bisect(suspects.where(in_lower_half), trial)
+    yield from _bisect(suspects.where(~in_lower_half), trial)
 
 
 def _with_causes(marked: DataFrame, causes: DataFrame) -> DataFrame:

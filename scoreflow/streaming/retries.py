@@ -6,12 +6,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.columns import digest
-from scoreflow.operators.decode import ORIGIN, PAYLOAD, origin, position
-from scoreflow.operators.score import Scorer
+from scoreflow.operators.decode import PAYLOAD, origin, position
 
 # The set of messages seen grows without end, so it is kept on disk and checkpointed as changes.
 STATE_SETTINGS = {
@@ -21,21 +20,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FINGERPRINT = "_fingerprint"
 
-def drop_retries(messages: DataFrame, scorer: Scorer) -> DataFrame:
-    """Keep one of each set of valid messages with the same key, timestamp and payload.
+
+def drop_retries(decoded: DataFrame, valid: Column) -> DataFrame:
+    """Keep one of each set of `valid` messages with the same key, timestamp and payload.
 
     Invalid messages all stay, so each reaches the errors output. In a stream, copies are recognised
     however far apart they arrive: there is no watermark, and the state holds a SHA-256 per message.
     """
-    content = F.struct(origin("msg_key"), F.unix_micros("timestamp"), F.sha2(PAYLOAD, 256))
-    identity = F.when(scorer.validator.accepts, F.to_json(content)).otherwise(
-        F.concat_ws(" ", *position())
-    )
-    marked = scorer.decode(messages).select(
-        f"{ORIGIN}.*", F.col(PAYLOAD).alias("value"), digest(identity).alias("fingerprint")
-    )
-    return _drop_nearby_copies(marked).dropDuplicates(["fingerprint"]).drop("fingerprint")
+    # The JSON ends unambiguously, so no key or time can run into the payload.
+    sender = F.to_json(F.struct(origin("msg_key"), F.unix_micros("timestamp").alias("at")))
+    content = F.concat(sender.cast("binary"), F.col(PAYLOAD).cast("binary"))
+    identity = F.when(valid, content).otherwise(F.concat_ws(" ", *position()).cast("binary"))
+    marked = decoded.withColumn(_FINGERPRINT, digest(identity))
+    return _drop_nearby_copies(marked).dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
 
 
 def _drop_nearby_copies(marked: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def _drop_nearby_copies(marked: DataFrame) -> DataFrame:
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fingerprints = batch["fingerprint"]
+            fingerprints = batch[_FINGERPRINT]
             yield batch.take(pc.index_in(pc.unique(fingerprints), fingerprints))
 
     return marked.mapInArrow(first_copies, marked.schema)

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreflow.batch import Batch, Sink
 from scoreflow.models.package import PackageStore
+from scoreflow.operators.decode import raw_messages
 from scoreflow.operators.score import Outcome, Scorer, ScoringOptions
 from scoreflow.operators.validate import Reason, as_dead_letters
 from scoreflow.session import cached
 from scoreflow.streaming import retries
 from scoreflow.streaming.quarantine import CAUSE, Quarantine, describe
 from scoreflow.streaming.subscription import Subscription, await_all
+from scoreflow.streaming.verdicts import Verdict, VerdictLog
 
 log = logging.getLogger(__name__)
 
+# Cached payloads are all different, so the search for a dictionary encoding only costs time.
+_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclass(frozen=True)
 class Route:
@@ -48,85 +55,109 @@ def start_service(
     spark: SparkSession, packages: PackageStore, *routes: Route
 ) -> list[StreamingQuery]:
     """Start a stream for each route. All packages are loaded and checked before any is started."""
-    scorers = [Scorer(spark, packages.load(route.package), route.options) for route in routes]
+    servers = [_RouteServer(spark, packages, route) for route in routes]
     with ExitStack() as on_failure:
         queries = []
-        for route, scorer in zip(routes, scorers):
-            queries.append(_start_route(spark, route, scorer))
+        for server in servers:
+            queries.append(server.start())
             on_failure.callback(queries[-1].stop)
         on_failure.pop_all()
     return queries
 
 
-def _start_route(spark: SparkSession, route: Route, scorer: Scorer) -> StreamingQuery:
-    log.info("serving package %s, which reads %s", route.package, scorer.schema.simpleString())
-    server = _BatchServer(spark, route, scorer)
-    if not route.drop_retries:
-        return route.source.feed(spark, server)
-    return route.source.feed(
-        spark,
-        server,
-        plan=lambda messages: retries.drop_retries(messages, scorer),
-        settings=retries.STATE_SETTINGS,
-    )
-
-
-class _BatchServer:
-    """Scores one micro-batch at a time and delivers it.
+class _RouteServer:
+    """Scores the micro-batches of one route and delivers them.
 
     A batch is scored completely before anything is written. That tells the two kinds of failure
     apart: the model's lead to quarantine with nothing published, while an output's stop the stream,
     so that the batch is replayed after a restart rather than lost.
     """
 
-    def __init__(self, spark: SparkSession, route: Route, scorer: Scorer):
+    def __init__(self, spark: SparkSession, packages: PackageStore, route: Route):
         self._spark = spark
+        self._packages = packages
         self._route = route
-        self._scorer = scorer
+        self._scorer = self._load(route.package)
+        self._verdicts = VerdictLog(spark, route.source.checkpoint)
+
+    def start(self) -> StreamingQuery:
+        log.info("serving %s with %s", self._scorer.schema.simpleString(), self._route.package)
+        settings = {**_SETTINGS, **(retries.STATE_SETTINGS if self._route.drop_retries else {})}
+        return self._route.source.feed(self._spark, self._serve, self._decode, settings=settings)
 
-    def __call__(self, messages: DataFrame, batch: Batch) -> None:
+    def _load(self, package: str) -> Scorer:
+        return Scorer(self._spark, self._packages.load(package), self._route.options)
+
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        decoded = self._scorer.decode(messages)
+        if self._route.drop_retries:
+            return retries.drop_retries(decoded, self._scorer.validator.accepts)
+        return decoded
+
+    def _serve(self, decoded: DataFrame, batch: Batch) -> None:
         with ExitStack() as caches:
-            decoded = caches.enter_context(cached(self._scorer.decode(messages)))
-            try:
-                outcome = self._score(decoded, caches)
-            except Exception as error:
-                if self._route.quarantine is None:
-                    raise
-                outcome = self._quarantine(decoded, batch, self._cause(error, batch), caches)
+            work = _Scoring(self._scorer, caches.enter_context(cached(decoded)), caches)
+            verdict = self._verdicts.settle(batch, lambda: self._judge(work, batch))
+            if verdict.package != self._route.package:
+                scorer = self._load(verdict.package)
+                work = _Scoring(scorer, scorer.decode(raw_messages(decoded)), caches)
+            outcome = work.outcome(verdict, self._route.quarantine or Quarantine())
             self._route.errors(outcome.dead_letters, batch)
             self._route.predictions(outcome.predictions, batch)
 
-    def _score(self, decoded: DataFrame, caches: ExitStack) -> Outcome:
-        scored = caches.enter_context(cached(self._scorer.score(decoded)))
-        scored.count()
-        return self._scorer.split(decoded, scored)
-
-    def _quarantine(
-        self, decoded: DataFrame, batch: Batch, cause: str, caches: ExitStack
-    ) -> Outcome:
-        log.error("the model failed on batch %s: %s", batch, cause)
-        if self._route.quarantine.block_size is None:
-            failed = as_dead_letters(decoded, Reason.BATCH_FAILURE, cause, keep_key=True)
-            return Outcome(self._scorer.no_predictions(decoded), failed)
-
+    def _judge(self, work: _Scoring, batch: Batch) -> Verdict:
         def trial(suspects: DataFrame) -> str | None:
-            try:
-                self._scorer.score(suspects).write.format("noop").mode("append").save()
-            except Exception as error:
-                return self._cause(error, batch)
-            return None
-
-        marked = self._route.quarantine.mark(decoded, self._scorer, trial)
-        sound = F.col(CAUSE).isNull()
-        failed = as_dead_letters(
-            marked.where(~sound), Reason.BATCH_FAILURE, F.col(CAUSE), keep_key=True
-        )
-        rest = self._score(marked.where(sound).drop(CAUSE), caches)
-        return Outcome(rest.predictions, rest.dead_letters.unionByName(failed))
-
-    def _cause(self, error: Exception, batch: Batch) -> str:
-        """Why scoring failed. A job cancelled by stopping the stream is not the model's fault."""
-        streams = self._spark.streams.active
-        if not any(query.name == batch.stream and query.isActive for query in streams):
-            raise error
-        return describe(error)
+            return self._failure_of(lambda: _compute(self._scorer.score(suspects)), batch)
+
+        failure = self._failure_of(lambda: _compute(work.scored.select()), batch)
+        if failure is None:
+            return Verdict(self._route.package)
+        log.error("the model failed on batch %s: %s", batch, failure)
+        quarantine = self._route.quarantine
+        blocks = quarantine.search(work.decoded, self._scorer, trial) if quarantine.block_size else []
+        return Verdict(self._route.package, failure, blocks)
+
+    def _failure_of(self, scoring: Callable[[], None], batch: Batch) -> str | None:
+        """Why `scoring` fails. A job cancelled by stopping the stream is not the model's fault."""
+        try:
+            scoring()
+        except Exception as error:
+            running = [query.name for query in self._spark.streams.active if query.isActive]
+            if self._route.quarantine is None or batch.stream not in running:
+                raise
+            return describe(error)
+        return None
+
+
+@dataclass
+class _Scoring:
+    """Decoded messages, which are scored at most once for both outputs."""
+
+    scorer: Scorer
+    decoded: DataFrame
+    caches: ExitStack
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return self.caches.enter_context(cached(self.scorer.score(self.decoded)))
+
+    def outcome(self, verdict: Verdict, quarantine: Quarantine) -> Outcome:
+        if verdict.failure is None:
+            return self.scorer.split(self.decoded, self.scored)
+        if quarantine.block_size is None:
+            failed = _quarantined(self.decoded, F.lit(verdict.failure))
+            return Outcome(self.scorer.no_predictions(self.decoded), failed)
+        marked, cause = quarantine.mark(self.decoded, self.scorer, verdict.blocks), F.col(CAUSE)
+        sound = _Scoring(self.scorer, marked.where(cause.isNull()).drop(CAUSE), self.caches)
+        predictions, rejected = self.scorer.split(sound.decoded, sound.scored)
+        failed = _quarantined(marked.where(cause.isNotNull()), cause)
+        return Outcome(predictions, rejected.unionByName(failed))
+
+
+def _quarantined(decoded: DataFrame, cause: Column) -> DataFrame:
+    """Messages of a failed batch keep their key, so that they can be sent again as they came."""
+    return as_dead_letters(decoded, Reason.BATCH_FAILURE, cause, keep_key=True)
+
+
+def _compute(frame: DataFrame) -> None:
+    frame.write.format("noop").mode("append").save()

@@ -1,0 +1,48 @@
+"""Remembering how a batch was divided, so that a replay divides it the same way.
+
+A service can stop between the two writes of a batch. If the replay then used another package, or
+met a failure that the first attempt did not, the outputs would disagree about which of them holds a
+message, and it would be lost or doubled.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import SparkSession
+
+from scoreflow.batch import Batch
+from scoreflow.storage import StoragePath
+from scoreflow.streaming.quarantine import FailedBlocks
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """The package that scores a batch and, if its model failed, why and on which blocks."""
+
+    package: str
+    failure: str | None = None
+    blocks: FailedBlocks = field(default_factory=list)
+
+
+class VerdictLog:
+    """The verdict on the batch in progress, kept in the stream's checkpoint."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._folder = StoragePath(spark, checkpoint) / "verdicts"
+        self._last_written: StoragePath | None = None
+
+    def settle(self, batch: Batch, judge: Callable[[], Verdict]) -> Verdict:
+        """The verdict of an earlier attempt at `batch`, or else that of `judge`, recorded first."""
+        record = self._folder / f"{batch.number}.json"
+        if record.exists():
+            return Verdict(**json.loads(record.read_text()))
+        verdict = judge()
+        record.create_once(lambda draft: draft.write_text(json.dumps(asdict(verdict))))
+        # Spark committed the previous batch before it began this one.
+        if self._last_written is not None:
+            self._last_written.remove()
+        self._last_written = record
+        return verdict

@@ -24,7 +24,7 @@ def fit_classifier(
 ) -> PipelineModel:
     """A multinomial logistic regression that learns `label`."""
     regression = LogisticRegression(
-        featuresCol=_FEATURES, family="multinomial", regParam=penalty, maxIter=50, tol=1e-4
+        featuresCol=_FEATURES, family="multinomial", regParam=penalty, maxIter=25, tol=1e-4
     )
     pipeline = Pipeline(stages=[*_feature_stages(config), regression])
     return pipeline.fit(declare_classes(examples, config.n_classes))

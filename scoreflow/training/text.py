@@ -37,8 +37,8 @@ class TextRegression:
     text_column: str
     n_classes: int
     penalty: float = 0.003
-    n_features: int = 1 << 16
-    max_iterations: int = 25
+    n_features: int = 1 << 15
+    max_iterations: int = 12
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Learn `label` from the texts of `examples`."""
