@@ -8,18 +8,19 @@ from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreflow.batch import Batch
 from scoreflow.models.catalog import WeightCatalog
 from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelDirectory
+from scoreflow.operators.decode import flatten
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite
 from scoreflow.plans import find_jobs
 from scoreflow.session import KAFKA_CONNECTOR, start_session
-from scoreflow.sinks.topics import MessageSink, PredictionSink, preview, print_rows
+from scoreflow.sinks.topics import MessageSink, PredictionSink, preview
 from scoreflow.sources.folder import FolderTopic
 from scoreflow.sources.kafka import KafkaTopic
 from scoreflow.sources.topic import Start, Topic, publish_records
@@ -94,8 +95,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Print the records of a predictions topic with their labels in upper case."""
+
+    def show(records: DataFrame, batch: Batch) -> None:
+        flatten(records, []).show(args.max_messages or DEFAULT_MAX_MESSAGES, truncate=False)
+
     fields = list(StructType.fromDDL(args.fields))
-    await_all([consume_labels(spark, _subscription(args), fields, print_rows)])
+    await_all([consume_labels(spark, _subscription(args), fields, show)])
 
 
 def _record(spark: SparkSession, args: Namespace) -> None:

@@ -82,7 +82,8 @@ class WeightCatalog:
         if list(config.input_schema.values()) != ["STRING"]:
             raise PackageError(f"text classifier {name!r} must declare one feature, a STRING")
         (text,) = config.features
-        return linear_text_model(text, self._weights_of(name).where(F.col("feature").isin("", text)))
+        weights = self._weights_of(name).where(F.col("feature").isin("", text))
+        return linear_text_model(text, weights)
 
     def _tabular_weights(self, name: str, config: PackageConfig) -> LinearWeights:
         rows = self._weights_of(name).select("class_index", "feature", "term", "weight")

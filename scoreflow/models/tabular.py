@@ -64,7 +64,7 @@ class LinearWeights:
         return PipelineModel([*self._preparation(skip_unusable), scoring])
 
     def _preparation(self, skip_unusable: bool) -> list[Transformer]:
-        """Stages that number the categories and, if asked, drop records that the model cannot use."""
+        """Stages that number the categories and, if asked, drop the unusable records."""
         stages: list[Transformer] = [
             StringIndexerModel.from_labels(
                 terms, name, f"_category_{number}", "skip" if skip_unusable else "keep"
@@ -72,7 +72,8 @@ class LinearWeights:
             for number, (name, terms) in enumerate(self._categories.items())
         ]
         if skip_unusable:
-            stages.append(SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {self._finite()}"))
+            only_finite = f"SELECT * FROM __THIS__ WHERE {self._finite()}"
+            stages.append(SQLTransformer(statement=only_finite))
         return stages
 
     def _score(self, class_index: int) -> str:

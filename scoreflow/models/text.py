@@ -43,10 +43,11 @@ def linear_text_model(
     """
     table = fetch_if_small(weights.select("term", "class_index", "weight"), max_broadcast_weights)
     if table is None:
-        return PipelineModel([tokenizer(text_column), TermTableModel.from_weights(text_column, weights)])
-    terms, matrix = _weight_matrix(table)
-    counter = _term_counter(weights.sparkSession, terms)
-    return PipelineModel([tokenizer(text_column), counter, _softmax_classifier(matrix)])
+        scoring = [TermTableModel.from_weights(text_column, weights)]
+    else:
+        terms, matrix = _weight_matrix(table)
+        scoring = [_term_counter(weights.sparkSession, terms), _softmax_classifier(matrix)]
+    return PipelineModel([tokenizer(text_column), *scoring])
 
 
 def _weight_matrix(table: pa.Table) -> tuple[list[str], np.ndarray]:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from scoreflow.functions.columns import column, quoted
 from scoreflow.functions.payloads import parse_payload
@@ -91,9 +91,9 @@ def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
     The time of publishing is `origin("timestamp")`.
     """
     times = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
-    as_sent = StructType(
-        [StructField(field.name, StringType()) if field.name in times else field for field in schema]
-    )
+    as_sent = StructType()
+    for field in schema:
+        as_sent.add(field.name, "string" if field.name in times else field.dataType)
     envelope = [quoted(name) for name in messages.columns if name != "value"]
     decoded = messages.select(
         F.inline(F.array(parse_payload(F.col("value"), as_sent))),

@@ -51,7 +51,8 @@ def replay(
     known = published.select("value", "timestamp").unionByName(
         output.read(spark).select("value", "timestamp")
     )
-    payloads = stored(_mark_published(scorer.decode(first_copies(dead_letters)), known, scorer))
+    distinct = first_copies(dead_letters).withColumn("digest", digest(F.col("value")))
+    payloads = stored(_mark_published(scorer.decode(distinct), known, scorer))
     pending = payloads.where(~F.col(_PUBLISHED)).drop(_PUBLISHED)
     outcome = scorer.split(pending, scorer.score(pending))
 
@@ -60,16 +61,16 @@ def replay(
     MessageSink(errors)(outcome.dead_letters.join(set_aside, "value", "left_anti"), batch)
     PredictionSink(output)(outcome.predictions, batch)
 
-    labels = outcome.predictions.select(*position(), "prediction_label", F.lit(True).alias("new"))
-    verdict = (
+    labels = outcome.predictions.select(origin("digest").alias("replayed"), "prediction_label")
+    fate = (
         F.when(F.col(_PUBLISHED), "already_published")
-        .when(F.col("new"), "replayed")
+        .when(F.col("replayed").isNotNull(), "replayed")
         .otherwise("still_invalid")
     )
     return (
-        payloads.select(*position(), origin("copies"), "id", _PUBLISHED)
-        .join(labels, list(POSITION), "left")
-        .select(*POSITION, "copies", "id", verdict.alias("outcome"), "prediction_label")
+        payloads.select(*position(), origin("copies"), origin("digest"), "id", _PUBLISHED)
+        .join(labels, F.col("digest") == F.col("replayed"), "left")
+        .select(*POSITION, "copies", "id", fate.alias("outcome"), "prediction_label")
     )
 
 
@@ -82,10 +83,8 @@ def _mark_published(decoded: DataFrame, published: DataFrame, scorer: Scorer) ->
         .distinct()
     )
     # Incomplete records would all look alike and meet in one task, so they go by their payload.
-    content = F.when(_filled(fields), encode_payload(fields)).otherwise(
-        F.concat(F.lit(b"incomplete "), F.col(PAYLOAD).cast("binary"))
-    )
-    marked = decoded.withColumn("_record", digest(content)).join(records, "_record", "left")
+    record = F.when(_filled(fields), digest(encode_payload(fields))).otherwise(origin("digest"))
+    marked = decoded.withColumn("_record", record).join(records, "_record", "left")
     return marked.withColumn(_PUBLISHED, F.col(_PUBLISHED).isNotNull()).drop("_record")
 
 

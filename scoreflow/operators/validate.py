@@ -72,8 +72,8 @@ class Validator:
 
     def refused_records(self, records: DataFrame) -> DataFrame:
         """The typed records that are refused, each with a `reason` and a `detail`."""
-        verdict = {"reason": self.record_reason, "detail": self.faulty_fields}
-        return records.where(~self.accepts).withColumns(verdict)
+        explanation = {"reason": self.record_reason, "detail": self.faulty_fields}
+        return records.where(~self.accepts).withColumns(explanation)
 
     def dead_letters(self, decoded: DataFrame) -> DataFrame:
         """The dead letters of the refused messages in `decoded`."""

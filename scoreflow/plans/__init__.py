@@ -17,7 +17,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def find_jobs() -> dict[str, Job]:
     """Every job of this package, by name."""
-    modules = [import_module(f"{__name__}.{entry.name}") for entry in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

@@ -49,8 +49,7 @@ def producer_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing from the text topic."""
-    topic = Workspace(spark, data_dir).recording("messages", spread=False)
-    return offsets.missing_ranges(topic.read(spark))
+    return offsets.missing_ranges(Workspace(spark, data_dir).messages("messages", spread=False))
 
 
 def approx_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:

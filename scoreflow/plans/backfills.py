@@ -18,7 +18,7 @@ OTHER_TEXT_KEYS = ("cleanText", "Clean_Text", "text")
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the sound payloads that failed batches dragged into the errors topic, each only once."""
+    """Score the sound payloads that failed batches dragged into the errors topic, once each."""
     work = Workspace(spark, data_dir)
     outputs = work.outputs()
     return replay(

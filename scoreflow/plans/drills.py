@@ -36,8 +36,7 @@ class _TwoArrivals:
         self.subscription: Subscription = work.backlog(self._topic)
         low, high = F.min("msg_offset"), F.max("msg_offset")
         middles = (
-            work.recording(recording, spread=False)
-            .read(work.spark)
+            work.messages(recording, spread=False)
             .groupBy("partition_id")
             .agg((low + F.shiftright(high - low, 1)).alias("middle"))
         )
@@ -106,13 +105,12 @@ def serve_recover_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     batch, after which every message is in exactly one output once.
     """
     work = Workspace(spark, data_dir)
-    outputs = work.outputs()
-    total = work.recording("messages", spread=False).read(spark).count()
+    outputs, messages = work.outputs(), work.messages("messages", spread=False)
     cores = spark.sparkContext.defaultParallelism
     # Two batches of this size cannot hold the recording.
-    max_messages = max(1, min((total - 1) // 2, cores * BACKLOG_MESSAGES_PER_CORE))
+    max_messages = max(1, min((messages.count() - 1) // 2, cores * BACKLOG_MESSAGES_PER_CORE))
     topic = work.topic("messages", file_messages=max(1, max_messages // cores))
-    topic.append(work.recording("messages", spread=False).read(spark), Batch.single())
+    topic.append(messages, Batch.single())
 
     route = outputs.route("mood_v1", replace(work.backlog(topic), max_messages=max_messages))
     try:

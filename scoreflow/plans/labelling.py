@@ -26,10 +26,12 @@ def label_with_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     serve(spark, work.catalog, route)
 
     rejects = errors.read(spark, "reason string, detail string")
-    unlabelled = decode_messages(
-        rejects.where(rejects.reason == Reason.UNKNOWN_LABEL), COMMENTS.record_schema()
-    ).select(*position(), "id", origin("detail").cast("double").alias("prediction"), origin("reason"))
-    return labelled.read(spark).select(*POSITION, *_RESULT).unionByName(unlabelled, True)
+    rejects = rejects.where(rejects.reason == Reason.UNKNOWN_LABEL)
+    unlabelled = decode_messages(rejects, COMMENTS.record_schema()).select(
+        *position(), "id", origin("detail").cast("double").alias("prediction"), origin("reason")
+    )
+    published = labelled.read(spark).select(*POSITION, *_RESULT)
+    return published.unionByName(unlabelled, allowMissingColumns=True)
 
 
 def label_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def train_mood_package(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_bayes_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a naive Bayes mood model, a baseline without randomness, and predict the held-out fold."""
+    """Fit a naive Bayes mood model, an exact baseline, and predict the held-out fold."""
     work = Workspace(spark, data_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
     model = fit_naive_bayes(training, "clean_text", COMMENTS.n_classes)

@@ -51,8 +51,8 @@ class Workspace:
         """A table of messages as a topic, read where it lies."""
         return FolderTopic(self._input_path(name), spread=spread)
 
-    def messages(self, name: str) -> DataFrame:
-        return self.recording(name).read(self.spark)
+    def messages(self, name: str, spread: bool = True) -> DataFrame:
+        return self.recording(name, spread).read(self.spark)
 
     @cached_property
     def catalog(self) -> WeightCatalog:

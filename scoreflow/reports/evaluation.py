@@ -73,12 +73,12 @@ def class_metrics(examples: DataFrame, scorers: Sequence[Scorer], n_classes: int
 
 def calibration(examples: DataFrame, scorer: Scorer, n_bins: int = 10) -> DataFrame:
     """The accuracy against `label` in each of `n_bins` equal bins of the model's confidence."""
-    judged = scorer.apply(examples, keep=["probability"]).select(
+    scored = scorer.apply(examples, keep=["probability"]).select(
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         (F.col("prediction") == F.col("label")).cast("double").alias("correct"),
     )
     number = F.least(F.floor(F.col("confidence") * n_bins), F.lit(n_bins - 1)).cast("int")
-    return judged.groupBy(number.alias("bin")).agg(
+    return scored.groupBy(number.alias("bin")).agg(
         F.count("*").alias("n_examples"),
         F.avg("confidence").alias("mean_confidence"),
         F.avg("correct").alias("accuracy"),

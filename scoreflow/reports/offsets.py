@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_OFFSETS = 1 << 20
+BLOCK_OFFSETS = 1 << 16
 
 
 def missing_ranges(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:

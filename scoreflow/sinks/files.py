@@ -63,4 +63,5 @@ class DailyFolders:
     def read(self, spark: SparkSession, prediction_schema: StructType) -> DataFrame:
         """All predictions. A filter on `day` or `label` reads only the folders that match."""
         schema = StructType([*POSITION_SCHEMA, *prediction_schema])
-        return spark.read.schema(schema.add("day", "date").add("label", "string")).parquet(self.path)
+        schema.add("day", "date").add("label", "string")
+        return spark.read.schema(schema).parquet(self.path)

@@ -70,8 +70,8 @@ class FolderTopic:
     def append_in_order(self, messages: DataFrame, batch: Batch) -> None:
         """Append so that a stream receives each partition's messages in the order of their offsets.
 
-        Every run of `file_messages` offsets in a partition becomes a file, so no task gets more
-        than that of a busy partition at once. Spark streams files by age, so they are dated in order.
+        Every run of `file_messages` offsets in a partition becomes a file, which shares a busy
+        partition out among the tasks. Spark streams files by age, so they are dated in order.
         """
         if self.file_messages is None:
             raise ValueError("appending in order needs file_messages")

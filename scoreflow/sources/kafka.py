@@ -15,13 +15,15 @@ from scoreflow.batch import Batch
 from scoreflow.functions.columns import column
 from scoreflow.sources.topic import Start
 
+_SMALLEST_TASK_MESSAGES = 1_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """Offsets that the broker has expired are skipped. Writes are at-least-once.
 
-    `options` go to the connector as they are: `kafka.*` client settings, or `minPartitions` to
-    read a large partition with several tasks.
+    A large batch is read by as many tasks as there are cores, so that a busy partition does not
+    fall to one of them. `options`, such as `kafka.*` client settings, go to the connector as given.
     """
 
     name: str
@@ -52,11 +54,12 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": offsets,
             "failOnDataLoss": "false",
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
+        tasks = spark.sparkContext.defaultParallelism
         if max_messages is not None:
             options["maxOffsetsPerTrigger"] = str(max_messages)
-        return {**options, **self.options}
+            tasks = min(tasks, max(1, max_messages // _SMALLEST_TASK_MESSAGES))
+        return {**options, "minPartitions": str(tasks), **self.options}
 
     def sink_options(self) -> dict[str, str]:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
@@ -72,7 +75,7 @@ def from_broker(records: DataFrame, notes: str = "") -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         "value",
         "timestamp",
-        *map(_header, StructType.fromDDL(notes) if notes else []),
+        *map(_from_header, StructType.fromDDL(notes) if notes else []),
     )
 
 
@@ -85,18 +88,19 @@ def to_broker(messages: DataFrame) -> DataFrame:
     """
     key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
     columns = [key.cast("binary").alias("key"), F.col("value").cast("binary")]
-    headers = [
-        F.struct(F.lit(name).alias("key"), column(name).cast("string").cast("binary").alias("value"))
-        for name in messages.columns
-        if name not in ("msg_key", "value", "timestamp")
-    ]
-    if headers:
-        filled = F.filter(F.array(*headers), lambda header: header["value"].isNotNull())
-        columns.append(filled.alias("headers"))
+    notes = [name for name in messages.columns if name not in ("msg_key", "value", "timestamp")]
+    if notes:
+        headers = F.array(*map(_to_header, notes))
+        columns.append(F.filter(headers, lambda header: header.value.isNotNull()).alias("headers"))
     return messages.select(*columns)
 
 
-def _header(note: StructField) -> Column:
+def _to_header(note: str) -> Column:
+    text = column(note).cast("string")
+    return F.struct(F.lit(note).alias("key"), text.cast("binary").alias("value"))
+
+
+def _from_header(note: StructField) -> Column:
     matching = F.filter("headers", lambda header: header["key"] == note.name)
     last = F.try_element_at(matching, F.lit(-1))["value"]
     return last.cast("string").try_cast(note.dataType).alias(note.name)

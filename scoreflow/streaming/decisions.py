@@ -19,7 +19,7 @@ from scoreflow.streaming.quarantine import FailedBlocks
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Decision:
     """The package that scores a batch and, if its model failed, why and on which blocks."""
 
     package: str
@@ -27,22 +27,22 @@ class Verdict:
     blocks: FailedBlocks = field(default_factory=list)
 
 
-class VerdictLog:
-    """The verdict on the batch in progress, kept in the stream's checkpoint."""
+class DecisionLog:
+    """The decision on the batch in progress, kept in the stream's checkpoint."""
 
     def __init__(self, spark: SparkSession, checkpoint: str):
-        self._folder = StoragePath(spark, checkpoint) / "verdicts"
+        self._folder = StoragePath(spark, checkpoint) / "decisions"
         self._last_written: StoragePath | None = None
 
-    def settle(self, batch: Batch, judge: Callable[[], Verdict]) -> Verdict:
-        """The verdict of an earlier attempt at `batch`, or else that of `judge`, recorded first."""
+    def settle(self, batch: Batch, decide: Callable[[], Decision]) -> Decision:
+        """The decision of an earlier attempt at `batch`, or else that of `decide`, recorded first."""
         record = self._folder / f"{batch.number}.json"
         if record.exists():
-            return Verdict(**json.loads(record.read_text()))
-        verdict = judge()
-        record.create_once(lambda draft: draft.write_text(json.dumps(asdict(verdict))))
+            return Decision(**json.loads(record.read_text()))
+        decision = decide()
+        record.create_once(lambda draft: draft.write_text(json.dumps(asdict(decision))))
         # Spark committed the previous batch before it began this one.
         if self._last_written is not None:
             self._last_written.remove()
         self._last_written = record
-        return verdict
+        return decision

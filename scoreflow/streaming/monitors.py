@@ -82,7 +82,8 @@ class RejectRateAlerts:
         return self._table.read(spark)
 
     def _alerts(self, hourly: DataFrame) -> DataFrame:
-        windows = hourly.groupBy(F.window("hour", f"{self._rule.window_hours} hours", "1 hour")).agg(
+        sliding = F.window("hour", f"{self._rule.window_hours} hours", "1 hour")
+        windows = hourly.groupBy(sliding).agg(
             F.sum("n_messages").alias("n_messages"), F.sum("n_rejected").alias("n_rejected")
         )
         return windows.select(

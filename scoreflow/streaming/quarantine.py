@@ -63,8 +63,9 @@ class Quarantine:
         marked = decoded.withColumns({_BLOCK: block, CAUSE: F.lit(None).cast("string")})
         if self.known_failure is None:
             return marked
-        causes = scorer.accepted(marked).select(_BLOCK, self.known_failure(scorer.schema).alias("why"))
-        return _with_causes(marked, causes.dropna().groupBy(_BLOCK).agg(F.min("why")))
+        why = self.known_failure(scorer.schema)
+        doomed = scorer.accepted(marked).where(why.isNotNull())
+        return _with_causes(marked, doomed.groupBy(_BLOCK).agg(F.min(why)))
 
 
 def non_finite_failure(schema: StructType) -> Column:

@@ -21,7 +21,7 @@ from scoreflow.session import cached
 from scoreflow.streaming import retries
 from scoreflow.streaming.quarantine import CAUSE, Quarantine, describe
 from scoreflow.streaming.subscription import Subscription, await_all
-from scoreflow.streaming.verdicts import Verdict, VerdictLog
+from scoreflow.streaming.decisions import Decision, DecisionLog
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class _RouteServer:
         self._packages = packages
         self._route = route
         self._scorer = self._load(route.package)
-        self._verdicts = VerdictLog(spark, route.source.checkpoint)
+        self._decisions = DecisionLog(spark, route.source.checkpoint)
 
     def start(self) -> StreamingQuery:
         log.info("serving %s with %s", self._scorer.schema.simpleString(), self._route.package)
@@ -97,25 +97,26 @@ class _RouteServer:
     def _serve(self, decoded: DataFrame, batch: Batch) -> None:
         with ExitStack() as caches:
             work = _Scoring(self._scorer, caches.enter_context(cached(decoded)), caches)
-            verdict = self._verdicts.settle(batch, lambda: self._judge(work, batch))
-            if verdict.package != self._route.package:
-                scorer = self._load(verdict.package)
+            decision = self._decisions.settle(batch, lambda: self._decide(work, batch))
+            if decision.package != self._route.package:
+                scorer = self._load(decision.package)
                 work = _Scoring(scorer, scorer.decode(raw_messages(decoded)), caches)
-            outcome = work.outcome(verdict, self._route.quarantine or Quarantine())
+            outcome = work.outcome(decision, self._route.quarantine or Quarantine())
             self._route.errors(outcome.dead_letters, batch)
             self._route.predictions(outcome.predictions, batch)
 
-    def _judge(self, work: _Scoring, batch: Batch) -> Verdict:
+    def _decide(self, work: _Scoring, batch: Batch) -> Decision:
         def trial(suspects: DataFrame) -> str | None:
             return self._failure_of(lambda: _compute(self._scorer.score(suspects)), batch)
 
         failure = self._failure_of(lambda: _compute(work.scored.select()), batch)
         if failure is None:
-            return Verdict(self._route.package)
+            return Decision(self._route.package)
         log.error("the model failed on batch %s: %s", batch, failure)
-        quarantine = self._route.quarantine
-        blocks = quarantine.search(work.decoded, self._scorer, trial) if quarantine.block_size else []
-        return Verdict(self._route.package, failure, blocks)
+        if self._route.quarantine.block_size is None:
+            return Decision(self._route.package, failure)
+        blocks = self._route.quarantine.search(work.decoded, self._scorer, trial)
+        return Decision(self._route.package, failure, blocks)
 
     def _failure_of(self, scoring: Callable[[], None], batch: Batch) -> str | None:
         """Why `scoring` fails. A job cancelled by stopping the stream is not the model's fault."""
@@ -141,13 +142,13 @@ class _Scoring:
     def scored(self) -> DataFrame:
         return self.caches.enter_context(cached(self.scorer.score(self.decoded)))
 
-    def outcome(self, verdict: Verdict, quarantine: Quarantine) -> Outcome:
-        if verdict.failure is None:
+    def outcome(self, decision: Decision, quarantine: Quarantine) -> Outcome:
+        if decision.failure is None:
             return self.scorer.split(self.decoded, self.scored)
         if quarantine.block_size is None:
-            failed = _quarantined(self.decoded, F.lit(verdict.failure))
+            failed = _quarantined(self.decoded, F.lit(decision.failure))
             return Outcome(self.scorer.no_predictions(self.decoded), failed)
-        marked, cause = quarantine.mark(self.decoded, self.scorer, verdict.blocks), F.col(CAUSE)
+        marked, cause = quarantine.mark(self.decoded, self.scorer, decision.blocks), F.col(CAUSE)
         sound = _Scoring(self.scorer, marked.where(cause.isNull()).drop(CAUSE), self.caches)
         predictions, rejected = self.scorer.split(sound.decoded, sound.scored)
         failed = _quarantined(marked.where(cause.isNotNull()), cause)

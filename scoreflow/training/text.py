@@ -61,8 +61,8 @@ class TextRegression:
             penalty, fold = trial
             held_out = F.col("fold") == fold
             model = replace(self, penalty=penalty)._fit_weights(features.where(~held_out))
-            judged = model.transform(features.where(held_out))
-            return judged.agg(F.count_if(F.col("prediction") == F.col("label"))).first()[0]
+            scored = model.transform(features.where(held_out))
+            return scored.agg(F.count_if(F.col("prediction") == F.col("label"))).first()[0]
 
         with cached(features), ThreadPoolExecutor(parallel_fits) as pool:
             sizes = dict(features.groupBy("fold").count().collect())
@@ -140,5 +140,5 @@ def fit_naive_bayes(
         F.log((F.col(name) + 1) / F.when(is_token, n + n_terms).otherwise(n_examples + n_classes))
         for name, n in zip(classes, n_tokens)
     ]
-    weights = counts.select("term", F.posexplode(F.array(*log_shares)).alias("class_index", "weight"))
-    return linear_text_model(text_column, weights, max_broadcast_weights)
+    by_class = F.posexplode(F.array(*log_shares)).alias("class_index", "weight")
+    return linear_text_model(text_column, counts.select("term", by_class), max_broadcast_weights)

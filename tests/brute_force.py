@@ -118,7 +118,7 @@ class Model:
                 scores[index] += self.weights.get((index, feature, term), 0.0) * factor
         return scores
 
-    def judge(self, record) -> SimpleNamespace:
+    def predict(self, record) -> SimpleNamespace:
         """`record` with its scores, prediction and prediction_label."""
         scores = self.scores(record)
         prediction = scores[0] if self.kind == "regressor" else float(scores.index(max(scores)))
@@ -150,14 +150,14 @@ class DataSet:
 
     @cache
     def served(self, table: str, package: str) -> list[SimpleNamespace]:
-        """Each message with `ok`, its `output` and, if it is ok, the package's verdict."""
+        """Each message with `ok`, its `output` and, if it is ok, the package's result."""
         model, served = self.model(package), []
         for m in self.decoded(table, model.fields):
             m.ok = m.valid and m.finite
             m.output = "predictions" if m.ok else "errors"
             m.raw_value, m.published_id = (None, m.id) if m.ok else (m.value, None)
             m.prediction = m.prediction_label = None
-            served.append(model.judge(m) if m.ok else m)
+            served.append(model.predict(m) if m.ok else m)
         return served
 
     def predicted(self, table: str = "messages", package: str = "mood_v1") -> list[SimpleNamespace]:

@@ -17,7 +17,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data",
         default=f"{HANDMADE},sf0.01",
-        help="data sets for the job tests: 'handmade' and folders of TEST_DATA_DIR, comma-separated",
+        help="comma-separated data sets for the job tests: 'handmade', folders of TEST_DATA_DIR",
     )
 
 
@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Not a whole number of hours from UTC, to expose anything that relies on the session's zone.
+        # Not a whole number of hours from UTC, to expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
     session = start_session("scoreflow-tests", "local[*]", settings)

@@ -182,7 +182,8 @@ def _feature_messages(chance: random.Random) -> list[tuple]:
     payloads = [payload(n, change) for n, change in enumerate(NON_FINITE_VALUES)]
     payloads += [payload(n) for n in range(160)]
     payloads += [payload(n, change) for n, change in enumerate(ODD_FEATURE_VALUES)]
-    payloads += [None, b"{}", b"[]", payload(1)[:-9], payload(2, ("feature_b", "NaN"), ("id", "null"))]
+    payloads += [None, b"{}", b"[]", payload(1)[:-9]]
+    payloads += [payload(2, ("feature_b", "NaN"), ("id", "null"))]
     payloads += payloads[10:14]
     messages = [(f"sensor-{n % 3}", value, _at(n * 20.0001)) for n, value in enumerate(payloads)]
     return messages + [(None, payload(5, ("feature_c", "NaN")), None)]

@@ -30,7 +30,7 @@ def assert_quantile(estimate, values, point, tolerance):
 
 
 def test_packages_against_topics(spark, data):
-    def verdict(text):
+    def result(text):
         try:
             config = json.loads(text)
             features, _ = config["input_schema"].items(), config["output_labels"].items()
@@ -44,7 +44,7 @@ def test_packages_against_topics(spark, data):
 
     expected = []
     for package in data.rows("model_packages"):
-        status, fields = verdict(package.config)
+        status, fields = result(package.config)
         for source in ("messages", "feature_messages"):
             n_valid = fields and sum(m.valid for m in data.decoded(source, fields))
             expected.append((package.package_name, source, status, len(data.rows(source)), n_valid))
@@ -57,8 +57,10 @@ def test_packages_against_topics(spark, data):
 
 def test_dead_letter_reasons(spark, data):
     def reason(m):
-        by_null_fields = ("batch_failure", "invalid_fields", "malformed_json")
-        return "null_payload" if m.value is None else by_null_fields[[m.id, m.clean_text].count(None)]
+        if m.value is None:
+            return "null_payload"
+        n_null = [m.id, m.clean_text].count(None)
+        return ("batch_failure", "invalid_fields", "malformed_json")[n_null]
 
     messages = data.decoded("error_messages")
     per_day = Counter(m.day for m in messages)
@@ -181,9 +183,9 @@ def test_reject_rate_alerts(spark, data):
 
 
 def test_reject_bursts(spark, data):
-    rejects = [m for m in data.decoded("messages") if not m.complete]
+    rejects = [(m.msg_key, m.timestamp) for m in data.decoded("messages") if not m.complete]
     bursts = []
-    for key, time in sorted((m.msg_key, m.timestamp) for m in rejects if None not in (m.msg_key, m.timestamp)):
+    for key, time in sorted(reject for reject in rejects if None not in reject):
         if bursts and bursts[-1][0] == key and time - bursts[-1][2] <= timedelta(minutes=30):
             bursts[-1] = (key, bursts[-1][1], time, bursts[-1][3] + 1)
         else:
@@ -198,14 +200,14 @@ def test_reject_bursts(spark, data):
 def test_evaluate_packages(spark, data):
     expected = []
     for package in ("mood_v1", "mood_v2"):
-        judged = [data.model(package).judge(row) for row in data.labelled_comments()]
-        correct = [row for row in judged if row.prediction == row.label]
+        scored = [data.model(package).predict(row) for row in data.labelled_comments()]
+        correct = [row for row in scored if row.prediction == row.label]
         for index in range(3):
-            n_true = sum(row.label == index for row in judged)
-            n_predicted = sum(row.prediction == index for row in judged)
+            n_true = sum(row.label == index for row in scored)
+            n_predicted = sum(row.prediction == index for row in scored)
             n = sum(row.label == index for row in correct)
             rates = ratio(n, n_predicted), ratio(n, n_true), ratio(2 * n, n_true + n_predicted)
-            accuracy = ratio(len(correct), len(judged))
+            accuracy = ratio(len(correct), len(scored))
             expected.append((package, index, n_true, n_predicted, n, *rates, accuracy))
     assert_rows(
         model_health.evaluate_packages(spark, data.folder),
@@ -216,8 +218,8 @@ def test_evaluate_packages(spark, data):
 
 
 def test_calibration(spark, data):
-    judged = map(data.model("mood_v1").judge, data.labelled_comments())
-    calls = [(max(softmax(row.scores)), float(row.prediction == row.label)) for row in judged]
+    scored = map(data.model("mood_v1").predict, data.labelled_comments())
+    calls = [(max(softmax(row.scores)), float(row.prediction == row.label)) for row in scored]
     assert_rows(
         model_health.confidence_calibration(spark, data.folder),
         "bin int, n_examples bigint, mean_confidence double, accuracy double",
@@ -279,7 +281,8 @@ def test_sample_is_even_and_repeatable(spark, data):
         drawn = sorted(by_position[at].timestamp for at in positions(rows))
         times = sorted(m.timestamp for m in population[label])
         for time in times:
-            assert abs(bisect_left(drawn, time) / len(drawn) - bisect_left(times, time) / len(times)) < 0.2
+            share = bisect_left(times, time) / len(times)
+            assert abs(bisect_left(drawn, time) / len(drawn) - share) < 0.2
     assert positions(draw(size=5)) == positions(draw(size=5)) != positions(draw(size=5, seed=1))
 
 
@@ -373,6 +376,7 @@ def test_feature_quantiles(spark, data):
     ]
     for row in rows:
         values = [getattr(m, row.feature) for m in groups[row.prediction_label]]
-        assert (row.n_messages, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.n_messages == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for estimate, point in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
             assert_quantile(estimate, values, point, 0.005)

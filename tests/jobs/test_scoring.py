@@ -11,7 +11,7 @@ from tests.brute_force import TEXT_FIELDS, grouped, iso_millis, softmax, typed
 from tests.compare import assert_rows, assert_same, fetch
 
 AT = "partition_id bigint, msg_offset bigint"
-VERDICT = "prediction double, timestamp timestamp, prediction_label string"
+RESULT = "prediction double, timestamp timestamp, prediction_label string"
 LABELLED = f"{AT}, id int, prediction double, prediction_label string"
 PUBLISHED_FIELDS = {**TEXT_FIELDS, "prediction_label": "STRING"}
 
@@ -68,8 +68,11 @@ def test_dead_letters_keep_their_bytes_and_name_their_fault(spark, data):
 def test_score_message_table(spark, data, capsys):
     assert_rows(
         scoring.score_message_table(spark, data.folder),
-        f"id int, clean_text string, {VERDICT}",
-        [(m.id, m.clean_text, m.prediction, m.timestamp, m.prediction_label) for m in data.predicted()],
+        f"id int, clean_text string, {RESULT}",
+        [
+            (m.id, m.clean_text, m.prediction, m.timestamp, m.prediction_label)
+            for m in data.predicted()
+        ],
     )
     assert len(re.findall(r"(good|neutral|bad)\|\n", capsys.readouterr().out)) == 20
 
@@ -78,10 +81,10 @@ def test_score_comment_table(spark, data):
     complete = [c for c in data.rows("source_comments") if None not in vars(c).values()]
     assert_rows(
         scoring.score_comment_table(spark, data.folder),
-        f"id bigint, clean_text string, {VERDICT}",
+        f"id bigint, clean_text string, {RESULT}",
         [
             (c.id, c.clean_text, c.prediction, c.created_at, c.prediction_label)
-            for c in map(data.model("mood_v1").judge, complete)
+            for c in map(data.model("mood_v1").predict, complete)
         ],
     )
 
@@ -89,7 +92,7 @@ def test_score_comment_table(spark, data):
 def test_score_saved_package(spark, data):
     assert_rows(
         scoring.score_saved_package(spark, data.folder),
-        f"{AT}, id int, clean_text string, {VERDICT}",
+        f"{AT}, id int, clean_text string, {RESULT}",
         [
             (*m.at, m.id, m.clean_text, m.prediction, m.timestamp, m.prediction_label)
             for m in data.predicted("messages", "mood_v2")
@@ -104,7 +107,7 @@ def test_wide_ids(spark, data):
         f"{AT}, id bigint, wide boolean, prediction double, prediction_label string",
         [
             (*m.at, m.id, not -(2**31) <= m.id < 2**31, m.prediction, m.prediction_label)
-            for m in map(data.model("mood_v1").judge, valid)
+            for m in map(data.model("mood_v1").predict, valid)
         ],
     )
 
@@ -152,7 +155,7 @@ def test_event_thresholds(spark, data):
     events = [e for e in data.rows("events") if None not in (e.event_type, e.value, e.ts)]
     assert_rows(
         scoring.score_event_thresholds(spark, data.folder),
-        f"id bigint, event_type string, amount double, {VERDICT}",
+        f"id bigint, event_type string, amount double, {RESULT}",
         [
             (e.event_id, e.event_type, e.value, float(band(e.value)))
             + (e.ts.replace(tzinfo=timezone.utc), ("low", "mid", "high")[band(e.value)])
@@ -213,7 +216,7 @@ def test_replay(spark, data):
             return "still_invalid", None
         if (m.id, m.clean_text) in published:
             return "already_published", None
-        return "replayed", data.model("mood_v1").judge(m).prediction_label
+        return "replayed", data.model("mood_v1").predict(m).prediction_label
 
     expected = []
     for payload, copies in grouped(data.decoded("error_messages"), lambda m: m.value).items():
@@ -239,8 +242,8 @@ def test_repair(spark, data):
         key = next((key for key in keys if m.entries.get(key) is not None), None)
         if number is not None and key is not None:
             text = typed(m.entries[key], "STRING")
-            judged = data.model("mood_v1").judge(SimpleNamespace(clean_text=text))
-            expected.append((*m.at, number, text, key, judged.prediction, judged.prediction_label))
+            scored = data.model("mood_v1").predict(SimpleNamespace(clean_text=text))
+            expected.append((*m.at, number, text, key, scored.prediction, scored.prediction_label))
     assert_rows(
         backfills.repair_dead_letters(spark, data.folder),
         f"{AT}, id bigint, clean_text string, text_key string, "
@@ -253,9 +256,9 @@ def test_rescore(spark, data):
     expected = []
     for m in data.decoded("prediction_messages", PUBLISHED_FIELDS):
         if m.complete:
-            new, old = data.model("mood_v2").judge(m), m.prediction_label
-            verdict = new.prediction, new.prediction_label, new.prediction_label != old
-            expected.append((*m.at, m.id, old, *verdict))
+            new, old = data.model("mood_v2").predict(m), m.prediction_label
+            result = new.prediction, new.prediction_label, new.prediction_label != old
+            expected.append((*m.at, m.id, old, *result))
     assert_rows(
         backfills.rescore_published_predictions(spark, data.folder),
         f"{AT}, id int, old_label string, prediction double, prediction_label string, "

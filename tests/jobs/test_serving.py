@@ -17,7 +17,7 @@ from tests.compare import assert_rows, assert_same, fetch
 
 AT = "partition_id bigint, msg_offset bigint"
 FEATURES = "id int, feature_a string, feature_b double, feature_c double, feature_d int"
-VERDICT = "prediction double, timestamp timestamp, prediction_label string"
+RESULT = "prediction double, timestamp timestamp, prediction_label string"
 SHARED = f"source string, {AT}, topic string, id int, prediction double, prediction_label string"
 
 
@@ -58,7 +58,7 @@ def test_feature_stream(spark, data):
     served = data.served("feature_messages", "tier_v1")
     assert_rows(
         serving.serve_feature_stream(spark, data.folder),
-        f"{AT}, topic string, {FEATURES}, {VERDICT}, raw_value binary",
+        f"{AT}, topic string, {FEATURES}, {RESULT}, raw_value binary",
         [(*m.at, m.output, *published(m), m.raw_value) for m in served],
     )
 
@@ -155,7 +155,7 @@ def test_retries_are_scored_once(spark, data):
     distinct = {(m.msg_key, m.timestamp, m.value): m for m in data.predicted()}
     assert_rows(
         serving.stream_score_once(spark, data.folder),
-        f"msg_key string, id int, clean_text string, {VERDICT}",
+        f"msg_key string, id int, clean_text string, {RESULT}",
         [
             (m.msg_key, m.id, m.clean_text, m.prediction, m.timestamp, m.prediction_label)
             for m in distinct.values()
@@ -209,7 +209,7 @@ def test_recovery_from_a_failed_write(spark, data, caplog):
 def test_daily_folders(spark, data):
     assert_rows(
         delivery.sink_daily_folders(spark, data.folder),
-        f"{AT}, day date, id int, clean_text string, {VERDICT}",
+        f"{AT}, day date, id int, clean_text string, {RESULT}",
         [
             (*m.at, m.day, m.id, m.clean_text, m.prediction, m.timestamp, m.prediction_label)
             for m in data.predicted()
@@ -222,15 +222,18 @@ def test_upsert_table(spark, data):
     latest = [max(rows, key=lambda m: (m.timestamp, m.at)) for rows in by_id.values()]
     assert_rows(
         delivery.sink_upsert_table(spark, data.folder),
-        f"id int, {AT}, clean_text string, {VERDICT}",
-        [(m.id, *m.at, m.clean_text, m.prediction, m.timestamp, m.prediction_label) for m in latest],
+        f"id int, {AT}, clean_text string, {RESULT}",
+        [
+            (m.id, *m.at, m.clean_text, m.prediction, m.timestamp, m.prediction_label)
+            for m in latest
+        ],
     )
 
 
 def test_database(spark, data):
     assert_rows(
         delivery.sink_to_database(spark, data.folder),
-        f"{AT}, {FEATURES}, {VERDICT}",
+        f"{AT}, {FEATURES}, {RESULT}",
         [
             (*m.at, *features(m), m.prediction, m.timestamp, m.prediction_label)
             for m in data.predicted("feature_messages", "tier_v1")
@@ -266,11 +269,11 @@ def test_consume_predictions(spark, data):
 
 def test_publish_score_consume(spark, data):
     complete = [c for c in data.rows("source_comments") if None not in vars(c).values()]
-    judged = [data.model("mood_v1").judge(c) for c in complete if -(2**31) <= c.id < 2**31]
+    scored = [data.model("mood_v1").predict(c) for c in complete if -(2**31) <= c.id < 2**31]
     assert_rows(
         messaging.publish_score_consume(spark, data.folder),
         "id int, clean_text string, label string",
-        [(c.id, c.clean_text, c.prediction_label.upper()) for c in judged],
+        [(c.id, c.clean_text, c.prediction_label.upper()) for c in scored],
     )
 
 
@@ -280,12 +283,13 @@ def test_published_predictions_are_loaded_once(spark, data):
         return m.id, m.clean_text, m.prediction, time, m.prediction_label
 
     fields = {**TEXT_FIELDS, "prediction": "DOUBLE", "prediction_label": "STRING"}
+    by_content = grouped(data.decoded("prediction_messages", fields), content)
     assert_rows(
         messaging.load_published_predictions(spark, data.folder),
-        f"id int, clean_text string, {VERDICT}, copies bigint, first_published_at timestamp",
+        f"id int, clean_text string, {RESULT}, copies bigint, first_published_at timestamp",
         [
             (*values, len(copies), min(m.timestamp for m in copies))
-            for values, copies in grouped(data.decoded("prediction_messages", fields), content).items()
+            for values, copies in by_content.items()
             if None not in values
         ],
     )

@@ -76,7 +76,7 @@ def test_bayes_package(spark, data):
     vocabulary = set().union(*counts)
     totals = [count.total() + len(vocabulary) for count in counts]
 
-    def verdict(text):
+    def result(text):
         scores = [
             math.log((sizes[index] + 1) / (len(known) + 3))
             + sum(
@@ -94,7 +94,7 @@ def test_bayes_package(spark, data):
         training.train_bayes_package(spark, data.folder),
         "example_id bigint, label int, prediction double, probability double, "
         "prediction_label string",
-        [(row.example_id, row.label, *verdict(row.clean_text)) for row in held_out],
+        [(row.example_id, row.label, *result(row.clean_text)) for row in held_out],
     )
 
 
@@ -150,7 +150,7 @@ def test_the_better_package_serves(spark, data, handmade):
     )
     candidate, current = sorted(rows, key=lambda row: row.role)
     examples = data.labelled_comments()
-    held_out = [data.model("mood_v1").judge(row) for row in examples if row.fold == 0]
+    held_out = [data.model("mood_v1").predict(row) for row in examples if row.fold == 0]
     assert (candidate.role, current.role) == ("candidate", "current")
     assert candidate.n_test == current.n_test == len(held_out)
     assert current.n_correct == sum(row.prediction == row.label for row in held_out)

@@ -1,6 +1,7 @@
 """The command line, from publishing to consuming. All records here are made up."""
 
 import json
+import re
 
 import pytest
 
@@ -33,19 +34,18 @@ def test_the_service_defaults_to_three_topics_on_a_local_broker():
 def test_install_publish_serve_and_consume(spark, handmade, tmp_path, run, capsys):
     records = [{"id": 1, "clean_text": "love"}, {"id": 2, "clean_text": "hate"}, {"id": 3}]
     (tmp_path / "records.json").write_text("\n".join(map(json.dumps, records)))
-    package, tables = f"mood_v1 --models {tmp_path}/models", f"{handmade.folder}/model"
+    package = f"mood_v1 --models {tmp_path}/models"
+    tables = [f"--{t} {handmade.folder}/model_{t}.parquet" for t in ("packages", "weights")]
     stream = f"--start earliest --drain --max-messages 2 --checkpoint {tmp_path}"
 
-    run(f"install {package} --packages {tables}_packages.parquet --weights {tables}_weights.parquet")
+    run(f"install {package} {' '.join(tables)}")
     run(f"publish {tmp_path}/records.json {tmp_path}/sent --format json")
     run(f"record {tmp_path}/sent {tmp_path}/in --file-messages 2")
     topics = f"--input {tmp_path}/in --errors {tmp_path}/errors"
     run(f"serve {package} {topics} --predictions {tmp_path}/out {stream}/serving")
     run(f"consume --input {tmp_path}/out {stream}/consuming")
-    assert sorted(capsys.readouterr().out.splitlines()) == [
-        "clean_text: hate, label: BAD",
-        "clean_text: love, label: GOOD",
-    ]
+    printed = re.findall(r"\|(\w+) *\|([A-Z]+) *\|", capsys.readouterr().out)
+    assert sorted(printed) == [("hate", "BAD"), ("love", "GOOD")]
 
     run(f"score {package} {topics}")
     assert "good" in capsys.readouterr().out

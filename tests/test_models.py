@@ -122,7 +122,10 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_scores(spark, work,
     assert_rows(
         predictions.select("clean_text", "prediction_label", *numbers),
         None,
-        [(m.clean_text, m.prediction_label, *m.scores, *softmax(m.scores)) for m in handmade.predicted()],
+        [
+            (m.clean_text, m.prediction_label, *m.scores, *softmax(m.scores))
+            for m in handmade.predicted()
+        ],
     )
 
 

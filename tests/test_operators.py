@@ -50,7 +50,7 @@ def test_gaps_do_not_depend_on_the_block_size(spark, block_offsets):
 
 
 def test_top_rows_are_cut_down_before_every_shuffle(spark):
-    rows = spark.range(0, 3_000, 1, 12).selectExpr("least(id % 10, 2) AS g", "id * 7919 % 3001 AS v")
+    rows = spark.range(0, 3_000, 1, 12).selectExpr("least(id % 10, 2) g", "id * 7919 % 3001 v")
     top = top_per_group(rows, "g", ["v"], 3)
     assert physical_plan(top).count("row_number(), 3, Partial") == 2
     values = [sorted(row.v for row in fetch(rows) if row.g == group) for group in range(3)]

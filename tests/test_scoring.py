@@ -29,7 +29,7 @@ from tests.builders import (
     payload_frame,
     sql_package,
 )
-from tests.compare import assert_rows, assert_same, fetch, physical_plan
+from tests.compare import assert_rows, fetch, physical_plan
 from tests.handmade import comment
 
 MIXED = {"t": "STRING", "x": "DOUBLE"}
@@ -39,7 +39,8 @@ def labels_of(spark, predictions: list, labels=None, kind="DOUBLE", **options) -
     """The label of each prediction, or 'rejected'."""
     package = sql_package("SELECT *, x AS prediction FROM __THIS__", {"x": kind}, labels or {})
     payloads = [json.dumps({"id": n, "x": x}).encode() for n, x in enumerate(predictions)]
-    scored = Scorer(spark, package, ScoringOptions(**options)).predict(payload_frame(spark, *payloads))
+    scorer = Scorer(spark, package, ScoringOptions(**options))
+    scored = scorer.predict(payload_frame(spark, *payloads))
     by_id = {row.id: row.prediction_label for row in fetch(scored)}
     return [by_id.get(number, "rejected") for number in range(len(predictions))]
 
@@ -52,9 +53,8 @@ def test_any_table_with_a_value_and_a_timestamp_can_be_scored(spark):
         "{nonsense}",
         "{'id': 5, 'clean_text': 'never closed}",
     ]
-    table = spark.createDataFrame(
-        [(99, payload, "2024-05-06") for payload in payloads], "id int, value string, timestamp string"
-    )
+    rows = [(99, payload, "2024-05-06") for payload in payloads]
+    table = spark.createDataFrame(rows, "id int, value string, timestamp string")
     predictions, dead_letters = Scorer(spark, keyword_package()).route(table)
     assert_rows(
         flatten(predictions, []),
@@ -157,10 +157,8 @@ def test_dropped_rows_are_found_although_ids_and_rows_repeat(spark, columns, kep
 
 def test_dictionary_keys_match_numbers_only_if_all_digits(spark):
     labels = {0: "zero", "02": 5, "1000": "grand", "-1": "minus", "1.5": "half", "7": None}
-    assert labels_of(spark, [-0.0, 2, 1000, -1, 1.5, 2.5, 7], labels) == [
-        *("zero", "5", "grand"),
-        *("rejected", "rejected", "rejected", None),
-    ]
+    assert labels_of(spark, [-0.0, 2, 1000, 7], labels) == ["zero", "5", "grand", None]
+    assert labels_of(spark, [-1, 1.5, 2.5], labels) == ["rejected"] * 3
     assert labels_of(spark, [2], labels, "INTEGER") == ["5"]
     assert labels_of(spark, [2], {"two": "pair"}) == ["rejected"]
 
@@ -176,37 +174,34 @@ def test_an_empty_dictionary_labels_with_the_prediction(spark):
 
 def test_bands_override_the_dictionary(spark):
     rule = bands([10, 100], ["low", "mid", "high"])
-    predictions = [-5, 9.99, 10, 100, math.nan]
-    assert labels_of(spark, predictions, {"10": "ten"}, label_rule=rule) == [
-        *("low", "low", "mid", "high", None)
-    ]
+    labels = labels_of(spark, [-5, 9.99, 10, 100, math.nan], {"10": "ten"}, label_rule=rule)
+    assert labels == ["low", "low", "mid", "high", None]
     with pytest.raises(ValueError):
         bands([100, 10], ["low", "mid", "high"])
 
 
 def test_a_row_function_may_return_anything(spark):
     results = {0: None, 1: 10**30, 2: 2.5, 3: "é", 4: True}
-    assert labels_of(spark, list(results), label_rule=row_function(results.get)) == [
-        *(None, "1" + "0" * 30, "2.5", "é", "true")
-    ]
+    labels = labels_of(spark, list(results), label_rule=row_function(results.get))
+    assert labels == [None, "1" + "0" * 30, "2.5", "é", "true"]
 
 
 def test_record_schema_starts_with_the_id(spark):
     config = PackageConfig({"note": "STRING", "count": "INTEGER", "size": "DOUBLE"})
     decoded = decode_messages(payload_frame(spark, b"{}"), config.record_schema())
-    assert decoded.dtypes[:4] == [
-        *(("id", "int"), ("note", "string"), ("count", "int"), ("size", "double"))
-    ]
+    expected = [("id", "int"), ("note", "string"), ("count", "int"), ("size", "double")]
+    assert decoded.dtypes[:4] == expected
 
 
 @pytest.mark.parametrize(
-    "table, package, costly", [("messages", "mood_stars", "split("), ("feature_messages", "tier_v1", "UDF(")]
+    "table, package, model_step",
+    [("messages", "mood_stars", "split("), ("feature_messages", "tier_v1", "UDF(")],
 )
-def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, handmade, table, package, costly):
+def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, handmade, table, package, model_step):
     tables = [f"{handmade.folder}/model_{name}.parquet" for name in ("packages", "weights")]
     scorer = Scorer(spark, WeightCatalog.read(spark, *tables).load(package))
     messages = FolderTopic(f"{handmade.folder}/{table}.parquet").read(spark)
     plan = physical_plan(scorer.predict(messages).select("id", "prediction_label"))
-    assert_same([(plan.count("from_json("), plan.count(costly))], [(1, 1)])
+    assert plan.count("from_json(") == plan.count(model_step) == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan

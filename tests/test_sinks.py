@@ -33,7 +33,7 @@ def predict(spark, scorer):
     """Predictions for (offset, id, text, minutes) tuples."""
 
     def predictions(*rows):
-        messages = [message(at, comment(number, text), minutes) for at, number, text, minutes in rows]
+        messages = [message(at, comment(n, text), minutes) for at, n, text, minutes in rows]
         return scorer.predict(message_frame(spark, messages))
 
     return predictions
@@ -49,7 +49,7 @@ def test_an_append_table_takes_each_batch_once(spark, tmp_path, predict, file_fo
 
 
 def test_a_write_that_fails_leaves_nothing_behind(spark, tmp_path):
-    rows = spark.range(0, 10, 1, 2).select(F.expr("if(id < 9, id, raise_error('crash'))").alias("n"))
+    rows = spark.range(0, 10, 1, 2).selectExpr("if(id < 9, id, raise_error('crash')) AS n")
     with pytest.raises(Exception, match="crash"):
         AppendTable(str(tmp_path))(rows, Batch("s", 0))
     assert StoragePath(spark, str(tmp_path)).names() == []
@@ -75,7 +75,10 @@ def test_daily_folders_survive_a_crash_late_rows_and_odd_labels(
 
     stored = fetch(folders.read(spark, scorer.prediction_schema))
     assert sorted((row.msg_offset, row.day.day, row.prediction_label) for row in stored) == [
-        *((0, 1, ""), (1, 1, "007"), (2, 2, "so/so ★"), (3, 1, "007"))
+        (0, 1, ""),
+        (1, 1, "007"),
+        (2, 2, "so/so ★"),
+        (3, 1, "007"),
     ]
     assert len(list(tmp_path.glob("day=*/label=*"))) == 3
 

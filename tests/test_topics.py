@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from scoreflow import Batch, FolderTopic, KafkaTopic, Subscription, publish_records
+from scoreflow import Batch, KafkaTopic, Subscription, publish_records
 from scoreflow.sources.kafka import from_broker, to_broker
 from tests.brute_force import grouped
 from tests.builders import message, message_frame, payload_frame
@@ -29,7 +29,8 @@ def test_subscriptions_start_at_latest_with_a_thousand_messages_a_batch():
 
 def test_ordered_appends_stream_in_order_within_the_limit(spark, rig):
     topic = replace(rig.input, file_messages=4)
-    arrivals = [[(0, n) for n in range(45)] + [(3, n) for n in (2, 99, 1_000)], [(0, 50), (3, 1_001)]]
+    backlog = [(0, offset) for offset in range(45)] + [(3, 2), (3, 99), (3, 1_000)]
+    arrivals = [backlog, [(0, 50), (3, 1_001)]]
     for positions in arrivals:
         messages = [message(offset, b"", partition=p) for p, offset in reversed(positions)]
         topic.append_in_order(message_frame(spark, messages), Batch.single())
@@ -86,7 +87,7 @@ def test_notes_travel_through_the_broker_as_headers(spark):
         ("value", "binary"),
         ("headers", "array<struct<key:string,value:binary>>"),
     ]
-    stamps = ["'errors' AS topic", "2 AS partition", "9L AS offset", f"timestamp'{START}' timestamp"]
+    stamps = ["'errors' topic", "2 partition", "9L offset", f"timestamp'{START}' timestamp"]
     assert_rows(
         from_broker(sent.selectExpr("*", *stamps), "reason string, detail string, batch_id bigint"),
         "topic string, partition_id bigint, msg_offset bigint, msg_key string, value binary, "
