@@ -25,8 +25,8 @@ def utc_hour(instant: Column) -> Column:
 
 def assume_utc(wall_clock: Column) -> Column:
     """The instant at which a UTC clock shows `wall_clock`, a time without a zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+    since_epoch = wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
 def parse_instant(text: Column) -> Column:

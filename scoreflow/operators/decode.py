@@ -1,7 +1,7 @@
 """Raw messages to typed records.
 
-A decoded frame holds the declared fields, the message's `timestamp` and two bookkeeping columns.
-Those have private names, so a model may have features called `value`, `topic` or `msg_key`.
+A decoded frame holds the declared fields and, as each row's *origin*, all columns of its message.
+Those are kept under a private prefix, so a model may have features called `value` or `topic`.
 """
 
 from __future__ import annotations
@@ -26,62 +26,54 @@ ENVELOPE_TYPES = {
 }
 """The columns of a message in any kind of topic."""
 
-ORIGIN = "_origin"
-"""A struct of the message's columns other than its payload: topic, position, key and time."""
-
-PAYLOAD = "_payload"
-"""The payload exactly as it arrived."""
-
 POSITION = ("partition_id", "msg_offset")
 """The columns that together identify a message within its topic."""
 
 POSITION_SCHEMA = StructType([StructField(name, LongType()) for name in POSITION])
 
+ORIGIN_PREFIX = "_origin_"
+
+PAYLOAD = f"{ORIGIN_PREFIX}value"
+"""The origin column with the payload, exactly as it arrived."""
+
 
 def origin(name: str) -> Column:
-    """The column `name` of the message that a decoded row came from."""
-    return F.col(f"{ORIGIN}.{name}")
+    """The column `name` of the message that a decoded row came from, under that name."""
+    return F.expr(f"{quoted(ORIGIN_PREFIX + name)} AS {quoted(name)}")
 
 
-def position() -> list[str]:
+def position() -> list[Column]:
     """`partition_id` and `msg_offset` of the message that a decoded row came from."""
-    return [f"{ORIGIN}.{name}" for name in POSITION]
+    return [origin(name) for name in POSITION]
+
+
+def origin_columns(decoded: DataFrame) -> list[str]:
+    """The identifiers with which to carry a frame's origin through a `select`."""
+    return [quoted(name) for name in decoded.columns if name.startswith(ORIGIN_PREFIX)]
 
 
 def record_names(decoded: DataFrame) -> list[str]:
-    """The names of a decoded or scored frame's columns, without the bookkeeping ones."""
-    return [name for name in decoded.columns if name not in (ORIGIN, PAYLOAD)]
+    """The names of a decoded or scored frame's own columns."""
+    return [name for name in decoded.columns if not name.startswith(ORIGIN_PREFIX)]
 
 
-def flatten(decoded: DataFrame, origin_columns: Sequence[str] = POSITION) -> DataFrame:
+def flatten(decoded: DataFrame, from_origin: Sequence[str] = POSITION) -> DataFrame:
     """A plain table: some columns of each row's message, if it has one, followed by its own."""
-    from_message = [f"{ORIGIN}.{name}" for name in origin_columns if ORIGIN in decoded.columns]
-    return decoded.select(*from_message, *map(quoted, record_names(decoded)))
+    leading = map(origin, from_origin) if origin_columns(decoded) else []
+    return decoded.select(*leading, *map(quoted, record_names(decoded)))
 
 
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per message of a table or stream with `value` (bytes or text) and `timestamp`.
 
-    The fields are flattened by a generator, which Catalyst does not push filters through. With a
-    plain projection, each later null check would get its own copy of the JSON parse.
+    The row's own columns are the fields of `schema` and that `timestamp`.
     """
-    present = [quoted(name) for name in messages.columns if name != "value"]
-    absent = [
-        F.lit(None).cast(kind).alias(name)
-        for name, kind in ENVELOPE_TYPES.items()
-        if name not in messages.columns
-    ]
-    return messages.select(
-        F.inline(F.array(parse_payload(F.col("value"), schema))),
-        "timestamp",
-        F.struct(*present, *absent).alias(ORIGIN),
-        F.col("value").alias(PAYLOAD),
-    )
+    return decode_again(_as_origin(messages), schema)
 
 
-def raw_messages(decoded: DataFrame) -> DataFrame:
-    """The messages that `decode_messages` was given."""
-    return decoded.select(f"{ORIGIN}.*", F.col(PAYLOAD).alias("value"))
+def decode_again(decoded: DataFrame, schema: StructType) -> DataFrame:
+    """Decode the messages behind `decoded` with another schema."""
+    return decoded.select(_fields(schema), origin("timestamp"), *origin_columns(decoded))
 
 
 def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -94,10 +86,23 @@ def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
     as_sent = StructType()
     for field in schema:
         as_sent.add(field.name, "string" if field.name in times else field.dataType)
-    envelope = [quoted(name) for name in messages.columns if name != "value"]
-    decoded = messages.select(
-        F.inline(F.array(parse_payload(F.col("value"), as_sent))),
-        F.struct(*envelope).alias(ORIGIN),
-        F.col("value").alias(PAYLOAD),
-    )
+    decoded = _as_origin(messages).select(_fields(as_sent), "*")
     return decoded.withColumns({name: parse_instant(column(name)) for name in times})
+
+
+def _as_origin(messages: DataFrame) -> DataFrame:
+    """Prefix the columns of `messages`. Parts of the envelope that it lacks are null."""
+    sources = {name: f"CAST(NULL AS {kind})" for name, kind in ENVELOPE_TYPES.items()}
+    sources |= {name: quoted(name) for name in ["value", "timestamp", *messages.columns]}
+    return messages.selectExpr(
+        *(f"{source} AS {quoted(ORIGIN_PREFIX + name)}" for name, source in sources.items())
+    )
+
+
+def _fields(schema: StructType) -> Column:
+    """The payload's fields as columns.
+
+    They come from a generator, which Catalyst does not push filters through. With a plain
+    projection, each later null check would get its own copy of the JSON parse.
+    """
+    return F.inline(F.array(parse_payload(F.col(PAYLOAD), schema)))

@@ -12,7 +12,7 @@ from scoreflow.batch import Batch
 from scoreflow.functions.columns import all_of, column, digest
 from scoreflow.functions.payloads import encode_payload, parse_payload
 from scoreflow.operators.decode import (
-    ORIGIN,
+    ORIGIN_PREFIX,
     PAYLOAD,
     POSITION,
     decode_messages,
@@ -112,7 +112,7 @@ def repair(
     repairs = {
         "id": F.coalesce(F.col("id").cast("bigint"), quoted_id, literal_id),
         text_field: F.coalesce(*candidates),
-        ORIGIN: F.col(ORIGIN).withField("text_key", F.coalesce(*used)),
+        f"{ORIGIN_PREFIX}text_key": F.coalesce(*used),
     }
     return reread.withColumns(repairs).drop("_id_text", *candidates)
 

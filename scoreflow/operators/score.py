@@ -13,7 +13,14 @@ from scoreflow.functions.columns import all_of, column, quoted
 from scoreflow.functions.labels import LabelDictionary, LabelRule
 from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelPackage
-from scoreflow.operators.decode import ORIGIN, PAYLOAD, decode_messages, origin, position
+from scoreflow.operators.decode import (
+    ORIGIN_PREFIX,
+    PAYLOAD,
+    decode_messages,
+    origin,
+    origin_columns,
+    position,
+)
 from scoreflow.operators.validate import NonFinite, Reason, Validator, as_dead_letters
 
 
@@ -55,8 +62,8 @@ class Scorer:
     ):
         self.package = package
         self.schema = package.config.record_schema(options.wide_ids)
-        if {ORIGIN, PAYLOAD} & {name.lower() for name in self.schema.fieldNames()}:
-            raise PackageError(f"the feature names {ORIGIN} and {PAYLOAD} are reserved")
+        if any(name.lower().startswith(ORIGIN_PREFIX) for name in package.config.features):
+            raise PackageError(f"feature names that begin with {ORIGIN_PREFIX} are reserved")
         self.validator = Validator(self.schema, options.non_finite)
         prediction_type = package.output_schema(spark)["prediction"].dataType
         self.prediction_schema = package.config.prediction_schema(options.wide_ids, prediction_type)
@@ -91,12 +98,16 @@ class Scorer:
         return scored.withColumn(PAYLOAD, F.when(~self._has_label, F.col(PAYLOAD)))
 
     def predictions(self, scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The labelled rows of `scored` with the published fields, and their origin if known."""
-        columns = [quoted(name) for name in [*self.prediction_schema.fieldNames(), *keep]]
-        if ORIGIN in scored.columns:
-            stamped = F.col(ORIGIN).withField("package_name", F.lit(self.package.name))
-            columns.append(stamped.alias(ORIGIN))
-        return scored.where(self._has_label).select(*columns)
+        """The labelled rows of `scored`, with the fields that are published.
+
+        Rows from messages keep their origin, in which `package_name` takes the payload's place.
+        """
+        fields = map(quoted, [*self.prediction_schema.fieldNames(), *keep])
+        labelled = scored.where(self._has_label).select(*fields, *origin_columns(scored))
+        if PAYLOAD not in scored.columns:
+            return labelled
+        stamp = F.lit(self.package.name)
+        return labelled.drop(PAYLOAD).withColumn(f"{ORIGIN_PREFIX}package_name", stamp)
 
     def no_predictions(self, decoded: DataFrame) -> DataFrame:
         """An empty frame of predictions, made without consulting the model."""
@@ -143,7 +154,7 @@ class Scorer:
         record = F.struct(*map(column, self.schema.fieldNames()), "timestamp")
         unplaced = origin("partition_id").isNull() | origin("msg_offset").isNull()
         identity = F.struct(origin("topic"), *position(), F.when(unplaced, record)).alias("message")
-        candidates = accepted.select(identity, ORIGIN, PAYLOAD)
+        candidates = accepted.select(identity, *origin_columns(accepted))
         return candidates.join(scored.select(identity), "message", "left_anti")
 
     def _transform(self, records: DataFrame, outputs: Sequence[str]) -> DataFrame:

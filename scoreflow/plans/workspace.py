@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from scoreflow.models.catalog import WeightCatalog
 from scoreflow.models.config import PackageConfig
 from scoreflow.models.package import ModelDirectory, ModelPackage
-from scoreflow.operators.decode import ORIGIN, decode_published
+from scoreflow.operators.decode import ENVELOPE_TYPES, POSITION, decode_published, flatten
 from scoreflow.operators.partitioning import spread_small_input
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite
@@ -121,8 +121,9 @@ class Outputs:
     def read_predictions(self, fields: str | StructType, notes: str = "") -> DataFrame:
         """The position, the `notes` and the JSON `fields` of each published prediction."""
         schema = StructType.fromDDL(fields) if isinstance(fields, str) else fields
-        messages = self.predictions.read(self._spark, notes).drop("topic", "msg_key", "timestamp")
-        return decode_published(messages, schema).select(f"{ORIGIN}.*", *schema.fieldNames())
+        messages = self.predictions.read(self._spark, notes)
+        noted = [name for name in messages.columns if name not in ENVELOPE_TYPES]
+        return flatten(decode_published(messages, schema), [*POSITION, *noted])
 
     def read_both(self, fields: str | StructType, notes: str = "") -> DataFrame:
         """`read_predictions` plus a row per dead letter, with its `msg_key` and `raw_value`.

@@ -84,7 +84,7 @@ def key_census(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
 def rejects_by_producer(messages: DataFrame, schema: StructType) -> DataFrame:
     """Each message key's volume, its reject rate and the time of its latest reject."""
     rejected = ~Validator(schema).accepts
-    by_producer = decode_messages(messages, schema).groupBy(origin("msg_key").alias("msg_key"))
+    by_producer = decode_messages(messages, schema).groupBy(origin("msg_key"))
     return by_producer.agg(
         F.count("*").alias("n_messages"),
         F.count_if(rejected).alias("n_rejected"),

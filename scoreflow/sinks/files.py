@@ -18,15 +18,15 @@ from scoreflow.storage import StoragePath
 class AppendTable:
     """Typed rows in any file format that Spark writes, with one folder per batch.
 
-    Rows that came from messages begin with the `origin_columns` of those.
+    Rows that came from messages begin with the message columns named in `from_origin`.
     """
 
     path: str
     file_format: str = "parquet"
-    origin_columns: tuple[str, ...] = POSITION
+    from_origin: tuple[str, ...] = POSITION
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        writer = flatten(rows, self.origin_columns).write.format(self.file_format)
+        writer = flatten(rows, self.from_origin).write.format(self.file_format)
         folder = StoragePath(rows.sparkSession, f"{self.path}/batch-{batch}")
         folder.create_once(lambda draft: writer.save(str(draft)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
 from scoreflow.functions.payloads import encode_payload
-from scoreflow.operators.decode import ORIGIN, origin, position, record_names
+from scoreflow.operators.decode import flatten, origin, position, record_names
 from scoreflow.sources.topic import Topic
 
 PREVIEW_ROWS = 20
@@ -56,6 +56,6 @@ def prediction_messages(predictions: DataFrame) -> DataFrame:
 
 def preview(rows: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Print the first few rows and return all of them."""
-    rows = rows.drop(ORIGIN)
+    rows = flatten(rows, [])
     rows.show(PREVIEW_ROWS)
     return rows

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from scoreflow.batch import Batch, Sink
 from scoreflow.functions.columns import all_of, column
-from scoreflow.operators.decode import ORIGIN, decode_published, origin
+from scoreflow.operators.decode import decode_published, origin
 from scoreflow.operators.validate import Validator
 from scoreflow.session import cached
 from scoreflow.sinks.tables import MergedTable
@@ -25,9 +25,8 @@ def labelled_records(messages: DataFrame, fields: Sequence[StructField]) -> Data
     """
     schema = StructType(list(fields)).add("prediction_label", "string")
     complete = all_of(column(name).isNotNull() for name in schema.fieldNames())
-    label = F.upper("prediction_label").alias("label")
     published = decode_published(messages, schema).where(complete)
-    return published.select(*(column(field.name) for field in fields), label, ORIGIN)
+    return published.withColumn("label", F.upper("prediction_label")).drop("prediction_label")
 
 
 def consume_labels(

@@ -35,7 +35,7 @@ class DecisionLog:
         self._last_written: StoragePath | None = None
 
     def settle(self, batch: Batch, decide: Callable[[], Decision]) -> Decision:
-        """The decision of an earlier attempt at `batch`, or else that of `decide`, recorded first."""
+        """What an earlier attempt at `batch` decided, or else `decide()`, recorded first."""
         record = self._folder / f"{batch.number}.json"
         if record.exists():
             return Decision(**json.loads(record.read_text()))

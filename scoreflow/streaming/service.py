@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreflow.batch import Batch, Sink
 from scoreflow.models.package import PackageStore
-from scoreflow.operators.decode import raw_messages
+from scoreflow.operators.decode import decode_again
 from scoreflow.operators.score import Outcome, Scorer, ScoringOptions
 from scoreflow.operators.validate import Reason, as_dead_letters
 from scoreflow.session import cached
@@ -100,7 +100,7 @@ class _RouteServer:
             decision = self._decisions.settle(batch, lambda: self._decide(work, batch))
             if decision.package != self._route.package:
                 scorer = self._load(decision.package)
-                work = _Scoring(scorer, scorer.decode(raw_messages(decoded)), caches)
+                work = _Scoring(scorer, decode_again(decoded, scorer.schema), caches)
             outcome = work.outcome(decision, self._route.quarantine or Quarantine())
             self._route.errors(outcome.dead_letters, batch)
             self._route.predictions(outcome.predictions, batch)

@@ -34,8 +34,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Not a whole number of hours from UTC, to expose any reliance on the session's zone.
-        "spark.sql.session.timeZone": "Asia/Kolkata",
+        # Half an hour off and with daylight saving, to expose any reliance on the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = start_session("scoreflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -228,9 +228,10 @@ def _record_tables(chance: random.Random) -> dict[str, pa.Table]:
     features += [("red", 1.0, 0.0, 1, -1, math.nan)]
 
     amounts = [-math.inf, -3.0, -0.0, 9.999, 10.0, 99.999, 100.0, math.inf, math.nan, None]
-    noon = datetime(2025, 3, 30, 2, 30, 0, 123456)
-    events = [(n % 4, noon, "buy", amount) for n, amount in enumerate(amounts * 2)]
-    events += [(2**40, noon, "", 5.0), (5, None, "buy", 5.0), (6, noon, None, 5.0)]
+    # The clocks of the test session's zone skip this time.
+    night = datetime(2025, 3, 9, 2, 30, 0, 123456)
+    events = [(n % 4, night, "buy", amount) for n, amount in enumerate(amounts * 2)]
+    events += [(2**40, night, "", 5.0), (5, None, "buy", 5.0), (6, night, None, 5.0)]
 
     def examples(rows: list[tuple]) -> list[tuple]:
         return [(3 * n, *row, n % 5) for n, row in enumerate(rows)]

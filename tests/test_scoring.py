@@ -18,7 +18,7 @@ from scoreflow import (
     bands,
     row_function,
 )
-from scoreflow.operators.decode import decode_messages, flatten
+from scoreflow.operators.decode import decode_messages, flatten, origin
 from scoreflow.sinks.topics import prediction_messages
 from tests.brute_force import json_object, typed
 from tests.builders import (
@@ -100,9 +100,9 @@ def test_every_payload_decodes_by_the_rules_and_reaches_one_output(spark, values
     messages = payload_frame(spark, *values)
     predictions, dead_letters = scorer.route(messages)
 
-    assert_rows(scorer.decode(messages).select("_origin.msg_offset", *fields), None, expected)
+    assert_rows(scorer.decode(messages).select(origin("msg_offset"), *fields), None, expected)
     complete = [row for row in expected if None not in row]
-    assert_rows(predictions.select("_origin.msg_offset", *fields), None, complete)
+    assert_rows(predictions.select(origin("msg_offset"), *fields), None, complete)
     rejected = [(row[0], values[row[0]]) for row in expected if None in row]
     assert_rows(dead_letters.select("msg_offset", "value"), None, rejected)
 
@@ -140,8 +140,9 @@ def test_features_may_have_awkward_names(spark):
 
 
 def test_bookkeeping_names_are_reserved(spark):
+    package = sql_package("SELECT *, 1 AS prediction FROM __THIS__", {"_Origin_value": "STRING"})
     with pytest.raises(PackageError, match="reserved"):
-        Scorer(spark, sql_package("SELECT *, 1 AS prediction FROM __THIS__", {"_Origin": "STRING"}))
+        Scorer(spark, package)
 
 
 @pytest.mark.parametrize("columns", [["*"], ["value", "timestamp"]], ids=["placed", "unplaced"])
@@ -201,7 +202,7 @@ def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, handmade, table, packa
     tables = [f"{handmade.folder}/model_{name}.parquet" for name in ("packages", "weights")]
     scorer = Scorer(spark, WeightCatalog.read(spark, *tables).load(package))
     messages = FolderTopic(f"{handmade.folder}/{table}.parquet").read(spark)
-    plan = physical_plan(scorer.predict(messages).select("id", "prediction_label"))
+    plan = physical_plan(scorer.predict(messages).select(origin("msg_offset"), "prediction_label"))
     assert plan.count("from_json(") == plan.count(model_step) == 1
     assert "Exchange" not in plan and "Python" not in plan
-    assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan
+    assert "ReadSchema: struct<msg_offset:bigint,value:binary,timestamp:timestamp>" in plan
