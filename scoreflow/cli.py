@@ -86,11 +86,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish each row of a table as a JSON message."""
-    topic = args.topic
-    if isinstance(topic, FolderTopic):
-        topic = replace(topic, file_messages=args.file_messages)
     records = spark.read.format(args.format).load(args.table)
-    publish_records(records, topic, args.fields, args.time_column)
+    publish_records(records, _sized(args.topic, args), args.fields, args.time_column)
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
@@ -124,9 +121,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         preview(result)
 
 
+def _sized(topic: Topic, args: Namespace) -> Topic:
+    is_folder = isinstance(topic, FolderTopic)
+    return replace(topic, file_messages=args.file_messages) if is_folder else topic
+
+
 def _subscription(args: Namespace) -> Subscription:
     limit = args.max_messages or None
-    return Subscription(args.input, args.checkpoint, args.start, limit, args.drain)
+    return Subscription(_sized(args.input, args), args.checkpoint, args.start, limit, args.drain)
 
 
 def _scoring_options(args: Namespace) -> ScoringOptions:
@@ -213,4 +215,5 @@ def _stream_arguments(add: Callable) -> None:
     add("--checkpoint", required=True, help="the folder that records progress")
     add("--start", type=parse_start, default="latest", help=f"for the first run: {starts}")
     add("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES, help="per batch; 0 for no limit")
+    add("--file-messages", type=int, help="the most messages in a file of an input folder")
     add("--drain", action="store_true", help="stop after the messages that are waiting")

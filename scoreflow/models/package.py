@@ -6,16 +6,19 @@ A package folder is what `PipelineModel.save` writes (`metadata/` and `stages/`)
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from scoreflow.functions.columns import quoted
 from scoreflow.models.config import PackageConfig, PackageError
+from scoreflow.operators.decode import PAYLOAD
 from scoreflow.storage import StoragePath
 
 CONFIG_FILE = "config.json"
@@ -34,15 +37,32 @@ class ModelPackage:
     model: PipelineModel
     exhaustive: bool = False
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        """Run the model, and keep the columns of `records` that it knows nothing of.
+
+        Most stages pass those on by themselves. For a pipeline that selects its columns by name,
+        they travel packed inside one that it only hands through, which spares a join.
+        """
+        transformed = self.model.transform(records)
+        lost = [name for name in records.columns if name not in transformed.columns]
+        if not lost:
+            return transformed
+        for carrier in ("timestamp", "id"):
+            with suppress(PySparkException):
+                packed = records.withColumn(carrier, F.struct(*map(quoted, [carrier, *lost])))
+                unpacked = {name: F.col(carrier).getField(name) for name in [carrier, *lost]}
+                return self.model.transform(packed).withColumns(unpacked)
+        raise PackageError(f"the model of package {self.name!r} must pass on id or timestamp")
+
     def output_schema(self, spark: SparkSession) -> StructType:
         """What the model makes of the declared fields. Plans the pipeline but runs nothing.
 
         Raises `PackageError` if model and config disagree or the model emits no `prediction`.
         """
-        fields = self.config.record_schema().add("timestamp", "timestamp")
+        fields = self.config.record_schema().add("timestamp", "timestamp").add(PAYLOAD, "binary")
         no_records = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(fields))))
         try:
-            schema = self.model.transform(no_records).schema
+            schema = self.transform(no_records).schema
         except PySparkException as error:
             raise PackageError(
                 f"the model of package {self.name!r} does not accept its input_schema: {error}"

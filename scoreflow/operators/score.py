@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.columns import all_of, column, quoted
+from scoreflow.functions.columns import column, quoted
 from scoreflow.functions.labels import LabelDictionary, LabelRule
 from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelPackage
@@ -83,7 +83,7 @@ class Scorer:
         """
         # The generator stops filters on the label from being pushed below the model, where they
         # would run it a second time.
-        predicted = self._transform(records, ["prediction", *keep]).select(
+        predicted = self.package.transform(records).select(
             *map(quoted, [*records.columns, *keep]),
             F.explode(F.array("prediction")).alias("prediction"),
         )
@@ -122,7 +122,10 @@ class Scorer:
         return self.predictions(self.score(self.decode(messages), keep), keep)
 
     def route(self, messages: DataFrame) -> Outcome:
-        """The predictions and the dead letters for a table of raw messages."""
+        """The predictions and the dead letters for a table of raw messages.
+
+        Each scans the table on its own, which is cheaper than caching a large one.
+        """
         decoded = self.decode(messages)
         return self.split(decoded, self.score(decoded))
 
@@ -157,20 +160,6 @@ class Scorer:
         candidates = accepted.select(identity, *origin_columns(accepted))
         return candidates.join(scored.select(identity), "message", "left_anti")
 
-    def _transform(self, records: DataFrame, outputs: Sequence[str]) -> DataFrame:
-        """Run the model. If it selects only the columns it knows, join the others back on."""
-        transformed = self.package.model.transform(records)
-        if set(records.columns) <= set(transformed.columns):
-            return transformed
-        kept = [name for name in records.columns if name in transformed.columns]
-        if not set(self.package.config.features) <= set(kept):
-            raise PackageError(f"the model of {self.package.name!r} must keep its input columns")
-        results = transformed.groupBy(F.struct(*map(column, kept)).alias("_record")).agg(
-            *(F.first(column(name)).alias(name) for name in outputs)
-        )
-        same = all_of(column(name).eqNullSafe(F.col("_record")[name]) for name in kept)
-        return records.join(results, same)
-
 
 def _labelling(dictionary: LabelDictionary, options: ScoringOptions) -> tuple[Column, Column]:
     """The label of `prediction` as text, and whether a row with that label may be published."""

@@ -7,18 +7,19 @@ what the outputs hold in the end, which shows whether a message was lost or serv
 from __future__ import annotations
 
 import logging
+import threading
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.batch import Batch, Sink
+from scoreflow.batch import Batch
 from scoreflow.operators.decode import POSITION
 from scoreflow.operators.partitioning import broadcast_if_small
 from scoreflow.plans.workspace import BACKLOG_MESSAGES_PER_CORE, Workspace
 from scoreflow.streaming.quarantine import describe
-from scoreflow.streaming.service import serve
+from scoreflow.streaming.service import Route, serve
 from scoreflow.streaming.subscription import Subscription
 
 log = logging.getLogger(__name__)
@@ -114,7 +115,7 @@ def serve_recover_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
     route = outputs.route("mood_v1", replace(work.backlog(topic), max_messages=max_messages))
     try:
-        serve(spark, work.catalog, replace(route, predictions=_down_for(1, route.predictions)))
+        serve(spark, work.catalog, _with_outage(route, batch_number=1))
     except StreamingQueryException as stopped:
         if RehearsedOutage.__name__ not in str(stopped):
             raise
@@ -124,10 +125,21 @@ def serve_recover_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select(*POSITION, "topic", "prediction_label", "raw_value")
 
 
-def _down_for(batch_number: int, sink: Sink) -> Sink:
-    def unreliable(rows: DataFrame, batch: Batch) -> None:
+def _with_outage(route: Route, batch_number: int) -> Route:
+    """`route` with a predictions output that fails in one batch, after its errors are written."""
+    errors_done = threading.Event()
+
+    def errors(rows: DataFrame, batch: Batch) -> None:
+        try:
+            route.errors(rows, batch)
+        finally:
+            if batch.number == batch_number:
+                errors_done.set()
+
+    def predictions(rows: DataFrame, batch: Batch) -> None:
         if batch.number == batch_number:
+            errors_done.wait()
             raise RehearsedOutage(f"the output is down during batch {batch.number}")
-        sink(rows, batch)
+        route.predictions(rows, batch)
 
-    return unreliable
+    return replace(route, predictions=predictions, errors=errors)

@@ -27,7 +27,8 @@ class FolderTopic:
     message derived from another keeps that one's topic and position, which traces it to its input.
 
     Spark streams whole files, so an intake limit is met by counting files. `file_messages` is the
-    most messages that a file holds: appends keep to it, and if it is not given it is measured.
+    most messages that a file holds: appends keep to it. If it is not given, it is measured when a
+    stream starts, so give it for a folder that may receive larger files later.
 
     `spread` suits a finished recording that is read in one go: if its files are too small to fill
     the cores, its messages are spread over them.

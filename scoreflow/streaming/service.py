@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +21,9 @@ from scoreflow.operators.score import Outcome, Scorer, ScoringOptions
 from scoreflow.operators.validate import Reason, as_dead_letters
 from scoreflow.session import cached
 from scoreflow.streaming import retries
+from scoreflow.streaming.decisions import Decision, DecisionLog
 from scoreflow.streaming.quarantine import CAUSE, Quarantine, describe
 from scoreflow.streaming.subscription import Subscription, await_all
-from scoreflow.streaming.decisions import Decision, DecisionLog
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,7 @@ _SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 class Route:
     """One input topic, the package that scores it, and the two outputs.
 
+    predictions, errors: both are called for every batch, at the same time.
     quarantine: what a failure of the model costs; with None it stops the service instead.
     drop_retries: score a valid message only once, however often its producer sends it.
     """
@@ -99,11 +102,18 @@ class _RouteServer:
             work = _Scoring(self._scorer, caches.enter_context(cached(decoded)), caches)
             decision = self._decisions.settle(batch, lambda: self._decide(work, batch))
             if decision.package != self._route.package:
+                # An upgrade interrupted this batch, and the package that began it must finish it.
                 scorer = self._load(decision.package)
                 work = _Scoring(scorer, decode_again(decoded, scorer.schema), caches)
-            outcome = work.outcome(decision, self._route.quarantine or Quarantine())
-            self._route.errors(outcome.dead_letters, batch)
+            self._deliver(work.outcome(decision, self._route.quarantine or Quarantine()), batch)
+
+    def _deliver(self, outcome: Outcome, batch: Batch) -> None:
+        """Write both outputs at once. If one fails, the other still runs to its end."""
+        write_errors = inheritable_thread_target(self._spark)(self._route.errors)
+        with ThreadPoolExecutor(1) as background:
+            errors_written = background.submit(write_errors, outcome.dead_letters, batch)
             self._route.predictions(outcome.predictions, batch)
+            errors_written.result()
 
     def _decide(self, work: _Scoring, batch: Batch) -> Decision:
         def trial(suspects: DataFrame) -> str | None:

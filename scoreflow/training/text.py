@@ -56,7 +56,6 @@ class TextRegression:
         spark = examples.sparkSession
         features = self._features().transform(examples).select(TERM_COUNTS, "label", "fold")
 
-        @inheritable_thread_target(spark)
         def n_correct(trial: tuple[float, int]) -> int:
             penalty, fold = trial
             held_out = F.col("fold") == fold
@@ -69,7 +68,9 @@ class TextRegression:
             if len(sizes) < 2:
                 raise ValueError("cross-validation needs examples in at least two folds")
             trials = list(product(penalties, sorted(sizes)))
-            hits = dict(zip(trials, pool.map(n_correct, trials)))
+            # Wrapped once per trial, so that each has its own copy of the caller's job properties.
+            fits = [pool.submit(inheritable_thread_target(spark)(n_correct), t) for t in trials]
+            hits = {trial: fit.result() for trial, fit in zip(trials, fits)}
 
         # Exact fractions, so that the order of a floating-point sum cannot break a tie.
         means = {p: mean(Fraction(hits[p, fold], sizes[fold]) for fold in sizes) for p in penalties}

@@ -30,7 +30,7 @@ from tests.builders import (
     sql_package,
 )
 from tests.compare import assert_rows, fetch, physical_plan
-from tests.handmade import comment
+from tests.handmade import START, comment
 
 MIXED = {"t": "STRING", "x": "DOUBLE"}
 
@@ -156,6 +156,16 @@ def test_dropped_rows_are_found_although_ids_and_rows_repeat(spark, columns, kep
     assert_rows(dead_letters.select("value", "reason"), None, [(values[1], "skipped_by_model")] * 2)
 
 
+def test_a_model_may_select_rewrite_and_use_its_input_columns(spark):
+    columns = "id, upper(clean_text) AS clean_text, timestamp, year(timestamp) AS prediction"
+    scorer = Scorer(spark, sql_package(f"SELECT {columns} FROM __THIS__", labels={}))
+    predictions = flatten(scorer.predict(payload_frame(spark, None, comment(7, "hi"))))
+    assert "Exchange" not in physical_plan(predictions)
+    assert_rows(predictions, None, [(0, 1, 7, "HI", 2025, START, "2025")])
+    with pytest.raises(PackageError, match="must pass on id or timestamp"):
+        Scorer(spark, sql_package("SELECT 1 AS prediction FROM __THIS__"))
+
+
 def test_dictionary_keys_match_numbers_only_if_all_digits(spark):
     labels = {0: "zero", "02": 5, "1000": "grand", "-1": "minus", "1.5": "half", "7": None}
     assert labels_of(spark, [-0.0, 2, 1000, 7], labels) == ["zero", "5", "grand", None]
