@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreflow.batch import Batch
 from scoreflow.models.catalog import WeightCatalog
-from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelDirectory
 from scoreflow.operators.decode import flatten
 from scoreflow.operators.score import Scorer, ScoringOptions
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings.setdefault("spark.jars.packages", KAFKA_CONNECTOR)
     try:
         args.command(start_session(args.app_name, args.master, settings), args)
-    except PackageError as error:
+    except ValueError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -94,7 +95,7 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     """Print the records of a predictions topic with their labels in upper case."""
 
     def show(records: DataFrame, batch: Batch) -> None:
-        flatten(records, []).show(args.max_messages or DEFAULT_MAX_MESSAGES, truncate=False)
+        flatten(records, []).show(args.max_messages or DEFAULT_MAX_MESSAGES, truncate=100)
 
     fields = list(StructType.fromDDL(args.fields))
     await_all([consume_labels(spark, _subscription(args), fields, show)])
@@ -114,7 +115,12 @@ def _install(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made jobs over a data folder."""
-    result = find_jobs()[args.job](spark, args.data)
+    job = find_jobs()[args.job]
+    if args.work_dir:
+        if "work_dir" not in inspect.signature(job).parameters:
+            raise ValueError(f"{args.job} always starts afresh, and takes no --work-dir")
+        job = partial(job, work_dir=args.work_dir)
+    result = job(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -194,6 +200,7 @@ def build_parser() -> ArgumentParser:
     add = command(_run)
     add("job", choices=sorted(find_jobs()), metavar="JOB", help="one of %(choices)s")
     add("data", help="the folder with the input tables")
+    add("--work-dir", help="keeps the job's checkpoints and outputs from one run to the next")
     add("--output", help="a new folder for the result; without it, a preview is printed")
     return parser
 

@@ -1,4 +1,4 @@
-"""The one definition of a token, shared by the text models, their training and their reports."""
+"""Case mapping, and the one definition of a token that models, training and reports share."""
 
 from __future__ import annotations
 
@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from scoreflow.functions.columns import quoted
 
 
-def tokens_sql(text_column: str) -> str:
-    """`tokens` as SQL text, the form that a saved pipeline stage can hold."""
-    return rf"array_remove(split(lower({quoted(text_column)}), r'\s'), '')"
+def upper_case(text_column: str) -> Column:
+    return F.expr(_case_mapped("upper", text_column))
 
 
 def tokens(text_column: str) -> Column:
     """The non-empty pieces of the lower-cased text, split at ASCII white space."""
     return F.expr(tokens_sql(text_column))
+
+
+def tokens_sql(text_column: str) -> str:
+    """`tokens` as SQL text, the form that a saved pipeline stage can hold."""
+    return rf"array_remove(split({_case_mapped('lower', text_column)}, r'\s'), '')"
+
+
+def _case_mapped(function: str, text_column: str) -> str:
+    """Unicode's default mapping. Without a collation, Spark follows each executor's locale."""
+    return f"{function}({quoted(text_column)} COLLATE UNICODE) COLLATE UTF8_BINARY"

@@ -12,7 +12,7 @@ from scoreflow.models.config import PackageConfig, PackageError
 from scoreflow.models.package import ModelPackage
 from scoreflow.models.tabular import LinearWeights
 from scoreflow.models.text import linear_text_model
-from scoreflow.operators.partitioning import fetch_if_small
+from scoreflow.partitioning import fetch_if_small
 
 PACKAGES_SCHEMA = "package_name string, kind string, config string"
 WEIGHTS_SCHEMA = "package_name string, class_index int, feature string, term string, weight double"

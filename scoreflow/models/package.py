@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from scoreflow.functions.columns import quoted
 from scoreflow.models.config import PackageConfig, PackageError
-from scoreflow.operators.decode import PAYLOAD
 from scoreflow.storage import StoragePath
 
 CONFIG_FILE = "config.json"
@@ -59,7 +58,7 @@ class ModelPackage:
 
         Raises `PackageError` if model and config disagree or the model emits no `prediction`.
         """
-        fields = self.config.record_schema().add("timestamp", "timestamp").add(PAYLOAD, "binary")
+        fields = self.config.record_schema().add("timestamp", "timestamp").add("_extra", "binary")
         no_records = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(fields))))
         try:
             schema = self.transform(no_records).schema

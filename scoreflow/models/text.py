@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreflow.functions.text import tokens_sql
 from scoreflow.models.config import PackageError
 from scoreflow.models.term_table import INTERCEPT_TERM, TermTableModel
-from scoreflow.operators.partitioning import MAX_BROADCAST_ROWS, fetch_if_small
+from scoreflow.partitioning import MAX_BROADCAST_ROWS, fetch_if_small
 
 TOKENS = "_tokens"
 TERM_COUNTS = "_term_counts"

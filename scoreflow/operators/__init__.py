@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps: decode, validate, score, recover and rank."""
+"""DataFrame-to-DataFrame steps: decode, validate, score and rank."""

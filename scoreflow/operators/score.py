@@ -139,12 +139,15 @@ class Scorer:
 
     def _lost_in_scoring(self, accepted: DataFrame, scored: DataFrame) -> list[DataFrame]:
         """Dead letters for unlabelled and dropped rows. Counts come first, to spare the join."""
-        n_scored, n_unlabelled = scored.agg(F.count("*"), F.count_if(~self._has_label)).first()
+        went_in = accepted.selectExpr("1 AS balance", "true AS labelled")
+        came_out = scored.select(F.lit(-1), self._has_label)
+        counts = went_in.union(came_out).selectExpr("sum(balance)", "count_if(NOT labelled)")
+        n_dropped, n_unlabelled = counts.first()
         lost = []
         if n_unlabelled:
             unlabelled = scored.where(~self._has_label)
             lost.append(as_dead_letters(unlabelled, Reason.UNKNOWN_LABEL, F.col("prediction")))
-        if n_scored != accepted.count():
+        if n_dropped:
             lost.append(as_dead_letters(self._dropped(accepted, scored), Reason.SKIPPED))
         return lost
 

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.batch import Batch
 from scoreflow.operators.decode import origin, position
-from scoreflow.operators.recovery import repair, replay, rescore
 from scoreflow.operators.score import ScoringOptions
 from scoreflow.plans.workspace import Workspace
+from scoreflow.recovery import repair, replay, rescore
 from scoreflow.sinks.tables import SnapshotTable
 
 # The keys under which producers are known to have sent `clean_text`.
 OTHER_TEXT_KEYS = ("cleanText", "Clean_Text", "text")
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Score the sound payloads that failed batches dragged into the errors topic, once each."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     outputs = work.outputs()
     return replay(
         work.messages("error_messages"),
@@ -45,9 +47,11 @@ def repair_dead_letters(
     )
 
 
-def rescore_published_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_published_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Score the published texts again with a newer package, into a table that each run replaces."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     table = SnapshotTable(work.path("rescored"))
     table(rescore(work.messages("prediction_messages"), work.scorer("mood_v2")), Batch.single())
     return table.read(spark)

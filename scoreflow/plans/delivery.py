@@ -19,18 +19,22 @@ JDBC_URL_SETTING = "spark.scoreflow.jdbc.url"
 JDBC_TEXT_TYPE_SETTING = "spark.scoreflow.jdbc.textType"
 
 
-def sink_daily_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_daily_folders(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Deliver the text topic's predictions as files, in a folder for each day and label."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     folders = DailyFolders(work.path("daily"))
     _serve_into(folders, work, "messages", "mood_v1")
     fields = COMMENTS.prediction_schema()
     return folders.read(spark, fields).select(*POSITION, "day", *fields.fieldNames())
 
 
-def sink_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_upsert_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep a table with the prediction for each id's most recent message."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     table = upsert_table(work.path("current"))
     _serve_into(table, work, "messages", "mood_v1")
     return table.read(spark).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
 from scoreflow.operators.decode import POSITION
-from scoreflow.operators.partitioning import broadcast_if_small
+from scoreflow.partitioning import broadcast_if_small
 from scoreflow.plans.workspace import BACKLOG_MESSAGES_PER_CORE, Workspace
 from scoreflow.streaming.quarantine import describe
 from scoreflow.streaming.service import Route, serve

@@ -23,9 +23,11 @@ def publish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(payload, "id", "clean_text", "timestamp")
 
 
-def consume_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Consume the recorded predictions topic: each text with its label in upper case."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     return _consume(work, work.recording("prediction_messages"), ["clean_text"])
 
 
@@ -38,9 +40,11 @@ def publish_score_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("id", "clean_text", "label")
 
 
-def load_published_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_published_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Load the predictions topic into a table that holds each prediction once, with its copies."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     history = PredictionHistory(work.path("history"), COMMENTS.prediction_schema())
     errors = MessageSink(work.topic("errors"))
     history.follow(spark, work.backlog("prediction_messages"), errors).awaitTermination()

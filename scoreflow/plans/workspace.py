@@ -13,9 +13,9 @@ from scoreflow.models.catalog import WeightCatalog
 from scoreflow.models.config import PackageConfig
 from scoreflow.models.package import ModelDirectory, ModelPackage
 from scoreflow.operators.decode import ENVELOPE_TYPES, POSITION, decode_published, flatten
-from scoreflow.operators.partitioning import spread_small_input
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite
+from scoreflow.partitioning import spread_small_input
 from scoreflow.sinks.topics import MessageSink, PredictionSink
 from scoreflow.sources.folder import FolderTopic
 from scoreflow.sources.topic import Start
@@ -33,11 +33,16 @@ BACKLOG_MESSAGES_PER_CORE = 1_000_000
 
 
 class Workspace:
-    """The tables of `data_dir`, and a new folder in the shared one for all that a job writes."""
+    """The tables of `data_dir`, and the folder `work_dir` for all that a job writes.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    By default that is a new folder inside the shared one. A job that is given the folder of an
+    earlier run finds that run's checkpoints and outputs there, and carries on from them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
+        self._work_dir = work_dir
 
     def table(self, name: str, spread: bool = True) -> DataFrame:
         """A table of records. If it is small, `spread` shares it out among the idle cores."""
@@ -90,6 +95,7 @@ class Workspace:
             start=start,
             max_messages=max(largest_file, cores * BACKLOG_MESSAGES_PER_CORE),
             drain=True,
+            shuffle_partitions=cores,
         )
 
     def outputs(self, predictions: str = "predictions") -> Outputs:
@@ -97,7 +103,7 @@ class Workspace:
 
     @cached_property
     def _folder(self) -> str:
-        return fresh_folder(self.spark)
+        return self._work_dir or fresh_folder(self.spark)
 
     def _input_path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from scoreflow.functions.columns import column
 from scoreflow.functions.times import utc_day
 from scoreflow.operators.decode import POSITION, origin, position
-from scoreflow.operators.partitioning import broadcast_if_small
 from scoreflow.operators.ranking import top_per_group
 from scoreflow.operators.score import Scorer
+from scoreflow.partitioning import broadcast_if_small
 from scoreflow.storage import stored
 
 

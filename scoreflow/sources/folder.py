@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
 from scoreflow.operators.decode import ENVELOPE_TYPES, POSITION
-from scoreflow.operators.partitioning import broadcast_if_small, spread_small_input
+from scoreflow.partitioning import broadcast_if_small, spread_small_input
 from scoreflow.sources.topic import ENVELOPE, Start
 from scoreflow.storage import StoragePath
 

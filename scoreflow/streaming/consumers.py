@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from scoreflow.batch import Batch, Sink
 from scoreflow.functions.columns import all_of, column
+from scoreflow.functions.text import upper_case
 from scoreflow.operators.decode import decode_published, origin
 from scoreflow.operators.validate import Validator
 from scoreflow.session import cached
@@ -26,7 +27,7 @@ def labelled_records(messages: DataFrame, fields: Sequence[StructField]) -> Data
     schema = StructType(list(fields)).add("prediction_label", "string")
     complete = all_of(column(name).isNotNull() for name in schema.fieldNames())
     published = decode_published(messages, schema).where(complete)
-    return published.withColumn("label", F.upper("prediction_label")).drop("prediction_label")
+    return published.withColumn("label", upper_case("prediction_label")).drop("prediction_label")
 
 
 def consume_labels(

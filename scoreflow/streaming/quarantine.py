@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from scoreflow.models.tabular import NON_FINITE_ERROR
 from scoreflow.operators.decode import origin
-from scoreflow.operators.partitioning import broadcast_if_small
 from scoreflow.operators.score import Scorer
 from scoreflow.operators.validate import NonFinite, Validator
+from scoreflow.partitioning import broadcast_if_small
 
 CAUSE = "_cause"
 

@@ -29,6 +29,7 @@ class Subscription:
     start: where the very first run begins.
     max_messages: the most messages in one batch, over all partitions; None for no limit.
     drain: stop after the messages that are waiting at the start, instead of waiting for more.
+    shuffle_partitions: in place of the session's. For state, the first run fixes the number.
     """
 
     topic: Topic
@@ -36,6 +37,7 @@ class Subscription:
     start: Start = "latest"
     max_messages: int | None = DEFAULT_MAX_MESSAGES
     drain: bool = False
+    shuffle_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.start, str) and self.start not in ("earliest", "latest"):
@@ -60,7 +62,10 @@ class Subscription:
             output = plan(messages).writeStream.outputMode(output_mode)
             return output.option("checkpointLocation", self.checkpoint)
 
-        with temporary_settings(spark, settings or {}):
+        settings = dict(settings or {})
+        if self.shuffle_partitions is not None:
+            settings.setdefault("spark.sql.shuffle.partitions", str(self.shuffle_partitions))
+        with temporary_settings(spark, settings):
             stream, start = self._first_start(spark, writer)
             output = writer(self.topic.stream(spark, start, self.max_messages))
             output = output.foreachBatch(lambda rows, number: sink(rows, Batch(stream, number)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scoreflow.functions.text import tokens
 from scoreflow.models.term_table import INTERCEPT_TERM
 from scoreflow.models.text import TERM_COUNTS, TOKENS, linear_text_model, tokenizer
-from scoreflow.operators.partitioning import MAX_BROADCAST_ROWS
+from scoreflow.partitioning import MAX_BROADCAST_ROWS
 from scoreflow.session import cached
 from scoreflow.storage import stored
 from scoreflow.training.examples import declare_classes

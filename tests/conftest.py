@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off and with daylight saving, to expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Turkish pairs the letters I and i differently, which exposes any reliance on the locale.
+        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.timezone=Europe/Berlin",
     }
     session = start_session("scoreflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

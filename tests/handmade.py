@@ -31,6 +31,7 @@ ODD_TEXTS = [
     "I HATE this!",
     "This is nice!",
     "love hate",
+    "NICE! é İ ΟΔΟΣ",
     "SCHÖN\tПЛОХО\r\nплохо\x0bhello!\x0cbye!",
     "love love hate",
     'a "quoted" back\\slash / \x01 \U0001f642 it\'s',
@@ -196,7 +197,7 @@ def _prediction_messages(chance: random.Random) -> list[tuple]:
 
     payloads = [payload(n, _sentence(chance, n % 3), MOODS[str(n % 2)]) for n in range(100, 140)]
     payloads += [payload(n, text) for n, text in enumerate(ODD_TEXTS)]
-    payloads += [payload(1, "x", label) for label in (" straße é ", "", 5, None)]
+    payloads += [payload(1, "x", label) for label in (" straße é i ", "", 5, None)]
     times = ["2025-03-02T02:30:00.250+05:30", "2025-03-01T21:00:00", "2031-01-01T00:00Z"]
     times += ["soon", "2025", "2025-13-01T00:00:00Z", 1740862800, None]
     payloads += [payload(2, "x", time=time) for time in times]

@@ -44,7 +44,7 @@ def test_install_publish_serve_and_consume(spark, handmade, tmp_path, run, capsy
     topics = f"--input {tmp_path}/in --errors {tmp_path}/errors"
     run(f"serve {package} {topics} --predictions {tmp_path}/out {stream}/serving")
     run(f"consume --input {tmp_path}/out {stream}/consuming")
-    printed = re.findall(r"\|(\w+) *\|([A-Z]+) *\|", capsys.readouterr().out)
+    printed = re.findall(r"\| *(\w+)\| *([A-Z]+)\|", capsys.readouterr().out)
     assert sorted(printed) == [("hate", "BAD"), ("love", "GOOD")]
 
     run(f"score {package} {topics}")

@@ -8,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from scoreflow import Scorer
-from scoreflow.operators.partitioning import broadcast_if_small, spread_small_input
 from scoreflow.operators.ranking import top_per_group
-from scoreflow.operators.recovery import replay
+from scoreflow.partitioning import broadcast_if_small, spread_small_input
+from scoreflow.recovery import replay
 from scoreflow.reports.drift import exact_deciles
 from scoreflow.reports.offsets import missing_ranges
 from scoreflow.session import temporary_settings
