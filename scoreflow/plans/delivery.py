@@ -12,8 +12,7 @@ from scoreflow.plans.workspace import COMMENTS, FINITE_ONLY, Workspace
 from scoreflow.sinks.database import DatabaseTable, embedded_database
 from scoreflow.sinks.files import DailyFolders
 from scoreflow.sinks.tables import upsert_table
-from scoreflow.sinks.topics import MessageSink
-from scoreflow.streaming.service import Route, serve
+from scoreflow.streaming.service import serve
 
 JDBC_URL_SETTING = "spark.scoreflow.jdbc.url"
 JDBC_TEXT_TYPE_SETTING = "spark.scoreflow.jdbc.textType"
@@ -61,6 +60,6 @@ def sink_to_database(
 
 
 def _serve_into(sink: Sink, work: Workspace, recording: str, package: str) -> None:
-    errors = MessageSink(work.topic("errors"))
-    route = Route(package, work.backlog(recording), sink, errors, FINITE_ONLY)
+    source = work.backlog(recording)
+    route = work.outputs().route(package, source, predictions=sink, options=FINITE_ONLY)
     serve(work.spark, work.catalog, route)

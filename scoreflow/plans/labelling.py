@@ -12,8 +12,7 @@ from scoreflow.operators.decode import POSITION, decode_messages, origin, positi
 from scoreflow.operators.validate import Reason
 from scoreflow.plans.workspace import COMMENTS, FINITE_ONLY, Workspace
 from scoreflow.sinks.files import AppendTable
-from scoreflow.sinks.topics import MessageSink
-from scoreflow.streaming.service import Route, serve
+from scoreflow.streaming.service import serve
 
 _RESULT = ("id", "prediction", "prediction_label")
 
@@ -21,11 +20,11 @@ _RESULT = ("id", "prediction", "prediction_label")
 def label_with_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label through an incomplete dictionary. Only the messages that it lacks are rejected."""
     work = Workspace(spark, data_dir)
-    labelled, errors = AppendTable(work.path("predictions")), work.topic("errors")
-    route = Route("mood_stars", work.backlog("messages"), labelled, MessageSink(errors))
+    outputs, labelled = work.outputs(), AppendTable(work.path("labelled"))
+    route = outputs.route("mood_stars", work.backlog("messages"), predictions=labelled)
     serve(spark, work.catalog, route)
 
-    rejects = errors.read(spark, "reason string, detail string")
+    rejects = outputs.errors.read(spark, "reason string, detail string")
     rejects = rejects.where(rejects.reason == Reason.UNKNOWN_LABEL)
     unlabelled = decode_messages(rejects, COMMENTS.record_schema()).select(
         *position(), "id", origin("detail").cast("double").alias("prediction"), origin("reason")

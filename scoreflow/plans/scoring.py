@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from scoreflow.batch import Batch
 from scoreflow.functions.times import assume_utc
@@ -26,8 +26,8 @@ from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite, Reason
 from scoreflow.plans.workspace import FINITE_ONLY, Workspace
 from scoreflow.sinks.files import AppendTable
-from scoreflow.sinks.topics import MessageSink, prediction_messages, preview
-from scoreflow.streaming.service import Route, serve
+from scoreflow.sinks.topics import prediction_messages, preview
+from scoreflow.streaming.service import serve
 
 
 def score_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +92,16 @@ def account_for_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with a model that silently drops records, and still give every message an outcome."""
     work = Workspace(spark, data_dir)
     catalog = WeightCatalog(work.catalog.packages, work.catalog.weights, skip_unusable=True)
-    predictions, errors = AppendTable(work.path("predictions")), work.topic("errors")
+    outputs, scored = work.outputs(), AppendTable(work.path("scored"))
     source = work.backlog("feature_messages")
-    serve(spark, catalog, Route("tier_v1", source, predictions, MessageSink(errors)))
+    serve(spark, catalog, outputs.route("tier_v1", source, predictions=scored))
 
-    predicted = predictions.read(spark).select(
+    predicted = scored.read(spark).select(
         *POSITION, "id", F.lit("predicted").alias("outcome"), "prediction_label"
     )
     outcome = F.when(origin("reason") == Reason.SKIPPED, "skipped").otherwise("invalid")
-    ids = decode_messages(errors.read(spark, "reason string"), PackageConfig({}).record_schema())
+    dead_letters = outputs.errors.read(spark, "reason string")
+    ids = decode_messages(dead_letters, StructType().add("id", "integer"))
     refused = ids.select(*position(), "id", outcome.alias("outcome"))
     return predicted.unionByName(refused, allowMissingColumns=True)
 

@@ -118,11 +118,14 @@ class Outputs:
         self.errors = errors
 
     def route(
-        self, package: str, source: Subscription, tags: dict | None = None, **settings: object
+        self, package: str, source: Subscription, tags: dict | None = None, **changes: object
     ) -> Route:
-        """A route to these outputs. `tags` are noted on every message that it writes."""
+        """A route to these outputs, with `changes` to its fields. `tags` are noted on each message.
+
+        A failure of the model stops it, because a backlog's batches are too large to quarantine.
+        """
         sinks = PredictionSink(self.predictions, tags or {}), MessageSink(self.errors, tags or {})
-        return Route(package, source, *sinks, **settings)
+        return replace(Route(package, source, *sinks, quarantine=None), **changes)
 
     def read_predictions(self, fields: str | StructType, notes: str = "") -> DataFrame:
         """The position, the `notes` and the JSON `fields` of each published prediction."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyspark
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Two threads must not take each other's temporary settings for the session's own.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def start_session(
     app_name: str = "scoreflow",
@@ -33,17 +37,15 @@ def start_session(
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block. A stream started inside it keeps them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in settings.items():
+            before = spark.conf.get(key, None)
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
+            if before is None:
+                restore.callback(spark.conf.unset, key)
             else:
-                spark.conf.set(key, value)
+                restore.callback(spark.conf.set, key, before)
+        yield
 
 
 @contextmanager

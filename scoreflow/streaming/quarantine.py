@@ -44,6 +44,10 @@ class Quarantine:
     block_size: int | None = None
     known_failure: Callable[[StructType], Column] | None = None
 
+    def __post_init__(self) -> None:
+        if self.block_size is not None and self.block_size < 1:
+            raise ValueError("block_size must be at least 1")
+
     def search(self, decoded: DataFrame, scorer: Scorer, trial: Trial) -> FailedBlocks:
         """The blocks of a failed micro-batch that fail although `known_failure` clears them."""
         suspects = self._mark_known(decoded, scorer).where(F.col(CAUSE).isNull())

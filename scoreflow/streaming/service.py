@@ -122,9 +122,10 @@ class _RouteServer:
         failure = self._failure_of(lambda: _compute(work.scored.select()), batch)
         if failure is None:
             return Decision(self._route.package)
-        log.error("the model failed on batch %s: %s", batch, failure)
+        log.error("scoring failed on batch %s: %s", batch, failure)
+        # Lost executors can fail a job too, so only what fails another trial is quarantined.
         if self._route.quarantine.block_size is None:
-            return Decision(self._route.package, failure)
+            return Decision(self._route.package, trial(work.decoded))
         blocks = self._route.quarantine.search(work.decoded, self._scorer, trial)
         return Decision(self._route.package, failure, blocks)
 
