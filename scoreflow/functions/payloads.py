@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from scoreflow.functions.columns import quoted
+from scoreflow.functions.columns import any_of, quoted
 
-_UNREADABLE = "_unreadable"
-_READ_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "true",
-    "allowNonNumericNumbers": "true",
-}
+FAULTY = "_faulty_payload"
+"""The last field of a parsed struct: the payload's text if the parser met any fault in it."""
+
+_READ_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
 _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
@@ -27,20 +26,27 @@ def parse_payload(payload: Column, schema: StructType) -> Column:
     """Read UTF-8 bytes or text as one JSON object with the fields of `schema`; never fails.
 
     A missing, null or ill-typed field is null and leaves the others alone. A payload that is not
-    an object yields no field at all. Undeclared keys and text after the object are ignored.
+    an object yields no field at all. Undeclared keys and text after the object are ignored, and
+    the last of a repeated key wins.
+
+    After a fault, Spark's parser may keep values from a broken object, or from a key that a later
+    one should have replaced. So the few payloads with both a fault and a value are read again, as
+    text, and keep only the values that this confirms.
     """
-    return F.from_json(payload.cast("string"), schema, _READ_OPTIONS)
+    names = schema.fieldNames()
 
+    def checked(parsed: Column) -> Column:
+        in_doubt = parsed[FAULTY].isNotNull() & any_of(parsed[name].isNotNull() for name in names)
+        reread = _let(field_texts(parsed[FAULTY], names), partial(_confirmed, schema, parsed))
+        return F.when(in_doubt, reread).otherwise(parsed)
 
-def parse_object(payload: Column, schema: StructType) -> Column:
-    """Like `parse_payload`, but null unless the payload is a JSON object that fits `schema`.
+    return _let(_parse(payload, schema), checked)
 
-    That tells an object without any of the fields from a payload that cannot be read.
-    """
-    flagged = StructType(list(schema)).add(_UNREADABLE, "string")
-    options = {**_READ_OPTIONS, "columnNameOfCorruptRecord": _UNREADABLE}
-    parsed = F.array(F.from_json(payload.cast("string"), flagged, options))
-    return F.get(F.filter(parsed, lambda fields: fields[_UNREADABLE].isNull()), 0)
+
+def field_texts(payload: Column, names: Iterable[str]) -> Column:
+    """The named fields as text, whatever their types; null unless the payload is a JSON object."""
+    parsed = _parse(payload, [StructField(name, StringType()) for name in names])
+    return _let(parsed, lambda texts: F.when(texts[FAULTY].isNull(), texts))
 
 
 def payload_keys(payload: Column) -> Column:
@@ -52,3 +58,26 @@ def payload_keys(payload: Column) -> Column:
 def encode_payload(names: Iterable[str]) -> Column:
     """The named columns as one compact UTF-8 JSON object, with times in UTC milliseconds."""
     return F.to_json(F.struct(*map(quoted, names)), _WRITE_OPTIONS).cast("binary")
+
+
+def _parse(payload: Column, fields: Iterable[StructField]) -> Column:
+    schema = StructType([*fields, StructField(FAULTY, StringType())])
+    options = {**_READ_OPTIONS, "columnNameOfCorruptRecord": FAULTY}
+    return F.from_json(payload.cast("string"), schema, options)
+
+
+def _confirmed(schema: StructType, parsed: Column, texts: Column) -> Column:
+    """`parsed` with only those values that `texts` agrees with."""
+    values = []
+    for field in schema:
+        value, text = parsed[field.name], texts[field.name]
+        if not isinstance(field.dataType, StringType):
+            # As text, NaN and the infinities come in quotes.
+            text = F.btrim(text, F.lit('"')).try_cast(field.dataType)
+        values.append(F.when(text == value, value).alias(field.name))
+    return F.struct(*values, parsed[FAULTY].alias(FAULTY))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed only once however often it is used."""
+    return F.transform(F.array(value), use)[0]

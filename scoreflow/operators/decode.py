@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from scoreflow.functions.columns import column, quoted
-from scoreflow.functions.payloads import parse_payload
+from scoreflow.functions.payloads import FAULTY, parse_payload
 from scoreflow.functions.times import parse_instant
 
 ENVELOPE_TYPES = {
@@ -73,7 +73,7 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
 
 def decode_again(decoded: DataFrame, schema: StructType) -> DataFrame:
     """Decode the messages behind `decoded` with another schema."""
-    return decoded.select(_fields(schema), origin("timestamp"), *origin_columns(decoded))
+    return _with_fields(decoded.select(origin("timestamp"), *origin_columns(decoded)), schema)
 
 
 def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -86,7 +86,7 @@ def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
     as_sent = StructType()
     for field in schema:
         as_sent.add(field.name, "string" if field.name in times else field.dataType)
-    decoded = _as_origin(messages).select(_fields(as_sent), "*")
+    decoded = _with_fields(_as_origin(messages), as_sent)
     return decoded.withColumns({name: parse_instant(column(name)) for name in times})
 
 
@@ -99,10 +99,10 @@ def _as_origin(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fields(schema: StructType) -> Column:
-    """The payload's fields as columns.
+def _with_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Put the fields of each row's payload in front of its columns.
 
     They come from a generator, which Catalyst does not push filters through. With a plain
     projection, each later null check would get its own copy of the JSON parse.
     """
-    return F.inline(F.array(parse_payload(F.col(PAYLOAD), schema)))
+    return rows.select(F.inline(F.array(parse_payload(F.col(PAYLOAD), schema))), "*").drop(FAULTY)

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from scoreflow.batch import Batch
 from scoreflow.functions.columns import all_of, column, digest
-from scoreflow.functions.payloads import encode_payload, parse_payload
+from scoreflow.functions.payloads import FAULTY, encode_payload, field_texts, parse_payload
 from scoreflow.operators.decode import (
     ORIGIN_PREFIX,
     PAYLOAD,
@@ -101,10 +101,9 @@ def repair(
     broken = decode_messages(dead_letters, schema).where(~_filled(schema.fieldNames()))
 
     # The keys may differ by case alone, which column names cannot, so they are taken by number.
-    as_text = StructType([StructField(name, StringType()) for name in ["id", *names]])
     candidates = [f"_text_{number}" for number in range(len(names))]
-    texts = F.inline(F.array(parse_payload(F.col(PAYLOAD), as_text)))
-    reread = broken.select("*", texts.alias("_id_text", *candidates))
+    texts = F.inline(F.array(field_texts(F.col(PAYLOAD), ["id", *names])))
+    reread = broken.select("*", texts.alias("_id_text", *candidates, FAULTY))
 
     literal_id = parse_payload(F.col(PAYLOAD), StructType().add("id", "long"))["id"]
     quoted_id = F.when(F.col("_id_text").rlike(r"^[0-9]+\z"), F.col("_id_text").try_cast("bigint"))
@@ -114,7 +113,7 @@ def repair(
         text_field: F.coalesce(*candidates),
         f"{ORIGIN_PREFIX}text_key": F.coalesce(*used),
     }
-    return reread.withColumns(repairs).drop("_id_text", *candidates)
+    return reread.withColumns(repairs).drop("_id_text", *candidates, FAULTY)
 
 
 def rescore(published: DataFrame, scorer: Scorer) -> DataFrame:

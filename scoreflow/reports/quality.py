@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from scoreflow.functions.columns import any_of, column, digest, is_finite
-from scoreflow.functions.payloads import parse_object, payload_keys
+from scoreflow.functions.payloads import field_texts, payload_keys
 from scoreflow.functions.times import utc_day
 from scoreflow.operators.decode import PAYLOAD, decode_messages, origin
 from scoreflow.operators.validate import Reason, Validator
@@ -37,9 +37,8 @@ def field_states(messages: DataFrame, schema: StructType) -> DataFrame:
 
     Only a message with a null field is read a second time, as text, to see why it is null.
     """
-    as_text = StructType([StructField(field.name, StringType()) for field in schema])
     incomplete = any_of(column(field.name).isNull() for field in schema)
-    reread = parse_object(F.when(incomplete, F.col(PAYLOAD)), as_text)
+    reread = field_texts(F.when(incomplete, F.col(PAYLOAD)), schema.fieldNames())
     decoded = decode_messages(messages, schema).withColumn(PAYLOAD, reread)
 
     states = [_state(field, F.col(PAYLOAD)).alias(f"state_{i}") for i, field in enumerate(schema)]

@@ -54,6 +54,10 @@ ODD_TEXT_PAYLOADS = [
     b'{"id": 4, "clean_text": "love"} and more',
     b'{"id": 5, "id": 6, "clean_text": "love", "clean_text": "hate"}',
     b'{"id": 5, "clean_text": "love", "clean_text": null}',
+    b'{"id": 5, "clean_text": "love", "id": "6"}',
+    b'{"id": "5", "clean_text": "love", "id": 6}',
+    b'{"id": 2, "clean_text": "raw line break\n}',
+    b'{"id": 2, "clean_text": {"no" "colon"}}',
     b'{"id": 7, "clean_text": "bad \xff byte hate"}',
     b'{"id": 8, "clean_text": 42, "meta": {"id": 9, "inner": NaN}}',
     b'{"id": 8, "clean_text": {"a":[true,null]}, "": null}',
@@ -79,6 +83,8 @@ ODD_FEATURE_VALUES = [
     ("feature_a", '"red "'),
     ("feature_a", "7"),
     ("feature_a", "null"),
+    ("feature_a", '"raw tab\t'),
+    ("feature_b", '1.5, "feature_b": true'),
     ("feature_b", '"1.5"'),
     ("feature_b", "1e25"),
     ("feature_b", "-400"),
@@ -184,7 +190,7 @@ def _feature_messages(chance: random.Random) -> list[tuple]:
     payloads += [payload(n) for n in range(160)]
     payloads += [payload(n, change) for n, change in enumerate(ODD_FEATURE_VALUES)]
     payloads += [None, b"{}", b"[]", payload(1)[:-9]]
-    payloads += [payload(2, ("feature_b", "NaN"), ("id", "null"))]
+    payloads += [payload(2, change, ("id", "2.5")) for change in NON_FINITE_VALUES]
     payloads += payloads[10:14]
     messages = [(f"sensor-{n % 3}", value, _at(n * 20.0001)) for n, value in enumerate(payloads)]
     return messages + [(None, payload(5, ("feature_c", "NaN")), None)]

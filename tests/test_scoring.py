@@ -213,6 +213,9 @@ def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, handmade, table, packa
     scorer = Scorer(spark, WeightCatalog.read(spark, *tables).load(package))
     messages = FolderTopic(f"{handmade.folder}/{table}.parquet").read(spark)
     plan = physical_plan(scorer.predict(messages).select(origin("msg_offset"), "prediction_label"))
-    assert plan.count("from_json(") == plan.count(model_step) == 1
+    typed_parse = "from_json(StructField(id,IntegerType"
+    assert plan.count(typed_parse) == plan.count(model_step) == 1
+    # The only other parse is the second look at a faulty payload.
+    assert plan.count("from_json(") == 2
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<msg_offset:bigint,value:binary,timestamp:timestamp>" in plan
