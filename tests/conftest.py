@@ -12,6 +12,15 @@ from tests.handmade import write_handmade_tables
 
 HANDMADE = "handmade"
 
+JAVA_OPTIONS = [
+    # Turkish pairs the letters I and i differently, which exposes any reliance on the locale.
+    "-Duser.language=tr",
+    "-Duser.timezone=Europe/Berlin",
+    # Jobs this short end before the optimising compiler pays off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+]
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -36,8 +45,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off and with daylight saving, to expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # Turkish pairs the letters I and i differently, which exposes any reliance on the locale.
-        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.timezone=Europe/Berlin",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     session = start_session("scoreflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

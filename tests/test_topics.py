@@ -1,6 +1,7 @@
 """Folder and broker topics. No broker runs, so the connector's options and columns are checked."""
 
 import json
+import random
 from dataclasses import replace
 
 import pytest
@@ -52,6 +53,17 @@ def test_file_sizes_are_measured_and_a_limit_is_never_silently_exceeded(spark, r
     assert list(map(len, batches)) == [4, 2]
 
 
+def test_a_spread_recording_can_be_joined_at_latest(spark, rig):
+    # Made-up payloads that do not compress, to make a backlog of two megabytes.
+    rig.send(*(random.Random(seed).randbytes(20_000) for seed in range(100)))
+    topic = replace(rig.input, spread=True)
+    assert topic.read(spark).rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+    assert batches_of(spark, rig.subscription(topic=topic, start="latest")) == []
+    rig.send(b"new")
+    (batch,) = batches_of(spark, rig.subscription(topic=topic))
+    assert [m.value for m in batch] == [b"new"]
+
+
 def test_published_records_get_consecutive_offsets(spark, rig):
     for first, tasks in [(0, 2), (10, 3)]:
         publish_records(spark.range(first, first + 10, 1, tasks), rig.input)
