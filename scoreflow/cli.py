@@ -8,7 +8,6 @@ import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +61,15 @@ def parse_start(text: str) -> Start:
     return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
 
 
+def parse_setting(text: str) -> tuple[str, object]:
+    """NAME=VALUE for a job's parameter. The value is JSON if it reads as such, and else text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Score a topic continuously."""
     route = Route(
@@ -115,12 +123,11 @@ def _install(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made jobs over a data folder."""
-    job = find_jobs()[args.job]
-    if args.work_dir:
-        if "work_dir" not in inspect.signature(job).parameters:
-            raise ValueError(f"{args.job} always starts afresh, and takes no --work-dir")
-        job = partial(job, work_dir=args.work_dir)
-    result = job(spark, args.data)
+    job, settings = find_jobs()[args.job], dict(args.set)
+    known = list(inspect.signature(job).parameters)[2:]
+    if not settings.keys() <= set(known):
+        raise ValueError(f"the settings of {args.job} are: {', '.join(known) or 'none'}")
+    result = job(spark, args.data, **settings)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -200,7 +207,7 @@ def build_parser() -> ArgumentParser:
     add = command(_run)
     add("job", choices=sorted(find_jobs()), metavar="JOB", help="one of %(choices)s")
     add("data", help="the folder with the input tables")
-    add("--work-dir", help="keeps the job's checkpoints and outputs from one run to the next")
+    add("--set", type=parse_setting, action="append", default=[], metavar="NAME=VALUE")
     add("--output", help="a new folder for the result; without it, a preview is printed")
     return parser
 

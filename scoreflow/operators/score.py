@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.functions.columns import column, quoted
 from scoreflow.functions.labels import LabelDictionary, LabelRule
+from scoreflow.functions.payloads import FAULTY
 from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelPackage
 from scoreflow.operators.decode import (
@@ -62,8 +63,9 @@ class Scorer:
     ):
         self.package = package
         self.schema = package.config.record_schema(options.wide_ids)
-        if any(name.lower().startswith(ORIGIN_PREFIX) for name in package.config.features):
-            raise PackageError(f"feature names that begin with {ORIGIN_PREFIX} are reserved")
+        for name in package.config.features:
+            if name.lower().startswith((ORIGIN_PREFIX, FAULTY)):
+                raise PackageError(f"the feature name {name!r} is reserved")
         self.validator = Validator(self.schema, options.non_finite)
         prediction_type = package.output_schema(spark)["prediction"].dataType
         self.prediction_schema = package.config.prediction_schema(options.wide_ids, prediction_type)

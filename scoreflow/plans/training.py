@@ -1,4 +1,4 @@
-"""Jobs that fit a model and export it as a package.
+"""Jobs that fit a model and export it as the package `name` in `models_dir`.
 
 What they return comes from the package as loaded back by name, so it is what a service would give.
 """
@@ -38,71 +38,87 @@ SEGMENTS = PackageConfig({"feature_b": "DOUBLE", "feature_c": "DOUBLE"})
 SEGMENT_STARTS = ((-1, -1), (-1, 1), (1, -1), (1, 1))
 
 
-def train_mood_package(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_mood_package(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood"
+) -> DataFrame:
     """Fit the logistic mood model, and predict the held-out fold with it."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
-    scorer = _installed(work, ModelPackage("mood", COMMENTS, MOOD_MODEL.fit(training)))
+    scorer = _installed(work, ModelPackage(name, COMMENTS, MOOD_MODEL.fit(training)))
     return scorer.apply(test).select("example_id", "label", "prediction", "prediction_label")
 
 
-def train_bayes_package(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_bayes_package(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood_bayes"
+) -> DataFrame:
     """Fit a naive Bayes mood model, an exact baseline, and predict the held-out fold."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
     model = fit_naive_bayes(training, "clean_text", COMMENTS.n_classes)
-    scorer = _installed(work, ModelPackage("mood_bayes", COMMENTS, model))
+    scorer = _installed(work, ModelPackage(name, COMMENTS, model))
     posterior = F.array_max(vector_to_array(F.col("probability"))).alias("probability")
     return scorer.apply(test, keep=["probability"]).select(
         "example_id", "label", "prediction", posterior, "prediction_label"
     )
 
 
-def train_tier_package(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_tier_package(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "tier"
+) -> DataFrame:
     """Fit a tier classifier on a category and three numbers, and predict the held-out fold."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_features"), TIERS))
-    scorer = _installed(work, ModelPackage("tier", TIERS, fit_classifier(training, TIERS)))
+    scorer = _installed(work, ModelPackage(name, TIERS, fit_classifier(training, TIERS)))
     return scorer.apply(test).select("example_id", "label", "prediction", "prediction_label")
 
 
-def train_cost_package(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_cost_package(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "cost"
+) -> DataFrame:
     """Fit a regression for the observed cost, and predict the held-out fold."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(usable_rows(work.table("labeled_features"), [*FEATURES, "target"]))
-    scorer = _installed(work, ModelPackage("cost", COSTS, fit_regressor(training, COSTS, "target")))
+    scorer = _installed(work, ModelPackage(name, COSTS, fit_regressor(training, COSTS, "target")))
     return scorer.apply(test).select("example_id", "target", "prediction", "prediction_label")
 
 
-def train_segment_package(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_segment_package(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "segment"
+) -> DataFrame:
     """Cluster the feature records into four segments, and give each its segment and distance."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     rows = usable_rows(work.table("labeled_features"), SEGMENTS.features)
     model = fit_segments(rows, SEGMENTS.features, SEGMENT_STARTS)
-    scorer = _installed(work, ModelPackage("segment", SEGMENTS, model))
+    scorer = _installed(work, ModelPackage(name, SEGMENTS, model))
     return scorer.apply(rows, keep=["distance"]).select(
         "example_id", "prediction", "distance", "prediction_label"
     )
 
 
-def tune_mood_package(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_mood_package(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood_tuned"
+) -> DataFrame:
     """Choose the mood model's penalty by cross-validation, and export it fitted on all examples."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     examples = labelled_rows(work.table("labeled_comments"), COMMENTS)
     best, report = MOOD_MODEL.cross_validate(examples, PENALTIES)
-    work.models.save(ModelPackage("mood_tuned", COMMENTS, best.fit(examples)))
+    work.models.save(ModelPackage(name, COMMENTS, best.fit(examples)))
     return report
 
 
-def retrain_promote_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_promote_serve(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood_candidate"
+) -> DataFrame:
     """Retrain the mood model, and serve with it only if it beats the current one on held-out rows.
 
     Returns how the candidate and the current package did, and how many messages each then served.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
-    current = _installed(work, work.catalog.load("mood_v1"))
-    candidate = _installed(work, ModelPackage("mood_candidate", COMMENTS, MOOD_MODEL.fit(training)))
+    if "mood_v1" not in work.models.names():
+        work.models.save(work.catalog.load("mood_v1"))
+    current = Scorer(spark, work.models.load("mood_v1"))
+    candidate = _installed(work, ModelPackage(name, COMMENTS, MOOD_MODEL.fit(training)))
     n_test, (current_correct, candidate_correct) = count_correct(test, [current, candidate])
     promoted = candidate_correct > current_correct
 

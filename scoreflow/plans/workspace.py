@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import cached_property
 
@@ -23,6 +24,8 @@ from scoreflow.storage import StoragePath, fresh_folder
 from scoreflow.streaming.service import Route
 from scoreflow.streaming.subscription import Subscription
 
+log = logging.getLogger(__name__)
+
 COMMENTS = PackageConfig({"clean_text": "STRING"}, {0: "good", 1: "neutral", 2: "bad"})
 """What a comment holds, and the moods that it can have."""
 
@@ -36,13 +39,21 @@ class Workspace:
     """The tables of `data_dir`, and the folder `work_dir` for all that a job writes.
 
     By default that is a new folder inside the shared one. A job that is given the folder of an
-    earlier run finds that run's checkpoints and outputs there, and carries on from them.
+    earlier run finds that run's checkpoints and outputs there, and carries on from them. Packages
+    are saved there too, unless `models_dir` says where.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        models_dir: str | None = None,
+    ):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
         self._work_dir = work_dir
+        self._models_dir = models_dir
 
     def table(self, name: str, spread: bool = True) -> DataFrame:
         """A table of records. If it is small, `spread` shares it out among the idle cores."""
@@ -76,7 +87,7 @@ class Workspace:
 
     @cached_property
     def models(self) -> ModelDirectory:
-        return ModelDirectory(self.spark, self.path("models"))
+        return ModelDirectory(self.spark, self._models_dir or self.path("models"))
 
     def install(self, package: ModelPackage) -> ModelPackage:
         """Save a package, and return it as a service would find it: loaded by its name alone."""
@@ -103,7 +114,9 @@ class Workspace:
 
     @cached_property
     def _folder(self) -> str:
-        return self._work_dir or fresh_folder(self.spark)
+        folder = self._work_dir or fresh_folder(self.spark)
+        log.info("writing to %s", folder)
+        return folder
 
     def _input_path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

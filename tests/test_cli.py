@@ -56,3 +56,11 @@ def test_install_publish_serve_and_consume(spark, handmade, tmp_path, run, capsy
 def test_jobs_run_by_name(spark, handmade, tmp_path, run):
     run(f"run decode_text_messages {handmade.folder} --output {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(handmade.rows("messages"))
+
+
+def test_jobs_take_settings(handmade, tmp_path, run):
+    run(f"run train_bayes_package {handmade.folder} --set models_dir={tmp_path} --set name=mine")
+    saved = sorted(path.name for path in (tmp_path / "mine").iterdir())
+    assert saved == ["config.json", "metadata", "stages"]
+    with pytest.raises(ValueError, match="are: size, seed"):
+        run(f"run sample_predictions_for_review {handmade.folder} --set sise=5")
