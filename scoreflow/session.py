@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Executor, Future
 from contextlib import ExitStack, contextmanager
 
 import pyspark
@@ -56,3 +57,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def submit(pool: Executor, spark: SparkSession, task: Callable, *args: object) -> Future:
+    """Run `task(*args)` on another thread, with `spark` active and this thread's job properties.
+
+    Its jobs are then cancelled along with the caller's, and find the session's data sources.
+    """
+
+    def run() -> object:
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return task(*args)
+
+    return pool.submit(pyspark.inheritable_thread_target(spark)(run))

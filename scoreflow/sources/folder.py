@@ -15,8 +15,13 @@ from scoreflow.partitioning import broadcast_if_small, spread_small_input
 from scoreflow.sources.topic import ENVELOPE, Start
 from scoreflow.storage import StoragePath
 
-# Scoring is slow per byte, so readers must be able to split a file finely to share it out evenly.
-_ROW_GROUP_BYTES = 4 << 20
+_PARQUET_OPTIONS = {
+    # Scoring is slow per byte, so readers must be able to split a file finely to share it out.
+    "parquet.block.size": 4 << 20,
+    # These columns hardly ever repeat a value.
+    "parquet.enable.dictionary#value": False,
+    "parquet.enable.dictionary#msg_offset": False,
+}
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ class FolderTopic:
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
         def write(draft: StoragePath) -> None:
-            writer = self._enveloped(messages).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer = self._enveloped(messages).write.options(**_PARQUET_OPTIONS)
             writer.option("maxRecordsPerFile", self.file_messages or 0).parquet(str(draft))
 
         self._folder_of(messages.sparkSession, batch).create_once(write)

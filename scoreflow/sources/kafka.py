@@ -15,6 +15,7 @@ from scoreflow.batch import Batch
 from scoreflow.functions.columns import column
 from scoreflow.sources.topic import Start
 
+_FORMAT = "kafka"
 _SMALLEST_TASK_MESSAGES = 1_000
 
 
@@ -34,14 +35,15 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, notes: str = "") -> DataFrame:
         options = {**self.source_options(spark, "earliest"), "includeHeaders": bool(notes)}
-        return from_broker(spark.read.format("kafka").options(**options).load(), notes)
+        return from_broker(spark.read.format(_FORMAT).options(**options).load(), notes)
 
     def stream(self, spark: SparkSession, start: Start, max_messages: int | None) -> DataFrame:
         options = self.source_options(spark, start, max_messages)
-        return from_broker(spark.readStream.format("kafka").options(**options).load())
+        return from_broker(spark.readStream.format(_FORMAT).options(**options).load())
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
-        to_broker(messages).write.format("kafka").options(**self.sink_options()).save()
+        writer = to_broker(messages).write.format(_FORMAT).mode("append")
+        writer.options(**self.sink_options()).save()
 
     def source_options(
         self, spark: SparkSession, start: Start, max_messages: int | None = None

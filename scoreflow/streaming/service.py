@@ -9,7 +9,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +18,7 @@ from scoreflow.models.package import PackageStore
 from scoreflow.operators.decode import decode_again
 from scoreflow.operators.score import Outcome, Scorer, ScoringOptions
 from scoreflow.operators.validate import Reason, as_dead_letters
-from scoreflow.session import cached
+from scoreflow.session import cached, submit
 from scoreflow.streaming import retries
 from scoreflow.streaming.decisions import Decision, DecisionLog
 from scoreflow.streaming.quarantine import CAUSE, Quarantine, describe
@@ -109,10 +108,11 @@ class _RouteServer:
 
     def _deliver(self, outcome: Outcome, batch: Batch) -> None:
         """Write both outputs at once. If one fails, the other still runs to its end."""
-        write_errors = inheritable_thread_target(self._spark)(self._route.errors)
-        with ThreadPoolExecutor(1) as background:
-            errors_written = background.submit(write_errors, outcome.dead_letters, batch)
-            self._route.predictions(outcome.predictions, batch)
+        predictions, dead_letters = outcome
+        with ThreadPoolExecutor(1) as pool:
+            session = dead_letters.sparkSession
+            errors_written = submit(pool, session, self._route.errors, dead_letters, batch)
+            self._route.predictions(predictions, batch)
             errors_written.result()
 
     def _decide(self, work: _Scoring, batch: Batch) -> Decision:

@@ -10,7 +10,6 @@ from itertools import product
 from statistics import mean
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -21,7 +20,7 @@ from scoreflow.functions.text import tokens
 from scoreflow.models.term_table import INTERCEPT_TERM
 from scoreflow.models.text import TERM_COUNTS, TOKENS, linear_text_model, tokenizer
 from scoreflow.partitioning import MAX_BROADCAST_ROWS
-from scoreflow.session import cached
+from scoreflow.session import cached, submit
 from scoreflow.storage import stored
 from scoreflow.training.examples import declare_classes
 
@@ -56,8 +55,7 @@ class TextRegression:
         spark = examples.sparkSession
         features = self._features().transform(examples).select(TERM_COUNTS, "label", "fold")
 
-        def n_correct(trial: tuple[float, int]) -> int:
-            penalty, fold = trial
+        def n_correct(penalty: float, fold: int) -> int:
             held_out = F.col("fold") == fold
             model = replace(self, penalty=penalty)._fit_weights(features.where(~held_out))
             scored = model.transform(features.where(held_out))
@@ -68,8 +66,7 @@ class TextRegression:
             if len(sizes) < 2:
                 raise ValueError("cross-validation needs examples in at least two folds")
             trials = list(product(penalties, sorted(sizes)))
-            # Wrapped once per trial, so that each has its own copy of the caller's job properties.
-            fits = [pool.submit(inheritable_thread_target(spark)(n_correct), t) for t in trials]
+            fits = [submit(pool, spark, n_correct, *trial) for trial in trials]
             hits = {trial: fit.result() for trial, fit in zip(trials, fits)}
 
         # Exact fractions, so that the order of a floating-point sum cannot break a tie.
