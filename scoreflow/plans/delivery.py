@@ -29,9 +29,7 @@ def sink_daily_folders(
     return folders.read(spark, fields).select(*POSITION, "day", *fields.fieldNames())
 
 
-def sink_upsert_table(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
+def sink_upsert_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table with the prediction for each id's most recent message."""
     work = Workspace(spark, data_dir, work_dir)
     table = upsert_table(work.path("current"))

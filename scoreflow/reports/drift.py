@@ -98,6 +98,7 @@ def exact_deciles(rows: DataFrame, features: Sequence[str]) -> dict[str, Deciles
     own_ranks = F.filter(ranks, lambda rank: rank.between(first_rank, F.col("n_up_to")))
     edges = cumulative_counts(values, "feature", "value").withColumn("rank", F.explode(own_ranks))
 
+    # Nine rows per feature.
     by_feature = defaultdict(list)
     for edge in sorted(edges.collect(), key=lambda edge: edge["rank"]):
         by_feature[edge.feature].append(edge)

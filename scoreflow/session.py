@@ -59,6 +59,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def compute(frame: DataFrame) -> None:
+    """Compute every row of `frame` and discard it, which fills any cache or state on the way."""
+    frame.write.format("noop").mode("append").save()
+
+
 def submit(pool: Executor, spark: SparkSession, task: Callable, *args: object) -> Future:
     """Run `task(*args)` on another thread, with `spark` active and this thread's job properties.
 

@@ -87,7 +87,8 @@ class FolderTopic:
         def write(draft: StoragePath) -> None:
             segments = self._enveloped(messages).withColumn("segment", segment)
             tasks = messages.sparkSession.sparkContext.defaultParallelism
-            segments.repartition(tasks, "segment").write.partitionBy("segment").parquet(str(draft))
+            writer = segments.repartition(tasks, "segment").write.options(**_PARQUET_OPTIONS)
+            writer.partitionBy("segment").parquet(str(draft))
             modified = 0
             for file in draft.glob("segment=*/*.parquet"):
                 modified = max(modified + 1, time.time_ns() // 1_000_000)

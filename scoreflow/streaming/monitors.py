@@ -6,6 +6,7 @@ shut out all that follow, and a message that is days late still belongs in its o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from scoreflow.batch import Batch
+from scoreflow.batch import Batch, Sink
 from scoreflow.functions.times import utc_hour
 from scoreflow.operators.decode import decode_messages, origin
 from scoreflow.operators.score import Scorer
 from scoreflow.operators.validate import Validator
+from scoreflow.session import cached, compute
 from scoreflow.sinks.tables import MergedTable, SnapshotTable
 from scoreflow.streaming.subscription import Subscription
 
@@ -26,6 +28,20 @@ from scoreflow.streaming.subscription import Subscription
 _HOURLY_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
+def _follow_hourly(
+    spark: SparkSession, source: Subscription, counts: Callable[[DataFrame], DataFrame], sink: Sink
+) -> StreamingQuery:
+    """Keep `counts(messages)` as the stream's state, and hand all of it to `sink` in each batch."""
+
+    def deliver(hourly: DataFrame, batch: Batch) -> None:
+        # The state must see the batch, even if it is a replay that the sink skips.
+        with cached(hourly):
+            compute(hourly)
+            sink(hourly, batch)
+
+    return source.feed(spark, deliver, counts, "complete", _HOURLY_STATE)
+
+
 class HourlyLabels:
     """The number of predictions per UTC hour of message time and label."""
 
@@ -38,7 +54,7 @@ class HourlyLabels:
             by_hour = scorer.predict(messages).groupBy(hour, "prediction_label")
             return by_hour.agg(F.count("*").alias("n_messages"))
 
-        return source.feed(spark, self._table, counts, "complete", _HOURLY_STATE)
+        return _follow_hourly(spark, source, counts, self._table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
@@ -76,7 +92,7 @@ class RejectRateAlerts:
         def store(hourly: DataFrame, batch: Batch) -> None:
             self._table(self._alerts(hourly), batch)
 
-        return source.feed(spark, store, counts, "complete", _HOURLY_STATE)
+        return _follow_hourly(spark, source, counts, store)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)

@@ -35,7 +35,8 @@ class Quarantine:
 
     block_size: by default a micro-batch fails as a whole. With a block size, what fails as a whole
         is each run of that many offsets in one partition. Micro-batches can then be as large as the
-        cluster likes, and one bad message still costs no more than a block.
+        cluster likes, and one bad message still costs no more than a block. A run that two
+        micro-batches share counts as two blocks.
     known_failure: given the record schema, an expression for why the model is bound to fail on a
         record, null if it is not. Once a micro-batch has failed, it marks those blocks in one pass.
         Any others are found by trial, halving the set of suspects each time.

@@ -18,7 +18,7 @@ from scoreflow.models.package import PackageStore
 from scoreflow.operators.decode import decode_again
 from scoreflow.operators.score import Outcome, Scorer, ScoringOptions
 from scoreflow.operators.validate import Reason, as_dead_letters
-from scoreflow.session import cached, submit
+from scoreflow.session import cached, compute, submit
 from scoreflow.streaming import retries
 from scoreflow.streaming.decisions import Decision, DecisionLog
 from scoreflow.streaming.quarantine import CAUSE, Quarantine, describe
@@ -99,6 +99,9 @@ class _RouteServer:
     def _serve(self, decoded: DataFrame, batch: Batch) -> None:
         with ExitStack() as caches:
             work = _Scoring(self._scorer, caches.enter_context(cached(decoded)), caches)
+            if self._route.drop_retries:
+                # The state must see the batch, even if it is a replay that both outputs skip.
+                compute(decoded.select())
             decision = self._decisions.settle(batch, lambda: self._decide(work, batch))
             if decision.package != self._route.package:
                 # An upgrade interrupted this batch, and the package that began it must finish it.
@@ -117,9 +120,9 @@ class _RouteServer:
 
     def _decide(self, work: _Scoring, batch: Batch) -> Decision:
         def trial(suspects: DataFrame) -> str | None:
-            return self._failure_of(lambda: _compute(self._scorer.score(suspects)), batch)
+            return self._failure_of(lambda: compute(self._scorer.score(suspects)), batch)
 
-        failure = self._failure_of(lambda: _compute(work.scored.select()), batch)
+        failure = self._failure_of(lambda: compute(work.scored.select()), batch)
         if failure is None:
             return Decision(self._route.package)
         log.error("scoring failed on batch %s: %s", batch, failure)
@@ -169,7 +172,3 @@ class _Scoring:
 def _quarantined(decoded: DataFrame, cause: Column) -> DataFrame:
     """Messages of a failed batch keep their key, so that they can be sent again as they came."""
     return as_dead_letters(decoded, Reason.BATCH_FAILURE, cause, keep_key=True)
-
-
-def _compute(frame: DataFrame) -> None:
-    frame.write.format("noop").mode("append").save()

@@ -55,7 +55,8 @@ class Subscription:
     ) -> StreamingQuery:
         """Start a stream that hands each batch of `plan(messages)` to `sink`.
 
-        The query is named like its batches' `stream`. `settings` apply to this query alone.
+        The query is named like its batches' `stream`. `settings` apply to this query alone. If
+        `plan` keeps state, `sink` must compute all rows of every batch, replayed or not.
         """
 
         def writer(messages: DataFrame) -> DataStreamWriter:

@@ -100,6 +100,13 @@ class Rig:
         """Add one file of payloads at the next offsets."""
         self.arrive(*(message(self._n_messages + n, value) for n, value in enumerate(payloads)))
 
+    def lose_last_commit(self) -> None:
+        """Leave the checkpoint as a crash would after the last batch's writes."""
+        commits = self.folder / "checkpoint/commits"
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
     def subscription(self, **changes) -> Subscription:
         topic = replace(self.input, file_messages=1_000)
         usual = Subscription(topic, str(self.folder / "checkpoint"), "earliest", drain=True)

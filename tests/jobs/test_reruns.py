@@ -1,8 +1,9 @@
-"""Jobs that are run again in the same working folder."""
+"""Jobs that are run again in the same working folder, or on input that is cut differently."""
 
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from scoreflow.plans import backfills, delivery, monitoring, serving
@@ -33,6 +34,18 @@ def test_a_topic_served_in_two_runs_gives_the_result_of_one(spark, handmade, tmp
     assert_rows(resumed, None, as_tuples(job(spark, handmade.folder)))
 
 
+def test_quarantine_does_not_depend_on_the_recorded_files(spark, handmade, tmp_path, monkeypatch):
+    expected = as_tuples(serving.serve_with_batch_quarantine(spark, handmade.folder))
+    data, name = tmp_path / "data", "feature_messages.parquet"
+    shutil.copytree(handmade.folder, data, ignore=shutil.ignore_patterns(name))
+    (data / name).mkdir()
+    messages = pq.read_table(f"{handmade.folder}/{name}")
+    for n in range(3):
+        pq.write_table(messages[n::3], data / name / f"{n}.parquet")
+    monkeypatch.setattr("scoreflow.plans.workspace.BACKLOG_MESSAGES_PER_CORE", 1)
+    assert_rows(serving.serve_with_batch_quarantine(spark, str(data)), None, expected)
+
+
 def test_a_second_replay_finds_everything_published(spark, handmade, tmp_path):
     for expected in (True, False):
         rows = fetch(backfills.replay_dead_letters(spark, handmade.folder, str(tmp_path)))

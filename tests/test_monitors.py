@@ -29,6 +29,15 @@ def test_hourly_counts_admit_late_messages_after_one_from_the_future(spark, rig)
     assert_rows(counts.read(spark), None, expected)
 
 
+def test_a_replayed_batch_is_counted_once(spark, rig):
+    counts, scorer = HourlyLabels(str(rig.folder / "counts")), Scorer(spark, keyword_package())
+    for _ in range(2):
+        rig.send(NICE)
+        counts.follow(spark, rig.subscription(), scorer).awaitTermination()
+        rig.lose_last_commit()
+    assert_rows(counts.read(spark), None, [(at(0), "good", 2)])
+
+
 def test_an_alert_is_withdrawn_when_its_window_recovers(spark, rig):
     alerts = RejectRateAlerts(str(rig.folder / "alerts"), AlertRule(2, 2, 0.5))
     rig.arrive(message(0, BROKEN, 0), message(1, BROKEN, None))
