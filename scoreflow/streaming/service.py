@@ -26,9 +26,6 @@ from scoreflow.streaming.subscription import Subscription, await_all
 
 log = logging.getLogger(__name__)
 
-# Cached payloads are all different, so the search for a dictionary encoding only costs time.
-_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
 
 @dataclass(frozen=True)
 class Route:
@@ -84,7 +81,7 @@ class _RouteServer:
 
     def start(self) -> StreamingQuery:
         log.info("serving %s with %s", self._scorer.schema.simpleString(), self._route.package)
-        settings = {**_SETTINGS, **(retries.STATE_SETTINGS if self._route.drop_retries else {})}
+        settings = retries.STATE_SETTINGS if self._route.drop_retries else {}
         return self._route.source.feed(self._spark, self._serve, self._decode, settings=settings)
 
     def _load(self, package: str) -> Scorer:

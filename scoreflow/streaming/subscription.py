@@ -20,6 +20,14 @@ DEFAULT_MAX_MESSAGES = 1_000
 
 _FIRST_START_FILE = "first_start.json"
 
+_CACHE_SETTINGS = {
+    # Cached payloads are all different, so the search for a dictionary encoding only costs time.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The JVM gives a buffer of 10,000 payloads a heap region of its own. Spark does not count the
+    # unused rest of that region, and would run out of memory instead of spilling.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+}
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -63,7 +71,7 @@ class Subscription:
             output = plan(messages).writeStream.outputMode(output_mode)
             return output.option("checkpointLocation", self.checkpoint)
 
-        settings = dict(settings or {})
+        settings = {**_CACHE_SETTINGS, **(settings or {})}
         if self.shuffle_partitions is not None:
             settings.setdefault("spark.sql.shuffle.partitions", str(self.shuffle_partitions))
         with temporary_settings(spark, settings):
