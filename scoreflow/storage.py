@@ -82,9 +82,12 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         with closing(self._plain_files().create(self._path, False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
     def create_once(self, write: Callable[[StoragePath], object]) -> bool:
         """Have `write` fill a hidden draft and rename that to this path, unless the path exists.
