@@ -1 +1,11 @@
-"""Operators that prepare a text corpus for training language models."""
+"""Operators that prepare a text corpus for training language models.
+
+`quality`, `language`, `suffix_tree`   score whole texts
+`jaccard`, `embeddings`                group near duplicates, exactly
+`decontamination`, `pii`               find benchmark items, replace personal data
+`mixing`, `sharding`                   weigh the sources, lay out the shards
+`warc`, `capture_index`                write, read and index web archives
+
+Each takes DataFrames of your own. `queries` and `stages` apply them to a data folder. Nothing
+outside this package depends on it.
+"""

@@ -71,7 +71,9 @@ class AdditiveModel:
         if positives in (0, len(labels)):
             return cls(intercept, [])
         log_odds = np.full(len(labels), intercept)
-        singles = [Term((at,), (_edges(values, boosting.bins),)) for at, values in enumerate(rows.T)]
+        singles = [
+            Term((at,), (_edges(values, boosting.bins),)) for at, values in enumerate(rows.T)
+        ]
         _boost(singles, rows, labels, log_odds, boosting)
         pairs = _strongest_pairs(rows, _slopes(log_odds, labels), boosting)
         _boost(pairs, rows, labels, log_odds, boosting)

@@ -67,7 +67,9 @@ class CoverTree:
         while len(self.levels[-1].radii) < len(rows):
             radius /= 2
             leaves = Level(np.arange(len(rows) + 1), np.zeros(len(rows)))
-            self.levels.append(self._refine(self.levels[-1], radius) if radius > ROUNDING else leaves)
+            self.levels.append(
+                self._refine(self.levels[-1], radius) if radius > ROUNDING else leaves
+            )
 
     def pairs_within(self, other: CoverTree, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of rows, one from each tree, whose cosine is `min_cosine` or more.

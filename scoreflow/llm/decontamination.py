@@ -30,7 +30,9 @@ from scoreflow.llm.words import (
 )
 
 LEAKS = "array<struct<item_id: long, distance: int, end_word: long>>"
-_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()}))
+_LEAKS = pa.list_(
+    pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()})
+)
 
 _IS_WORD_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"

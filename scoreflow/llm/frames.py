@@ -80,12 +80,14 @@ def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw).limit(limit)
 
 
-def rank_across_parts(rows: DataFrame) -> DataFrame:
-    """Turn each row's `part` and its `position` from 0 in that part into one gapless `rank`.
-
-    The parts are those of a range partitioning, so the table of their sizes has a row per task.
-    """
-    earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    starts = rows.groupBy("part").count().select("part", earlier.alias("rank"))
-    ranked = rows.join(F.broadcast(starts), "part")
-    return ranked.withColumn("rank", F.col("rank") + F.col("position")).drop("part", "position")
+def ranked(rows: DataFrame, order: Column, scratch: Scratch) -> DataFrame:
+    """Add each row's gapless `rank` from 0 in `order`. One task sees only a count per partition."""
+    ordered = scratch.keep(
+        rows.orderBy(order)
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("rank", F.monotonically_increasing_id())
+    )
+    parts = ordered.groupBy("part").agg(F.count("*").alias("rows"), F.min("rank").alias("first"))
+    shift = F.sum("rows").over(Window.orderBy("part")) - F.col("rows") - F.col("first")
+    shifted = ordered.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    return shifted.withColumn("rank", F.col("rank") + F.col("shift")).drop("part", "shift")

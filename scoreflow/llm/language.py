@@ -128,7 +128,9 @@ class LanguageIdentifier:
         for landmark, row in enumerate(coefficients):
             weights[held[landmark]] += row / np.sqrt(len(held[landmark]))
         sharpness = min(
-            _SHARPNESSES, key=lambda factor: ((_softmax(factor * left_out) - (targets > 0)) ** 2).sum()
+            _SHARPNESSES, key=lambda factor: (
+                (_softmax(factor * left_out) - (targets > 0)) ** 2
+            ).sum()
         )
         return cls(languages, spectrum, weights, float(sharpness))
 

@@ -64,7 +64,9 @@ class QualityClassifier:
     def score(self, text: Column | str) -> Column:
         """The probability that each whole text has label 1. Null is scored as empty text."""
         model = self.model
-        return map_texts(lambda texts: pa.array(model.probabilities(measure(texts))), text, "double")
+        return map_texts(
+            lambda texts: pa.array(model.probabilities(measure(texts))), text, "double"
+        )
 
     def tables(self) -> dict[tuple[str, ...], tuple[tuple[np.ndarray, ...], np.ndarray]]:
         """By the names of its features, each table's bin edges and the log-odds in its bins."""

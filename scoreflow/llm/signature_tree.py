@@ -98,7 +98,8 @@ class SignatureTree:
         pending = [(len(self.levels) - 1, np.zeros((2, 1), np.int64))]
         while pending:
             height, pairs = pending.pop()
-            pairs = pairs[:, _may_link(self.levels[height], other.levels[height], pairs, similarity)]
+            hopeful = _may_link(self.levels[height], other.levels[height], pairs, similarity)
+            pairs = pairs[:, hopeful]
             if height == 0:
                 yield pairs[:, pairs[0] != pairs[1]] if other is self else pairs
                 continue

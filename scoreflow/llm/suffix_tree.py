@@ -131,7 +131,9 @@ class SuffixTree:
         unknown = math.log10(WORD_PRIOR / (self.train_tokens + WORD_PRIOR * (self.vocabulary + 1)))
 
         with Scratch(documents.sparkSession) as scratch:
-            rows = scratch.keep(rows.select("id", "sums.*", F.monotonically_increasing_id().alias("row")))
+            rows = scratch.keep(
+                rows.select("id", "sums.*", F.monotonically_increasing_id().alias("row"))
+            )
             joined = (
                 rows.select("row", F.explode("rare").alias("key"))
                 .join(self.ngrams.where(~frequent), "key")
@@ -217,7 +219,9 @@ def _frequent_contexts(texts: DataFrame, growth: Growth, scratch: Scratch) -> tu
             yield {name: values[often] for name, values in columns.items()}
             places, keys = places[often[code]], keys[often[code]]
 
-    reported = scratch.keep(_count_blocks(texts, count, "key long, parent long, depth long, n long"))
+    reported = scratch.keep(
+        _count_blocks(texts, count, "key long, parent long, depth long, n long")
+    )
     tokens = reported.where("depth = 0").agg(F.sum("n")).first()[0] or 0
     found = reported.where((F.col("depth") > 0) & (F.col("n") >= half * tokens)).drop("n").toArrow()
     root = pa.table({"key": [_ROOT], "parent": [_ROOT], "depth": [0]}, found.schema)
@@ -257,7 +261,9 @@ def _describe_contexts(
     recurring = F.sum(F.when(F.col("word").isNotNull(), F.col("n")).otherwise(0))
     return (
         counts.groupBy("context")
-        .agg(F.max("n").alias("total"), recurring.alias("recurring"), F.count("word").alias("kinds"))
+        .agg(
+            F.max("n").alias("total"), recurring.alias("recurring"), F.count("word").alias("kinds")
+        )
         .where(F.col("total") >= max(growth.min_count, growth.min_share * tokens))
         .withColumn("singles", F.col("total") - F.col("recurring"))
         .withColumn("spare", F.col("kinds") + F.col("singles") + growth.prior)
@@ -274,9 +280,10 @@ def _grow_level(
     `chance` now in force and with the `gain` that the pair adds to that weight.
     """
     n, total, spare, inherited = map(F.col, ["n", "total", "spare", "inherited"])
+    above = above.select("context", "word", "chance").toDF("parent", "word", "inherited")
     pairs = scratch.keep(
         counts.join(F.broadcast(level.select("context", "parent")), "context")
-        .join(above.select("context", "word", "chance").toDF("parent", "word", "inherited"), ["parent", "word"])
+        .join(above, ["parent", "word"])
         .drop("parent")
     )
     others = total - 1 + growth.prior
