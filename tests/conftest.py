@@ -59,11 +59,18 @@ def handmade(tmp_path_factory) -> DataSet:
     return DataSet(folder)
 
 
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data(request) -> DataSet:
     if request.param == HANDMADE:
         return request.getfixturevalue(HANDMADE)
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return DataSet(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture
