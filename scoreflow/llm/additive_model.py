@@ -16,13 +16,13 @@ import numpy as np
 _RIDGE = 1.0
 _PATIENCE = 5
 _LEAST_IMPROVEMENT = 1e-5
-_VALIDATION_STRIDE = 6
+_VALIDATION_SHARE = 0.15
 _LEAST_VALIDATION_ROWS = 50
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. It ends when every sixth row, held back, stops gaining."""
+    """The settings of a fit. It ends when a random part of the rows, held back, stops gaining."""
 
     bins: int = 64
     pair_bins: int = 16
@@ -100,7 +100,7 @@ def _slopes(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     """Bin borders midway between observed values: at quantiles, and evenly across the range."""
     distinct = np.unique(values)
-    quantiles = np.quantile(values, np.linspace(0, 1, bins * 3 // 4), method="lower")
+    quantiles = np.quantile(values, np.linspace(0, 1, bins * 3 // 4 + 1), method="lower")
     marks = np.concatenate([quantiles, np.linspace(distinct[0], distinct[-1], bins // 4)])
     above = np.unique(np.searchsorted(distinct, marks, side="right"))
     above = above[above < len(distinct)]
@@ -111,7 +111,7 @@ def _boost(
     terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, how: Boosting
 ) -> None:
     """Add one damped tree to each term in turn, round after round, and update `log_odds`."""
-    held_back = np.arange(len(labels)) % _VALIDATION_STRIDE == 0
+    held_back = np.random.default_rng(0).random(len(labels)) < _VALIDATION_SHARE
     learning = ~held_back
     if held_back.sum() < _LEAST_VALIDATION_ROWS:
         held_back = learning = np.ones(len(labels), bool)

@@ -272,7 +272,7 @@ def _rounding_marks(mix: Mix, rows: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
     def first_misfit(candidates: DataFrame, order: str) -> DataFrame:
-        """For each source, the first value of `order` that is too large, and the `rest` before it."""
+        """Each source's first value of `order` that is too large, and the `rest` before it."""
         before = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - size
         left = candidates.withColumn("rest", rest - before)
         return left.where((rest >= 0) & (rest < size)).select("source", order, "rest")

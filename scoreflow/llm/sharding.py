@@ -247,7 +247,7 @@ class _Planner:
 
 
 def _number_slots(nodes: DataFrame) -> DataFrame:
-    """(id, shard, slot): a running count of rows within each lane, after the earlier lanes' rows."""
+    """(id, shard, slot): a running count of rows within each lane, after the earlier lanes."""
 
     def rows_before(*keys: str) -> Column:
         return F.sum("rows").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1])) - F.col("rows")

@@ -7,7 +7,6 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from scoreflow.llm.arrays import Ragged
 from scoreflow.llm.words import find_runs, hash_runs, ngram_hashes, translate, utf8_bytes
 
 FEATURES = (
