@@ -17,6 +17,7 @@ from scoreflow.storage import StoragePath, fresh_folder
 # Once a table is written, nothing can need the shuffle files that led to it.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LIBRARY_ARCHIVE = "scoreflow-library.zip"
+_SIEVE_WORDS = 1 << 21
 
 
 class Scratch:
@@ -65,6 +66,25 @@ def lookup_table(spark: SparkSession, **columns: object) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
+def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in the only column of `keys`, and those whose key is not.
+
+    Only the former then need a join. The keys are hashed into a bitmap, which is broadcast as at
+    most `_SIEVE_WORDS` rows however many they are; a fuller one just lets more rows through.
+    """
+
+    def place(value: Column) -> list[Column]:
+        code = F.xxhash64(value)
+        word = F.pmod(F.shiftright(code, 6), _SIEVE_WORDS)
+        return [word.alias("word"), F.pmod(code, 64).cast("int").alias("bit")]
+
+    bitmap = keys.select(place(keys[0])).groupBy("word").agg(F.expr("bit_or(1L << bit) AS bits"))
+    marked = rows.select(F.struct("*").alias("row"), *place(key))
+    marked = marked.join(F.broadcast(bitmap), "word", "left")
+    is_set = F.bit_get("bits", "bit").eqNullSafe(1)
+    return marked.where(is_set).select("row.*"), marked.where(~is_set).select("row.*")
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on `keys`, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreflow.llm.arrays import Ragged, chain, offsets_of, ranges, scramble
-from scoreflow.llm.frames import Scratch
+from scoreflow.llm.frames import Scratch, sieve
 from scoreflow.llm.links import (
     TILE,
     TILE_REPORT,
@@ -101,12 +101,15 @@ def drop_near_duplicates(
     classes = jaccard_join(
         documents, shingle_words, similarity, id_column=id_column, text_column=text_column
     )
-    later = classes.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    named = F.col(id_column).isNotNull()
-    kept = documents.where(named).join(later, id_column, "left_anti")
+    key = F.col(id_column).cast("long")
+    later = classes.where(key != F.col("component_id")).select(id_column)
+    named = documents.where(key.isNotNull())
+    repeated = named.groupBy(key.alias("id")).count().where("count > 1").select("id")
+    doubtful, safe = sieve(named, key, later.union(repeated))
     turn = F.row_number().over(Window.partitionBy(id_column).orderBy(F.desc(text_column)))
-    numbered = kept.select(F.struct("*").alias("row"), turn.alias("turn"))
-    return documents.where(~named).unionByName(numbered.where("turn = 1").select("row.*"))
+    numbered = doubtful.join(later, id_column, "left_anti").select(F.struct("*"), turn)
+    kept = numbered.toDF("row", "turn").where("turn = 1").select("row.*")
+    return safe.unionByName(kept).unionByName(documents.where(key.isNull()))
 
 
 @dataclass(frozen=True)
@@ -224,6 +227,7 @@ def _sets_of(originals: DataFrame, texts: DataFrame, rule: _LinkRule) -> DataFra
     """(id, copies, size, shingles, classes) for each original."""
     fields = "shingles array<long>, classes array<struct<keys: array<long>, spare: long>>"
     turn = F.row_number().over(Window.partitionBy("id").orderBy("size"))
+    texts, _ = sieve(texts, F.col("id"), originals.select("original"))
     return (
         texts.join(originals.withColumnRenamed("original", "id"), "id")
         .withColumn("set", map_texts(rule.detail, "text", _fingerprint_and(fields)))
