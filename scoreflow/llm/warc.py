@@ -17,6 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -78,7 +79,7 @@ def write_archives(
     is always a response, repeated rows each get a record, and other columns are ignored.
 
     Returns the files: (archive, records, bytes); none for an empty table. A file appears only when
-    it is complete, and is named after its content, so a task that is run again adds nothing.
+    it is complete, and is named after its task and content, so a task that reruns adds nothing.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     time = F.lit(None) if captured_at is None else captured_at
@@ -101,8 +102,10 @@ def write_archives(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record_of(**row).compressed(compression_level) for row in _rows(batches))
-        files = (_write_file(folder, chain([r], records), max_archive_bytes) for r in records)
-        yield from _batches(files, _ARCHIVES)
+        for number, first in enumerate(records):
+            prefix = f"pages-{TaskContext.get().partitionId():05d}-{number:03d}"
+            file = _write_file(folder, prefix, chain([first], records), max_archive_bytes)
+            yield pa.RecordBatch.from_pylist([file], _ARCHIVES)
 
     with Scratch(pages.sparkSession) as scratch:
         is_revisit = F.col("page.id") > F.col("original.id")
@@ -222,7 +225,7 @@ def _record_of(page: dict, digest: str, original: dict | None, size: int, payloa
     return Record(fields, format_header("HTTP/1.1 200 OK", http) + payload)
 
 
-def _write_file(folder: str, records: Iterator[bytes], max_bytes: int) -> dict:
+def _write_file(folder: str, prefix: str, records: Iterator[bytes], max_bytes: int) -> dict:
     """Write compressed records to one archive, until they end or it is full."""
     files, path = _locate(folder.rstrip("/"))
     files.create_dir(path)
@@ -234,7 +237,7 @@ def _write_file(folder: str, records: Iterator[bytes], max_bytes: int) -> dict:
             count, size = count + 1, size + len(record)
             if size >= max_bytes:
                 break
-    name = f"pages-{content.hexdigest()[:32]}.warc.gz"
+    name = f"{prefix}-{content.hexdigest()[:32]}.warc.gz"
     files.move(draft, f"{path}/{name}")
     return {"archive": f"{folder.rstrip('/')}/{name}", "records": count, "bytes": size}
 
