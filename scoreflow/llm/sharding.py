@@ -139,12 +139,12 @@ class _Planner:
         """The linked nodes' `_votes` under the assignment that cut the fewest links."""
         linked = nodes.join(edges.select("id").distinct(), "id")
         start = F.pmod(F.xxhash64("id"), self.shards).cast("int")
-        best = self._votes(linked.select("id", "size", start.alias("shard")), edges)
+        best = self._votes(linked.select("id", "size", start.alias("shard")), edges, -1)
         least_cut = self._cut(best)
         for number in range(max_rounds):
             if least_cut == 0:
                 break
-            votes = self._votes(self._move(best, number), edges)
+            votes = self._votes(self._move(best, number), edges, number)
             cut = self._cut(votes)
             has_stalled = cut > (1 - min_progress) * least_cut
             if cut < least_cut:
@@ -176,17 +176,18 @@ class _Planner:
         shard = F.coalesce("shard", "dealt").alias("shard")
         return nodes.join(dealt, "cohort", "left").select("id", "rows", shard)
 
-    def _votes(self, labels: DataFrame, edges: DataFrame) -> DataFrame:
+    def _votes(self, labels: DataFrame, edges: DataFrame, number: int) -> DataFrame:
         """Add to each node its `degree` and how many of these neighbours are in its `own` shard.
 
         The `target` is the shard with the `most` of them, and `leader` is their smallest id there.
+        Ties fall differently in each round, which lets the border of a split group wander.
         """
         counts = (
             edges.join(labels.select("id", "shard").toDF("neighbour", "target"), "neighbour")
             .groupBy("id", "target")
             .agg(F.count("*").alias("n"), F.min("neighbour").alias("leader"))
         )
-        appeal = F.col("n") + uniform("id", "target")
+        appeal = F.col("n") + uniform("id", "target", F.lit(number))
         own = F.when(F.col("target") == F.col("shard"), F.col("n")).otherwise(0)
         votes = counts.join(labels, "id").groupBy("id", "size", "shard")
         votes = votes.agg(
@@ -210,7 +211,7 @@ class _Planner:
         """
         gain = F.col("most") - F.col("own")
         has_turn = uniform(F.lit(number), "id") < _MOVING_SHARE if number else F.expr("leader < id")
-        wish = F.when((gain > 0) & has_turn, F.col("target"))
+        wish = F.when((F.col("target") != F.col("shard")) & has_turn, F.col("target"))
         nodes = votes.withColumn("wish", wish).withColumn("cohort", _cohort(gain, number))
         moving, _ = self._admit(nodes.where("wish IS NOT NULL"), "wish", self._quotas(nodes))
         shard = F.when(F.col("admitted"), F.col("wish")).otherwise(F.col("shard"))
