@@ -14,8 +14,12 @@ import scoreflow
 from scoreflow.session import temporary_settings
 from scoreflow.storage import StoragePath, fresh_folder
 
-# Once a table is written, nothing can need the shuffle files that led to it.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a table is written, nothing can need the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split the hot key of a join even if the next operator then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _LIBRARY_ARCHIVE = "scoreflow-library.zip"
 _SIEVE_WORDS = 1 << 21
 
@@ -41,7 +45,7 @@ class Scratch:
         """Compute `frame` now, and return a frame that reads it back."""
         self._tables += 1
         path = str(self._folder / f"table-{self._tables}")
-        with temporary_settings(self._spark, _DROP_SHUFFLE_FILES):
+        with temporary_settings(self._spark, _STEP_SETTINGS):
             frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
@@ -66,6 +70,16 @@ def lookup_table(spark: SparkSession, **columns: object) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
+def summary_by(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """An aggregate that is to be joined with rows among which some of the `keys` are hot.
+
+    Spark splits a hot key only where both sides of a join come straight from a shuffle. Grouping
+    by a struct of the keys makes the join shuffle this side anew, at the cost of a row per key.
+    """
+    summary = rows.groupBy(F.struct(*keys).alias("keys")).agg(*aggregates)
+    return summary.select("keys.*", *summary.columns[1:])
+
+
 def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be in the only column of `keys`, and those whose key is not.
 

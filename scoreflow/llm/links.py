@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.frames import Scratch
+from scoreflow.llm.frames import Scratch, summary_by
 
 TILE = ["left_slice", "right_slice"]
 TILE_REPORT = "id long, links long, reaches long"
@@ -28,7 +28,9 @@ def deal_into_tiles(
     against itself, so that any two members face each other exactly once. Guests face only members
     that are not guests. Groups of one row are left out.
     """
-    sizes = members.groupBy(*group).agg(
+    sizes = summary_by(
+        members,
+        group,
         F.ceil(F.sum(F.when(~is_guest, room)) / slice_rows).alias("slices"),
         F.ceil(F.sum(F.when(is_guest, room).otherwise(0)) / slice_rows).alias("guest_slices"),
         F.count("*").alias("members"),
@@ -87,7 +89,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
 
     def lowest_neighbours(pairs: DataFrame, name: str) -> DataFrame:
-        return pairs.groupBy(high.alias(name)).agg(F.min(low).alias("lowest"))
+        return summary_by(pairs, ["high"], F.min(low)).toDF(name, "lowest")
 
     def are_stars(pairs: DataFrame) -> bool:
         ends = pairs.select(F.posexplode(F.array(low, high)).alias("points_down", "id"))
@@ -119,8 +121,9 @@ def link_classes(rows: DataFrame, reports: DataFrame, scratch: Scratch) -> DataF
     originals = reports.groupBy("id").agg(F.sum("links").alias("links"))
     originals = scratch.keep(originals.join(components, "id", "left"))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    rows = rows.withColumn("original", F.coalesce("original", "id"))
     return rows.join(originals.withColumnRenamed("id", "original"), "original", "left").select(
         *(name for name in rows.columns if name not in ("original", "copies")),
         n_links.alias("n_links"),
-        F.coalesce("component_id", "original", "id").alias("component_id"),
+        F.coalesce("component_id", "original").alias("component_id"),
     )

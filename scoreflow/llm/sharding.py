@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreflow.functions.columns import digest
-from scoreflow.llm.frames import Scratch, lookup_table, uniform
+from scoreflow.llm.frames import Scratch, lookup_table, summary_by, uniform
 from scoreflow.storage import stored
 
 MAX_SHARDS = 1024
@@ -41,9 +41,8 @@ def equal_text_links(
     )
     with Scratch(documents.sparkSession) as scratch:
         digests = scratch.keep(digests.dropna())
-        firsts = digests.groupBy("digest").agg(
-            F.min("copy").alias("first"), F.count("*").alias("n")
-        )
+        first, copies = F.min("copy").alias("first"), F.count("*").alias("n")
+        firsts = summary_by(digests, ["digest"], first, copies)
         links = digests.join(firsts.where("n > 1"), "digest").where("copy != first")
         return stored(links.select("copy", "first"))
 
