@@ -24,7 +24,7 @@ from functools import cached_property, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.arrays import KeyIndex, Ragged, chain
@@ -122,38 +122,38 @@ class SuffixTree:
         frequent = F.col("n") >= BROADCAST_SHARE * self.train_tokens
         tables = _Table(self.contexts.toArrow()), _Table(self.ngrams.where(frequent).toArrow())
         shared = documents.sparkSession.sparkContext.broadcast(tables)
-        sums = map_texts(
+        at_hand = map_texts(
             lambda texts: _score_frequent(texts, *shared.value),
             text_column,
-            "n_tokens long, n_known long, base double, gain double, rare array<long>",
+            "sums struct<tokens: long, known: long, base: double, gain: double>, rare array<long>",
         )
-        rows = documents.select(F.col(id_column).alias("id"), sums.alias("sums"))
-        unknown = math.log10(WORD_PRIOR / (self.train_tokens + WORD_PRIOR * (self.vocabulary + 1)))
+        rows = documents.select(id_column, F.hash(text_column), at_hand).toDF("id", "text", "found")
 
-        with Scratch(documents.sparkSession) as scratch:
-            rows = scratch.keep(
-                rows.select("id", "sums.*", F.monotonically_increasing_id().alias("row"))
-            )
-            joined = (
-                rows.select("row", F.explode("rare").alias("key"))
-                .join(self.ngrams.where(~frequent), "key")
-                .groupBy("row")
-                .agg(
-                    F.count_if("is_word").alias("rare_known"),
-                    F.sum(F.when(F.col("is_word"), F.col("weight"))).alias("rare_base"),
-                    F.sum(F.when(~F.col("is_word"), F.col("weight"))).alias("rare_gain"),
-                )
-            )
-            totals = rows.join(joined, "row", "left").fillna(0, joined.columns)
-            base = F.col("n_tokens") * unknown + F.col("base") + F.col("rare_base")
-            scores = totals.select(
-                F.col("id").alias(id_column),
-                "n_tokens",
-                (F.col("n_known") + F.col("rare_known")).alias("n_known"),
+        # A row's own sums travel with its rare keys, under one more key that matches nothing.
+        keys = F.array_prepend("found.rare", F.xxhash64("id", "text"))
+        lookups = rows.select("id", "text", "found.sums", F.posexplode(keys).alias("place", "key"))
+        lookups = lookups.withColumn("sums", F.when(F.col("place") == 0, F.col("sums")))
+
+        def total(own: str, joined: Column) -> Column:
+            return F.sum(F.coalesce(f"sums.{own}", joined)) / F.count("sums")
+
+        is_word, weight = F.col("is_word"), F.col("weight")
+        unknown = math.log10(WORD_PRIOR / (self.train_tokens + WORD_PRIOR * (self.vocabulary + 1)))
+        base = F.max("sums.tokens") * unknown + total("base", F.when(is_word, weight))
+        scores = (
+            lookups.join(self.ngrams.where(~frequent), "key", "left")
+            .where("sums IS NOT NULL OR weight IS NOT NULL")
+            .groupBy("id", "text")
+            .agg(
+                F.max("sums.tokens").alias("n_tokens"),
+                total("known", is_word.cast("long")).cast("long").alias("n_known"),
                 base.alias("base_score"),
-                (base + F.col("gain") + F.col("rare_gain")).alias("score"),
+                (base + total("gain", F.when(~is_word, weight))).alias("score"),
+                F.count("sums").alias("repeats"),
             )
-            return stored(scores)
+        )
+        repeated = scores.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
+        return repeated.drop("text", "repeats").withColumnRenamed("id", id_column)
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -332,7 +332,6 @@ def _score_frequent(texts: pa.Array, contexts: _Table, ngrams: _Table) -> pa.Str
     order = np.argsort(owner, kind="stable")
     bounds = np.searchsorted(owner[order], np.arange(len(tokens) + 1))
     rare = Ragged(np.concatenate(rare_keys)[order], bounds).to_arrow()
-    return pa.StructArray.from_arrays(
-        [tokens.lengths, known.astype(np.int64), base, gain, rare],
-        ["n_tokens", "n_known", "base", "gain", "rare"],
-    )
+    sums = [tokens.lengths, known.astype(np.int64), base, gain]
+    sums = pa.StructArray.from_arrays(sums, ["tokens", "known", "base", "gain"])
+    return pa.StructArray.from_arrays([sums, rare], ["sums", "rare"])
