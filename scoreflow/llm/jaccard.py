@@ -68,15 +68,22 @@ def jaccard_join(
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
     rule = _LinkRule(shingle_words, Fraction(similarity).limit_denominator(1_000_000))
     texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+        F.col(id_column).cast("long").alias("id"),
+        F.col(text_column).alias("text"),
+        F.xxhash64(text_column).alias("text_hash"),
     ).where(F.col("id").isNotNull())
 
     with Scratch(documents.sparkSession) as scratch:
-        screened = scratch.keep(_screen(texts, rule, scratch))
+        with Scratch(documents.sparkSession) as short_lived:
+            screened = scratch.keep(_screen(texts, rule, short_lived))
         originals = scratch.keep(
             screened.where("may_link")
             .groupBy(*_FINGERPRINT)
-            .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+            .agg(
+                F.min("id").alias("original"),
+                F.min_by("text_hash", "id").alias("text_hash"),
+                F.count("*").alias("copies"),
+            )
         )
         sets = scratch.keep(_sets_of(originals, texts, rule))
         reports = _compare_blocks(scratch.keep(_blocks_of(sets, scratch)), sets, rule, slice_rows)
@@ -205,7 +212,7 @@ def _fingerprint_and(fields: str) -> str:
 def _screen(texts: DataFrame, rule: _LinkRule, scratch: Scratch) -> DataFrame:
     """Each id's fingerprint, and `may_link`: whether it shares enough keys to have a partner."""
     outline = map_texts(rule.outline, "text", _fingerprint_and("keys array<long>, spare long"))
-    outlines = texts.select("id", outline.alias("outline")).select("id", "outline.*")
+    outlines = texts.withColumn("outline", outline).select("id", "text_hash", "outline.*")
     outlines = scratch.keep(outlines.withColumn("enough", F.size("keys") - F.col("spare")))
     unshared = (
         outlines.select("id", F.explode("keys").alias("key"))
@@ -216,7 +223,8 @@ def _screen(texts: DataFrame, rule: _LinkRule, scratch: Scratch) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     documents = outlines.groupBy("id").agg(
-        F.max(F.struct(*_FINGERPRINT, "enough")).alias("text"), F.count("*").alias("rows")
+        F.max(F.struct(*_FINGERPRINT, "enough", "text_hash")).alias("text"),
+        F.count("*").alias("rows"),
     )
     alone = (F.col("rows") == 1) & (F.coalesce("unshared", F.lit(0)) >= F.col("text.enough"))
     may_link = (F.col("text.size") > 0) & ~alone
@@ -226,16 +234,15 @@ def _screen(texts: DataFrame, rule: _LinkRule, scratch: Scratch) -> DataFrame:
 def _sets_of(originals: DataFrame, texts: DataFrame, rule: _LinkRule) -> DataFrame:
     """(id, copies, size, shingles, classes) for each original."""
     fields = "shingles array<long>, classes array<struct<keys: array<long>, spare: long>>"
-    turn = F.row_number().over(Window.partitionBy("id").orderBy("size"))
-    texts, _ = sieve(texts, F.col("id"), originals.select("original"))
+    wanted = originals.select(F.col("original").alias("id"), "text_hash", "copies")
+    texts, _ = sieve(texts, F.col("id"), wanted.select("id"))
+    turn = F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("id"))
     return (
-        texts.join(originals.withColumnRenamed("original", "id"), "id")
-        .withColumn("set", map_texts(rule.detail, "text", _fingerprint_and(fields)))
-        .select("id", "copies", F.col("checksum").alias("wanted"), F.inline(F.array("set")))
-        .where("checksum = wanted")
+        texts.join(wanted, ["id", "text_hash"])
         .withColumn("turn", turn)
         .where("turn = 1")
-        .select("id", "copies", "size", "shingles", "classes")
+        .withColumn("set", map_texts(rule.detail, "text", _fingerprint_and(fields)))
+        .select("id", "copies", "set.size", "set.shingles", "set.classes")
     )
 
 
