@@ -5,7 +5,7 @@ from scoreflow.functions.labels import bands, row_function
 from scoreflow.models.catalog import WeightCatalog
 from scoreflow.models.config import ConfigError, PackageConfig, PackageError
 from scoreflow.models.package import ModelDirectory, ModelPackage
-from scoreflow.operators.score import Scorer, ScoringOptions
+from scoreflow.operators.score import ModelFailure, Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite, Reason
 from scoreflow.sinks.database import DatabaseTable
 from scoreflow.sinks.files import AppendTable, DailyFolders
@@ -29,6 +29,7 @@ __all__ = [
     "MergedTable",
     "MessageSink",
     "ModelDirectory",
+    "ModelFailure",
     "ModelPackage",
     "NonFinite",
     "PackageConfig",

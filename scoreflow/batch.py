@@ -24,6 +24,14 @@ class Batch(NamedTuple):
         """A new identity for a write that is not part of a stream."""
         return cls(uuid.uuid4().hex, 0)
 
+    def rest(self) -> Batch:
+        """The identity under which another package serves what is left of this batch."""
+        return Batch(f"{self.stream}.rest", self.number)
+
+    @property
+    def query_name(self) -> str:
+        return self.stream.partition(".")[0]
+
     def __str__(self) -> str:
         return f"{self.stream}-{self.number:010d}"
 

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreflow.batch import Batch
+from scoreflow.functions.payloads import encode_payload
 from scoreflow.models.catalog import WeightCatalog
 from scoreflow.models.package import ModelDirectory
-from scoreflow.operators.decode import flatten
+from scoreflow.operators.decode import record_names
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite
 from scoreflow.plans import find_jobs
 from scoreflow.session import KAFKA_CONNECTOR, start_session
+from scoreflow.sinks.files import AppendTable
 from scoreflow.sinks.topics import MessageSink, PredictionSink, preview
 from scoreflow.sources.folder import FolderTopic
 from scoreflow.sources.kafka import KafkaTopic
@@ -100,19 +102,20 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
-    """Print the records of a predictions topic with their labels in upper case."""
+    """Print or store every record of a predictions topic, with its label in upper case."""
 
-    def show(records: DataFrame, batch: Batch) -> None:
-        flatten(records, []).show(args.max_messages or DEFAULT_MAX_MESSAGES, truncate=100)
+    def print_lines(records: DataFrame, batch: Batch) -> None:
+        for (line,) in records.select(encode_payload(record_names(records))).toLocalIterator():
+            print(line.decode())
 
     fields = list(StructType.fromDDL(args.fields))
-    await_all([consume_labels(spark, _subscription(args), fields, show)])
+    sink = AppendTable(args.output) if args.output else print_lines
+    await_all([consume_labels(spark, _subscription(args), fields, sink)])
 
 
 def _record(spark: SparkSession, args: Namespace) -> None:
-    """Copy a topic into a folder of small files that a stream reads in order."""
-    target = FolderTopic(args.folder, args.file_messages)
-    target.append_in_order(args.topic.read(spark), Batch.single())
+    """Copy all that a topic holds into a folder."""
+    FolderTopic(args.folder, args.file_messages).append(args.topic.read(spark), Batch.single())
 
 
 def _install(spark: SparkSession, args: Namespace) -> None:
@@ -140,8 +143,10 @@ def _sized(topic: Topic, args: Namespace) -> Topic:
 
 
 def _subscription(args: Namespace) -> Subscription:
-    limit = args.max_messages or None
-    return Subscription(_sized(args.input, args), args.checkpoint, args.start, limit, args.drain)
+    topic, limit = _sized(args.input, args), args.max_messages or None
+    return Subscription(
+        topic, args.checkpoint, args.start, limit, args.drain, ordered_runs=args.ordered_runs
+    )
 
 
 def _scoring_options(args: Namespace) -> ScoringOptions:
@@ -194,6 +199,7 @@ def build_parser() -> ArgumentParser:
     add = command(_consume, _stream_arguments)
     add("--input", **topic, default=f"{_LOCAL_BROKER}/predictions", help="the predictions")
     add("--fields", default="clean_text string", help="the fields to print, with their types")
+    add("--output", help="a Parquet table for the records; without it, they are printed as JSON")
 
     add = command(_record)
     add("topic", **topic)
@@ -230,4 +236,5 @@ def _stream_arguments(add: Callable) -> None:
     add("--start", type=parse_start, default="latest", help=f"for the first run: {starts}")
     add("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES, help="per batch; 0 for no limit")
     add("--file-messages", type=int, help="the most messages in a file of an input folder")
+    add("--ordered-runs", type=int, help="read a folder by offset, keeping runs of so many whole")
     add("--drain", action="store_true", help="stop after the messages that are waiting")

@@ -7,13 +7,17 @@ from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from scoreflow.functions.columns import any_of, quoted
 
 FAULTY = "_faulty_payload"
 """The last field of a parsed struct: the payload's text if the parser met any fault in it."""
 
+# The only strings that count as numbers, and how Spark writes such numbers as text.
+_NON_FINITE = ["NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF"]
+_QUOTED_NON_FINITE = ['"NaN"', '"Infinity"', '"-Infinity"']
+
 _READ_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
 _WRITE_OPTIONS = {
     "timeZone": "UTC",
@@ -30,15 +34,18 @@ def parse_payload(payload: Column, schema: StructType) -> Column:
     the last of a repeated key wins.
 
     After a fault, Spark's parser may keep values from a broken object, or from a key that a later
-    one should have replaced. So the few payloads with both a fault and a value are read again, as
-    text, and keep only the values that this confirms.
+    one should have replaced. It also puts a non-finite number in quotes when it reads it as text.
+    So the few payloads in such doubt are read again, for the text and the type of each field.
     """
     names = schema.fieldNames()
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
 
     def checked(parsed: Column) -> Column:
-        in_doubt = parsed[FAULTY].isNotNull() & any_of(parsed[name].isNotNull() for name in names)
-        reread = _let(field_texts(parsed[FAULTY], names), partial(_confirmed, schema, parsed))
-        return F.when(in_doubt, reread).otherwise(parsed)
+        has_fault = parsed[FAULTY].isNotNull() & any_of(parsed[name].isNotNull() for name in names)
+        in_doubt = has_fault | any_of(parsed[name].isin(_QUOTED_NON_FINITE) for name in texts)
+        typed = _parse(payload, [StructField(name, VariantType()) for name in names])
+        again = F.struct(field_texts(payload, names).alias("texts"), typed.alias("typed"))
+        return F.when(in_doubt, _let(again, partial(_confirmed, schema, parsed))).otherwise(parsed)
 
     return _let(_parse(payload, schema), checked)
 
@@ -66,15 +73,18 @@ def _parse(payload: Column, fields: Iterable[StructField]) -> Column:
     return F.from_json(payload.cast("string"), schema, options)
 
 
-def _confirmed(schema: StructType, parsed: Column, texts: Column) -> Column:
-    """`parsed` with only those values that `texts` agrees with."""
+def _confirmed(schema: StructType, parsed: Column, again: Column) -> Column:
+    """`parsed` with only those values that the second reading agrees with."""
     values = []
     for field in schema:
-        value, text = parsed[field.name], texts[field.name]
-        if not isinstance(field.dataType, StringType):
-            # As text, NaN and the infinities come in quotes.
-            text = F.btrim(text, F.lit('"')).try_cast(field.dataType)
-        values.append(F.when(text == value, value).alias(field.name))
+        value, text = parsed[field.name], again["texts"][field.name]
+        is_quoted = F.schema_of_variant(again["typed"][field.name]).eqNullSafe("STRING")
+        bare = F.when(text.isin(_QUOTED_NON_FINITE) & ~is_quoted, F.btrim(text, F.lit('"')))
+        if isinstance(field.dataType, StringType):
+            values.append(F.when(text == value, F.coalesce(bare, value)).alias(field.name))
+        else:
+            number = F.when(~is_quoted | text.isin(_NON_FINITE), F.coalesce(bare, text))
+            values.append(F.when(number.try_cast(field.dataType) == value, value).alias(field.name))
     return F.struct(*values, parsed[FAULTY].alias(FAULTY))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -12,14 +11,10 @@ from scoreflow.models.config import PackageConfig, PackageError
 from scoreflow.models.package import ModelPackage
 from scoreflow.models.tabular import LinearWeights
 from scoreflow.models.text import linear_text_model
-from scoreflow.partitioning import fetch_if_small
 
 PACKAGES_SCHEMA = "package_name string, kind string, config string"
 WEIGHTS_SCHEMA = "package_name string, class_index int, feature string, term string, weight double"
 
-# Each coefficient of a tabular model is a literal in its plan.
-MAX_TABULAR_WEIGHTS = 100_000
-
 
 class WeightCatalog:
     """Linear models given by a table of configs and a table of coefficients.
@@ -52,18 +47,26 @@ class WeightCatalog:
         """The distinct tokens or categories that a package knows, as the column `term`."""
         return self._weights_of(name).where(F.col("term") != "").select("term").distinct()
 
+    def text_weights(self, name: str, config: PackageConfig) -> DataFrame:
+        """The intercepts and token weights of the text classifier that has this `config`."""
+        if list(config.input_schema.values()) != ["STRING"]:
+            raise PackageError(f"text classifier {name!r} must declare one feature, a STRING")
+        return self._weights_of(name).where(F.col("feature").isin("", *config.features))
+
     def load(self, name: str) -> ModelPackage:
         entry = self._entry(name)
         config = PackageConfig.from_json(entry.config)
         if entry.kind == "text_classifier":
-            model = self._text_model(name, config)
+            weights = self.text_weights(name, config)
+            model = linear_text_model(config.features[0], weights)
             exhaustive = _labels_cover(config, model.stages[-1].numClasses)
         elif entry.kind == "classifier":
-            weights = self._tabular_weights(name, config)
+            weights = LinearWeights.from_frame(config, self._weights_of(name))
             model = weights.classifier(self._skip_unusable)
             exhaustive = not self._skip_unusable and _labels_cover(config, weights.n_classes)
         elif entry.kind == "regressor":
-            model = self._tabular_weights(name, config).regressor(self._skip_unusable)
+            weights = LinearWeights.from_frame(config, self._weights_of(name))
+            model = weights.regressor(self._skip_unusable)
             exhaustive = not self._skip_unusable and not config.output_labels
         else:
             raise PackageError(f"package {name!r} is of the unknown kind {entry.kind!r}")
@@ -78,20 +81,6 @@ class WeightCatalog:
     def _weights_of(self, name: str) -> DataFrame:
         return self.weights.where(F.col("package_name") == name)
 
-    def _text_model(self, name: str, config: PackageConfig) -> PipelineModel:
-        if list(config.input_schema.values()) != ["STRING"]:
-            raise PackageError(f"text classifier {name!r} must declare one feature, a STRING")
-        (text,) = config.features
-        weights = self._weights_of(name).where(F.col("feature").isin("", text))
-        return linear_text_model(text, weights)
-
-    def _tabular_weights(self, name: str, config: PackageConfig) -> LinearWeights:
-        rows = self._weights_of(name).select("class_index", "feature", "term", "weight")
-        table = fetch_if_small(rows, MAX_TABULAR_WEIGHTS)
-        if table is None or table.num_rows == 0:
-            raise PackageError(f"package {name!r} must have 1 to {MAX_TABULAR_WEIGHTS:,} weights")
-        return LinearWeights(config, zip(*table.to_pydict().values()))
-
 
 def _labels_cover(config: PackageConfig, n_classes: int) -> bool:
     labels = LabelDictionary(config.labels, DoubleType()).labels

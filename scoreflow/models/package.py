@@ -21,6 +21,8 @@ from scoreflow.models.config import PackageConfig, PackageError
 from scoreflow.storage import StoragePath
 
 CONFIG_FILE = "config.json"
+# Holds the config for which a package was saved as `exhaustive`. Editing the other voids it.
+_EXHAUSTIVE_FILE = "metadata/_exhaustive.json"
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,9 @@ class ModelDirectory:
         if not (folder / CONFIG_FILE).exists():
             raise PackageError(f"no package {name!r} with a {CONFIG_FILE} in {self._root}")
         config = PackageConfig.from_json((folder / CONFIG_FILE).read_text())
-        return ModelPackage(name, config, PipelineModel.load(str(folder)))
+        promise = folder / _EXHAUSTIVE_FILE
+        exhaustive = promise.exists() and PackageConfig.from_json(promise.read_text()) == config
+        return ModelPackage(name, config, PipelineModel.load(str(folder)), exhaustive)
 
     def save(self, package: ModelPackage) -> None:
         """Add a package. It appears whole or not at all, and never replaces another."""
@@ -102,6 +106,8 @@ class ModelDirectory:
         def write(draft: StoragePath) -> None:
             package.model.save(str(draft))
             (draft / CONFIG_FILE).write_text(package.config.to_json())
+            if package.exhaustive:
+                (draft / _EXHAUSTIVE_FILE).write_text(package.config.to_json())
 
         if not self._folder(package.name).create_once(write):
             raise PackageError(f"package {package.name!r} already exists in {self._root}")

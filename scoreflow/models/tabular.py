@@ -1,21 +1,28 @@
 """Models over categories and numbers that are built from given values instead of being fitted.
 
-They are stock MLlib stages whose arithmetic is SQL, so it runs in whole-stage generated code.
+Their arithmetic is SQL, so it runs in whole-stage generated code.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreflow.functions.columns import quoted, sql_double
-from scoreflow.models.config import PackageConfig
+from scoreflow.models.config import PackageConfig, PackageError
+from scoreflow.models.term_table import CategoryTable, weights_by_term
+from scoreflow.partitioning import fetch_if_small
 
 NON_FINITE_ERROR = "a record with a NaN or infinite feature cannot be scored"
 
+MAX_LITERAL_WEIGHTS = 10_000
+"""So many weights are written into the query plan. Beyond that, categories are joined."""
+
 _INTERCEPT = ("", "")
 
 
@@ -37,17 +44,46 @@ class LinearWeights:
     `rows` holds (class_index, feature, term, weight). The term is the category of a STRING feature
     and empty for a number; the intercept has neither feature nor term. A class's score is its
     intercept, plus weight times value for each number, plus the weight of each known category.
+    The weights of a feature's categories may instead come as one of `tables`.
     """
 
-    def __init__(self, config: PackageConfig, rows: Iterable[tuple[int, str, str, float]]):
+    def __init__(
+        self,
+        config: PackageConfig,
+        rows: Iterable[tuple[int, str, str, float]],
+        tables: Mapping[str, DataFrame] | None = None,
+    ):
         self._weights: dict[int, dict[tuple[str, str], float]] = defaultdict(dict)
         terms = defaultdict(set)
         for class_index, feature, term, weight in rows:
             self._weights[class_index][feature, term] = weight
             terms[feature].add(term)
+        if not self._weights:
+            raise PackageError("a linear model needs at least one weight")
         self.n_classes = max(self._weights) + 1
         self._numbers = config.numbers
         self._categories = {name: sorted(terms[name]) for name in config.strings if terms[name]}
+        self._tables = tables or {}
+
+    @classmethod
+    def from_frame(
+        cls, config: PackageConfig, weights: DataFrame, max_literals: int = MAX_LITERAL_WEIGHTS
+    ) -> LinearWeights:
+        """From a table of any size. Where its weights end up changes no prediction."""
+        weights = weights.select("class_index", "feature", "term", "weight")
+        if (table := fetch_if_small(weights, max_literals)) is not None:
+            return cls(config, zip(*table.to_pydict().values()))
+        feature = F.col("feature")
+        last_class, strings = weights.agg(
+            F.max("class_index"), F.collect_set(F.when(feature.isin(config.strings), feature))
+        ).first()
+        plain = weights.where(feature.isin("", *config.numbers) & (F.col("term") == "")).collect()
+        tables = {
+            name: weights_by_term(weights.where(feature == name), last_class + 1)
+            for name in config.strings
+            if name in strings
+        }
+        return cls(config, [(last_class, *_INTERCEPT, 0.0), *plain], tables)
 
     def classifier(self, skip_unusable: bool = False) -> PipelineModel:
         """Predicts the class with the highest score, the lowest on a tie."""
@@ -64,13 +100,16 @@ class LinearWeights:
         return PipelineModel([*self._preparation(skip_unusable), scoring])
 
     def _preparation(self, skip_unusable: bool) -> list[Transformer]:
-        """Stages that number the categories and, if asked, drop the unusable records."""
+        """Stages that look the categories up and, if asked, drop the unusable records."""
+        rule = "skip" if skip_unusable else "keep"
         stages: list[Transformer] = [
-            StringIndexerModel.from_labels(
-                terms, name, f"_category_{number}", "skip" if skip_unusable else "keep"
-            )
+            StringIndexerModel.from_labels(terms, name, f"_category_{number}", rule)
             for number, (name, terms) in enumerate(self._categories.items())
         ]
+        stages += [
+            CategoryTable(table, inputCol=name, outputCol=f"_weights_{number}", handleInvalid=rule)
+            for number, (name, table) in enumerate(self._tables.items())
+        ]
         if skip_unusable:
             only_finite = f"SELECT * FROM __THIS__ WHERE {self._finite()}"
             stages.append(SQLTransformer(statement=only_finite))
@@ -86,6 +125,9 @@ class LinearWeights:
             # An unknown category is numbered after the known ones, and adds nothing.
             by_category = ", ".join([*(weight(name, term) for term in terms), sql_double(0)])
             parts.append(f"array({by_category})[int(_category_{number})]")
+        parts += [
+            f"nvl(_weights_{number}[{class_index}], 0)" for number in range(len(self._tables))
+        ]
         return " + ".join(parts)
 
     def _finite(self) -> str:

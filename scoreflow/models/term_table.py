@@ -1,10 +1,14 @@
-"""A linear text classifier whose vocabulary is too large to send to every executor."""
+"""Stages of linear models that have too many terms to send to every executor.
+
+Each joins its input to a table of `term` and one weight column per class. The table is saved with
+the pipeline. Spark knows its size from its files, and broadcasts it only if that is small.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.param.shared import HasHandleInvalid, HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,31 +20,49 @@ from scoreflow.storage import stored
 INTERCEPT_TERM = ""
 
 _TEXT_KEY = "_text_key"
+_CATEGORY = "_category"
 _SCORES = "_scores"
 
 
-class TermTableModel(Transformer, HasInputCol, MLReadable, MLWritable):
-    """Scores texts by joining their tokens to a table of `term` and one weight column per class.
+def weights_by_term(weights: DataFrame, n_classes: int | None = None) -> DataFrame:
+    """Rows of `term`, `class_index` and `weight` as a row per term, with 0 for a missing weight."""
+    n_classes = n_classes or weights.agg(F.max("class_index")).first()[0] + 1
+    by_class = [
+        F.sum(F.when(F.col("class_index") == index, F.col("weight")).otherwise(0.0))
+        for index in range(n_classes)
+    ]
+    return weights.groupBy("term").agg(
+        *(weight.alias(f"class_{index}") for index, weight in enumerate(by_class))
+    )
 
-    The table is saved with the pipeline and never leaves the executors.
-    """
 
-    def __init__(self, table: DataFrame | None = None):
+class _TableStage(Transformer, HasInputCol, MLReadable, MLWritable):
+    def __init__(self, table: DataFrame | None = None, **params: str):
         super().__init__()
-        self.table = table
+        self.table = None if table is None else stored(table)
+        self._set(**params)
+
+    def write(self) -> DefaultParamsWriter:
+        return _Writer(self)
 
     @classmethod
-    def from_weights(cls, text_column: str, weights: DataFrame) -> TermTableModel:
-        """From rows of `term`, `class_index` and `weight`."""
-        n_classes = weights.agg(F.max("class_index")).first()[0] + 1
-        by_class = [
-            F.sum(F.when(F.col("class_index") == index, F.col("weight")).otherwise(0.0))
-            for index in range(n_classes)
-        ]
-        table = weights.groupBy("term").agg(
-            *(weight.alias(f"class_{index}") for index, weight in enumerate(by_class))
-        )
-        return cls(stored(table))._set(inputCol=text_column)
+    def read(cls) -> DefaultParamsReader:
+        return _Reader(cls)
+
+
+class CategoryTable(_TableStage, HasOutputCol, HasHandleInvalid):
+    """Adds the array of a category's weights. An unknown one has null, or is skipped if so told."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        weights = self.table.select("term", F.array(*self.table.drop("term").columns))
+        weights = weights.toDF(_CATEGORY, self.getOutputCol())
+        how = "inner" if self.getHandleInvalid() == "skip" else "left"
+        joined = dataset.join(weights, column(self.getInputCol()) == F.col(_CATEGORY), how)
+        return joined.drop(_CATEGORY)
+
+
+class TermTableModel(_TableStage):
+    """Scores texts by the weights of their tokens."""
 
     @property
     def numClasses(self) -> int:
@@ -79,13 +101,6 @@ class TermTableModel(Transformer, HasInputCol, MLReadable, MLWritable):
             .select(F.lower(F.hex("text")).alias(_TEXT_KEY), _SCORES)
         )
 
-    def write(self) -> DefaultParamsWriter:
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _Reader(cls)
-
 
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:

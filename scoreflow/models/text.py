@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.functions.text import tokens_sql
 from scoreflow.models.config import PackageError
-from scoreflow.models.term_table import INTERCEPT_TERM, TermTableModel
+from scoreflow.models.term_table import INTERCEPT_TERM, TermTableModel, weights_by_term
 from scoreflow.partitioning import MAX_BROADCAST_ROWS, fetch_if_small
 
 TOKENS = "_tokens"
@@ -43,7 +43,7 @@ def linear_text_model(
     """
     table = fetch_if_small(weights.select("term", "class_index", "weight"), max_broadcast_weights)
     if table is None:
-        scoring = [TermTableModel.from_weights(text_column, weights)]
+        scoring = [TermTableModel(weights_by_term(weights), inputCol=text_column)]
     else:
         terms, matrix = _weight_matrix(table)
         scoring = [_term_counter(weights.sparkSession, terms), _softmax_classifier(matrix)]

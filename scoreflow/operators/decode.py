@@ -6,7 +6,7 @@ Those are kept under a private prefix, so a model may have features called `valu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ ORIGIN_PREFIX = "_origin_"
 PAYLOAD = f"{ORIGIN_PREFIX}value"
 """The origin column with the payload, exactly as it arrived."""
 
+CONTENT_HASH = "content_hash"
+"""In the origin of a message that has no position, what tells it from other messages."""
+
 
 def origin(name: str) -> Column:
     """The column `name` of the message that a decoded row came from, under that name."""
@@ -47,6 +50,11 @@ def position() -> list[Column]:
     return [origin(name) for name in POSITION]
 
 
+def with_position(fields: Iterable[StructField]) -> StructType:
+    """The schema that `flatten` gives to decoded rows with these fields."""
+    return StructType([*POSITION_SCHEMA, *fields])
+
+
 def origin_columns(decoded: DataFrame) -> list[str]:
     """The identifiers with which to carry a frame's origin through a `select`."""
     return [quoted(name) for name in decoded.columns if name.startswith(ORIGIN_PREFIX)]
@@ -68,12 +76,13 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
 
     The row's own columns are the fields of `schema` and that `timestamp`.
     """
-    return decode_again(_as_origin(messages), schema)
+    return message_decoder(schema)(messages)
 
 
-def decode_again(decoded: DataFrame, schema: StructType) -> DataFrame:
-    """Decode the messages behind `decoded` with another schema."""
-    return _with_fields(decoded.select(origin("timestamp"), *origin_columns(decoded)), schema)
+def message_decoder(schema: StructType) -> Callable[[DataFrame], DataFrame]:
+    """`decode_messages` for one schema, with its expressions built once for all batches."""
+    fields = parse_payload(F.col(PAYLOAD), schema)
+    return lambda rows: _with_fields(_as_origin(rows).select(origin("timestamp"), "*"), fields)
 
 
 def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -86,7 +95,7 @@ def decode_published(messages: DataFrame, schema: StructType) -> DataFrame:
     as_sent = StructType()
     for field in schema:
         as_sent.add(field.name, "string" if field.name in times else field.dataType)
-    decoded = _with_fields(_as_origin(messages), as_sent)
+    decoded = _with_fields(_as_origin(messages), parse_payload(F.col(PAYLOAD), as_sent))
     return decoded.withColumns({name: parse_instant(column(name)) for name in times})
 
 
@@ -94,15 +103,17 @@ def _as_origin(messages: DataFrame) -> DataFrame:
     """Prefix the columns of `messages`. Parts of the envelope that it lacks are null."""
     sources = {name: f"CAST(NULL AS {kind})" for name, kind in ENVELOPE_TYPES.items()}
     sources |= {name: quoted(name) for name in ["value", "timestamp", *messages.columns]}
+    unplaced = " OR ".join(f"{sources[name]} IS NULL" for name in POSITION)
+    sources[CONTENT_HASH] = f"if({unplaced}, xxhash64(value, `timestamp`), NULL)"
     return messages.selectExpr(
         *(f"{source} AS {quoted(ORIGIN_PREFIX + name)}" for name, source in sources.items())
     )
 
 
-def _with_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Put the fields of each row's payload in front of its columns.
 
     They come from a generator, which Catalyst does not push filters through. With a plain
     projection, each later null check would get its own copy of the JSON parse.
     """
-    return rows.select(F.inline(F.array(parse_payload(F.col(PAYLOAD), schema))), "*").drop(FAULTY)
+    return rows.select(F.inline(F.array(fields)), "*").drop(FAULTY)

@@ -9,20 +9,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.columns import column, quoted
+from scoreflow.functions.columns import quoted
 from scoreflow.functions.labels import LabelDictionary, LabelRule
 from scoreflow.functions.payloads import FAULTY
 from scoreflow.models.config import PackageError
 from scoreflow.models.package import ModelPackage
 from scoreflow.operators.decode import (
+    CONTENT_HASH,
     ORIGIN_PREFIX,
     PAYLOAD,
-    decode_messages,
+    message_decoder,
     origin,
     origin_columns,
     position,
 )
 from scoreflow.operators.validate import NonFinite, Reason, Validator, as_dead_letters
+from scoreflow.storage import stored
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,17 @@ class ScoringOptions:
     strict_labels: bool = False
 
 
+class ModelFailure(RuntimeError):
+    """What a model returned cannot be published."""
+
+
+class Audit(NamedTuple):
+    """Whether any valid message was left without a label, or was left out by the model."""
+
+    has_unlabelled: bool = False
+    has_dropped: bool = False
+
+
 class Outcome(NamedTuple):
     """Every message is in exactly one of the two frames."""
 
@@ -66,6 +79,7 @@ class Scorer:
         for name in package.config.features:
             if name.lower().startswith((ORIGIN_PREFIX, FAULTY)):
                 raise PackageError(f"the feature name {name!r} is reserved")
+        self._decoder = message_decoder(self.schema)
         self.validator = Validator(self.schema, options.non_finite)
         prediction_type = package.output_schema(spark)["prediction"].dataType
         self.prediction_schema = package.config.prediction_schema(options.wide_ids, prediction_type)
@@ -73,7 +87,7 @@ class Scorer:
         self._label, self._has_label = _labelling(dictionary, options)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return decode_messages(messages, self.schema)
+        return self._decoder(messages)
 
     def accepted(self, records: DataFrame) -> DataFrame:
         return records.where(self.validator.accepts)
@@ -126,44 +140,67 @@ class Scorer:
     def route(self, messages: DataFrame) -> Outcome:
         """The predictions and the dead letters for a table of raw messages.
 
-        Each scans the table on its own, which is cheaper than caching a large one.
+        The model sees each message once. Unless the package is `exhaustive`, its results are
+        stored in the shared folder for that, and checked there. The dead letters scan the table on
+        their own, which is cheaper than caching a large one.
         """
         decoded = self.decode(messages)
-        return self.split(decoded, self.score(decoded))
+        scored = self.score(decoded)
+        return self.split(decoded, scored if self.package.exhaustive else stored(scored))
 
-    def split(self, decoded: DataFrame, scored: DataFrame) -> Outcome:
+    def split(self, decoded: DataFrame, scored: DataFrame, audit: Audit | None = None) -> Outcome:
         """Account for every row of `decoded`, given `scored = score(decoded)`."""
+        audit = audit or self.audit(decoded, scored)
         dead_letters = self.validator.dead_letters(decoded)
-        if not self.package.exhaustive:
-            for lost in self._lost_in_scoring(self.accepted(decoded), scored):
-                dead_letters = dead_letters.unionByName(lost)
+        if audit.has_unlabelled:
+            lost = as_dead_letters(
+                self.unlabelled(scored), Reason.UNKNOWN_LABEL, F.col("prediction")
+            )
+            dead_letters = dead_letters.unionByName(lost)
+        if audit.has_dropped:
+            lost = as_dead_letters(self._dropped(decoded, scored), Reason.SKIPPED)
+            dead_letters = dead_letters.unionByName(lost)
         return Outcome(self.predictions(scored), dead_letters)
 
-    def _lost_in_scoring(self, accepted: DataFrame, scored: DataFrame) -> list[DataFrame]:
-        """Dead letters for unlabelled and dropped rows. Counts come first, to spare the join."""
-        went_in = accepted.selectExpr("1 AS balance", "true AS labelled")
-        came_out = scored.select(F.lit(-1), self._has_label)
-        counts = went_in.union(came_out).selectExpr("sum(balance)", "count_if(NOT labelled)")
-        n_dropped, n_unlabelled = counts.first()
-        lost = []
-        if n_unlabelled:
-            unlabelled = scored.where(~self._has_label)
-            lost.append(as_dead_letters(unlabelled, Reason.UNKNOWN_LABEL, F.col("prediction")))
-        if n_dropped:
-            lost.append(as_dead_letters(self._dropped(accepted, scored), Reason.SKIPPED))
-        return lost
-
-    def _dropped(self, accepted: DataFrame, scored: DataFrame) -> DataFrame:
-        """The accepted messages that the model left out.
-
-        Ids repeat, so messages are told apart by position. Where there is none, they are told
-        apart by everything that the model saw of them.
+    def unlabelled(self, scored: DataFrame) -> DataFrame:
+        return scored.where(~self._has_label)
+
+    def audit(self, decoded: DataFrame, scored: DataFrame) -> Audit:
+        """Compare what went into the model with what came out, unless the package is `exhaustive`.
+
+        A count and a checksum come first, and normally spare the shuffle. A model that returns a
+        message more than once raises `ModelFailure`.
         """
-        record = F.struct(*map(column, self.schema.fieldNames()), "timestamp")
-        unplaced = origin("partition_id").isNull() | origin("msg_offset").isNull()
-        identity = F.struct(origin("topic"), *position(), F.when(unplaced, record)).alias("message")
-        candidates = accepted.select(identity, *origin_columns(accepted))
-        return candidates.join(scored.select(identity), "message", "left_anti")
+        if self.package.exhaustive:
+            return Audit()
+        went_in = self.accepted(decoded).select(self._identity, F.lit(1), F.lit(True))
+        came_out = scored.select(self._identity, F.lit(-1), self._has_label)
+        ledger = went_in.union(came_out).toDF("message", "sign", "labelled")
+        balance, checksum, n_unlabelled = ledger.selectExpr(
+            "sum(sign)",
+            "sum(CAST(xxhash64(message) AS decimal(19, 0)) * sign)",
+            "count_if(NOT labelled)",
+        ).first()
+        if balance or checksum:
+            balances = ledger.groupBy("message").agg(F.sum("sign").alias("balance"))
+            if not balances.where("balance < 0").isEmpty():
+                raise ModelFailure(f"package {self.package.name!r} returned a message twice")
+        return Audit(n_unlabelled > 0, bool(balance))
+
+    @property
+    def _identity(self) -> Column:
+        """Ids repeat, so messages are told apart by position, or without one by their content."""
+        return F.struct(origin("topic"), *position(), origin(CONTENT_HASH)).alias("message")
+
+    def _dropped(self, decoded: DataFrame, scored: DataFrame) -> DataFrame:
+        """The accepted messages that the model left out."""
+        candidates = self.accepted(decoded).select(self._identity, *origin_columns(decoded))
+        return candidates.join(scored.select(self._identity), "message", "left_anti")
+
+
+def missing_label() -> Column:
+    """The complaint about a row whose `prediction` has no label."""
+    return F.concat_ws(" ", F.lit("no label for prediction"), F.col("prediction").cast("string"))
 
 
 def _labelling(dictionary: LabelDictionary, options: ScoringOptions) -> tuple[Column, Column]:
@@ -174,5 +211,4 @@ def _labelling(dictionary: LabelDictionary, options: ScoringOptions) -> tuple[Co
     label, covered = dictionary(prediction).cast("string"), dictionary.covers(prediction)
     if not options.strict_labels:
         return label, covered
-    complaint = F.concat_ws(" ", F.lit("no label for prediction"), prediction.cast("string"))
-    return F.when(covered, label).otherwise(F.raise_error(complaint)), F.lit(True)
+    return F.when(covered, label).otherwise(F.raise_error(missing_label())), F.lit(True)

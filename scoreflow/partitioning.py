@@ -1,24 +1,27 @@
-"""Decisions about where rows go that depend on how much data there is."""
+"""Sending a table to every executor only once its size is known."""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreflow.functions.columns import quoted
+
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 << 20
 
-# Spark does not cut files into splits smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# Less compressed input than this is not worth a task of its own.
-_SMALLEST_TASK_BYTES = 512 << 10
-
 
 def fetch_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """All of `frame` if it is small enough to send to every executor, otherwise None."""
-    table = frame.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
+    """All of `frame` if it is small enough to send to every executor, otherwise None.
+
+    Its columns are numbers or texts. The executors measure it, and nothing is fetched before that.
+    """
+    texts = [quoted(name) for name, kind in frame.dtypes if kind in ("string", "binary")]
+    sizes = [f"count(*) * {8 * len(frame.columns)}", *(f"sum(octet_length({t}))" for t in texts)]
+    n_rows, *n_bytes = frame.selectExpr("count(*)", *sizes).first()
+    is_small = n_rows <= max_rows and sum(filter(None, n_bytes)) <= MAX_BROADCAST_BYTES
+    return frame.toArrow() if is_small else None
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -27,15 +30,3 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if table is None:
         return frame
     return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
-
-
-def spread_small_input(frame: DataFrame, input_bytes: int, *keys: Column | str) -> DataFrame:
-    """Spread an input of a few megabytes over the cores that its scan would leave idle.
-
-    Parsing and scoring cost far more per byte than reading. An input that fills the cores by
-    itself, as every large one does, is returned unshuffled.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    splits = max(1, input_bytes // _SMALLEST_SPLIT_BYTES)
-    tasks = min(cores, input_bytes // _SMALLEST_TASK_BYTES)
-    return frame.repartition(tasks, *keys) if tasks >= 2 * splits else frame

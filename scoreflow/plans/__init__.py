@@ -1,7 +1,8 @@
 """Ready-made jobs over a data folder. Each is a function of (spark, data_dir) to a DataFrame.
 
-A job that also takes a `work_dir` can be run on a schedule: given the same one again, it adds only
-what is new to the outputs in there.
+A job writes its outputs to `work_dir`, by default a new folder. A streaming job takes at most
+`max_messages` in a batch, and can be run on a schedule: given the same `work_dir` again, it adds
+only what is new.
 
 The `.sql` files state the results of some of them in DuckDB's SQL, as an independent check.
 """

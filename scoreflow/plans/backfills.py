@@ -33,10 +33,13 @@ def replay_dead_letters(
 
 
 def repair_dead_letters(
-    spark: SparkSession, data_dir: str, other_keys: Sequence[str] = OTHER_TEXT_KEYS
+    spark: SparkSession,
+    data_dir: str,
+    other_keys: Sequence[str] = OTHER_TEXT_KEYS,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Score the rejects whose only faults are a renamed text key or a quoted or 64-bit id."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     scorer = work.scorer("mood_v1", ScoringOptions(wide_ids=True))
     served_schema = scorer.package.config.record_schema()
     repaired = repair(work.messages("error_messages"), served_schema, "clean_text", other_keys)
@@ -53,5 +56,5 @@ def rescore_published_predictions(
     """Score the published texts again with a newer package, into a table that each run replaces."""
     work = Workspace(spark, data_dir, work_dir)
     table = SnapshotTable(work.path("rescored"))
-    table(rescore(work.messages("prediction_messages"), work.scorer("mood_v2")), Batch.single())
+    table.refresh(rescore(work.messages("prediction_messages"), work.scorer("mood_v2")))
     return table.read(spark)

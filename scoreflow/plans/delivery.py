@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.batch import Sink
-from scoreflow.operators.decode import POSITION
-from scoreflow.plans.workspace import COMMENTS, FINITE_ONLY, Workspace
+from scoreflow.operators.decode import POSITION, with_position
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, COMMENTS, FINITE_ONLY, Workspace
 from scoreflow.sinks.database import DatabaseTable, embedded_database
 from scoreflow.sinks.files import DailyFolders
 from scoreflow.sinks.tables import upsert_table
@@ -19,35 +19,47 @@ JDBC_TEXT_TYPE_SETTING = "spark.scoreflow.jdbc.textType"
 
 
 def sink_daily_folders(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Deliver the text topic's predictions as files, in a folder for each day and label."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     folders = DailyFolders(work.path("daily"))
     _serve_into(folders, work, "messages", "mood_v1")
     fields = COMMENTS.prediction_schema()
     return folders.read(spark, fields).select(*POSITION, "day", *fields.fieldNames())
 
 
-def sink_upsert_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def sink_upsert_table(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
+) -> DataFrame:
     """Keep a table with the prediction for each id's most recent message."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     table = upsert_table(work.path("current"))
     _serve_into(table, work, "messages", "mood_v1")
-    return table.read(spark).select(
+    return table.read(spark, with_position(COMMENTS.prediction_schema())).select(
         "id", *POSITION, "clean_text", "prediction", "timestamp", "prediction_label"
     )
 
 
 def sink_to_database(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Deliver the feature topic's predictions to a database table, by default a new one.
 
     The database is at `url` or else at the session's `spark.scoreflow.jdbc.url`. A session in a
     single process may name none, and then uses the embedded Derby that comes with Spark.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     database = DatabaseTable(
         url or spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark),
         table or f"predictions_{uuid.uuid4().hex[:12]}",

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import threading
 from dataclasses import replace
+from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from scoreflow.batch import Batch
 from scoreflow.operators.decode import POSITION
 from scoreflow.partitioning import broadcast_if_small
-from scoreflow.plans.workspace import BACKLOG_MESSAGES_PER_CORE, Workspace
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, FINITE_ONLY, Workspace
 from scoreflow.streaming.quarantine import describe
 from scoreflow.streaming.service import Route, serve
 from scoreflow.streaming.subscription import Subscription
@@ -33,7 +34,7 @@ class _TwoArrivals:
     """A topic that receives a recording in two halves, split at each partition's middle offset."""
 
     def __init__(self, work: Workspace, recording: str):
-        self._topic = work.topic(recording, file_messages=BACKLOG_MESSAGES_PER_CORE)
+        self._topic = work.input_topic(recording)
         self.subscription: Subscription = work.backlog(self._topic)
         low, high = F.min("msg_offset"), F.max("msg_offset")
         middles = (
@@ -53,12 +54,14 @@ class _TwoArrivals:
         self._topic.append(messages.drop("middle"), Batch.single())
 
 
-def serve_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_from_latest(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Start a new service at 'latest' on a topic with a backlog.
 
     The first run only records where the backlog ends. The next serves all that has arrived since.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     outputs, arrivals = work.outputs(), _TwoArrivals(work, "messages")
     route = outputs.route("mood_v1", replace(arrivals.subscription, start="latest"))
     arrivals.first_half()
@@ -69,13 +72,15 @@ def serve_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select(*POSITION, "topic", "id", "prediction_label")
 
 
-def serve_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_resume_after_stop(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Stop the service, let more messages arrive and start it again.
 
     The second run is told to start at 'latest', but its checkpoint knows better, so the messages
     in between are served. Returns the run that served each message.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     outputs, arrivals = work.outputs(), _TwoArrivals(work, "messages")
     arrivals.first_half()
     serve(spark, work.catalog, outputs.route("mood_v1", arrivals.subscription, {"run": 1}))
@@ -86,9 +91,11 @@ def serve_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select(*POSITION, "run", "topic", "prediction_label")
 
 
-def serve_package_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_package_upgrade(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Roll out a new model by restarting from the same checkpoint under another package name."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     outputs, arrivals = work.outputs(), _TwoArrivals(work, "messages")
     arrivals.first_half()
     serve(spark, work.catalog, outputs.route("mood_v1", arrivals.subscription))
@@ -99,47 +106,67 @@ def serve_package_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(*POSITION, "id", "package_name", "prediction", "prediction_label")
 
 
-def serve_recover_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_recover_failed_write(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Lose the predictions output in the second of at least three batches, then restart.
 
     By then that batch's dead letters are written. The service stops, and the restart replays the
     batch, after which every message is in exactly one output once.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     outputs, messages = work.outputs(), work.messages("messages", spread=False)
-    cores = spark.sparkContext.defaultParallelism
     # Two batches of this size cannot hold the recording.
-    max_messages = max(1, min((messages.count() - 1) // 2, cores * BACKLOG_MESSAGES_PER_CORE))
-    topic = work.topic("messages", file_messages=max(1, max_messages // cores))
+    work.max_messages = max(1, min((messages.count() - 1) // 2, max_messages))
+    topic = work.input_topic("messages")
     topic.append(messages, Batch.single())
 
-    route = outputs.route("mood_v1", replace(work.backlog(topic), max_messages=max_messages))
-    try:
-        serve(spark, work.catalog, _with_outage(route, batch_number=1))
-    except StreamingQueryException as stopped:
-        if RehearsedOutage.__name__ not in str(stopped):
-            raise
-        log.warning("restarting the service, which stopped on %s", describe(stopped))
+    route = outputs.route("mood_v1", work.backlog(topic))
+    _serve_until_outage(work, route, sound_batches=1)
     serve(spark, work.catalog, route)
     served = outputs.read_both("prediction_label string")
     return served.select(*POSITION, "topic", "prediction_label", "raw_value")
 
 
-def _with_outage(route: Route, batch_number: int) -> Route:
-    """`route` with a predictions output that fails in one batch, after its errors are written."""
-    errors_done = threading.Event()
+def serve_upgrade_mid_batch(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
+    """Stop between the two writes of a batch, and restart with a package that accepts less.
+
+    The new package takes the batch over: it serves all of it that the old one has not yet set
+    aside, and so rejects some messages that the old one would have scored.
+    """
+    work = Workspace(spark, data_dir, max_messages=max_messages)
+    outputs, arrivals = work.outputs(), _TwoArrivals(work, "feature_messages")
+    route = outputs.route("tier_slim", arrivals.subscription, options=FINITE_ONLY)
+    arrivals.first_half()
+    serve(spark, work.catalog, route)
+    arrivals.second_half()
+    _serve_until_outage(work, route, sound_batches=0)
+    serve(spark, work.catalog, replace(route, package="tier_v1", take_over=True))
+    served = outputs.read_both("id int, prediction_label string", notes="package_name string")
+    return served.select(*POSITION, "topic", "id", "package_name", "prediction_label", "raw_value")
+
+
+def _serve_until_outage(work: Workspace, route: Route, sound_batches: int) -> None:
+    """Serve so many batches, and then lose the predictions output once the errors are written."""
+    errors_done, turns = threading.Semaphore(0), count()
 
     def errors(rows: DataFrame, batch: Batch) -> None:
         try:
             route.errors(rows, batch)
         finally:
-            if batch.number == batch_number:
-                errors_done.set()
+            errors_done.release()
 
     def predictions(rows: DataFrame, batch: Batch) -> None:
-        if batch.number == batch_number:
-            errors_done.wait()
+        errors_done.acquire()
+        if next(turns) == sound_batches:
             raise RehearsedOutage(f"the output is down during batch {batch.number}")
         route.predictions(rows, batch)
 
-    return replace(route, predictions=predictions, errors=errors)
+    try:
+        serve(work.spark, work.catalog, replace(route, predictions=predictions, errors=errors))
+    except StreamingQueryException as stopped:
+        if RehearsedOutage.__name__ not in str(stopped):
+            raise
+        log.warning("restarting the service, which stopped on %s", describe(stopped))

@@ -8,18 +8,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.functions.labels import LabelRule, bands, row_function
-from scoreflow.operators.decode import POSITION, decode_messages, origin, position
+from scoreflow.operators.decode import POSITION, decode_messages, origin, position, with_position
 from scoreflow.operators.validate import Reason
-from scoreflow.plans.workspace import COMMENTS, FINITE_ONLY, Workspace
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, COMMENTS, FINITE_ONLY, Workspace
 from scoreflow.sinks.files import AppendTable
 from scoreflow.streaming.service import serve
 
 _RESULT = ("id", "prediction", "prediction_label")
 
 
-def label_with_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_with_dictionary(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Label through an incomplete dictionary. Only the messages that it lacks are rejected."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     outputs, labelled = work.outputs(), AppendTable(work.path("labelled"))
     route = outputs.route("mood_stars", work.backlog("messages"), predictions=labelled)
     serve(spark, work.catalog, route)
@@ -29,8 +31,8 @@ def label_with_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     unlabelled = decode_messages(rejects, COMMENTS.record_schema()).select(
         *position(), "id", origin("detail").cast("double").alias("prediction"), origin("reason")
     )
-    published = labelled.read(spark).select(*POSITION, *_RESULT)
-    return published.unionByName(unlabelled, allowMissingColumns=True)
+    published = labelled.read(spark, with_position(COMMENTS.prediction_schema()))
+    return published.select(*POSITION, *_RESULT).unionByName(unlabelled, allowMissingColumns=True)
 
 
 def label_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.operators.decode import PAYLOAD, decode_messages
-from scoreflow.plans.workspace import BACKLOG_MESSAGES_PER_CORE, COMMENTS, Workspace
+from scoreflow.operators.decode import PAYLOAD, decode_messages, with_position
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, COMMENTS, Workspace
 from scoreflow.sinks.files import AppendTable
 from scoreflow.sinks.topics import MessageSink
 from scoreflow.sources.folder import FolderTopic
@@ -24,16 +24,21 @@ def publish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_predictions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Consume the recorded predictions topic: each text with its label in upper case."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     return _consume(work, work.recording("prediction_messages"), ["clean_text"])
 
 
-def publish_score_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_score_consume(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Go the whole way: publish the comments, serve that topic and consume the predictions."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     outputs = work.outputs()
     serve(spark, work.catalog, outputs.route("mood_v1", work.backlog(_publish_comments(work))))
     labelled = _consume(work, outputs.predictions, ["id", "clean_text"])
@@ -41,10 +46,13 @@ def publish_score_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_published_predictions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Load the predictions topic into a table that holds each prediction once, with its copies."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     history = PredictionHistory(work.path("history"), COMMENTS.prediction_schema())
     errors = MessageSink(work.topic("errors"))
     history.follow(spark, work.backlog("prediction_messages"), errors).awaitTermination()
@@ -52,7 +60,7 @@ def load_published_predictions(
 
 
 def _publish_comments(work: Workspace) -> FolderTopic:
-    topic = work.topic("comments", file_messages=BACKLOG_MESSAGES_PER_CORE)
+    topic = work.input_topic("comments")
     publish_records(work.table("source_comments"), topic, ["id", "clean_text"], "created_at")
     return topic
 
@@ -61,4 +69,4 @@ def _consume(work: Workspace, predictions: FolderTopic, names: list[str]) -> Dat
     labelled = AppendTable(work.path("labelled"))
     fields = [COMMENTS.record_schema()[name] for name in names]
     consume_labels(work.spark, work.backlog(predictions), fields, labelled).awaitTermination()
-    return labelled.read(work.spark)
+    return labelled.read(work.spark, with_position(fields).add("label", "string"))

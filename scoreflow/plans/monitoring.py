@@ -4,35 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreflow.plans.workspace import COMMENTS, Workspace
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, COMMENTS, Workspace
 from scoreflow.streaming.monitors import AlertRule, HourlyLabels, RejectBursts, RejectRateAlerts
 
 
 def stream_hourly_labels(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Count the predicted labels per hour of message time, however late a message comes."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     counts = HourlyLabels(work.path("hourly_labels"))
     counts.follow(spark, work.backlog("messages"), work.scorer("mood_v1")).awaitTermination()
     return counts.read(spark)
 
 
 def stream_reject_rate_alerts(
-    spark: SparkSession, data_dir: str, rule: AlertRule = AlertRule(), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rule: AlertRule = AlertRule(),
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Flag the sliding windows in which too large a share of the messages is rejected."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     alerts = RejectRateAlerts(work.path("alerts"), rule)
     alerts.follow(spark, work.backlog("messages"), COMMENTS.record_schema()).awaitTermination()
     return alerts.read(spark)
 
 
 def stream_reject_bursts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Group each producer's rejects into bursts, so that a faulty release shows as one incident."""
-    work = Workspace(spark, data_dir, work_dir)
+    work = Workspace(spark, data_dir, work_dir, max_messages=max_messages)
     bursts = RejectBursts(work.path("bursts"))
     bursts.follow(spark, work.backlog("messages"), COMMENTS.record_schema()).awaitTermination()
     return bursts.read(spark)

@@ -1,4 +1,4 @@
-"""Jobs that score stored messages or typed records."""
+"""Jobs that score stored messages or typed records. Rejects go to `errors` in `work_dir`."""
 
 from __future__ import annotations
 
@@ -21,18 +21,21 @@ from scoreflow.operators.decode import (
     flatten,
     origin,
     position,
+    with_position,
 )
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite, Reason
-from scoreflow.plans.workspace import FINITE_ONLY, Workspace
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, FINITE_ONLY, Workspace
 from scoreflow.sinks.files import AppendTable
 from scoreflow.sinks.topics import prediction_messages, preview
 from scoreflow.streaming.service import serve
 
 
-def score_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_message_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Score the stored text messages in one batch: set the rejects aside and preview the rest."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     predictions, dead_letters = work.scorer("mood_v1").route(work.messages("messages"))
     work.topic("errors").append(dead_letters, Batch.single())
     return preview(predictions)
@@ -76,9 +79,11 @@ def score_with_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_regression_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_regression_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Publish a cost estimate for each feature message, and read the JSON messages back."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     scorer, outputs, batch = work.scorer("cost_v1", FINITE_ONLY), work.outputs(), Batch.single()
     predictions, dead_letters = scorer.route(work.messages("feature_messages"))
     outputs.errors.append(dead_letters, batch)
@@ -88,15 +93,18 @@ def score_regression_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(*position(), "id", "prediction", "prediction_label", payload)
 
 
-def account_for_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_for_skipped_rows(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Score with a model that silently drops records, and still give every message an outcome."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     catalog = WeightCatalog(work.catalog.packages, work.catalog.weights, skip_unusable=True)
     outputs, scored = work.outputs(), AppendTable(work.path("scored"))
     source = work.backlog("feature_messages")
     serve(spark, catalog, outputs.route("tier_v1", source, predictions=scored))
 
-    predicted = scored.read(spark).select(
+    fields = with_position(catalog.config("tier_v1").prediction_schema())
+    predicted = scored.read(spark, fields).select(
         *POSITION, "id", F.lit("predicted").alias("outcome"), "prediction_label"
     )
     outcome = F.when(origin("reason") == Reason.SKIPPED, "skipped").otherwise("invalid")
@@ -106,13 +114,15 @@ def account_for_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.unionByName(refused, allowMissingColumns=True)
 
 
-def score_event_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_event_thresholds(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Class events by their amount, through a saved package that needed no training."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, work_dir)
     config = PackageConfig(
         {"event_type": "STRING", "amount": "DOUBLE"}, {0: "low", 1: "mid", 2: "high"}
     )
-    package = ModelPackage("event_thresholds", config, threshold_model("amount", [10, 100]))
+    package = ModelPackage("event_thresholds", config, threshold_model("amount", [10, 100]), True)
     options = ScoringOptions(wide_ids=True, non_finite=NonFinite.REJECT_NAN)
     scorer = Scorer(spark, work.install(package), options)
 

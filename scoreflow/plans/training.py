@@ -1,11 +1,13 @@
 """Jobs that fit a model and export it as the package `name` in `models_dir`.
 
 What they return comes from the package as loaded back by name, so it is what a service would give.
+The mood model has a weight for every token, or hashes them into `n_features` if that is given.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from scoreflow.models.config import PackageConfig
 from scoreflow.models.package import ModelPackage
 from scoreflow.operators.score import Scorer
-from scoreflow.plans.workspace import COMMENTS, Workspace
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, COMMENTS, Workspace
 from scoreflow.reports.evaluation import count_correct
 from scoreflow.streaming.service import serve
 from scoreflow.training.examples import hold_out, labelled_rows, usable_rows
@@ -21,7 +23,6 @@ from scoreflow.training.segments import fit_segments
 from scoreflow.training.tabular import fit_classifier, fit_regressor
 from scoreflow.training.text import TextRegression, fit_naive_bayes
 
-MOOD_MODEL = TextRegression("clean_text", COMMENTS.n_classes)
 PENALTIES = (0.001, 0.01, 0.1)
 
 FEATURES = {
@@ -39,12 +40,16 @@ SEGMENT_STARTS = ((-1, -1), (-1, 1), (1, -1), (1, 1))
 
 
 def train_mood_package(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood"
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    name: str = "mood",
+    n_features: int | None = None,
 ) -> DataFrame:
     """Fit the logistic mood model, and predict the held-out fold with it."""
     work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
-    scorer = _installed(work, ModelPackage(name, COMMENTS, MOOD_MODEL.fit(training)))
+    scorer = _installed(work, name, COMMENTS, _mood_model(n_features).fit(training))
     return scorer.apply(test).select("example_id", "label", "prediction", "prediction_label")
 
 
@@ -55,7 +60,7 @@ def train_bayes_package(
     work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
     model = fit_naive_bayes(training, "clean_text", COMMENTS.n_classes)
-    scorer = _installed(work, ModelPackage(name, COMMENTS, model))
+    scorer = _installed(work, name, COMMENTS, model)
     posterior = F.array_max(vector_to_array(F.col("probability"))).alias("probability")
     return scorer.apply(test, keep=["probability"]).select(
         "example_id", "label", "prediction", posterior, "prediction_label"
@@ -68,7 +73,7 @@ def train_tier_package(
     """Fit a tier classifier on a category and three numbers, and predict the held-out fold."""
     work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(labelled_rows(work.table("labeled_features"), TIERS))
-    scorer = _installed(work, ModelPackage(name, TIERS, fit_classifier(training, TIERS)))
+    scorer = _installed(work, name, TIERS, fit_classifier(training, TIERS))
     return scorer.apply(test).select("example_id", "label", "prediction", "prediction_label")
 
 
@@ -78,7 +83,7 @@ def train_cost_package(
     """Fit a regression for the observed cost, and predict the held-out fold."""
     work = Workspace(spark, data_dir, models_dir=models_dir)
     training, test = hold_out(usable_rows(work.table("labeled_features"), [*FEATURES, "target"]))
-    scorer = _installed(work, ModelPackage(name, COSTS, fit_regressor(training, COSTS, "target")))
+    scorer = _installed(work, name, COSTS, fit_regressor(training, COSTS, "target"))
     return scorer.apply(test).select("example_id", "target", "prediction", "prediction_label")
 
 
@@ -89,36 +94,45 @@ def train_segment_package(
     work = Workspace(spark, data_dir, models_dir=models_dir)
     rows = usable_rows(work.table("labeled_features"), SEGMENTS.features)
     model = fit_segments(rows, SEGMENTS.features, SEGMENT_STARTS)
-    scorer = _installed(work, ModelPackage(name, SEGMENTS, model))
+    scorer = _installed(work, name, SEGMENTS, model)
     return scorer.apply(rows, keep=["distance"]).select(
         "example_id", "prediction", "distance", "prediction_label"
     )
 
 
 def tune_mood_package(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood_tuned"
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    name: str = "mood_tuned",
+    n_features: int | None = None,
 ) -> DataFrame:
     """Choose the mood model's penalty by cross-validation, and export it fitted on all examples."""
     work = Workspace(spark, data_dir, models_dir=models_dir)
     examples = labelled_rows(work.table("labeled_comments"), COMMENTS)
-    best, report = MOOD_MODEL.cross_validate(examples, PENALTIES)
-    work.models.save(ModelPackage(name, COMMENTS, best.fit(examples)))
+    best, report = _mood_model(n_features).cross_validate(examples, PENALTIES)
+    work.models.save(ModelPackage(name, COMMENTS, best.fit(examples), exhaustive=True))
     return report
 
 
 def retrain_promote_serve(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, name: str = "mood_candidate"
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    name: str = "mood_candidate",
+    n_features: int | None = None,
+    max_messages: int = BACKLOG_MESSAGES,
 ) -> DataFrame:
     """Retrain the mood model, and serve with it only if it beats the current one on held-out rows.
 
     Returns how the candidate and the current package did, and how many messages each then served.
     """
-    work = Workspace(spark, data_dir, models_dir=models_dir)
+    work = Workspace(spark, data_dir, models_dir=models_dir, max_messages=max_messages)
     training, test = hold_out(labelled_rows(work.table("labeled_comments"), COMMENTS))
     if "mood_v1" not in work.models.names():
         work.models.save(work.catalog.load("mood_v1"))
     current = Scorer(spark, work.models.load("mood_v1"))
-    candidate = _installed(work, ModelPackage(name, COMMENTS, MOOD_MODEL.fit(training)))
+    candidate = _installed(work, name, COMMENTS, _mood_model(n_features).fit(training))
     n_test, (current_correct, candidate_correct) = count_correct(test, [current, candidate])
     promoted = candidate_correct > current_correct
 
@@ -137,5 +151,10 @@ def retrain_promote_serve(
     return spark.createDataFrame(pa.table(report))
 
 
-def _installed(work: Workspace, package: ModelPackage) -> Scorer:
-    return Scorer(work.spark, work.install(package))
+def _mood_model(n_features: int | None) -> TextRegression:
+    return TextRegression("clean_text", COMMENTS.n_classes, n_features=n_features)
+
+
+def _installed(work: Workspace, name: str, config: PackageConfig, model: PipelineModel) -> Scorer:
+    """None of these models drops a record, and their configs label every class."""
+    return Scorer(work.spark, work.install(ModelPackage(name, config, model, exhaustive=True)))

@@ -17,16 +17,19 @@ from scoreflow.models.config import PackageConfig
 from scoreflow.models.package import ModelPackage
 from scoreflow.operators.validate import NonFinite, valid_records
 from scoreflow.plans.serving import serve_together
-from scoreflow.plans.workspace import Workspace
+from scoreflow.plans.workspace import BACKLOG_MESSAGES, Workspace
+from scoreflow.training import UNTIL_CONVERGED
 
 
-def score_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_user_model(
+    spark: SparkSession, data_dir: str, max_messages: int = BACKLOG_MESSAGES
+) -> DataFrame:
     """Fit an unsupervised pipeline on each input topic, export both and serve them by name.
 
     One ranks texts by their number of words, as a double that a dictionary labels. The other
     clusters measurements and predicts an integer that is its own label. Returns a row per message.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, max_messages=max_messages)
     lengths = [
         RegexTokenizer(inputCol="clean_text", outputCol="words"),
         SQLTransformer(statement="SELECT *, size(words) AS n_words FROM __THIS__"),
@@ -39,7 +42,7 @@ def score_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = [
         VectorAssembler(inputCols=config.features, outputCol="measured"),
         StandardScaler(inputCol="measured", outputCol="features", withMean=True),
-        KMeans(k=3, initMode="random", maxIter=8, seed=7),
+        KMeans(k=3, initMode="random", maxIter=UNTIL_CONVERGED, seed=7),
     ]
     _export(work, "clusters", "feature_messages", config, clusters)
 

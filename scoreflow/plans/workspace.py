@@ -16,11 +16,10 @@ from scoreflow.models.package import ModelDirectory, ModelPackage
 from scoreflow.operators.decode import ENVELOPE_TYPES, POSITION, decode_published, flatten
 from scoreflow.operators.score import Scorer, ScoringOptions
 from scoreflow.operators.validate import NonFinite
-from scoreflow.partitioning import spread_small_input
 from scoreflow.sinks.topics import MessageSink, PredictionSink
 from scoreflow.sources.folder import FolderTopic
 from scoreflow.sources.topic import Start
-from scoreflow.storage import StoragePath, fresh_folder
+from scoreflow.storage import fresh_folder
 from scoreflow.streaming.service import Route
 from scoreflow.streaming.subscription import Subscription
 
@@ -31,8 +30,11 @@ COMMENTS = PackageConfig({"clean_text": "STRING"}, {0: "good", 1: "neutral", 2:
 
 FINITE_ONLY = ScoringOptions(non_finite=NonFinite.REJECT)
 
-# A backlog is worked off in batches as large as the executors can comfortably cache.
-BACKLOG_MESSAGES_PER_CORE = 1_000_000
+BACKLOG_MESSAGES = 8_000_000
+"""The jobs' default intake limit. Executors comfortably cache a million messages per core."""
+
+TASKS_SETTING = "spark.scoreflow.scoringTasks"
+"""If set, input is shuffled into so many tasks. That helps files with too few row groups."""
 
 
 class Workspace:
@@ -40,7 +42,7 @@ class Workspace:
 
     By default that is a new folder inside the shared one. A job that is given the folder of an
     earlier run finds that run's checkpoints and outputs there, and carries on from them. Packages
-    are saved there too, unless `models_dir` says where.
+    are saved there too, unless `models_dir` says where. Streams take `max_messages` at a time.
     """
 
     def __init__(
@@ -49,26 +51,27 @@ class Workspace:
         data_dir: str,
         work_dir: str | None = None,
         models_dir: str | None = None,
+        max_messages: int = BACKLOG_MESSAGES,
     ):
         self.spark = spark
+        self.max_messages = max_messages
+        self._tasks = int(spark.conf.get(TASKS_SETTING, "0")) or None
         self._data_dir = str(data_dir).rstrip("/")
         self._work_dir = work_dir
         self._models_dir = models_dir
 
     def table(self, name: str, spread: bool = True) -> DataFrame:
-        """A table of records. If it is small, `spread` shares it out among the idle cores."""
-        path = self._input_path(name)
-        rows = self.spark.read.parquet(path)
-        if not spread:
-            return rows
-        return spread_small_input(rows, StoragePath(self.spark, path).size(), rows.columns[0])
-
-    def recording(self, name: str, spread: bool = True) -> FolderTopic:
+        """A table of records. `spread` applies `TASKS_SETTING`, as heavy work on them deserves."""
+        rows = self.spark.read.parquet(self._input_path(name))
+        return rows.repartition(self._tasks) if spread and self._tasks else rows
+
+    def recording(self, name: str) -> FolderTopic:
         """A table of messages as a topic, read where it lies."""
-        return FolderTopic(self._input_path(name), spread=spread)
+        return FolderTopic(self._input_path(name))
 
     def messages(self, name: str, spread: bool = True) -> DataFrame:
-        return self.recording(name, spread).read(self.spark)
+        rows = self.recording(name).read(self.spark)
+        return rows.repartition(self._tasks, *POSITION) if spread and self._tasks else rows
 
     @cached_property
     def catalog(self) -> WeightCatalog:
@@ -81,9 +84,14 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def topic(self, name: str, file_messages: int | None = None) -> FolderTopic:
+    def topic(self, name: str) -> FolderTopic:
         """A topic of this job's own, empty at first."""
-        return FolderTopic(self.path(name), file_messages).create(self.spark)
+        return FolderTopic(self.path(name)).create(self.spark)
+
+    def input_topic(self, name: str) -> FolderTopic:
+        """One that the job will stream, in files of which a batch takes one for each core."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return replace(self.topic(name), file_messages=max(1, self.max_messages // cores))
 
     @cached_property
     def models(self) -> ModelDirectory:
@@ -94,19 +102,20 @@ class Workspace:
         self.models.save(package)
         return self.models.load(package.name)
 
-    def backlog(self, topic: FolderTopic | str, start: Start = "earliest") -> Subscription:
+    def backlog(
+        self, topic: FolderTopic | str, start: Start = "earliest", ordered_runs: int | None = None
+    ) -> Subscription:
         """A subscription that works off what is waiting in a topic, or a recording, and stops."""
         if isinstance(topic, str):
             topic = self.recording(topic)
-        largest_file = topic.largest_file(self.spark)
-        cores = self.spark.sparkContext.defaultParallelism
         return Subscription(
-            replace(topic, file_messages=largest_file),
+            topic,
             checkpoint=self.path(f"checkpoints/{topic.path.rsplit('/', 1)[-1]}"),
             start=start,
-            max_messages=max(largest_file, cores * BACKLOG_MESSAGES_PER_CORE),
+            max_messages=self.max_messages,
             drain=True,
-            shuffle_partitions=cores,
+            tasks=self._tasks,
+            ordered_runs=ordered_runs,
         )
 
     def outputs(self, predictions: str = "predictions") -> Outputs:

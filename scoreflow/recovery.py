@@ -29,10 +29,14 @@ _PUBLISHED = "_published"
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """The earliest message with each distinct payload, and the number of its `copies`."""
-    first = F.min(F.struct("timestamp", *POSITION, "topic", "msg_key")).alias("first")
-    by_payload = messages.where(F.col("value").isNotNull()).groupBy("value")
-    return by_payload.agg(first, F.count("*").alias("copies")).select("first.*", "value", "copies")
+    """The earliest message with each distinct payload, its `digest` and its number of `copies`."""
+    first = F.min(F.struct("timestamp", *POSITION, "topic", "msg_key", "value")).alias("first")
+    by_payload = messages.where(F.col("value").isNotNull()).groupBy(_payload_digest())
+    return by_payload.agg(first, F.count("*").alias("copies")).select("first.*", "digest", "copies")
+
+
+def _payload_digest() -> Column:
+    return digest(F.col("value")).alias("digest")
 
 
 def replay(
@@ -51,14 +55,14 @@ def replay(
     known = published.select("value", "timestamp").unionByName(
         output.read(spark).select("value", "timestamp")
     )
-    distinct = first_copies(dead_letters).withColumn("digest", digest(F.col("value")))
-    payloads = stored(_mark_published(scorer.decode(distinct), known, scorer))
+    payloads = stored(_mark_published(scorer.decode(first_copies(dead_letters)), known, scorer))
     pending = payloads.where(~F.col(_PUBLISHED)).drop(_PUBLISHED)
     outcome = scorer.split(pending, scorer.score(pending))
 
     batch = Batch.single()
-    set_aside = errors.read(spark).select("value")
-    MessageSink(errors)(outcome.dead_letters.join(set_aside, "value", "left_anti"), batch)
+    set_aside = errors.read(spark).select(_payload_digest())
+    new = outcome.dead_letters.select("*", _payload_digest()).join(set_aside, "digest", "left_anti")
+    MessageSink(errors)(new.drop("digest"), batch)
     PredictionSink(output)(outcome.predictions, batch)
 
     labels = outcome.predictions.select(origin("digest").alias("replayed"), "prediction_label")

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreflow.partitioning import broadcast_if_small
+
 BLOCK_OFFSETS = 1 << 16
 
 
 def missing_ranges(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Each gap between neighbouring offsets of a partition, with the neighbours' timestamps.
 
-    A partition may hold a large part of the topic, so none is sorted as a whole. Gaps are found
-    inside blocks of `block_offsets`, and then between the blocks, each reduced to its two ends.
+    A partition may hold a large part of the topic, so none is sorted as a whole. Each block of
+    `block_offsets` is reduced to its two ends, which shows the gaps between blocks. Only the rows
+    of a block that lacks some offset between its ends are shuffled, to find the gaps inside it.
     """
     offset = F.col("msg_offset")
     spans = messages.select(
@@ -27,8 +30,11 @@ def missing_ranges(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> D
         F.min_by("first_time", "first").alias("first_time"),
         F.max("first").alias("last"),
         F.max_by("first_time", "first").alias("last_time"),
+        F.count("*").alias("n_messages"),
     )
-    inside_blocks = _gaps_between(single_messages, "partition_id", "block")
+    torn = blocks.where("n_messages != last - first + 1").select("partition_id", "block")
+    single_messages = single_messages.join(broadcast_if_small(torn), torn.columns)
+    inside_blocks = _gaps_between(single_messages, *torn.columns)
     return inside_blocks.unionByName(_gaps_between(blocks, "partition_id"))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from scoreflow.batch import Batch
 from scoreflow.functions.times import utc_day
-from scoreflow.operators.decode import POSITION, POSITION_SCHEMA, flatten
+from scoreflow.operators.decode import POSITION, flatten, with_position
 from scoreflow.storage import StoragePath
 
 
@@ -30,7 +32,10 @@ class AppendTable:
         folder = StoragePath(rows.sparkSession, f"{self.path}/batch-{batch}")
         folder.create_once(lambda draft: writer.save(str(draft)))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, if_empty: StructType | str | None = None) -> DataFrame:
+        """All rows. Before the first batch, a table without rows that has the schema `if_empty`."""
+        if if_empty is not None and not StoragePath(spark, self.path).names():
+            return spark.createDataFrame([], if_empty)
         reader = spark.read.format(self.file_format).option("recursiveFileLookup", True)
         return reader.load(self.path)
 
@@ -41,9 +46,11 @@ class DailyFolders:
 
     A batch is first written whole to a hidden folder, and its files are then moved out of it. That
     folder stays behind, so a replay writes nothing anew and only moves what a crash left there.
+    A move waits for the file system, so `concurrent_moves` of them are under way at a time.
     """
 
     path: str
+    concurrent_moves: int = 32
 
     def __call__(self, predictions: DataFrame, batch: Batch) -> None:
         rows = flatten(predictions).withColumns(
@@ -54,14 +61,20 @@ class DailyFolders:
         root = StoragePath(rows.sparkSession, self.path)
         pending = root / f"_batches/{batch}"
         pending.create_once(lambda draft: writer.parquet(str(draft)))
-        for file in pending.glob("day=*/label=*/*.parquet"):
+
+        def publish(file: StoragePath) -> None:
             day, label, name = str(file).split("/")[-3:]
             folder = root / f"{day}/{label}"
             folder.make_folder()
             file.move_to(folder / name)
 
+        with ThreadPoolExecutor(self.concurrent_moves) as pool:
+            days = pool.map(
+                lambda day: [*pending.glob(f"{day}/label=*/*.parquet")], pending.names()
+            )
+            list(pool.map(publish, chain.from_iterable(days)))
+
     def read(self, spark: SparkSession, prediction_schema: StructType) -> DataFrame:
         """All predictions. A filter on `day` or `label` reads only the folders that match."""
-        schema = StructType([*POSITION_SCHEMA, *prediction_schema])
-        schema.add("day", "date").add("label", "string")
+        schema = with_position(prediction_schema).add("day", "date").add("label", "string")
         return spark.read.schema(schema).parquet(self.path)

@@ -2,7 +2,8 @@
 
 Each batch adds one numbered part and changes no other, so readers always see the table as of some
 batch, and a batch that is delivered again is recognised by its part's name. A table has one writer
-at a time.
+at a time, which removes the parts that it has superseded itself. What earlier runs wrote is never
+removed; `expired_parts` lists what is no longer needed of it.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class SnapshotTable:
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         root = StoragePath(rows.sparkSession, self.path)
-        parts = [_Part.parse(name) for name in root.names()]
+        parts = self._parts(rows.sparkSession)
         if any(old.stream == batch.stream and old.number >= batch.number for _, old in parts):
             return
         part = _Part(parts[-1].version + 1 if parts else 1, batch)
@@ -54,13 +55,33 @@ class SnapshotTable:
             self._own_parts.append(part)
         self._remove_superseded(root, part.version)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        parts = [_Part.parse(name) for name in StoragePath(spark, self.path).names()]
+    def refresh(self, rows: DataFrame) -> None:
+        """Make `rows` the table's content. If they already are, no second copy of them is kept."""
+        spark = rows.sparkSession
+        before = _checksum(self.read(spark)) if self._parts(spark) else None
+        self(rows, Batch.single())
+        if before is not None and before == _checksum(self.read(spark)):
+            (StoragePath(spark, self.path) / str(self._own_parts.pop())).remove()
+
+    def expired_parts(self, spark: SparkSession) -> list[str]:
+        """The folders that none of the last `RETAINED_VERSIONS` uses, and that may be deleted."""
+        parts = self._parts(spark)
+        in_use = self._recently_used(parts[-1].version) if parts else set()
+        return [f"{self.path}/{part}" for part in parts if part.version not in in_use]
+
+    def read(self, spark: SparkSession, if_empty: StructType | str | None = None) -> DataFrame:
+        """The table. Before the first batch, one without rows that has the schema `if_empty`."""
+        parts = self._parts(spark)
+        if not parts and if_empty is not None:
+            return spark.createDataFrame([], if_empty)
         if not parts:
             raise FileNotFoundError(f"no batch has been written to {self.path}")
         current = self._versions_in(parts[-1].version)
         return self._combine(self._scan(spark, parts, current), len(current))
 
+    def _parts(self, spark: SparkSession) -> list[_Part]:
+        return [_Part.parse(name) for name in StoragePath(spark, self.path).names()]
+
     def _versions_in(self, version: int) -> set[int]:
         """The parts that make up the table as of `version`."""
         return {version}
@@ -77,10 +98,13 @@ class SnapshotTable:
         by_version = {part.version: part for part in parts}
         return spark.read.parquet(*(f"{self.path}/{by_version[version]}" for version in versions))
 
+    def _recently_used(self, version: int) -> set[int]:
+        recent = range(max(1, version - RETAINED_VERSIONS), version + 1)
+        return set().union(*map(self._versions_in, recent))
+
     def _remove_superseded(self, root: StoragePath, version: int) -> None:
         """Remove parts that no recent version uses, but only ones that this writer made."""
-        recent = range(max(1, version - RETAINED_VERSIONS), version + 1)
-        in_use = set().union(*map(self._versions_in, recent))
+        in_use = self._recently_used(version)
         for part in [part for part in self._own_parts if part.version not in in_use]:
             (root / str(part)).remove()
             self._own_parts.remove(part)
@@ -115,6 +139,12 @@ class MergedTable(SnapshotTable):
         return rows if n_parts == 1 else self._merge(rows)
 
 
+def _checksum(rows: DataFrame) -> tuple:
+    """The same for two tables that have the same rows in any order."""
+    row_hash = F.xxhash64("*", *(column(name).isNull() for name in rows.columns))
+    return rows.dtypes, *rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(19, 0)"))).first()
+
+
 def latest_per_id(predictions: DataFrame) -> DataFrame:
     """Each id's prediction with the latest timestamp, and the highest position on a tie.
 

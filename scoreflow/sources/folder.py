@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.batch import Batch
-from scoreflow.operators.decode import ENVELOPE_TYPES, POSITION
-from scoreflow.partitioning import broadcast_if_small, spread_small_input
+from scoreflow.operators.decode import ENVELOPE_TYPES
+from scoreflow.partitioning import broadcast_if_small
 from scoreflow.sources.topic import ENVELOPE, Start
 from scoreflow.storage import StoragePath
 
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     # Scoring is slow per byte, so readers must be able to split a file finely to share it out.
     "parquet.block.size": 4 << 20,
     # These columns hardly ever repeat a value.
@@ -31,19 +31,19 @@ class FolderTopic:
     Each appended batch becomes a folder of its own, at most once, so a replay adds nothing. A
     message derived from another keeps that one's topic and position, which traces it to its input.
 
-    Spark streams whole files, so an intake limit is met by counting files. `file_messages` is the
-    most messages that a file holds: appends keep to it. If it is not given, it is measured when a
-    stream starts, so give it for a folder that may receive larger files later.
-
-    `spread` suits a finished recording that is read in one go: if its files are too small to fill
-    the cores, its messages are spread over them.
+    file_messages: the most messages that appends put into a file. A stream takes as many files at
+        a time as fit its limit, and measures them when it starts if this is not given. Files that
+        turn out larger are cut into several batches.
+    remembered: how long a stream keeps the names of files that it has read. A file that is older
+        than this when it appears, compared with the newest one, is passed over.
     """
 
     path: str
     file_messages: int | None = None
-    spread: bool = False
+    remembered: timedelta = timedelta(days=30)
 
     seeks_latest: ClassVar[bool] = False
+    limits_intake: ClassVar[bool] = False
 
     def create(self, spark: SparkSession) -> FolderTopic:
         """Make the topic readable before its first message."""
@@ -51,74 +51,41 @@ class FolderTopic:
         return self
 
     def read(self, spark: SparkSession, notes: str = "") -> DataFrame:
-        return self._spread(self._scan(spark, f"{ENVELOPE}, {notes}" if notes else ENVELOPE))
+        reader = spark.read.schema(f"{ENVELOPE}, {notes}" if notes else ENVELOPE)
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
+
+    def read_batch(self, spark: SparkSession, batch: Batch) -> DataFrame:
+        """The messages that were appended as `batch`; none if it never was."""
+        folder = self._folder_of(spark, batch)
+        return spark.read.schema(ENVELOPE).parquet(*([str(folder)] if folder.exists() else []))
 
     def stream(self, spark: SparkSession, start: Start, max_messages: int | None) -> DataFrame:
         reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", True)
-        # Spark would otherwise pass over files that are a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_messages is not None:
-            reader = reader.option("maxFilesPerTrigger", self._files_within(spark, max_messages))
+        reader = reader.option("maxFileAge", f"{self.remembered.total_seconds():.0f}s")
         root = StoragePath(spark, self.path)
-        # A single file can only be streamed through a pattern.
-        messages = reader.parquet(f"{root.parent}/{{{root.name}}}" if root.is_file() else self.path)
-        if not isinstance(start, str):
-            messages = messages.where(F.col("msg_offset") >= _first_offset(start))
-        return self._spread(messages)
+        if root.is_file():
+            # A single file can only be streamed through a pattern.
+            messages = reader.parquet(f"{root.parent}/{{{root.name}}}")
+        elif max_messages is None:
+            messages = reader.parquet(self.path)
+        else:
+            files = max(1, max_messages // (self._largest_file(spark) or max_messages))
+            messages = reader.option("maxFilesPerTrigger", files).parquet(self.path)
+        if isinstance(start, str):
+            return messages
+        return messages.where(F.col("msg_offset") >= _first_offset(start))
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
         def write(draft: StoragePath) -> None:
-            writer = self._enveloped(messages).write.options(**_PARQUET_OPTIONS)
+            writer = self._enveloped(messages).write.options(**PARQUET_OPTIONS)
             writer.option("maxRecordsPerFile", self.file_messages or 0).parquet(str(draft))
 
         self._folder_of(messages.sparkSession, batch).create_once(write)
 
-    def append_in_order(self, messages: DataFrame, batch: Batch) -> None:
-        """Append so that a stream receives each partition's messages in the order of their offsets.
-
-        Every run of `file_messages` offsets in a partition becomes a file, which shares a busy
-        partition out among the tasks. Spark streams files by age, so they are dated in order.
-        """
-        if self.file_messages is None:
-            raise ValueError("appending in order needs file_messages")
-        first_offset = F.col("msg_offset") - F.pmod("msg_offset", F.lit(self.file_messages))
-        segment = F.format_string("%019d-%d", first_offset, "partition_id")
-
-        def write(draft: StoragePath) -> None:
-            segments = self._enveloped(messages).withColumn("segment", segment)
-            tasks = messages.sparkSession.sparkContext.defaultParallelism
-            writer = segments.repartition(tasks, "segment").write.options(**_PARQUET_OPTIONS)
-            writer.partitionBy("segment").parquet(str(draft))
-            modified = 0
-            for file in draft.glob("segment=*/*.parquet"):
-                modified = max(modified + 1, time.time_ns() // 1_000_000)
-                file.set_modified(modified)
-
-        self._folder_of(messages.sparkSession, batch).create_once(write)
-
-    def largest_file(self, spark: SparkSession) -> int:
-        """The most messages that any file holds."""
-        if self.file_messages is not None:
-            return self.file_messages
-        return self._scan(spark).agg(F.max("_metadata.row_index") + 1).first()[0] or 0
-
-    def _scan(self, spark: SparkSession, schema: str = ENVELOPE) -> DataFrame:
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        if not self.spread:
-            return messages
-        size = StoragePath(messages.sparkSession, self.path).size()
-        return spread_small_input(messages, size, *POSITION)
-
-    def _files_within(self, spark: SparkSession, max_messages: int) -> int:
-        largest = self.largest_file(spark) or max_messages
-        if largest > max_messages:
-            raise ValueError(
-                f"files of {self.path} hold up to {largest:,} messages, more than the limit of "
-                f"{max_messages:,} per batch; raise the limit or copy the topic into smaller files"
-            )
-        return max_messages // largest
+    def _largest_file(self, spark: SparkSession) -> int | None:
+        return self.file_messages or self.read(spark).agg(
+            F.max("_metadata.row_index") + 1
+        ).first()[0]
 
     def _folder_of(self, spark: SparkSession, batch: Batch) -> StoragePath:
         return StoragePath(spark, f"{self.path}/batch-{batch}")
@@ -149,7 +116,7 @@ class FolderTopic:
         if not root.names():
             return numbered
         end = (F.max("msg_offset") + 1).alias("_end")
-        ends = self._scan(spark).groupBy("partition_id").agg(end)
+        ends = self.read(spark).groupBy("partition_id").agg(end)
         return (
             numbered.join(broadcast_if_small(ends), "partition_id", "left")
             .withColumn("msg_offset", F.col("msg_offset") + F.coalesce("_end", F.lit(0)))

@@ -32,6 +32,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     seeks_latest: ClassVar[bool] = True
+    limits_intake: ClassVar[bool] = True
 
     def read(self, spark: SparkSession, notes: str = "") -> DataFrame:
         options = {**self.source_options(spark, "earliest"), "includeHeaders": bool(notes)}

@@ -24,12 +24,14 @@ class Topic(Protocol):
 
     seeks_latest: bool
     """Whether `stream` can begin at "latest" by itself."""
+    limits_intake: bool
+    """Whether `stream` keeps to its limit exactly, and each partition in order."""
 
     def read(self, spark: SparkSession, notes: str = "") -> DataFrame:
         """All messages as a table. `notes` declares, in DDL, notes to read along with them."""
 
     def stream(self, spark: SparkSession, start: Start, max_messages: int | None) -> DataFrame:
-        """The messages from `start` on, in micro-batches of at most `max_messages`."""
+        """The messages from `start` on, in micro-batches of up to `max_messages` if it can."""
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
         """Add messages. Columns beyond the envelope are kept as notes beside each payload."""

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +48,6 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """Bytes held by this file, or by everything below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The folder's entries in name order, without those that Spark treats as hidden."""
         if not self.exists():
@@ -66,9 +63,6 @@ class StoragePath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-
     def move_to(self, target: StoragePath) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
@@ -124,8 +118,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreflow-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="scoreflow-")
 
 
 def fresh_folder(spark: SparkSession) -> str:

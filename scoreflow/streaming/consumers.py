@@ -34,7 +34,7 @@ def consume_labels(
     spark: SparkSession, source: Subscription, fields: Sequence[StructField], sink: Sink
 ) -> StreamingQuery:
     """Start a stream that hands the `labelled_records` of a predictions topic to `sink`."""
-    return source.feed(spark, sink, plan=lambda messages: labelled_records(messages, fields))
+    return source.feed(spark, lambda rows, batch: sink(labelled_records(rows, fields), batch))
 
 
 def merge_copies(rows: DataFrame) -> DataFrame:
@@ -69,4 +69,5 @@ class PredictionHistory:
         return source.feed(spark, load)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        bookkeeping = StructType.fromDDL("copies bigint, first_published_at timestamp")
+        return self._table.read(spark, StructType([*self._schema, *bookkeeping]))

@@ -8,7 +8,6 @@ message, and it would be lost or doubled.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -34,14 +33,15 @@ class DecisionLog:
         self._folder = StoragePath(spark, checkpoint) / "decisions"
         self._last_written: StoragePath | None = None
 
-    def settle(self, batch: Batch, decide: Callable[[], Decision]) -> Decision:
-        """What an earlier attempt at `batch` decided, or else `decide()`, recorded first."""
-        record = self._folder / f"{batch.number}.json"
-        if record.exists():
-            return Decision(**json.loads(record.read_text()))
-        decision = decide()
+    def recorded(self, batch: Batch) -> Decision | None:
+        """What an earlier attempt at `batch` decided, if it came so far."""
+        record = self._folder / f"{batch}.json"
+        return Decision(**json.loads(record.read_text())) if record.exists() else None
+
+    def record(self, batch: Batch, decision: Decision) -> Decision:
+        record = self._folder / f"{batch}.json"
         record.create_once(lambda draft: draft.write_text(json.dumps(asdict(decision))))
-        # Spark committed the previous batch before it began this one.
+        # The previous batch was finished before this one began.
         if self._last_written is not None:
             self._last_written.remove()
         self._last_written = record

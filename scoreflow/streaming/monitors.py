@@ -6,58 +6,52 @@ shut out all that follow, and a message that is days late still belongs in its o
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from scoreflow.batch import Batch, Sink
+from scoreflow.batch import Batch
 from scoreflow.functions.times import utc_hour
-from scoreflow.operators.decode import decode_messages, origin
+from scoreflow.operators.decode import message_decoder, origin
 from scoreflow.operators.score import Scorer
 from scoreflow.operators.validate import Validator
-from scoreflow.session import cached, compute
 from scoreflow.sinks.tables import MergedTable, SnapshotTable
 from scoreflow.streaming.subscription import Subscription
 
-# Hourly state is a few rows per hour at any volume, and each partition of it is a file per batch.
-_HOURLY_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+def _hour() -> Column:
+    return utc_hour(F.col("timestamp")).alias("hour_start")
 
-def _follow_hourly(
-    spark: SparkSession, source: Subscription, counts: Callable[[DataFrame], DataFrame], sink: Sink
-) -> StreamingQuery:
-    """Keep `counts(messages)` as the stream's state, and hand all of it to `sink` in each batch."""
 
-    def deliver(hourly: DataFrame, batch: Batch) -> None:
-        # The state must see the batch, even if it is a replay that the sink skips.
-        with cached(hourly):
-            compute(hourly)
-            sink(hourly, batch)
-
-    return source.feed(spark, deliver, counts, "complete", _HOURLY_STATE)
+def _add_counts(counts: DataFrame) -> DataFrame:
+    """Sum the columns that are named like `n_messages`, by all the others."""
+    numbers = [name for name in counts.columns if name.startswith("n_")]
+    return counts.groupBy(counts.drop(*numbers).columns).agg(*(F.sum(n).alias(n) for n in numbers))
 
 
 class HourlyLabels:
-    """The number of predictions per UTC hour of message time and label."""
+    """The number of predictions per UTC hour of message time and label.
+
+    Each batch is scored as a table, so any model will do, and its counts are merged into the rest.
+    """
 
     def __init__(self, path: str):
-        self._table = SnapshotTable(path)
+        self._table = MergedTable(path, _add_counts)
 
     def follow(self, spark: SparkSession, source: Subscription, scorer: Scorer) -> StreamingQuery:
-        def counts(messages: DataFrame) -> DataFrame:
-            hour = utc_hour(F.col("timestamp")).alias("hour_start")
-            by_hour = scorer.predict(messages).groupBy(hour, "prediction_label")
-            return by_hour.agg(F.count("*").alias("n_messages"))
+        def count(messages: DataFrame, batch: Batch) -> None:
+            by_hour = scorer.predict(messages).groupBy(_hour(), "prediction_label")
+            self._table(by_hour.agg(F.count("*").alias("n_messages")), batch)
 
-        return _follow_hourly(spark, source, counts, self._table)
+        return source.feed(spark, count)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        columns = "hour_start timestamp, prediction_label string, n_messages bigint"
+        return self._table.read(spark, columns)
 
 
 @dataclass(frozen=True)
@@ -76,29 +70,29 @@ class RejectRateAlerts:
     """
 
     def __init__(self, path: str, rule: AlertRule = AlertRule()):
-        self._table = SnapshotTable(path)
+        self._hourly = MergedTable(f"{path}/hours", _add_counts)
+        self._table = SnapshotTable(f"{path}/windows")
         self._rule = rule
 
     def follow(
         self, spark: SparkSession, source: Subscription, schema: StructType
     ) -> StreamingQuery:
-        def counts(messages: DataFrame) -> DataFrame:
-            decoded = decode_messages(messages.where(F.col("timestamp").isNotNull()), schema)
-            return decoded.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
-                F.count("*").alias("n_messages"),
-                F.count_if(~Validator(schema).accepts).alias("n_rejected"),
-            )
+        decode = message_decoder(schema)
 
-        def store(hourly: DataFrame, batch: Batch) -> None:
-            self._table(self._alerts(hourly), batch)
+        def update(messages: DataFrame, batch: Batch) -> None:
+            by_hour = decode(messages.where(F.col("timestamp").isNotNull())).groupBy(_hour())
+            n_rejected = F.count_if(~Validator(schema).accepts).alias("n_rejected")
+            self._hourly(by_hour.agg(F.count("*").alias("n_messages"), n_rejected), batch)
+            self._table(self._alerts(self._hourly.read(messages.sparkSession)), batch)
 
-        return _follow_hourly(spark, source, counts, store)
+        return source.feed(spark, update)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        counts = "n_messages bigint, n_rejected bigint, reject_rate double"
+        return self._table.read(spark, f"window_start timestamp, window_end timestamp, {counts}")
 
     def _alerts(self, hourly: DataFrame) -> DataFrame:
-        sliding = F.window("hour", f"{self._rule.window_hours} hours", "1 hour")
+        sliding = F.window("hour_start", f"{self._rule.window_hours} hours", "1 hour")
         windows = hourly.groupBy(sliding).agg(
             F.sum("n_messages").alias("n_messages"), F.sum("n_rejected").alias("n_rejected")
         )
@@ -128,18 +122,18 @@ class RejectBursts:
     def follow(
         self, spark: SparkSession, source: Subscription, schema: StructType
     ) -> StreamingQuery:
-        def rejects(messages: DataFrame) -> DataFrame:
-            attributable = messages.dropna(subset=["msg_key", "timestamp"])
-            rejected = decode_messages(attributable, schema).where(~Validator(schema).accepts)
-            return rejected.select(origin("msg_key"), "timestamp")
+        decode = message_decoder(schema)
 
-        def store(rejected: DataFrame, batch: Batch) -> None:
-            self._table(self._pieces(rejected), batch)
+        def store(messages: DataFrame, batch: Batch) -> None:
+            attributable = messages.dropna(subset=["msg_key", "timestamp"])
+            rejected = decode(attributable).where(~Validator(schema).accepts)
+            self._table(self._pieces(rejected.select(origin("msg_key"), "timestamp")), batch)
 
-        return source.feed(spark, store, rejects)
+        return source.feed(spark, store)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        columns = "msg_key string, first_at timestamp, last_at timestamp, n_rejected bigint"
+        return self._table.read(spark, columns)
 
     def _pieces(self, rejected: DataFrame) -> DataFrame:
         """Rejects within one slot of the gap's length are one burst, so they can be pre-aggregated.

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,11 +18,14 @@ from scoreflow.operators.decode import origin
 from scoreflow.operators.score import Scorer
 from scoreflow.operators.validate import NonFinite, Validator
 from scoreflow.partitioning import broadcast_if_small
+from scoreflow.session import cached, submit
 
 CAUSE = "_cause"
 
 _BLOCK = "_block"
 _MAX_CAUSE_LENGTH = 1_000
+_FAN_OUT = 4
+_CONCURRENT_TRIALS = 32
 
 Trial = Callable[[DataFrame], str | None]
 """Scores decoded messages and returns why that failed, or None if it did not."""
@@ -36,10 +41,10 @@ class Quarantine:
     block_size: by default a micro-batch fails as a whole. With a block size, what fails as a whole
         is each run of that many offsets in one partition. Micro-batches can then be as large as the
         cluster likes, and one bad message still costs no more than a block. A run that two
-        micro-batches share counts as two blocks.
+        batches share counts as two blocks; `Subscription.ordered_runs` prevents that.
     known_failure: given the record schema, an expression for why the model is bound to fail on a
         record, null if it is not. Once a micro-batch has failed, it marks those blocks in one pass.
-        Any others are found by trial, halving the set of suspects each time.
+        Any others are found by trials on ever smaller sets of blocks.
     """
 
     block_size: int | None = None
@@ -50,27 +55,39 @@ class Quarantine:
             raise ValueError("block_size must be at least 1")
 
     def search(self, decoded: DataFrame, scorer: Scorer, trial: Trial) -> FailedBlocks:
-        """The blocks of a failed micro-batch that fail although `known_failure` clears them."""
-        suspects = self._mark_known(decoded, scorer).where(F.col(CAUSE).isNull())
-        return list(_bisect(suspects, trial))
-
-    def mark(self, decoded: DataFrame, scorer: Scorer, found: FailedBlocks) -> DataFrame:
-        """Add `CAUSE`: why the row's block fails, as known or as `search` found it, or null."""
-        marked = self._mark_known(decoded, scorer)
-        if found:
-            causes = decoded.sparkSession.createDataFrame(found, "block bigint, cause string")
-            marked = _with_causes(marked, causes)
-        return marked.drop(_BLOCK)
-
-    def _mark_known(self, decoded: DataFrame, scorer: Scorer) -> DataFrame:
+        """The failing blocks of a failed batch, whose size bounds their number."""
+        suspects, known = scorer.accepted(decoded), []
+        if self.known_failure is not None:
+            why = self.known_failure(scorer.schema)
+            causes = self.blocks_of(suspects.where(why.isNotNull()), why)
+            suspects, known = self.divide(suspects, causes)[0], list(map(tuple, causes.collect()))
+        if trial(suspects) is None:
+            return known
+        return [*known, *_narrow_down(suspects.withColumn(_BLOCK, self._block), trial)]
+
+    def blocks_of(self, culprits: DataFrame, cause: Column) -> DataFrame:
+        """A table of the blocks that hold any of the `culprits`, each with one `cause`."""
+        blocks = culprits.groupBy(self._block.alias(_BLOCK))
+        return broadcast_if_small(blocks.agg(F.min(cause).alias(CAUSE)))
+
+    @staticmethod
+    def table_of(spark: SparkSession, blocks: FailedBlocks) -> DataFrame:
+        """The same table for the blocks that `search` found."""
+        numbers, causes = zip(*blocks)
+        return spark.createDataFrame(pa.table({_BLOCK: numbers, CAUSE: causes}))
+
+    def divide(self, rows: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows outside such a table of `blocks`, and those inside with their `CAUSE`."""
+        marked = rows.withColumn(_BLOCK, self._block).join(blocks, _BLOCK, "left").drop(_BLOCK)
+        is_sound = F.col(CAUSE).isNull()
+        return marked.where(is_sound).drop(CAUSE), marked.where(~is_sound)
+
+    @property
+    def _block(self) -> Column:
+        if self.block_size is None:
+            return F.lit(0).cast("bigint")
         offset = origin("msg_offset")
-        block = F.xxhash64(origin("partition_id"), offset - F.pmod(offset, F.lit(self.block_size)))
-        marked = decoded.withColumns({_BLOCK: block, CAUSE: F.lit(None).cast("string")})
-        if self.known_failure is None:
-            return marked
-        why = self.known_failure(scorer.schema)
-        doomed = scorer.accepted(marked).where(why.isNotNull())
-        return _with_causes(marked, doomed.groupBy(_BLOCK).agg(F.min(why)))
+        return F.xxhash64(origin("partition_id"), offset - F.pmod(offset, F.lit(self.block_size)))
 
 
 def non_finite_failure(schema: StructType) -> Column:
@@ -92,20 +109,32 @@ def describe(error: Exception) -> str:
     return (raised[-1] if raised else report.splitlines()[0])[:_MAX_CAUSE_LENGTH]
 
 
-def _bisect(suspects: DataFrame, trial: Trial) -> Iterator[tuple[int, str]]:
-    cause = trial(suspects)
-    if cause is None:
-        return
-    low, high = suspects.agg(F.min(_BLOCK), F.max(_BLOCK)).first()
-    if low == high:
-        yield low, cause
-        return
-    in_lower_half = F.col(_BLOCK) <= (low + high) // 2
-    yield from _bisect(suspects.where(in_lower_half), trial)
-    yield from _bisect(suspects.where(~in_lower_half), trial)
+def _narrow_down(suspects: DataFrame, trial: Trial) -> Iterator[tuple[int, str]]:
+    """Split each failing range of blocks and try its parts, all ranges of one level at once.
 
-
-def _with_causes(marked: DataFrame, causes: DataFrame) -> DataFrame:
-    """Fill in `CAUSE` from a table with one (block, cause) row per failed block."""
-    joined = marked.join(broadcast_if_small(causes.toDF(_BLOCK, "_new_cause")), _BLOCK, "left")
-    return joined.withColumn(CAUSE, F.coalesce(CAUSE, "_new_cause")).drop("_new_cause")
+    The suspects are cached in the order of their blocks. Spark notes the least and the greatest
+    block in each cached buffer, and so a trial reads only the buffers of its own range.
+    """
+    spark = suspects.sparkSession
+    blocks = sorted(block for (block,) in suspects.select(_BLOCK).distinct().collect())
+    tasks = max(1, min(len(blocks) // _FAN_OUT**2, spark.sparkContext.defaultParallelism))
+    in_order = suspects.repartitionByRange(tasks, _BLOCK).sortWithinPartitions(_BLOCK)
+
+    def try_range(some: list[int]) -> str | None:
+        return trial(in_order.where(F.col(_BLOCK).between(some[0], some[-1])))
+
+    with cached(in_order), ThreadPoolExecutor(_CONCURRENT_TRIALS) as pool:
+        failing = [blocks] if blocks else []
+        while failing:
+            ranges = [part for some in failing for part in _split(some)]
+            trials, failing = [submit(pool, spark, try_range, some) for some in ranges], []
+            for some, cause in zip(ranges, (outcome.result() for outcome in trials)):
+                if cause is not None and len(some) == 1:
+                    yield some[0], cause
+                elif cause is not None:
+                    failing.append(some)
+
+
+def _split(blocks: list[int]) -> list[list[int]]:
+    size = -(-len(blocks) // _FAN_OUT)
+    return [blocks[start : start + size] for start in range(0, len(blocks), size)]

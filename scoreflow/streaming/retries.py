@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.columns import digest
-from scoreflow.operators.decode import PAYLOAD, origin, position
+from scoreflow.operators.decode import origin
+from scoreflow.operators.score import Scorer
 
 # The set of messages seen grows without end, so it is kept on disk and checkpointed as changes.
 STATE_SETTINGS = {
@@ -23,18 +24,20 @@ STATE_SETTINGS = {
 _FINGERPRINT = "_fingerprint"
 
 
-def drop_retries(decoded: DataFrame, valid: Column) -> DataFrame:
-    """Keep one of each set of `valid` messages with the same key, timestamp and payload.
+def drop_retries(messages: DataFrame, scorer: Scorer) -> DataFrame:
+    """Keep one of each set of valid messages with the same key, timestamp and payload.
 
-    Invalid messages all stay, so each reaches the errors output. In a stream, copies are recognised
-    however far apart they arrive: there is no watermark, and the state holds a SHA-256 per message.
+    In a stream, copies are recognised however far apart they arrive: there is no watermark, and
+    the state holds a SHA-256 per valid message. Invalid ones all stay, and go round both the
+    shuffle and the state. Only raw messages are shuffled, so a text travels once.
     """
+    decoded, as_sent = scorer.decode(messages), list(map(origin, messages.columns))
     # The JSON ends unambiguously, so no key or time can run into the payload.
-    sender = F.to_json(F.struct(origin("msg_key"), F.unix_micros("timestamp").alias("at")))
-    content = F.concat(sender.cast("binary"), F.col(PAYLOAD).cast("binary"))
-    identity = F.when(valid, content).otherwise(F.concat_ws(" ", *position()).cast("binary"))
-    marked = decoded.withColumn(_FINGERPRINT, digest(identity))
-    return _drop_nearby_copies(marked).dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
+    sender = F.to_json(F.struct("msg_key", F.unix_micros("timestamp").alias("at")))
+    content = F.concat(sender.cast("binary"), F.col("value").cast("binary"))
+    valid = scorer.accepted(decoded).select(as_sent).withColumn(_FINGERPRINT, digest(content))
+    first_copies = _drop_nearby_copies(valid).dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
+    return first_copies.union(decoded.where(~scorer.validator.accepts).select(as_sent))
 
 
 def _drop_nearby_copies(marked: DataFrame) -> DataFrame:

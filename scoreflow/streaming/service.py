@@ -6,8 +6,8 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreflow.batch import Batch, Sink
 from scoreflow.models.package import PackageStore
-from scoreflow.operators.decode import decode_again
-from scoreflow.operators.score import Outcome, Scorer, ScoringOptions
+from scoreflow.operators.decode import POSITION
+from scoreflow.operators.score import (
+    Audit,
+    ModelFailure,
+    Outcome,
+    Scorer,
+    ScoringOptions,
+    missing_label,
+)
 from scoreflow.operators.validate import Reason, as_dead_letters
 from scoreflow.session import cached, compute, submit
+from scoreflow.sources.folder import FolderTopic
 from scoreflow.streaming import retries
 from scoreflow.streaming.decisions import Decision, DecisionLog
 from scoreflow.streaming.quarantine import CAUSE, Quarantine, describe
@@ -34,6 +42,9 @@ class Route:
     predictions, errors: both are called for every batch, at the same time.
     quarantine: what a failure of the model costs; with None it stops the service instead.
     drop_retries: score a valid message only once, however often its producer sends it.
+    take_over: what happens to a batch that another package left half written. By default that
+        package finishes it. With this, `package` serves all its messages that neither output holds
+        yet, and the other is not even loaded. Both outputs must then be folder topics.
     """
 
     package: str
@@ -43,6 +54,12 @@ class Route:
     options: ScoringOptions = ScoringOptions()
     quarantine: Quarantine | None = Quarantine()
     drop_retries: bool = False
+    take_over: bool = False
+
+    def __post_init__(self) -> None:
+        topics = [getattr(sink, "topic", None) for sink in (self.predictions, self.errors)]
+        if self.take_over and not all(isinstance(topic, FolderTopic) for topic in topics):
+            raise ValueError("taking over a batch needs two folder topics as the outputs")
 
 
 def serve(spark: SparkSession, packages: PackageStore, *routes: Route) -> None:
@@ -65,7 +82,7 @@ def start_service(
 
 
 class _RouteServer:
-    """Scores the micro-batches of one route and delivers them.
+    """Scores the batches of one route and delivers them.
 
     A batch is scored completely before anything is written. That tells the two kinds of failure
     apart: the model's lead to quarantine with nothing published, while an output's stop the stream,
@@ -81,30 +98,35 @@ class _RouteServer:
 
     def start(self) -> StreamingQuery:
         log.info("serving %s with %s", self._scorer.schema.simpleString(), self._route.package)
-        settings = retries.STATE_SETTINGS if self._route.drop_retries else {}
-        return self._route.source.feed(self._spark, self._serve, self._decode, settings=settings)
+        if not self._route.drop_retries:
+            return self._route.source.feed(self._spark, self._serve)
+        screen = partial(retries.drop_retries, scorer=self._scorer)
+        return self._route.source.feed(self._spark, self._serve, screen, retries.STATE_SETTINGS)
 
     def _load(self, package: str) -> Scorer:
-        return Scorer(self._spark, self._packages.load(package), self._route.options)
-
-    def _decode(self, messages: DataFrame) -> DataFrame:
-        decoded = self._scorer.decode(messages)
-        if self._route.drop_retries:
-            return retries.drop_retries(decoded, self._scorer.validator.accepts)
-        return decoded
-
-    def _serve(self, decoded: DataFrame, batch: Batch) -> None:
-        with ExitStack() as caches:
-            work = _Scoring(self._scorer, caches.enter_context(cached(decoded)), caches)
-            if self._route.drop_retries:
-                # The state must see the batch, even if it is a replay that both outputs skip.
-                compute(decoded.select())
-            decision = self._decisions.settle(batch, lambda: self._decide(work, batch))
-            if decision.package != self._route.package:
-                # An upgrade interrupted this batch, and the package that began it must finish it.
+        # Missing labels are looked for after scoring, which finds all their blocks in one pass.
+        options = replace(self._route.options, strict_labels=False)
+        return Scorer(self._spark, self._packages.load(package), options)
+
+    def _serve(self, messages: DataFrame, batch: Batch) -> None:
+        decision, scorer = self._decisions.recorded(batch), self._scorer
+        if decision is not None:
+            is_foreign = decision.package != self._route.package
+            if (is_foreign and self._route.take_over) or self._decisions.recorded(batch.rest()):
+                return self._serve(self._unwritten(messages, batch), batch.rest())
+            if is_foreign:
                 scorer = self._load(decision.package)
-                work = _Scoring(scorer, decode_again(decoded, scorer.schema), caches)
-            self._deliver(work.outcome(decision, self._route.quarantine or Quarantine()), batch)
+        with ExitStack() as caches:
+            work = _Scoring(scorer, caches.enter_context(cached(scorer.decode(messages))), caches)
+            decision = decision or self._decisions.record(batch, self._decide(work, batch))
+            self._deliver(work.outcome(decision, self._route), batch)
+
+    def _unwritten(self, messages: DataFrame, batch: Batch) -> DataFrame:
+        """The messages of `batch` that have reached neither output."""
+        for sink in self._route.predictions, self._route.errors:
+            written = sink.topic.read_batch(messages.sparkSession, batch)
+            messages = messages.join(written, list(POSITION), "left_anti")
+        return messages
 
     def _deliver(self, outcome: Outcome, batch: Batch) -> None:
         """Write both outputs at once. If one fails, the other still runs to its end."""
@@ -116,10 +138,15 @@ class _RouteServer:
             errors_written.result()
 
     def _decide(self, work: _Scoring, batch: Batch) -> Decision:
+        def score(suspects: DataFrame) -> None:
+            scored = self._scorer.score(suspects)
+            compute(scored)
+            self._scorer.audit(suspects, scored)
+
         def trial(suspects: DataFrame) -> str | None:
-            return self._failure_of(lambda: compute(self._scorer.score(suspects)), batch)
+            return self._failure_of(partial(score, suspects), batch)
 
-        failure = self._failure_of(lambda: compute(work.scored.select()), batch)
+        failure = self._failure_of(lambda: work.audit, batch)
         if failure is None:
             return Decision(self._route.package)
         log.error("scoring failed on batch %s: %s", batch, failure)
@@ -129,13 +156,13 @@ class _RouteServer:
         blocks = self._route.quarantine.search(work.decoded, self._scorer, trial)
         return Decision(self._route.package, failure, blocks)
 
-    def _failure_of(self, scoring: Callable[[], None], batch: Batch) -> str | None:
+    def _failure_of(self, scoring: Callable[[], object], batch: Batch) -> str | None:
         """Why `scoring` fails. A job cancelled by stopping the stream is not the model's fault."""
         try:
             scoring()
         except Exception as error:
             running = [query.name for query in self._spark.streams.active if query.isActive]
-            if self._route.quarantine is None or batch.stream not in running:
+            if self._route.quarantine is None or batch.query_name not in running:
                 raise
             return describe(error)
         return None
@@ -153,17 +180,39 @@ class _Scoring:
     def scored(self) -> DataFrame:
         return self.caches.enter_context(cached(self.scorer.score(self.decoded)))
 
-    def outcome(self, decision: Decision, quarantine: Quarantine) -> Outcome:
-        if decision.failure is None:
-            return self.scorer.split(self.decoded, self.scored)
-        if quarantine.block_size is None:
+    @cached_property
+    def audit(self) -> Audit:
+        """Scores every message, and so raises whatever the model raises."""
+        if self.scorer.package.exhaustive:
+            compute(self.scored.select())
+        return self.scorer.audit(self.decoded, self.scored)
+
+    def outcome(self, decision: Decision, route: Route) -> Outcome:
+        quarantine = route.quarantine or Quarantine()
+        if decision.failure is not None and quarantine.block_size is None:
             failed = _quarantined(self.decoded, F.lit(decision.failure))
             return Outcome(self.scorer.no_predictions(self.decoded), failed)
-        marked, cause = quarantine.mark(self.decoded, self.scorer, decision.blocks), F.col(CAUSE)
-        sound = _Scoring(self.scorer, marked.where(cause.isNull()).drop(CAUSE), self.caches)
-        predictions, rejected = self.scorer.split(sound.decoded, sound.scored)
-        failed = _quarantined(marked.where(cause.isNotNull()), cause)
-        return Outcome(predictions, rejected.unionByName(failed))
+
+        sound, failures = self, []
+        if decision.blocks:
+            causes = quarantine.table_of(self.decoded.sparkSession, decision.blocks)
+            remaining, failed = quarantine.divide(self.decoded, causes)
+            sound, failures = _Scoring(self.scorer, remaining, self.caches), [failed]
+        decoded, scored, audit = sound.decoded, sound.scored, sound.audit
+
+        if route.options.strict_labels and audit.has_unlabelled:
+            unlabelled = self.scorer.unlabelled(scored)
+            if route.quarantine is None:
+                raise ModelFailure(unlabelled.select(missing_label()).first()[0])
+            causes = quarantine.blocks_of(unlabelled, missing_label())
+            decoded, failed = quarantine.divide(decoded, causes)
+            scored, _ = quarantine.divide(scored, causes)
+            failures.append(failed)
+            audit = audit._replace(has_unlabelled=False)
+
+        predictions, rejected = self.scorer.split(decoded, scored, audit)
+        quarantined = (_quarantined(failed, F.col(CAUSE)) for failed in failures)
+        return Outcome(predictions, reduce(DataFrame.unionByName, quarantined, rejected))
 
 
 def _quarantined(decoded: DataFrame, cause: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreflow.batch import Batch, Sink
-from scoreflow.session import temporary_settings
+from scoreflow.operators.decode import POSITION
+from scoreflow.session import cached, compute, temporary_settings
 from scoreflow.sources.topic import Start, Topic
 from scoreflow.storage import StoragePath
+from scoreflow.streaming.intake import Intake
 
 DEFAULT_MAX_MESSAGES = 1_000
 
@@ -38,6 +41,10 @@ class Subscription:
     max_messages: the most messages in one batch, over all partitions; None for no limit.
     drain: stop after the messages that are waiting at the start, instead of waiting for more.
     shuffle_partitions: in place of the session's. For state, the first run fixes the number.
+    tasks: shuffle each batch into so many tasks, for sources that Spark cannot split that finely.
+    ordered_runs: folders are read file by file, oldest first. With this, all waiting files are
+        read in the order of their offsets instead, and batches end only between the runs of so
+        many offsets in a partition. 1 lets them end anywhere.
     """
 
     topic: Topic
@@ -46,38 +53,54 @@ class Subscription:
     max_messages: int | None = DEFAULT_MAX_MESSAGES
     drain: bool = False
     shuffle_partitions: int | None = None
+    tasks: int | None = None
+    ordered_runs: int | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.start, str) and self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest', 'latest' or offsets, not {self.start!r}")
-        if self.max_messages is not None and self.max_messages < 1:
-            raise ValueError("max_messages must be at least 1")
+        for name in ("max_messages", "tasks", "ordered_runs"):
+            if getattr(self, name) is not None and getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
 
     def feed(
         self,
         spark: SparkSession,
         sink: Sink,
-        plan: Callable[[DataFrame], DataFrame] = lambda messages: messages,
-        output_mode: str = "append",
+        screen: Callable[[DataFrame], DataFrame] | None = None,
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start a stream that hands each batch of `plan(messages)` to `sink`.
+        """Start a stream that hands each batch of messages to `sink`.
 
-        The query is named like its batches' `stream`. `settings` apply to this query alone. If
-        `plan` keeps state, `sink` must compute all rows of every batch, replayed or not.
+        `screen` first takes messages out of the stream, and may keep state to do so. The query is
+        named like its batches' `stream`, and `settings` apply to it alone.
         """
+        intake = Intake(spark, self.checkpoint, self.max_messages, self.ordered_runs or 1)
 
         def writer(messages: DataFrame) -> DataStreamWriter:
-            output = plan(messages).writeStream.outputMode(output_mode)
+            output = (screen(messages) if screen else messages).writeStream
             return output.option("checkpointLocation", self.checkpoint)
 
+        def deliver(messages: DataFrame, delivery: int) -> None:
+            with ExitStack() as caches:
+                if screen:
+                    # The state must see each delivery once, even a replay that the sink skips.
+                    compute(caches.enter_context(cached(messages)).select())
+                batches = [(messages, delivery)]
+                if not self.topic.limits_intake:
+                    batches = intake.batches(messages, delivery)
+                for rows, number in batches:
+                    rows = rows.repartition(self.tasks, *POSITION) if self.tasks else rows
+                    sink(rows, Batch(stream, number))
+
         settings = {**_CACHE_SETTINGS, **(settings or {})}
         if self.shuffle_partitions is not None:
             settings.setdefault("spark.sql.shuffle.partitions", str(self.shuffle_partitions))
+        takes_all = self.ordered_runs and not self.topic.limits_intake
         with temporary_settings(spark, settings):
             stream, start = self._first_start(spark, writer)
-            output = writer(self.topic.stream(spark, start, self.max_messages))
-            output = output.foreachBatch(lambda rows, number: sink(rows, Batch(stream, number)))
+            messages = self.topic.stream(spark, start, None if takes_all else self.max_messages)
+            output = writer(messages).foreachBatch(deliver)
             if self.drain:
                 output = output.trigger(availableNow=True)
             return output.queryName(stream).start()

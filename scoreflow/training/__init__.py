@@ -1 +1,7 @@
 """Fitting the pipelines that packages are made of."""
+
+UNTIL_CONVERGED = 1_000_000
+"""For MLlib's `maxIter`, so that only the tolerance ends a fit."""
+
+EVERY_TERM = 2**31 - 1
+"""For MLlib's `vocabSize`, so that no token or category is left out."""

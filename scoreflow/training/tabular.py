@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from scoreflow.functions.columns import quoted
 from scoreflow.models.config import PackageConfig
 from scoreflow.models.tabular import sql_stage
+from scoreflow.training import EVERY_TERM, UNTIL_CONVERGED
 from scoreflow.training.examples import declare_classes
 
-# The most frequent categories get a weight each. Rarer ones count like one that was never seen.
-MAX_CATEGORIES = 2_048
-
 _FEATURES = "_features"
 
 
@@ -24,7 +22,11 @@ def fit_classifier(
 ) -> PipelineModel:
     """A multinomial logistic regression that learns `label`."""
     regression = LogisticRegression(
-        featuresCol=_FEATURES, family="multinomial", regParam=penalty, maxIter=25, tol=1e-4
+        featuresCol=_FEATURES,
+        family="multinomial",
+        regParam=penalty,
+        maxIter=UNTIL_CONVERGED,
+        tol=1e-4,
     )
     pipeline = Pipeline(stages=[*_feature_stages(config), regression])
     return pipeline.fit(declare_classes(examples, config.n_classes))
@@ -33,8 +35,10 @@ def fit_classifier(
 def fit_regressor(
     examples: DataFrame, config: PackageConfig, target: str, penalty: float = 1e-3
 ) -> PipelineModel:
-    """A ridge regression that learns `target`, solved exactly in one pass over the examples."""
-    regression = LinearRegression(featuresCol=_FEATURES, labelCol=target, regParam=penalty)
+    """A ridge regression that learns `target`."""
+    regression = LinearRegression(
+        featuresCol=_FEATURES, labelCol=target, regParam=penalty, maxIter=UNTIL_CONVERGED
+    )
     return Pipeline(stages=[*_feature_stages(config), regression]).fit(examples)
 
 
@@ -43,10 +47,10 @@ def _feature_stages(config: PackageConfig) -> list[Estimator | Transformer]:
     categories, numbers = config.strings, config.numbers
     if not categories:
         return [VectorAssembler(inputCols=numbers, outputCol=_FEATURES)]
-    # Unlike an indexer and encoder, a vectoriser has a bounded size and accepts empty categories.
+    # Unlike an indexer and encoder, a vectoriser accepts empty and unknown categories.
     tagged = ", ".join(f"concat('{i}:', {quoted(name)})" for i, name in enumerate(categories))
     return [
         sql_stage(_categories=f"array({tagged})"),
-        CountVectorizer(inputCol="_categories", outputCol="_one_hot", vocabSize=MAX_CATEGORIES),
+        CountVectorizer(inputCol="_categories", outputCol="_one_hot", vocabSize=EVERY_TERM),
         VectorAssembler(inputCols=["_one_hot", *numbers], outputCol=_FEATURES),
     ]

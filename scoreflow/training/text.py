@@ -10,9 +10,9 @@ from itertools import product
 from statistics import mean
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from scoreflow.models.text import TERM_COUNTS, TOKENS, linear_text_model, tokeni
 from scoreflow.partitioning import MAX_BROADCAST_ROWS
 from scoreflow.session import cached, submit
 from scoreflow.storage import stored
+from scoreflow.training import EVERY_TERM, UNTIL_CONVERGED
 from scoreflow.training.examples import declare_classes
 
 
@@ -29,19 +30,20 @@ from scoreflow.training.examples import declare_classes
 class TextRegression:
     """A multinomial logistic regression on the presence of tokens, with an L2 `penalty`.
 
-    Tokens are hashed into `n_features` columns. That fixes the model's size however many words the
-    examples have, and leaves no vocabulary through which held-out rows could leak into training.
+    Every token gets a column of its own. For a vocabulary too large for one vector of weights,
+    give `n_features`, and tokens are hashed into so many columns. A fit ends when the loss changes
+    by less than `tolerance`.
     """
 
     text_column: str
     n_classes: int
     penalty: float = 0.003
-    n_features: int = 1 << 15
-    max_iterations: int = 12
+    n_features: int | None = None
+    tolerance: float = 1e-4
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Learn `label` from the texts of `examples`."""
-        features = self._features()
+        features = self._features(examples)
         return PipelineModel([*features.stages, self._fit_weights(features.transform(examples))])
 
     def cross_validate(
@@ -50,10 +52,11 @@ class TextRegression:
         """Choose among `penalties` by holding out each value of `fold` in turn.
 
         Returns the setting with the best mean accuracy, the larger penalty on a tie, and a report
-        with one row per penalty and fold. The texts are turned into features only once.
+        with one row per penalty and fold. The texts are turned into features only once. That leaks
+        nothing, because a token that only the held-out fold has keeps a weight of zero.
         """
         spark = examples.sparkSession
-        features = self._features().transform(examples).select(TERM_COUNTS, "label", "fold")
+        features = self._features(examples).transform(examples).select(TERM_COUNTS, "label", "fold")
 
         def n_correct(penalty: float, fold: int) -> int:
             held_out = F.col("fold") == fold
@@ -87,11 +90,13 @@ class TextRegression:
         frame = spark.createDataFrame(pa.Table.from_pylist(report))
         return replace(self, penalty=best), frame.withColumn("fold", F.col("fold").cast("int"))
 
-    def _features(self) -> PipelineModel:
-        hashing = HashingTF(
-            inputCol=TOKENS, outputCol=TERM_COUNTS, numFeatures=self.n_features, binary=True
-        )
-        return PipelineModel([tokenizer(self.text_column), hashing])
+    def _features(self, examples: DataFrame) -> PipelineModel:
+        presence = {"inputCol": TOKENS, "outputCol": TERM_COUNTS, "binary": True}
+        if self.n_features is None:
+            columns = CountVectorizer(vocabSize=EVERY_TERM, **presence)
+        else:
+            columns = HashingTF(numFeatures=self.n_features, **presence)
+        return Pipeline(stages=[tokenizer(self.text_column), columns]).fit(examples)
 
     def _fit_weights(self, features: DataFrame) -> LogisticRegressionModel:
         # Standardising would all but lift the penalty from rare words, which then overfit.
@@ -100,8 +105,8 @@ class TextRegression:
             family="multinomial",
             regParam=self.penalty,
             standardization=False,
-            maxIter=self.max_iterations,
-            tol=1e-4,
+            maxIter=UNTIL_CONVERGED,
+            tol=self.tolerance,
         )
         return regression.fit(declare_classes(features, self.n_classes))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -20,6 +22,11 @@ def fetch(frame: DataFrame, columns: str | None = None) -> list[SimpleNamespace]
     ]
 
 
+def stored_errors(work_dir: Path) -> list[SimpleNamespace]:
+    """The rows in a job's errors output."""
+    return [SimpleNamespace(**row) for row in pq.read_table(work_dir / "errors").to_pylist()]
+
+
 def assert_rows(frame: DataFrame, columns: str | None, expected: Iterable[tuple]) -> None:
     """The frame has these columns and these rows, in any order, up to floating-point error."""
     assert_same([tuple(vars(row).values()) for row in fetch(frame, columns)], expected)
@@ -36,6 +43,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def cached_rows_read(frame: DataFrame) -> int:
+    """How many rows the only scan of a frame produced when that was collected."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _in_utc(value):
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 

@@ -86,6 +86,8 @@ ODD_FEATURE_VALUES = [
     ("feature_a", '"raw tab\t'),
     ("feature_b", '1.5, "feature_b": true'),
     ("feature_b", '"1.5"'),
+    ("feature_b", '1.5, "feature_b": "1.5"'),
+    ("feature_a", "NaN"),
     ("feature_b", "1e25"),
     ("feature_b", "-400"),
     ("feature_b", "2.5e+01"),
@@ -106,6 +108,7 @@ def write_handmade_tables(folder: Path) -> None:
         "feature_messages": topic_table("features", _feature_messages(chance)),
         "prediction_messages": topic_table("predictions", _prediction_messages(chance)),
         "error_messages": topic_table("errors", _error_messages()),
+        "review_messages": topic_table("reviews", _review_messages()),
         **_record_tables(chance),
         **_model_tables(),
     }
@@ -211,6 +214,15 @@ def _prediction_messages(chance: random.Random) -> list[tuple]:
     return [(None, value, _at(n * 31)) for n, value in enumerate(payloads)]
 
 
+def _review_messages() -> list[tuple]:
+    """Reviews that take a side, but for one valid and one invalid lukewarm one."""
+    reviews = [(f"shop-{n % 3}", comment(n, WORDS[n % 2 * 2][0]), _at(n)) for n in range(240)]
+    reviews[8] = None, comment(8, "hello!"), _at(8)
+    reviews[10] = "shop-1", comment(10, "hello!"), None
+    reviews[12] = reviews[14] = "shop-2", b"{oops}", _at(12)
+    return reviews
+
+
 def _error_messages() -> list[tuple]:
     payloads = ODD_TEXT_PAYLOADS * 2 + [comment(4, "love"), comment(4, "Love"), comment(77, "")] * 3
     return [(None, value, _at((len(payloads) - n) // 3 * 45)) for n, value in enumerate(payloads)]
@@ -305,6 +317,7 @@ def _model_tables() -> dict[str, pa.Table]:
         shifted = {**numbers, "": -2.5 - sign}
         weights += [("tier_v1", index, name, "", sign * w) for name, w in shifted.items()]
         weights += [("tier_v1", index, "feature_a", term, sign * 0.7) for term in ("red", "blé")]
+        weights.append(("tier_slim", index, "feature_c", "", -1.0 * sign))
     weights += [("cost_v1", 0, name, "", 29 * weight) for name, weight in numbers.items()]
     weights.append(("cost_v1", 0, "feature_a", "blé", -40.1))
 

@@ -380,3 +380,23 @@ def test_feature_quantiles(spark, data):
         assert (row.min_value, row.max_value) == (min(values), max(values))
         for estimate, point in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
             assert_quantile(estimate, values, point, 0.005)
+
+
+def test_explanations(spark, data):
+    def explain(m):
+        winner, runner_up = sorted(range(3), key=lambda index: -m.scores[index])[:2]
+        gains = Counter()
+        for token in tokens(m.clean_text):
+            for index, sign in (winner, 1), (runner_up, -1):
+                gains[token] += sign * weights.get((index, "clean_text", token), 0)
+        top = sorted(+gains, key=lambda token: (-gains[token], token))[:3]
+        margin = m.scores[winner] - m.scores[runner_up]
+        return MOODS[runner_up], margin, " ".join(top), float(sum(gains[token] for token in top))
+
+    weights = data.model("mood_v1").weights
+    assert_rows(
+        model_health.explain_predictions(spark, data.folder),
+        "partition_id bigint, msg_offset bigint, id int, prediction_label string, "
+        "runner_up_label string, margin double, top_terms string, top_contribution double",
+        [(*m.at, m.id, m.prediction_label, *explain(m)) for m in data.predicted()],
+    )

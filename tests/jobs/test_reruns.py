@@ -34,7 +34,15 @@ def test_a_topic_served_in_two_runs_gives_the_result_of_one(spark, handmade, tmp
     assert_rows(resumed, None, as_tuples(job(spark, handmade.folder)))
 
 
-def test_quarantine_does_not_depend_on_the_recorded_files(spark, handmade, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "job", [serving.serve_text_stream, serving.stream_score_once, monitoring.stream_hourly_labels]
+)
+def test_the_intake_limit_changes_no_result(spark, handmade, job):
+    in_small_batches = job(spark, handmade.folder, max_messages=70)
+    assert_rows(in_small_batches, None, as_tuples(job(spark, handmade.folder)))
+
+
+def test_quarantine_depends_neither_on_files_nor_on_knowing_the_model(spark, handmade, tmp_path):
     expected = as_tuples(serving.serve_with_batch_quarantine(spark, handmade.folder))
     data, name = tmp_path / "data", "feature_messages.parquet"
     shutil.copytree(handmade.folder, data, ignore=shutil.ignore_patterns(name))
@@ -42,8 +50,8 @@ def test_quarantine_does_not_depend_on_the_recorded_files(spark, handmade, tmp_p
     messages = pq.read_table(f"{handmade.folder}/{name}")
     for n in range(3):
         pq.write_table(messages[n::3], data / name / f"{n}.parquet")
-    monkeypatch.setattr("scoreflow.plans.workspace.BACKLOG_MESSAGES_PER_CORE", 1)
-    assert_rows(serving.serve_with_batch_quarantine(spark, str(data)), None, expected)
+    settings = {"by_trial": True, "max_messages": messages.num_rows // 2}
+    assert_rows(serving.serve_with_batch_quarantine(spark, str(data), **settings), None, expected)
 
 
 def test_a_second_replay_finds_everything_published(spark, handmade, tmp_path):
@@ -58,3 +66,4 @@ def test_a_second_rescoring_replaces_the_first(spark, handmade, tmp_path):
 
     first = as_tuples(rescored())
     assert_rows(rescored(), None, first)
+    assert pq.read_table(tmp_path / "rescored").num_rows == len(first)

@@ -3,12 +3,13 @@
 import json
 import math
 import re
+from collections import Counter
 from datetime import timezone
 from types import SimpleNamespace
 
 from scoreflow.plans import backfills, decoding, labelling, scoring
 from tests.brute_force import TEXT_FIELDS, grouped, iso_millis, softmax, typed
-from tests.compare import assert_rows, assert_same, fetch
+from tests.compare import assert_rows, assert_same, fetch, stored_errors
 
 AT = "partition_id bigint, msg_offset bigint"
 RESULT = "prediction double, timestamp timestamp, prediction_label string"
@@ -16,6 +17,12 @@ LABELLED = f"{AT}, id int, prediction double, prediction_label string"
 PUBLISHED_FIELDS = {**TEXT_FIELDS, "prediction_label": "STRING"}
 
 
+def assert_set_aside(work_dir, messages) -> None:
+    """The errors output holds exactly these messages, byte for byte."""
+    stored = [(row.partition_id, row.msg_offset, row.value) for row in stored_errors(work_dir)]
+    assert_same(stored, [(*m.at, m.value) for m in messages])
+
+
 def band(amount: float) -> int:
     return (amount >= 10) + (amount >= 100)
 
@@ -65,9 +72,9 @@ def test_dead_letters_keep_their_bytes_and_name_their_fault(spark, data):
     )
 
 
-def test_score_message_table(spark, data, capsys):
+def test_score_message_table(spark, data, capsys, tmp_path):
     assert_rows(
-        scoring.score_message_table(spark, data.folder),
+        scoring.score_message_table(spark, data.folder, str(tmp_path)),
         f"id int, clean_text string, {RESULT}",
         [
             (m.id, m.clean_text, m.prediction, m.timestamp, m.prediction_label)
@@ -75,6 +82,7 @@ def test_score_message_table(spark, data, capsys):
         ],
     )
     assert len(re.findall(r"(good|neutral|bad)\|\n", capsys.readouterr().out)) == 20
+    assert_set_aside(tmp_path, [m for m in data.decoded("messages") if not m.valid])
 
 
 def test_score_comment_table(spark, data):
@@ -120,8 +128,10 @@ def test_probabilities(spark, data):
     )
 
 
-def test_regression_messages_parse_back_exactly(spark, data):
-    rows = fetch(scoring.score_regression_messages(spark, data.folder), f"{LABELLED}, value string")
+def test_regression_messages_parse_back_exactly(spark, data, tmp_path):
+    published = scoring.score_regression_messages(spark, data.folder, str(tmp_path))
+    assert_set_aside(tmp_path, [m for m in data.served("feature_messages", "cost_v1") if not m.ok])
+    rows = fetch(published, f"{LABELLED}, value string")
     expected = {m.at: m for m in data.predicted("feature_messages", "cost_v1")}
     assert_same(
         [(row.partition_id, row.msg_offset, row.id, row.prediction) for row in rows],
@@ -151,10 +161,10 @@ def test_rows_that_the_model_drops_are_accounted_for(spark, data):
     )
 
 
-def test_event_thresholds(spark, data):
+def test_event_thresholds(spark, data, tmp_path):
     events = [e for e in data.rows("events") if None not in (e.event_type, e.value, e.ts)]
     assert_rows(
-        scoring.score_event_thresholds(spark, data.folder),
+        scoring.score_event_thresholds(spark, data.folder, str(tmp_path)),
         f"id bigint, event_type string, amount double, {RESULT}",
         [
             (e.event_id, e.event_type, e.value, float(band(e.value)))
@@ -163,6 +173,9 @@ def test_event_thresholds(spark, data):
             if not math.isnan(e.value)
         ],
     )
+    scored = Counter(e.event_id for e in events if not math.isnan(e.value))
+    refused = Counter(row.id for row in stored_errors(tmp_path) if row.reason)
+    assert scored + refused == Counter(e.event_id for e in data.rows("events"))
 
 
 def test_incomplete_dictionary(spark, data):
@@ -230,7 +243,7 @@ def test_replay(spark, data):
     )
 
 
-def test_repair(spark, data):
+def test_repair(spark, data, tmp_path):
     expected = []
     for m in data.decoded("error_messages"):
         if m.entries is None or m.complete:
@@ -245,11 +258,14 @@ def test_repair(spark, data):
             scored = data.model("mood_v1").predict(SimpleNamespace(clean_text=text))
             expected.append((*m.at, number, text, key, scored.prediction, scored.prediction_label))
     assert_rows(
-        backfills.repair_dead_letters(spark, data.folder),
+        backfills.repair_dead_letters(spark, data.folder, work_dir=str(tmp_path)),
         f"{AT}, id bigint, clean_text string, text_key string, "
         "prediction double, prediction_label string",
         expected,
     )
+    repaired = {row[:2] for row in expected}
+    invalid = [m for m in data.decoded("error_messages") if not m.complete]
+    assert_set_aside(tmp_path, [m for m in invalid if m.at not in repaired])
 
 
 def test_rescore(spark, data):

@@ -13,7 +13,7 @@ from tests.brute_force import (
     json_object,
     tokens,
 )
-from tests.compare import assert_rows, assert_same, fetch
+from tests.compare import assert_rows, assert_same, fetch, stored_errors
 
 AT = "partition_id bigint, msg_offset bigint"
 FEATURES = "id int, feature_a string, feature_b double, feature_c double, feature_d int"
@@ -25,10 +25,10 @@ def features(m):
     return m.id, m.feature_a, m.feature_b, m.feature_c, m.feature_d
 
 
-def second_half(data) -> set:
+def second_half(data, table="messages") -> set:
     """The positions above the middle of their partition."""
     late = set()
-    for partition, rows in grouped(data.rows("messages"), lambda m: m.partition_id).items():
+    for partition, rows in grouped(data.rows(table), lambda m: m.partition_id).items():
         offsets = [m.msg_offset for m in rows]
         middle = (min(offsets) + max(offsets)) / 2
         late |= {(partition, offset) for offset in offsets if offset > middle}
@@ -113,6 +113,47 @@ def test_batches_with_a_non_finite_feature_are_quarantined(spark, data):
     )
 
 
+def test_batches_with_a_missing_label_are_quarantined(spark, data, tmp_path):
+    def outcome(m):
+        if (m.partition_id, m.msg_offset // 1_000) in failed:
+            return "quarantined", None, m.msg_key, m.value
+        return "predicted" if m.ok else "rejected", m.prediction_label, None, m.raw_value
+
+    served = data.served("review_messages", "mood_stars")
+    unlabelled = [m for m in served if m.ok and m.prediction_label is None]
+    failed = {(m.partition_id, m.msg_offset // 1_000) for m in unlabelled}
+    assert_rows(
+        serving.serve_with_strict_labels(spark, data.folder, str(tmp_path)),
+        f"{AT}, outcome string, prediction_label string, msg_key string, raw_value binary",
+        [(*m.at, *outcome(m)) for m in served],
+    )
+    causes = {row.detail for row in stored_errors(tmp_path) if row.reason == "batch_failure"}
+    assert causes == {f"no label for prediction {m.prediction}" for m in unlabelled}
+    assert (tmp_path / "models/mood_stars/config.json").exists()
+
+
+def test_an_upgrade_takes_over_the_interrupted_batch(spark, data):
+    late = second_half(data, "feature_messages")
+    assert_rows(
+        drills.serve_upgrade_mid_batch(spark, data.folder),
+        f"{AT}, topic string, id int, package_name string, prediction_label string, "
+        "raw_value binary",
+        [
+            (
+                *m.at,
+                m.output,
+                m.published_id,
+                name if m.ok else None,
+                m.prediction_label,
+                m.raw_value,
+            )
+            for name in ("tier_slim", "tier_v1")
+            for m in data.served("feature_messages", name)
+            if (m.at in late) == (name == "tier_v1")
+        ],
+    )
+
+
 def test_two_topics(spark, data):
     assert_rows(
         serving.serve_two_topics(spark, data.folder),

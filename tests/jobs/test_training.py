@@ -6,6 +6,7 @@ from statistics import fmean, pvariance, stdev
 
 import pytest
 
+from scoreflow import ModelDirectory
 from scoreflow.plans import training
 from tests.brute_force import grouped, softmax, tokens
 from tests.compare import assert_rows, assert_same, fetch
@@ -123,9 +124,9 @@ def test_segment_package(spark, data):
     )
 
 
-def test_tuning(spark, data, handmade):
+def test_tuning(spark, data, handmade, tmp_path):
     rows = fetch(
-        training.tune_mood_package(spark, data.folder),
+        training.tune_mood_package(spark, data.folder, str(tmp_path), "tuned"),
         "penalty double, fold int, n_train bigint, n_test bigint, accuracy double, "
         "mean_accuracy double, chosen boolean",
     )
@@ -141,6 +142,9 @@ def test_tuning(spark, data, handmade):
             assert row.mean_accuracy == pytest.approx(fmean(row.accuracy for row in folds))
             assert row.chosen == (penalty == best.penalty)
     assert best.mean_accuracy >= 0.65 or not is_learnable(data, handmade, examples)
+    exported = ModelDirectory(spark, str(tmp_path)).load("tuned").model.stages[-1]
+    vocabulary = {token for row in examples for token in tokens(row.clean_text)}
+    assert (exported.getRegParam(), exported.numFeatures) == (best.penalty, len(vocabulary))
 
 
 def test_the_better_package_serves(spark, data, handmade):

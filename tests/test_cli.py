@@ -1,11 +1,10 @@
 """The command line, from publishing to consuming. All records here are made up."""
 
 import json
-import re
 
 import pytest
 
-from scoreflow import FolderTopic, KafkaTopic
+from scoreflow import AppendTable, FolderTopic, KafkaTopic
 from scoreflow.cli import build_parser, parse_start, parse_topic
 
 
@@ -44,7 +43,7 @@ def test_install_publish_serve_and_consume(spark, handmade, tmp_path, run, capsy
     topics = f"--input {tmp_path}/in --errors {tmp_path}/errors"
     run(f"serve {package} {topics} --predictions {tmp_path}/out {stream}/serving")
     run(f"consume --input {tmp_path}/out {stream}/consuming")
-    printed = re.findall(r"\| *(\w+)\| *([A-Z]+)\|", capsys.readouterr().out)
+    printed = [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
     assert sorted(printed) == [("hate", "BAD"), ("love", "GOOD")]
 
     run(f"score {package} {topics}")
@@ -53,6 +52,17 @@ def test_install_publish_serve_and_consume(spark, handmade, tmp_path, run, capsy
     assert [row.value for row in errors.collect()] == [b'{"id":3}'] * 2
 
 
+def test_consuming_loses_no_row_and_no_character(spark, rig, run, capsys):
+    texts = [f"{number} " + "long " * 50 for number in range(1_200)]
+    rig.send(*(json.dumps({"clean_text": t, "prediction_label": "ok"}).encode() for t in texts))
+    consume = f"consume --input {rig.input.path} --start earliest --drain --max-messages 0"
+    run(f"{consume} --checkpoint {rig.folder}/printing")
+    printed = [json.loads(line)["clean_text"] for line in capsys.readouterr().out.splitlines()]
+    run(f"{consume} --checkpoint {rig.folder}/storing --output {rig.folder}/table")
+    stored = [row.clean_text for row in AppendTable(f"{rig.folder}/table").read(spark).collect()]
+    assert sorted(printed) == sorted(stored) == sorted(texts)
+
+
 def test_jobs_run_by_name(spark, handmade, tmp_path, run):
     run(f"run decode_text_messages {handmade.folder} --output {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(handmade.rows("messages"))

@@ -1,6 +1,7 @@
 """Configs, package folders, and models built from coefficients or fitted. All texts are made up."""
 
 import json
+import random
 
 import pytest
 from pyspark.ml import Pipeline
@@ -16,12 +17,15 @@ from scoreflow import (
     PackageConfig,
     PackageError,
     Scorer,
+    WeightCatalog,
 )
+from scoreflow.models.catalog import PACKAGES_SCHEMA
 from scoreflow.models.tabular import NON_FINITE_ERROR, LinearWeights
 from scoreflow.models.term_table import TermTableModel
 from scoreflow.models.text import linear_text_model
-from scoreflow.plans.workspace import COMMENTS, Workspace
+from scoreflow.plans.workspace import COMMENTS, FINITE_ONLY, Workspace
 from scoreflow.training.segments import fit_segments
+from scoreflow.training.tabular import fit_classifier, fit_regressor
 from scoreflow.training.text import TextRegression, fit_naive_bayes
 from tests.brute_force import softmax
 from tests.builders import keyword_package, payload_frame, sql_package
@@ -129,6 +133,67 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_scores(spark, work,
     )
 
 
+@pytest.mark.parametrize("skip_unusable", [False, True])
+def test_joined_categories_give_the_same_predictions(spark, work, skip_unusable):
+    config, weights = work.catalog.config("tier_v1"), work.catalog.weights
+
+    def predictions(**limit):
+        linear = LinearWeights.from_frame(
+            config, weights.where("package_name = 'tier_v1'"), **limit
+        )
+        package = ModelPackage("tier", config, linear.classifier(skip_unusable))
+        scored = Scorer(spark, package, FINITE_ONLY).predict(work.messages("feature_messages"))
+        return scored.select("id", "feature_a", "prediction")
+
+    assert_rows(predictions(max_literals=1), None, map(tuple, predictions().collect()))
+
+
+def test_a_package_of_200_000_weights_is_saved_and_scores(spark, work):
+    config = PackageConfig({"shop": "STRING"})
+    packages = spark.createDataFrame([("shops", "regressor", config.to_json())], PACKAGES_SCHEMA)
+    columns = ["'shops' package_name", "0 class_index", "'shop' feature", "string(id) term"]
+    catalog = WeightCatalog(packages, spark.range(200_000).selectExpr(*columns, "id / 2 weight"))
+    scorer = Scorer(spark, work.install(catalog.load("shops")))
+    messages = payload_frame(spark, b'{"id": 1, "shop": 199999}', b'{"id": 2, "shop": "new"}')
+    assert_rows(scorer.predict(messages)["id", "prediction"], None, [(1, 99_999.5), (2, 0.0)])
+
+
+def test_a_saved_package_stays_exhaustive_until_its_config_is_edited(spark, work, tmp_path):
+    models = ModelDirectory(spark, str(tmp_path))
+    models.save(work.catalog.load("tier_slim"))
+    assert models.load("tier_slim").exhaustive
+    config = tmp_path / "tier_slim/config.json"
+    config.write_text(config.read_text().replace('"2"', '"9"'))
+    assert not models.load("tier_slim").exhaustive
+
+
+def test_thousands_of_categories_are_all_learnt(spark):
+    examples = spark.range(60_000).selectExpr(
+        "string(id % 5000) AS shop",
+        "double(id % 7) AS noise",
+        "int(pmod(xxhash64(id % 5000), 3)) AS label",
+        "double(pmod(xxhash64(id % 5000), 100)) AS cost",
+    )
+    config = PackageConfig({"shop": "STRING", "noise": "DOUBLE"}, dict(enumerate("abc")))
+    training, test = examples.where("id < 50000"), examples.where("id >= 50000")
+    assert fit_classifier(training, config).transform(test).where("prediction != label").isEmpty()
+    estimated = fit_regressor(training, config, "cost").transform(test)
+    assert estimated.selectExpr("avg(pow(prediction - cost, 2)) / var_pop(cost)").first()[0] < 0.01
+
+
+def test_a_text_fit_gives_each_token_a_column_and_ends_by_its_tolerance(spark):
+    chance = random.Random(1)
+    texts = [[int(chance.paretovariate(0.3)) for _ in range(8)] for _ in range(500)]
+    rows = [(" ".join(map(str, words)), words[0] % 3) for words in texts]
+    examples = spark.createDataFrame(rows, "clean_text string, label int").coalesce(1)
+    loose, tight = (
+        TextRegression("clean_text", 3, 1e-4, tolerance=tolerance).fit(examples).stages[-1]
+        for tolerance in (1e-2, 1e-4)
+    )
+    assert tight.numFeatures == len({word for words in texts for word in words})
+    assert 12 < loose.summary.totalIterations < tight.summary.totalIterations < tight.getMaxIter()
+
+
 def test_naive_bayes_does_not_depend_on_where_its_weights_live(work):
     examples = work.table("labeled_comments").where("label >= 0 AND clean_text IS NOT NULL")
 

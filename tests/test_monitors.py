@@ -3,7 +3,8 @@
 import json
 from datetime import timedelta
 
-from scoreflow import MessageSink, Scorer
+from scoreflow import MessageSink, ModelPackage, Scorer
+from scoreflow.models.text import linear_text_model
 from scoreflow.plans.workspace import COMMENTS
 from scoreflow.streaming.consumers import PredictionHistory
 from scoreflow.streaming.monitors import AlertRule, HourlyLabels, RejectBursts, RejectRateAlerts
@@ -29,6 +30,18 @@ def test_hourly_counts_admit_late_messages_after_one_from_the_future(spark, rig)
     assert_rows(counts.read(spark), None, expected)
 
 
+def test_hourly_counts_work_with_a_model_that_joins_its_weights(spark, rig):
+    rows = [("nice", 0, 1.0), ("hate", 2, 1.0)]
+    weights = spark.createDataFrame(rows, "term string, class_index int, weight double")
+    model = linear_text_model("clean_text", weights, max_broadcast_weights=1)
+    scorer = Scorer(spark, ModelPackage("large", COMMENTS, model))
+    counts = HourlyLabels(str(rig.folder / "counts"))
+    rig.send(NICE, comment(2, "hate"))
+    rig.send(NICE)
+    counts.follow(spark, rig.subscription(), scorer).awaitTermination()
+    assert_rows(counts.read(spark), None, [(at(0), "good", 2), (at(0), "bad", 1)])
+
+
 def test_a_replayed_batch_is_counted_once(spark, rig):
     counts, scorer = HourlyLabels(str(rig.folder / "counts")), Scorer(spark, keyword_package())
     for _ in range(2):

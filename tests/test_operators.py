@@ -9,7 +9,7 @@ import pytest
 
 from scoreflow import Scorer
 from scoreflow.operators.ranking import top_per_group
-from scoreflow.partitioning import broadcast_if_small, spread_small_input
+from scoreflow.partitioning import broadcast_if_small
 from scoreflow.recovery import replay
 from scoreflow.reports.drift import exact_deciles
 from scoreflow.reports.offsets import missing_ranges
@@ -83,10 +83,10 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark, max_rows, join):
         assert join in physical_plan(joined) and joined.count() == 100
 
 
-@pytest.mark.parametrize("size", [0, 100_000, 10**10, 10**14])
-def test_tiny_and_large_inputs_are_not_spread(spark, size):
-    rows = spark.range(10)
-    assert spread_small_input(rows, size, "id") is rows
+def test_a_few_huge_rows_are_measured_without_being_fetched(spark, monkeypatch):
+    rows = spark.range(70).selectExpr("repeat('x', 1000000 + int(id)) AS text")
+    monkeypatch.setattr(type(rows), "toArrow", None)
+    assert broadcast_if_small(rows) is rows
 
 
 def test_working_files_go_to_the_shared_folder_of_the_session(spark):

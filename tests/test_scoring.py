@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from scoreflow import (
     FolderTopic,
+    ModelFailure,
     NonFinite,
     PackageConfig,
     PackageError,
@@ -107,6 +108,23 @@ def test_every_payload_decodes_by_the_rules_and_reaches_one_output(spark, values
     assert_rows(dead_letters.select("msg_offset", "value"), None, rejected)
 
 
+def test_repeated_keys_and_non_finite_words_keep_their_type(spark):
+    cases = {
+        b'{"id": 1, "id": "1", "x": 1.5, "x": "1.5", "t": "a"}': (None, "a", None),
+        b'{"id": "1", "id": 1, "x": "1.5", "x": 1.5}': (1, None, 1.5),
+        b'{"id": 1, "id": 1.0, "x": NaN, "x": "\\"NaN\\""}': (None, None, None),
+        b'{"t": NaN, "x": "+INF"}': (None, "NaN", math.inf),
+        b'{"t": -Infinity, "x": -INF, "id": "2"}': (None, "-Infinity", -math.inf),
+        b'{"t": "\\"NaN\\"", "x": "+Infinity", "id": 2}': (2, '"NaN"', math.inf),
+        b'{"t": 1e999, "x": "-INF"}': (None, "Infinity", -math.inf),
+        b'{"t": {"a": 1, "a": 2}, "x": "NaN", "id": []}': (None, '{"a":1,"a":2}', math.nan),
+        b'{"x": Infinity, "x": "inf", "id": 3}': (3, None, None),
+    }
+    decoded = decode_messages(payload_frame(spark, *cases), PackageConfig(MIXED).record_schema())
+    expected = [(offset, *fields) for offset, fields in enumerate(cases.values())]
+    assert_rows(decoded.select(origin("msg_offset"), "id", *MIXED), None, expected)
+
+
 @pytest.mark.parametrize(
     "rule, refused",
     [(NonFinite.ACCEPT, []), (NonFinite.REJECT_NAN, [1]), (NonFinite.REJECT, [1, 2])],
@@ -156,6 +174,23 @@ def test_dropped_rows_are_found_although_ids_and_rows_repeat(spark, columns, kep
     assert_rows(dead_letters.select("value", "reason"), None, [(values[1], "skipped_by_model")] * 2)
 
 
+@pytest.mark.parametrize("columns", [["*"], ["value", "timestamp"]], ids=["placed", "unplaced"])
+@pytest.mark.parametrize("ids", [(0, 1, 2), (0, 0, 2), (1, 2)])
+def test_a_doubled_row_cannot_hide_a_dropped_one(spark, columns, ids):
+    package = sql_package("SELECT *, explode(array_repeat(0d, id)) AS prediction FROM __THIS__")
+    messages = payload_frame(spark, *(comment(number, "") for number in ids)).select(*columns)
+    with pytest.raises(ModelFailure, match="twice"):
+        Scorer(spark, package).route(messages)
+
+
+def test_an_unknown_model_sees_each_message_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    counting = ScoringOptions(label_rule=row_function(lambda prediction: calls.add(1)))
+    messages = payload_frame(spark, comment(1, "nice"), comment(2, "hate"), None)
+    outcome = Scorer(spark, keyword_package(), counting).route(messages)
+    assert [len(fetch(rows)) for rows in outcome * 2] == [2, 1, 2, 1] and calls.value == 2
+
+
 def test_a_model_may_select_rewrite_and_use_its_input_columns(spark):
     columns = "id, upper(clean_text) AS clean_text, timestamp, year(timestamp) AS prediction"
     scorer = Scorer(spark, sql_package(f"SELECT {columns} FROM __THIS__", labels={}))
@@ -215,7 +250,8 @@ def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, handmade, table, packa
     plan = physical_plan(scorer.predict(messages).select(origin("msg_offset"), "prediction_label"))
     typed_parse = "from_json(StructField(id,IntegerType"
     assert plan.count(typed_parse) == plan.count(model_step) == 1
-    # The only other parse is the second look at a faulty payload.
-    assert plan.count("from_json(") == 2
+    # The only other parses are the second look at a doubtful payload, for its texts and types.
+    second_look = plan[plan.index("_faulty_payload) AND") : plan.index("ELSE lambda")]
+    assert plan.count("from_json(") == 3 and second_look.count("from_json(") == 2
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<msg_offset:bigint,value:binary,timestamp:timestamp>" in plan

@@ -109,6 +109,7 @@ def test_a_merged_table_stays_compact_and_removes_only_its_own_parts(spark, tmp_
     table(spark.range(3, 4), Batch("s", 3))
     assert table.read(spark).first().id == 145
     assert sorted(int(part.name[1:11]) for part in tmp_path.glob("v*")) == [1, 8, 10, 11]
+    assert table.expired_parts(spark) == [str(part) for part in tmp_path.glob("*earlier-run*")]
 
 
 def test_a_snapshot_table_is_replaced_by_each_run(spark, tmp_path):

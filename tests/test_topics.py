@@ -5,11 +5,13 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from scoreflow import Batch, KafkaTopic, Subscription, publish_records
+from scoreflow import KafkaTopic, Subscription, publish_records
+from scoreflow.session import temporary_settings
 from scoreflow.sources.kafka import from_broker, to_broker
 from tests.brute_force import grouped
-from tests.builders import message, message_frame, payload_frame
+from tests.builders import message, payload_frame
 from tests.compare import assert_rows, fetch
 from tests.handmade import START
 
@@ -28,40 +30,79 @@ def test_subscriptions_start_at_latest_with_a_thousand_messages_a_batch():
             replace(subscription, **mistake)
 
 
-def test_ordered_appends_stream_in_order_within_the_limit(spark, rig):
-    topic = replace(rig.input, file_messages=4)
-    backlog = [(0, offset) for offset in range(45)] + [(3, 2), (3, 99), (3, 1_000)]
-    arrivals = [backlog, [(0, 50), (3, 1_001)]]
-    for positions in arrivals:
-        messages = [message(offset, b"", partition=p) for p, offset in reversed(positions)]
-        topic.append_in_order(message_frame(spark, messages), Batch.single())
+def test_an_ordered_backlog_fills_its_batches_however_sparse_and_scattered_it_is(spark, rig):
+    positions = [(0, 1_000 * n) for n in range(45)] + [(3, 2), (3, 99), (3, 1_000), (3, 1_001)]
+    random.Random(1).shuffle(positions)
+    for file in range(3):
+        rig.arrive(*(message(offset, b"", partition=p) for p, offset in positions[file::3]))
 
-    batches = batches_of(spark, rig.subscription(topic=topic, max_messages=13))
-    assert 4 < max(map(len, batches)) <= 13
+    batches = batches_of(spark, rig.subscription(max_messages=13, ordered_runs=1))
+    assert list(map(len, batches)) == [13, 13, 13, 10]
     served = [(m.partition_id, m.msg_offset, n) for n, batch in enumerate(batches) for m in batch]
-    assert sorted(row[:2] for row in served) == sorted(sum(arrivals, []))
+    assert sorted(row[:2] for row in served) == sorted(positions)
     for rows in grouped(sorted(served), lambda row: row[0]).values():
         assert rows == sorted(rows, key=lambda row: row[2])
+    assert not list((rig.folder / "checkpoint/queues").iterdir())
 
 
-def test_file_sizes_are_measured_and_a_limit_is_never_silently_exceeded(spark, rig):
+def test_batches_end_between_runs_unless_one_alone_passes_the_limit(spark, rig):
+    offsets = [0, 1, 2, 10, 11, 20, 21, 22, 23, *range(30, 38), 40]
+    rig.arrive(*(message(offset, b"") for offset in offsets))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        batches = batches_of(spark, rig.subscription(max_messages=6, ordered_runs=10))
+    found = [sorted(m.msg_offset for m in batch) for batch in batches]
+    assert found == [offsets[:5], offsets[5:9], offsets[9:15], offsets[15:]]
+
+
+def test_small_files_are_taken_together_and_large_ones_are_cut(spark, rig):
     for size in (3, 1, 2):
         rig.send(*[b""] * size)
-    with pytest.raises(ValueError, match="up to 3 messages"):
-        batches_of(spark, rig.subscription(topic=rig.input, max_messages=2))
-    batches = batches_of(spark, rig.subscription(topic=rig.input, max_messages=7))
-    assert list(map(len, batches)) == [4, 2]
-
-
-def test_a_spread_recording_can_be_joined_at_latest(spark, rig):
-    # Made-up payloads that do not compress, to make a backlog of two megabytes.
-    rig.send(*(random.Random(seed).randbytes(20_000) for seed in range(100)))
-    topic = replace(rig.input, spread=True)
-    assert topic.read(spark).rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
-    assert batches_of(spark, rig.subscription(topic=topic, start="latest")) == []
+    for limit, sizes in [(7, [4, 2]), (2, [2, 1, 1, 2])]:
+        checkpoint = str(rig.folder / f"checkpoint-{limit}")
+        source = rig.subscription(topic=rig.input, max_messages=limit, checkpoint=checkpoint)
+        assert list(map(len, batches_of(spark, source))) == sizes
+
+
+def test_a_large_file_that_arrives_later_keeps_to_the_default_limit(spark, rig):
+    sizes = {}
+    source = Subscription(rig.input, str(rig.folder / "checkpoint"))
+    query = source.feed(spark, lambda rows, batch: sizes.update({batch.number: rows.count()}))
+    try:
+        for size in (2_500, 5):
+            rig.send(*[b""] * size)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes == {0: 1_000, 1: 1_000, 2: 500, 3: 5}
+
+
+def test_a_restart_repeats_only_the_unfinished_batch_of_a_cut_file(spark, rig):
+    seen = []
+
+    def sink(rows, batch):
+        seen.append((batch.number, sorted(m.msg_offset for m in fetch(rows))))
+        if len(seen) == 2:
+            raise OSError("crash")
+
+    rig.send(*[b""] * 8)
+    with pytest.raises(StreamingQueryException):
+        rig.subscription(max_messages=2).feed(spark, sink).awaitTermination()
+    rig.subscription(max_messages=3).feed(spark, sink).awaitTermination()
+    rig.lose_last_commit()
+    rig.send(b"")
+    rig.subscription(max_messages=3).feed(spark, sink).awaitTermination()
+    assert seen == [(0, [0, 1]), (1, [2, 3]), (1, [2, 3]), (2, [4, 5, 6]), (3, [7]), (4, [8])]
+
+
+def test_batches_are_spread_over_the_tasks_that_are_asked_for(spark, rig):
+    rig.send(b"old")
+    assert batches_of(spark, rig.subscription(start="latest", tasks=3)) == []
     rig.send(b"new")
-    (batch,) = batches_of(spark, rig.subscription(topic=topic))
-    assert [m.value for m in batch] == [b"new"]
+    seen = []
+    rig.subscription(tasks=3).feed(
+        spark, lambda rows, batch: seen.append((rows.rdd.getNumPartitions(), rows.first().value))
+    ).awaitTermination()
+    assert seen == [(3, b"new")]
 
 
 def test_published_records_get_consecutive_offsets(spark, rig):
