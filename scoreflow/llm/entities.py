@@ -40,7 +40,8 @@ _GENDERED_ENDING = regex.compile("(?<=..)(?:ова?|ева?|ина?|ск(?:ий|
 
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}(?:-\p{Lu}\p{L}{1,30})?"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ \t]{0,8}[=:]"""
+_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ \t]{0,8}"""
+_SECRET_VALUE = r"""[ \t]{0,8}["']?(?P<it>[^\s"',;]{5,}[^\W_])"""
 
 
 class Mention(NamedTuple):
@@ -104,10 +105,16 @@ _FORMATS = (
     ),
     _Format(
         "secret",
-        rf"AKIA|gh[pousr]_|{_SECRET_LABEL}",
-        r"\bAKIA(?P<it>[A-Z0-9]{16})\b|\bgh[pousr]_(?P<it>[A-Za-z0-9]{20,})"
-        rf"""|{_SECRET_LABEL}[ \t]{{0,8}}["']?(?!AKIA|gh[pousr]_)(?P<it>[^\s"',;]{{8,}})""",
-        is_valid=lambda value: bool(symbols_of(value)) and not value.rstrip(".!?)").isalpha(),
+        "AKIA|gh[pousr]_",
+        r"\bAKIA(?P<it>[A-Z0-9]{16})\b|\bgh[pousr]_(?P<it>[A-Za-z0-9]{20,})",
+    ),
+    _Format("secret", f"{_SECRET_LABEL}=", f"{_SECRET_LABEL}={_SECRET_VALUE}"),
+    # After a colon, a plain word is more likely to be prose.
+    _Format(
+        "secret",
+        f"{_SECRET_LABEL}:",
+        f"{_SECRET_LABEL}:{_SECRET_VALUE}",
+        is_valid=lambda value: not value.isalpha(),
     ),
     _Format(
         "iban",

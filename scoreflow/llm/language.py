@@ -127,12 +127,8 @@ class LanguageIdentifier:
         weights = np.zeros((len(spectrum.ngrams), len(languages)))
         for landmark, row in enumerate(coefficients):
             weights[held[landmark]] += row / np.sqrt(len(held[landmark]))
-        sharpness = min(
-            _SHARPNESSES, key=lambda factor: (
-                (_softmax(factor * left_out) - (targets > 0)) ** 2
-            ).sum()
-        )
-        return cls(languages, spectrum, weights, float(sharpness))
+        errors = [((_softmax(s * left_out) - (targets > 0)) ** 2).sum() for s in _SHARPNESSES]
+        return cls(languages, spectrum, weights, float(_SHARPNESSES[np.argmin(errors)]))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of each whole text's likeliest `language` and its probability, `score`.

@@ -160,20 +160,16 @@ def _targets(
 ) -> DataFrame:
     """(source, source_size, target). The tokens per weight rise until no more sources fill up."""
     weights = weights.where("weight > 0").groupBy(_source_key("source"))
+    weights = weights.agg(F.sum("weight").cast("double").alias("weight"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sizes.join(
-        weights.agg(F.sum("weight").cast("double").alias("weight")), "source", "left"
-    )
-    sources = scratch.keep(sources.fillna(0.0, "weight"))
+    sources = scratch.keep(sizes.join(weights, "source", "left").fillna(0.0, "weight"))
     weight, most, level = F.col("weight"), F.col("source_size") * float(ceiling), 0.0
     while True:
         is_full = most <= weight * level
         left = F.sum(F.col("source_size") * float(budget) - F.when(is_full, most).otherwise(0))
         higher = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
         if higher is None or higher <= level * (1 + 1e-12):
-            return sources.select(
-                "source", "source_size", F.least(most, weight * level).alias("target")
-            )
+            return sources.withColumn("target", F.least(most, weight * level)).drop("weight")
         level = higher
 
 
@@ -247,10 +243,8 @@ def _balance(mix: Mix, rows: DataFrame, scratch: Scratch) -> Mix:
     point, length = _DualPoint.at(replace(mix, sources=start), cells, scratch), 1.0
     for _ in range(_MAX_EVALUATIONS):
         if point.error <= _TOLERANCE:
-            tilts = point.mix.sources.select("source", "tilt")
-            return replace(
-                point.mix, sources=scratch.keep(mix.sources.join(tilts, "source", "left"))
-            )
+            tilted = mix.sources.join(point.mix.sources.select("source", "tilt"), "source", "left")
+            return replace(point.mix, sources=scratch.keep(tilted))
         trial = _DualPoint.at(point.stepped(length), cells, scratch)
         is_better = trial.value <= point.value + 1e-12 * abs(point.value)
         point, length = (trial, 1.0) if is_better else (point, length / 2)

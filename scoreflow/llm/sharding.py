@@ -107,15 +107,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """(id, neighbour) in both directions, for each distinct link between two documents."""
     a, b = (F.col(name).cast("long") for name in "ab")
-    both_ways = F.array(
-        *(F.struct(x.alias("id"), y.alias("neighbour")) for x, y in [(a, b), (b, a)])
-    )
+    both_ways = [F.struct(x.alias("id"), y.alias("neighbour")) for x, y in [(a, b), (b, a)]]
     return (
         links.toDF("a", "b")
         .where(a != b)
         .join(nodes.select(F.col("id").alias("a")), "a", "left_semi")
         .join(nodes.select(F.col("id").alias("b")), "b", "left_semi")
-        .select(F.inline(both_ways))
+        .select(F.inline(F.array(*both_ways)))
         .distinct()
     )
 
@@ -214,9 +212,8 @@ class _Planner:
         nodes = votes.withColumn("wish", wish).withColumn("cohort", _cohort(gain, number))
         moving, _ = self._admit(nodes.where("wish IS NOT NULL"), "wish", self._quotas(nodes))
         shard = F.when(F.col("admitted"), F.col("wish")).otherwise(F.col("shard"))
-        return nodes.join(moving, ["wish", "cohort"], "left").select(
-            "id", "size", shard.alias("shard")
-        )
+        moved = nodes.join(moving, ["wish", "cohort"], "left")
+        return moved.select("id", "size", shard.alias("shard"))
 
     def _quotas(self, nodes: DataFrame) -> np.ndarray:
         """How much each shard may admit, given that the others admit all that they may."""
@@ -257,6 +254,5 @@ def _number_slots(nodes: DataFrame) -> DataFrame:
     lanes = nodes.groupBy("shard", "lane").agg(F.sum("rows").alias("rows"))
     starts = lanes.select("shard", "lane", rows_before("shard", "lane").alias("start"))
     slot = F.col("start") + rows_before("shard", "lane", "order")
-    return nodes.join(F.broadcast(starts), ["shard", "lane"]).select(
-        "id", "shard", slot.alias("slot")
-    )
+    placed = nodes.join(F.broadcast(starts), ["shard", "lane"])
+    return placed.select("id", "shard", slot.alias("slot"))

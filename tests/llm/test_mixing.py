@@ -51,9 +51,7 @@ def test_a_prescribed_mean_tilts_the_rates_exponentially(spark, table):
     mix = Mix.solve(table, weights, means=[(F.col("merit"), 0.68)], corpus=SIZED)
     rows = mix.copies(table).fillna("none").toPandas()
     assert np.average(rows.merit, weights=rows.tokens * rows.rate) == pytest.approx(0.68)
-    assert np.average(
-        rows.merit, weights=rows.tokens * rows.copies
-    ) == pytest.approx(0.68, abs=0.015)
+    assert abs(np.average(rows.merit, weights=rows.tokens * rows.copies) - 0.68) <= 0.015
     assert rows.rate.max() == 3 and not rows.copies[rows.source == "Zines"].any()
 
     # With the constraints met, this form of the rates proves that their entropy is the greatest.
