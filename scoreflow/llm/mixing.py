@@ -237,14 +237,21 @@ class _DualPoint:
 
 
 def _balance(mix: Mix, rows: DataFrame, scratch: Scratch) -> Mix:
-    """Newton's method from rates of 1; a step that raises the dual is halved."""
+    """Newton's method from rates of 1; a step that raises the dual is halved.
+
+    The dual starts at the number of tokens. If any rates meet the constraints, it stays above
+    their entropy, so falling below the least possible entropy proves that none do.
+    """
     cells = scratch.keep(rows.groupBy("source", "x").agg(F.sum("size").alias("size")))
     start = mix.sources.where("target > 0").withColumn("tilt", F.lit(0.0))
     point, length = _DualPoint.at(replace(mix, sources=start), cells, scratch), 1.0
+    least_entropy = point.value * min(0, mix.ceiling * (1 - math.log(mix.ceiling)))
     for _ in range(_MAX_EVALUATIONS):
         if point.error <= _TOLERANCE:
             tilted = mix.sources.join(point.mix.sources.select("source", "tilt"), "source", "left")
             return replace(point.mix, sources=scratch.keep(tilted))
+        if point.value < least_entropy - 1:
+            break
         trial = _DualPoint.at(point.stepped(length), cells, scratch)
         is_better = trial.value <= point.value + 1e-12 * abs(point.value)
         point, length = (trial, 1.0) if is_better else (point, length / 2)
