@@ -82,6 +82,7 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
         _scoring_options(args),
         quarantine=None if args.stop_on_failure else Quarantine(args.quarantine_block),
         drop_retries=args.drop_retries,
+        take_over=args.take_over,
     )
     serve(spark, ModelDirectory(spark, args.models), route)
 
@@ -180,6 +181,7 @@ def build_parser() -> ArgumentParser:
     add("--predictions", **topic, default=f"{_LOCAL_BROKER}/predictions", help="their predictions")
     add("--errors", **topic, default=f"{_LOCAL_BROKER}/errors", help="the rejected messages")
     add("--drop-retries", action="store_true", help="score re-sent messages only once")
+    add("--take-over", action="store_true", help="finish a batch that another package began")
     add("--quarantine-block", type=int, help="offsets that fail together, instead of a whole batch")
     add("--stop-on-failure", action="store_true", help="stop instead of quarantining")
 

@@ -83,9 +83,8 @@ class FolderTopic:
         self._folder_of(messages.sparkSession, batch).create_once(write)
 
     def _largest_file(self, spark: SparkSession) -> int | None:
-        return self.file_messages or self.read(spark).agg(
-            F.max("_metadata.row_index") + 1
-        ).first()[0]
+        most_rows = F.max("_metadata.row_index") + 1
+        return self.file_messages or self.read(spark).agg(most_rows).first()[0]
 
     def _folder_of(self, spark: SparkSession, batch: Batch) -> StoragePath:
         return StoragePath(spark, f"{self.path}/batch-{batch}")
