@@ -24,12 +24,14 @@ from functools import cached_property, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.arrays import KeyIndex, Ragged, chain
 from scoreflow.llm.frames import Scratch, lookup_table
 from scoreflow.llm.words import map_texts, text_blocks, word_hashes
+from scoreflow.session import temporary_settings
 from scoreflow.storage import stored
 
 WORD_PRIOR = 0.1
@@ -39,6 +41,8 @@ BROADCAST_SHARE = 2e-6
 # Reserved hashes. The end token also stands before the first word of a text.
 _ROOT, _END = 0, 1
 _COUNTING_BLOCK_BYTES = 6 << 20
+# A batch's keys are as large as its texts, and a worker holds several copies of both.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "10m"}
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,8 @@ class SuffixTree:
     ) -> SuffixTree:
         """Learn from every token of every row, repeated ones too. Null is an empty text."""
         texts = documents.select(F.make_valid_utf8(text_column).alias("text"))
-        with Scratch(documents.sparkSession) as scratch:
+        spark = documents.sparkSession
+        with Scratch(spark) as scratch, temporary_settings(spark, _SMALL_BATCHES):
             candidates, tokens = _frequent_contexts(texts, growth, scratch)
             counts = scratch.keep(_count_followers(texts, candidates))
             contexts = scratch.keep(_describe_contexts(counts, candidates, tokens, growth))
@@ -95,7 +100,7 @@ class SuffixTree:
             predictions = words.select("context", "word", chance.alias("chance"))
             weight = F.log10(F.col("n") / WORD_PRIOR + 1)
             ngrams = [words.select("word", "n", F.lit(True), weight)]
-            nodes = [texts.sparkSession.range(1).select("id", F.lit(0), F.lit(True), F.lit(0.0))]
+            nodes = [spark.range(1).select("id", F.lit(0), F.lit(True), F.lit(0.0))]
             for depth in range(1, int(candidates["depth"].max()) + 1):
                 level = contexts.where(F.col("depth") == depth)
                 level, predictions = _grow_level(level, counts, predictions, growth, scratch)
@@ -110,7 +115,12 @@ class SuffixTree:
             )
 
     def score(
-        self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+        self,
+        documents: DataFrame,
+        *,
+        waves: int = 2,
+        id_column: str = "doc_id",
+        text_column: str = "text",
     ) -> DataFrame:
         """For each row, its id, `n_tokens`, `n_known`, `base_score` and `score`.
 
@@ -118,16 +128,30 @@ class SuffixTree:
         alone. All unknown words count as one. A null or empty text is just its end. Null and
         repeated ids keep their rows, other columns are ignored, and no rows give no rows. A tree
         that learnt from nothing knows only the unknown word, and so scores everything 0.
+
+        The join sees a row for most tokens. The texts take part in it in so many `waves`, one after
+        another, which divides the disk that its shuffle needs.
         """
         frequent = F.col("n") >= BROADCAST_SHARE * self.train_tokens
         tables = _Table(self.contexts.toArrow()), _Table(self.ngrams.where(frequent).toArrow())
-        shared = documents.sparkSession.sparkContext.broadcast(tables)
+        spark = documents.sparkSession
+        shared = spark.sparkContext.broadcast(tables)
+        texts = documents.select(id_column, text_column).toDF("id", "text")
+        wave, rare = F.pmod(F.xxhash64("id"), waves), self.ngrams.where(~frequent)
+        with Scratch(spark) as scratch, temporary_settings(spark, _SMALL_BATCHES):
+            scores = [
+                scratch.keep(self._score(texts.where(wave == number), shared, rare))
+                for number in range(waves)
+            ]
+            return stored(reduce(DataFrame.union, scores).withColumnRenamed("id", id_column))
+
+    def _score(self, texts: DataFrame, shared: Broadcast, rare: DataFrame) -> DataFrame:
         at_hand = map_texts(
             lambda texts: _score_frequent(texts, *shared.value),
-            text_column,
+            "text",
             "sums struct<tokens: long, known: long, base: double, gain: double>, rare array<long>",
         )
-        rows = documents.select(id_column, F.hash(text_column), at_hand).toDF("id", "text", "found")
+        rows = texts.select("id", F.hash("text"), at_hand).toDF("id", "text", "found")
 
         # A row's own sums travel with its rare keys, under one more key that matches nothing.
         keys = F.array_prepend("found.rare", F.xxhash64("id", "text"))
@@ -135,13 +159,14 @@ class SuffixTree:
         lookups = lookups.withColumn("sums", F.when(F.col("place") == 0, F.col("sums")))
 
         def total(own: str, joined: Column) -> Column:
+            """Rows with the same id and text are added up together, and then share the sum."""
             return F.sum(F.coalesce(f"sums.{own}", joined)) / F.count("sums")
 
         is_word, weight = F.col("is_word"), F.col("weight")
         unknown = math.log10(WORD_PRIOR / (self.train_tokens + WORD_PRIOR * (self.vocabulary + 1)))
         base = F.max("sums.tokens") * unknown + total("base", F.when(is_word, weight))
         scores = (
-            lookups.join(self.ngrams.where(~frequent), "key", "left")
+            lookups.join(rare, "key", "left")
             .where("sums IS NOT NULL OR weight IS NOT NULL")
             .groupBy("id", "text")
             .agg(
@@ -153,7 +178,7 @@ class SuffixTree:
             )
         )
         repeated = scores.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-        return repeated.drop("text", "repeats").withColumnRenamed("id", id_column)
+        return repeated.drop("text", "repeats")
 
 
 def _tokens(texts: pa.Array) -> Ragged:
