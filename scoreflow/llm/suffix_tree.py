@@ -151,7 +151,7 @@ class SuffixTree:
             "text",
             "sums struct<tokens: long, known: long, base: double, gain: double>, rare array<long>",
         )
-        rows = texts.select("id", F.hash("text"), at_hand).toDF("id", "text", "found")
+        rows = texts.select("id", F.xxhash64("text"), at_hand).toDF("id", "text", "found")
 
         # A row's own sums travel with its rare keys, under one more key that matches nothing.
         keys = F.array_prepend("found.rare", F.xxhash64("id", "text"))
