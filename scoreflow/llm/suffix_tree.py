@@ -41,8 +41,12 @@ BROADCAST_SHARE = 2e-6
 # Reserved hashes. The end token also stands before the first word of a text.
 _ROOT, _END = 0, 1
 _COUNTING_BLOCK_BYTES = 6 << 20
-# A batch's keys are as large as its texts, and a worker holds several copies of both.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "10m"}
+_SETTINGS = {
+    # A batch's keys are as large as its texts, and a worker holds several copies of both.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
+    # The keys far outnumber the n-grams, so hash these where they fit rather than sort the keys.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,7 @@ class SuffixTree:
         """Learn from every token of every row, repeated ones too. Null is an empty text."""
         texts = documents.select(F.make_valid_utf8(text_column).alias("text"))
         spark = documents.sparkSession
-        with Scratch(spark) as scratch, temporary_settings(spark, _SMALL_BATCHES):
+        with Scratch(spark) as scratch, temporary_settings(spark, _SETTINGS):
             candidates, tokens = _frequent_contexts(texts, growth, scratch)
             counts = scratch.keep(_count_followers(texts, candidates))
             contexts = scratch.keep(_describe_contexts(counts, candidates, tokens, growth))
@@ -138,7 +142,7 @@ class SuffixTree:
         shared = spark.sparkContext.broadcast(tables)
         texts = documents.select(id_column, text_column).toDF("id", "text")
         wave, rare = F.pmod(F.xxhash64("id"), waves), self.ngrams.where(~frequent)
-        with Scratch(spark) as scratch, temporary_settings(spark, _SMALL_BATCHES):
+        with Scratch(spark) as scratch, temporary_settings(spark, _SETTINGS):
             scores = [
                 scratch.keep(self._score(texts.where(wave == number), shared, rare))
                 for number in range(waves)
