@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +26,8 @@ from scoreflow.storage import stored
 
 _TOLERANCE = 1e-7
 _MAX_EVALUATIONS = 60
-# Documents are ordered for rounding in two steps: by this many buckets, then inside one of them.
-_BUCKETS = 1 << 16
+_BUCKETS = 256
+_BUCKET_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -263,33 +264,37 @@ def _rounding_marks(mix: Mix, rows: DataFrame, scratch: Scratch) -> DataFrame:
 
     Rows are rounded up in the order of their turns for as long as they fit into the tokens that
     the fractions add up to. Of the later ones, that which best fills the rest is rounded up too.
+
+    No source is sorted as a whole. Its turns are summed by `_BUCKETS`, and only the first bucket
+    that does not fit is divided further, until the turns themselves are few.
     """
-    size, rest = F.col("size"), F.col("rest")
+    size, rest, turn = map(F.col, ["size", "rest", "turn"])
     turns = scratch.keep(
         mix._rated(rows)
-        .where("turn IS NOT NULL")
-        .groupBy("source", F.floor(F.col("turn") * _BUCKETS).alias("bucket"), "turn")
-        .agg(F.sum("size").alias("size"), F.sum(size * (F.col("rate") % 1)).alias("owed"))
+        .where(turn.isNotNull())
+        .groupBy("source", "turn")
+        .agg(F.sum(size).alias("size"), F.sum(size * (F.col("rate") % 1)).alias("owed"))
     )
-
-    def first_misfit(candidates: DataFrame, order: str) -> DataFrame:
-        """Each source's first value of `order` that is too large, and the `rest` before it."""
-        before = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - size
-        left = candidates.withColumn("rest", rest - before)
-        return left.where((rest >= 0) & (rest < size)).select("source", order, "rest")
-
-    buckets = turns.groupBy("source", "bucket").agg(
-        F.sum(size).alias("size"), F.sum("owed").alias("owed")
-    )
-    owed = F.round(F.sum("owed").over(Window.partitionBy("source")))
-    bucket = first_misfit(buckets.withColumn("rest", owed), "bucket")
-    cutoffs = first_misfit(turns.join(scratch.keep(bucket), ["source", "bucket"]), "turn")
-    cutoffs = scratch.keep(cutoffs.withColumnRenamed("turn", "cutoff"))
+    misfits = turns.groupBy("source").agg(F.round(F.sum("owed")).alias("rest"))
+    misfits = scratch.keep(misfits.withColumn("place", F.lit(0)))
+    before = F.sum(size).over(Window.partitionBy("source").orderBy("place")) - size
+    buckets = [F.floor(turn * _BUCKETS**level) for level in range(_BUCKET_LEVELS + 1)]
+    for coarse, fine in pairwise([*buckets, turn]):
+        misfits = scratch.keep(
+            turns.withColumn("place", coarse)
+            .join(misfits, ["source", "place"])
+            .groupBy("source", "rest", fine.alias("place"))
+            .agg(F.sum(size).alias("size"))
+            .withColumn("rest", rest - before)
+            .where((rest >= 0) & (rest < size))
+            .drop("size")
+        )
+    cutoffs = misfits.withColumnRenamed("place", "cutoff")
     last = (
         turns.join(cutoffs, "source")
-        .where((F.col("turn") >= F.col("cutoff")) & (size > 0) & (size < 2 * rest))
+        .where((turn >= F.col("cutoff")) & (size > 0) & (size < 2 * rest))
         .groupBy("source")
-        .agg(F.min_by("turn", F.abs(size - rest) + F.col("turn")).alias("last_turn"))
+        .agg(F.min_by("turn", F.abs(size - rest) + turn).alias("last_turn"))
     )
     marked = mix.sources.join(cutoffs.drop("rest"), "source", "left").join(last, "source", "left")
     return marked.fillna(math.inf, "cutoff")
