@@ -90,7 +90,7 @@ def embedding_duplicates(
         members = scratch.keep(placed).withColumn("cell", F.explode("cells"))
         cell = ["group", "dimension", "cell"]
         is_guest = F.col("cell") != F.col("cells")[0]
-        tiles = deal_into_tiles(members, cell, cell_rows, F.lit(1), is_guest)
+        tiles = deal_into_tiles(members, cell, cell_rows, F.lit(1), [is_guest])
         reports = tiles.groupBy(*cell, *TILE).applyInArrow(
             lambda tile: _search(tile, min_cosine), TILE_REPORT
         )

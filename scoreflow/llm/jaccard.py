@@ -9,7 +9,8 @@ shingles from all over a text, so unrelated texts rarely share one, however larg
 2. Of the others, equal sets are reduced to one original.
 3. Each original drops its most crowded keys, such as those of boilerplate, and joins the blocks
    of the remaining ones. Two linked sets are still certain to share a block.
-4. In each tile of a block, two signature trees are traversed together, and the pairs that
+4. Sets that lie close to the centre of a crowded block are a family, and are linked wholesale.
+5. In each tile of a block, two signature trees are traversed together, and the pairs that
    survive are measured exactly. A pair counts in the first block that it shares.
 """
 
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreflow.llm.arrays import Ragged, chain, offsets_of, ranges, scramble
-from scoreflow.llm.frames import Scratch, sieve
+from scoreflow.llm.families import find_families
+from scoreflow.llm.frames import Scratch, sieve, summary_by
 from scoreflow.llm.links import (
     TILE,
     TILE_REPORT,
     deal_into_tiles,
+    family_report,
     link_classes,
     tile_report,
     tile_sides,
@@ -52,12 +55,14 @@ def jaccard_join(
     id_column: str = "doc_id",
     text_column: str = "text",
     slice_rows: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard index of `similarity` or more.
 
     Words are split at ASCII white space, with A to Z in lower case, and a text with fewer than
     `shingle_words` is one shingle. Shingles are compared by 64-bit hashes; no link is missed.
     Tasks compare two slices of about `slice_rows` rows, which does not affect the result.
+    Without `count_links` there is no `n_links`, and a crowd of near copies needs fewer comparisons.
 
     Returns a row per integer id: `n_shingles`, `n_links` (other documents linked directly) and
     `component_id` (the smallest id reachable by links). A null or wordless text is linked with
@@ -86,10 +91,16 @@ def jaccard_join(
             )
         )
         sets = scratch.keep(_sets_of(originals, texts, rule))
-        reports = _compare_blocks(scratch.keep(_blocks_of(sets, scratch)), sets, rule, slice_rows)
+        members = _members_of(scratch.keep(_blocks_of(sets, scratch)), slice_rows)
+        crowds = scratch.keep(_crowds(members, slice_rows))
+        families = find_families(crowds, sets, rule.similarity, scratch, all_linked=count_links)
+        reports = _compare_blocks(members, families, sets, rule, slice_rows)
+        reports = reports.union(family_report(families, ["family"]))
         rows = screened.join(originals, _FINGERPRINT, "left")
         rows = rows.select("id", F.col("size").alias("n_shingles"), "original", "copies")
-        return stored(link_classes(rows, reports, scratch).withColumnRenamed("id", id_column))
+        classes = link_classes(rows, reports, scratch)
+        classes = classes if count_links else classes.drop("n_links")
+        return stored(classes.withColumnRenamed("id", id_column))
 
 
 def drop_near_duplicates(
@@ -105,9 +116,8 @@ def drop_near_duplicates(
     All columns pass unchanged. Of rows that repeat an id one stays. Rows without an id, or
     without words, are linked with nothing and stay.
     """
-    classes = jaccard_join(
-        documents, shingle_words, similarity, id_column=id_column, text_column=text_column
-    )
+    columns = {"id_column": id_column, "text_column": text_column}
+    classes = jaccard_join(documents, shingle_words, similarity, count_links=False, **columns)
     key = F.col(id_column).cast("long")
     later = classes.where(key != F.col("component_id")).select(id_column)
     named = documents.where(key.isNotNull())
@@ -268,13 +278,39 @@ def _blocks_of(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _members_of(blocks: DataFrame, slice_rows: int) -> DataFrame:
+    """A row for each set and `block`, with its `room` in a slice and its `earlier` blocks."""
+    room = F.least(F.ceil(F.col("size") / _SHINGLES_PER_ROW), F.lit(slice_rows))
+    return blocks.select("*", F.posexplode("blocks").alias("place", "block")).select(
+        "id", room.alias("room"), "block", F.slice("blocks", 1, F.col("place")).alias("earlier")
+    )
+
+
+def _crowds(members: DataFrame, slice_rows: int) -> DataFrame:
+    """(id, family): the fullest block of each set that is in one of more than a slice."""
+    blocks = summary_by(members, ["block"], F.sum("room").alias("filling"))
+    crowded = members.join(blocks.where(F.col("filling") > slice_rows), "block")
+    fullest = F.max_by("block", F.struct("filling", "block"))
+    return crowded.groupBy("id").agg(fullest.alias("family"))
+
+
 def _compare_blocks(
-    blocks: DataFrame, sets: DataFrame, rule: _LinkRule, slice_rows: int
+    members: DataFrame, families: DataFrame, sets: DataFrame, rule: _LinkRule, slice_rows: int
 ) -> DataFrame:
-    members = blocks.select("*", F.posexplode("blocks").alias("place", "block")).select(
-        "id", "size", "block", F.slice("blocks", 1, F.col("place")).alias("earlier")
-    )
-    room = F.least(F.ceil(F.col("size") / _SHINGLES_PER_ROW), F.lit(slice_rows))
-    tiles = deal_into_tiles(members, ["block"], slice_rows, room, is_guest=F.lit(False))
+    """The reports on all links but those within a family.
+
+    A family is named after a block that all its members are in. Listing that as an earlier one
+    skips their pairs wherever they meet, and no other pair. The main family of a block is a camp.
+    """
+    earlier = F.array_compact(F.array_union("earlier", F.array("family")))
+    members = members.join(families.drop("copies"), "id", "left").withColumn("earlier", earlier)
+    shares = members.dropna(subset="family").groupBy("block", "family")
+    shares = shares.agg(F.sum("room").alias("share")).where(2 * F.col("share") > slice_rows)
+    main = F.max_by("family", F.struct("share", "family")).alias("main_family")
+    members = members.join(summary_by(shares, ["block"], main), "block", "left")
+
+    is_kin = F.col("family") == F.col("main_family")
+    tiles = deal_into_tiles(members, ["block"], slice_rows, F.col("room"), [is_kin])
+    tiles = tiles.drop("room", "family", "main_family")
     tiles = tiles.join(sets.select("id", "copies", "shingles"), "id")
     return tiles.groupBy("block", *TILE).applyInArrow(lambda tile: rule.compare(tile), TILE_REPORT)

@@ -2,11 +2,15 @@
 
 A join finds groups of rows that may be linked, cuts large groups into tiles and compares the rows
 of each tile in one task. Pairs never leave that task. It reports one row per linked member, with
-its number of links and the smallest id that it reaches inside the tile.
+its number of links and the smallest id that it reaches inside the tile. Rows that are proven to be
+linked beforehand are a *family*. They never face each other, and are reported from its totals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,29 +23,32 @@ TILE_REPORT = "id long, links long, reaches long"
 
 
 def deal_into_tiles(
-    members: DataFrame, group: list[str], slice_rows: int, room: Column, is_guest: Column
+    members: DataFrame, group: list[str], slice_rows: int, room: Column, camps: Sequence[Column]
 ) -> DataFrame:
     """Repeat each member, by `id`, once for every `TILE` of its group that it takes part in.
 
     A member takes up the `room` of that many rows. Most groups fit into one slice and are one
     tile. A larger one is cut into slices by hash, and a tile sets one slice against another or
-    against itself, so that any two members face each other exactly once. Guests face only members
-    that are not guests. Groups of one row are left out.
+    against itself, so that any two members face each other exactly once. The exception is two
+    members of one camp: the first condition of `camps` that they meet. Members that have no one to
+    face are left out.
     """
-    sizes = summary_by(
-        members,
-        group,
-        F.ceil(F.sum(F.when(~is_guest, room)) / slice_rows).alias("slices"),
-        F.ceil(F.sum(F.when(is_guest, room).otherwise(0)) / slice_rows).alias("guest_slices"),
-        F.count("*").alias("members"),
-    )
-    slices, guest_slices, draw = F.col("slices"), F.col("guest_slices"), F.xxhash64("id")
-    own = F.when(is_guest, slices + F.pmod(draw, guest_slices)).otherwise(F.pmod(draw, slices))
-    others = F.when(is_guest, slices).otherwise(slices + guest_slices)
+    camp = F.coalesce(*(F.when(meets, at) for at, meets in enumerate(camps, 1)), F.lit(0))
+    slices = [
+        F.ceil(F.sum(F.when(camp == at, room).otherwise(0)) / slice_rows)
+        for at in range(len(camps) + 1)
+    ]
+    bounds = F.array(F.lit(0), *accumulate(slices)).alias("bounds")
+    sizes = summary_by(members, group, bounds, F.count("*").alias("members"))
+
+    start, end, other = F.get("bounds", camp), F.get("bounds", camp + 1), F.col("other")
+    skipped = F.when(camp > 0, end - start).otherwise(0)
+    faced = F.element_at("bounds", -1) - skipped
     return (
-        members.join(sizes.where((F.col("members") > 1) & (slices > 0)), group)
-        .withColumn("slice", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        members.join(sizes.where("members > 1"), group)
+        .withColumn("slice", start + F.pmod(F.xxhash64("id"), end - start))
+        .withColumn("other", F.explode(F.when(faced > 0, F.sequence(F.lit(0), faced - 1))))
+        .withColumn("other", F.when(other < start, other).otherwise(other + skipped))
         .select(
             *members.columns,
             "slice",
@@ -79,6 +86,13 @@ def tile_report(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table
     return pa.table({"id": ids[linked], "links": links[linked], "reaches": smallest[root[linked]]})
 
 
+def family_report(members: DataFrame, family: list[str]) -> DataFrame:
+    """What tiles would report if all `members` (id, copies) of each `family` were linked."""
+    totals = summary_by(members, family, F.sum("copies").alias("total"), F.min("id").alias("first"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return members.join(totals, family).select("id", links, F.col("first").alias("reaches"))
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, component_id) for every end of an edge that reaches a smaller id; that is the smallest.
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from scoreflow.llm.frames import ship_library
+from scoreflow.llm.links import deal_into_tiles
 from tests.llm.corpora import Prose
 
 
@@ -15,3 +16,21 @@ def spark(spark):
 @pytest.fixture
 def prose() -> Prose:
     return Prose(seed=1)
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """Watches a join's module, and gives a list of how many rows it has dealt into tiles."""
+
+    def watch(module) -> list[int]:
+        counts = []
+
+        def counting(*arguments):
+            tiles = deal_into_tiles(*arguments)
+            counts.append(tiles.count())
+            return tiles
+
+        monkeypatch.setattr(module, "deal_into_tiles", counting)
+        return counts
+
+    return watch

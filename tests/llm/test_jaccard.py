@@ -1,4 +1,5 @@
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -6,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scoreflow.llm import signature_tree
+from scoreflow.llm import jaccard, signature_tree
 from scoreflow.llm.arrays import Ragged, offsets_of
+from scoreflow.llm.families import find_families
 from scoreflow.llm.frames import Scratch
 from scoreflow.llm.jaccard import drop_near_duplicates, jaccard_join
 from scoreflow.llm.links import connected_components
@@ -46,10 +48,41 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, prose, width, similari
     texts += [" ".join(drifting[at : at + 100]) for at in range(0, 100, 4)]
     prose.shuffle(texts)
 
-    found = jaccard_join(documents(spark, texts), width, float(similarity), slice_rows=slice_rows)
+    join = partial(
+        jaccard_join, documents(spark, texts), width, float(similarity), slice_rows=slice_rows
+    )
     sets = [shingles(text, width) for text in texts]
     classes = classes_of(range(len(texts)), similar_pairs(sets, Fraction(similarity)))
-    assert sorted(found.collect()) == [(at, len(sets[at]), *classes[at]) for at in classes]
+    assert sorted(join().collect()) == [(at, len(sets[at]), *classes[at]) for at in classes]
+    components = [(at, len(sets[at]), classes[at][1]) for at in classes]
+    assert sorted(join(count_links=False).collect()) == components
+
+
+@pytest.mark.parametrize("count_links, edits", [(True, 2), (False, 4)])
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(
+    spark, prose, tiled_rows, count_links, edits
+):
+    base, dealt = prose.text(200), tiled_rows(jaccard)
+    texts = [base, *(prose.edited(base, edits) for _ in range(2_999))]
+    found = jaccard_join(documents(spark, texts), slice_rows=16, count_links=count_links)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert not count_links or {row.n_links for row in found.collect()} == {2_999}
+    # Tiles of all pairs would hold each text 188 times for every large block that it is in.
+    assert sum(dealt) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("all_linked", [True, False])
+def test_a_family_ends_where_its_links_are_no_longer_certain(spark, all_linked):
+    # 100 shingles allow drifts of 20 in all; a lost shingle counts 1, and an added one 0.8.
+    changes = [(0, 0)] * 9 + [(10, 0), (2, 10)]
+    changes += [(11, 0), (0, 13), (20, 0), (0, 25), (21, 0), (0, 26)]
+    rows = [(at, 1, list(range(lost, 100 + added))) for at, (lost, added) in enumerate(changes)]
+    sets = spark.createDataFrame(rows, "id long, copies long, shingles array<long>")
+    sets = sets.selectExpr("*", "size(shingles) AS size")
+    with Scratch(spark) as scratch:
+        crowds = sets.selectExpr("id", "0L AS family")
+        family = find_families(crowds, sets, Fraction(4, 5), scratch, all_linked=all_linked)
+        assert sorted(row.id for row in family.collect()) == list(range(11 if all_linked else 15))
 
 
 def test_the_threshold_itself_links_and_the_end_of_a_long_text_counts(spark, prose):
