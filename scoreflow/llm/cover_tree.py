@@ -38,6 +38,29 @@ class Directions:
         products = self._vectors[rows] @ self._vectors[columns].T
         return products / np.outer(self._norms[rows], self._norms[columns])
 
+    def cover(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the first centre within `radius` and how far it is; else it becomes one."""
+        least = 1 - radius**2 / 2
+        centre, distance = np.arange(len(rows)), np.zeros(len(rows))
+        uncovered = np.arange(len(rows))
+        while len(uncovered):
+            tried = rows[uncovered[:_CANDIDATES]]
+            covers_later = np.triu(self.cosines(tried, tried) >= least, 1)
+            apart = np.ones(len(tried), bool)
+            for place in np.flatnonzero(covers_later.any(axis=1)):
+                if apart[place]:
+                    apart &= ~covers_later[place]
+            chosen = np.flatnonzero(apart)
+            centres, others = uncovered[chosen], np.delete(uncovered, chosen)
+            cosines = self.cosines(rows[others], rows[centres])
+            within = (cosines >= least) & (centres < others[:, None])
+            covered = np.flatnonzero(within.any(axis=1))
+            first = within[covered].argmax(axis=1)
+            centre[others[covered]] = centres[first]
+            distance[others[covered]] = chord(cosines[covered, first])
+            uncovered = np.delete(others, covered)
+        return centre, distance
+
 
 @dataclass(frozen=True)
 class Level:
@@ -114,32 +137,9 @@ class CoverTree:
         centre, distance = np.arange(len(self.rows)), np.zeros(len(self.rows))
         for start, end in pairwise(parents.bounds.tolist()):
             if end - start > 1:
-                nearest, distance[start:end] = self._cover(self.rows[start:end], radius)
+                nearest, distance[start:end] = self.points.cover(self.rows[start:end], radius)
                 centre[start:end] = start + nearest
         order = np.argsort(centre, kind="stable")
         self.rows = self.rows[order]
         starts = np.flatnonzero(centre[order] == order)
         return Level(np.append(starts, len(order)), np.maximum.reduceat(distance[order], starts))
-
-    def _cover(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, the first centre within `radius` and how far it is; else it becomes one."""
-        least = 1 - radius**2 / 2
-        centre, distance = np.arange(len(rows)), np.zeros(len(rows))
-        uncovered = np.arange(len(rows))
-        while len(uncovered):
-            tried = rows[uncovered[:_CANDIDATES]]
-            covers_later = np.triu(self.points.cosines(tried, tried) >= least, 1)
-            apart = np.ones(len(tried), bool)
-            for place in np.flatnonzero(covers_later.any(axis=1)):
-                if apart[place]:
-                    apart &= ~covers_later[place]
-            chosen = np.flatnonzero(apart)
-            centres, others = uncovered[chosen], np.delete(uncovered, chosen)
-            cosines = self.points.cosines(rows[others], rows[centres])
-            within = (cosines >= least) & (centres < others[:, None])
-            covered = np.flatnonzero(within.any(axis=1))
-            first = within[covered].argmax(axis=1)
-            centre[others[covered]] = centres[first]
-            distance[others[covered]] = chord(cosines[covered, first])
-            uncovered = np.delete(others, covered)
-        return centre, distance

@@ -5,11 +5,15 @@ vector is at home in the cell of its nearest pivot. Two linked vectors with diff
 either side of the plane between their pivots, so one of them is within half the link distance of
 it. That one visits the other's cell as a guest. Cells, however crowded, are cut into tiles, and
 each tile is searched with cover trees. The pivots thus affect only the cost, never the result.
+
+Where the sample hits a crowd of near copies several times, their mean is the only pivot. The
+vectors within half the link distance of it are a family: all are linked, without being compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from scoreflow.llm.links import (
     TILE,
     TILE_REPORT,
     deal_into_tiles,
+    family_report,
     link_classes,
     tile_report,
     tile_sides,
@@ -34,6 +39,7 @@ MAX_PIVOT_BYTES = 32 << 20
 # How many cosines to pivots a task holds at once.
 _STEP_COSINES = 1 << 20
 _FINGERPRINT = ["group", "dimension", "checksum", "second_checksum"]
+_PLACE = pa.struct({"cells": pa.list_(pa.int32()), "in_family": pa.bool_()})
 
 
 def embedding_duplicates(
@@ -86,14 +92,9 @@ def embedding_duplicates(
                 F.first("vector").alias("vector"),
             )
         )
-        placed = originals.withColumn("cells", _cells(originals, min_cosine, cell_rows))
-        members = scratch.keep(placed).withColumn("cell", F.explode("cells"))
-        cell = ["group", "dimension", "cell"]
-        is_guest = F.col("cell") != F.col("cells")[0]
-        tiles = deal_into_tiles(members, cell, cell_rows, F.lit(1), [is_guest])
-        reports = tiles.groupBy(*cell, *TILE).applyInArrow(
-            lambda tile: _search(tile, min_cosine), TILE_REPORT
-        )
+        placed = originals.withColumn("place", _place(originals, min_cosine, cell_rows))
+        placed = placed.select("id", "copies", "group", "dimension", "vector", "place.*")
+        reports = _search_cells(scratch.keep(placed), min_cosine, cell_rows)
         copies = originals.select(*_FINGERPRINT, F.col("id").alias("original"), "copies")
         rows = points.join(copies, _FINGERPRINT, "left").select("id", "original", "copies")
         classes = link_classes(rows, reports, scratch)
@@ -106,24 +107,58 @@ def _is_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _cells(originals: DataFrame, min_cosine: float, cell_rows: int) -> Column:
-    """For each original, its home cell and then the cells that it visits."""
+@dataclass(frozen=True)
+class _Pivots:
+    units: np.ndarray
+    has_family: np.ndarray
+    link: float
+    """The greatest distance between linked unit vectors."""
+
+    @classmethod
+    def among(cls, sample: np.ndarray, link: float) -> _Pivots:
+        """One pivot for each patch of the sampled unit vectors that lie within a link of one."""
+        # A patch of radius 1 or less lies in a half-space, so its vectors cannot cancel out.
+        centre, _ = Directions(sample).cover(np.arange(len(sample)), min(link, 1))
+        _, patch, hits = np.unique(centre, return_inverse=True, return_counts=True)
+        sums = np.zeros((len(hits), sample.shape[1]))
+        np.add.at(sums, patch, sample)
+        return cls(Directions(sums).units, hits > 1, link)
+
+    def place(self, units: np.ndarray) -> Iterator[tuple[list[int], bool]]:
+        """Each vector's cells within half a link, the nearest first, and if it is in its family."""
+        half_link, pivots = self.link / 2 + ROUNDING, self.units
+        step = _STEP_COSINES // len(pivots) + 1
+        for start in range(0, len(units), step):
+            for cosines in units[start : start + step] @ pivots.T:
+                home = int(cosines.argmax())
+                # The lead over another pivot, divided by their distance, is the way to their plane.
+                lead = cosines[home] - cosines - ROUNDING
+                rivals = np.flatnonzero(lead <= 2 * half_link)
+                apart = np.linalg.norm(pivots[rivals] - pivots[home], axis=1)
+                visits = rivals[(lead[rivals] <= half_link * apart) & (rivals != home)]
+                is_kin = self.has_family[home] and chord(cosines[home]) <= self.link / 2 - ROUNDING
+                yield [home, *visits.tolist()], bool(is_kin)
+
+
+def _place(originals: DataFrame, min_cosine: float, cell_rows: int) -> Column:
+    """Each original's `cells`, its home and then those it visits, and if it is `in_family`."""
     space = F.xxhash64("group", "dimension")
     rows, widest = originals.agg(F.count("*"), F.max("dimension")).first()
     wanted = min(rows // cell_rows, MAX_PIVOT_BYTES // (8 * (widest or 1)))
     sample = bounded_sample(originals, uniform("id"), wanted).select(space, "vector").toArrow()
-    pivots = {key: units for key, _, units in _by_space(*sample.columns)}
+    link = chord(min_cosine)
+    pivots = {key: _Pivots.among(units, link) for key, _, units in _by_space(*sample.columns)}
     shared = originals.sparkSession.sparkContext.broadcast(pivots)
 
     def place(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
-        cells = [[0]] * len(spaces)
+        places = [([0], False)] * len(spaces)
         for key, members, units in _by_space(spaces, vectors):
             if key in shared.value:
-                for row, found in zip(members, _nearby(units, shared.value[key], min_cosine)):
-                    cells[row] = found
-        return pa.array(cells, pa.list_(pa.int32()))
+                for row, found in zip(members, shared.value[key].place(units)):
+                    places[row] = found
+        return pa.array(places, _PLACE)
 
-    return F.arrow_udf(place, "array<int>")(space, "vector")
+    return F.arrow_udf(place, "cells array<int>, in_family boolean")(space, "vector")
 
 
 def _by_space(spaces: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -135,18 +170,16 @@ def _by_space(spaces: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.nda
         yield int(keys[rows[0]]), rows, Directions(matrix).units
 
 
-def _nearby(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> Iterator[list[int]]:
-    """Each vector's nearest pivot, then those whose cell is within half a link's length."""
-    half_link = chord(min_cosine) / 2 + ROUNDING
-    step = _STEP_COSINES // len(pivots) + 1
-    for start in range(0, len(units), step):
-        for cosines in units[start : start + step] @ pivots.T:
-            home = int(cosines.argmax())
-            # The lead over another pivot, divided by their distance, is the way to their plane.
-            lead = cosines[home] - cosines - ROUNDING
-            rivals = np.flatnonzero(lead <= 2 * half_link)
-            apart = np.linalg.norm(pivots[rivals] - pivots[home], axis=1)
-            yield [home, *rivals[(lead[rivals] <= half_link * apart) & (rivals != home)].tolist()]
+def _search_cells(placed: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+    """The reports of all tiles and families."""
+    members, cell = placed.withColumn("cell", F.explode("cells")), ["group", "dimension", "cell"]
+    is_guest = F.col("cell") != F.col("cells")[0]
+    in_family = F.col("in_family") & ~is_guest
+    tiles = deal_into_tiles(members, cell, cell_rows, F.lit(1), [in_family, is_guest])
+    reports = tiles.groupBy(*cell, *TILE).applyInArrow(
+        lambda tile: _search(tile, min_cosine), TILE_REPORT
+    )
+    return reports.union(family_report(members.where(in_family), cell))
 
 
 def _search(tile: pa.Table, min_cosine: float) -> pa.Table:
