@@ -65,7 +65,7 @@ def plan_shards(
 
     Returns a row per integer id with its `shard` and `slot`. Slots run from 0 without gaps in each
     shard, in the order of a hash of the id. Rows that repeat an id, or lack one, move as one
-    document, and take as many consecutive slots from `slot` on. A null or negative size is 0. An
+    document, and take `n_slots` consecutive slots from `slot` on. A null or negative size is 0. An
     empty table gives an empty one, and reruns agree.
     """
     if not 1 <= shards <= MAX_SHARDS:
@@ -85,17 +85,20 @@ def plan_shards(
         return stored(slots.withColumnRenamed("id", id_column))
 
 
-def with_shards(documents: DataFrame, plan: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
-    """Each row with its `shard` and a `slot` of its own, in place of any columns of those names."""
+def with_shards(
+    documents: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", task_rows: int = 10_000
+) -> DataFrame:
+    """Each row with its `shard` and a `slot` of its own, in place of any columns of those names.
+
+    One task numbers up to `task_rows` rows of an id. More, or those without one, are shared out.
+    """
     rows = documents.drop("shard", "slot")
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    places = plan.select(F.col(id_column).alias("id"), "shard", "slot")
-    turn = F.row_number().over(Window.partitionBy("id").orderBy("id")) - 1
-    named = rows.join(places, "id").withColumn("slot", F.col("slot") + turn)
-    for place in places.where("id IS NULL").collect():
-        unnamed = rows.where("id IS NULL").select("*", F.lit(place.shard), place.slot + turn)
-        named = named.union(unnamed)
-    return named.select("row.*", "shard", "slot")
+    places = plan.select(F.col(id_column).alias("id"), "shard", "slot", "n_slots")
+    is_hot = F.col("id").isNull() | (F.col("n_slots") > task_rows)
+    placed = _take_turns(rows.join(places.where(~is_hot), "id"), "id")
+    hot = places.where(is_hot)
+    return placed if hot.isEmpty() else placed.union(_place_in_lanes(rows, hot))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -243,16 +246,35 @@ class _Planner:
         return lookup_table(nodes.sparkSession, **columns), used
 
 
-def _number_slots(nodes: DataFrame) -> DataFrame:
-    """(id, shard, slot): a running count of rows within each lane, after the earlier lanes."""
+def _rows_before(*keys: str) -> Column:
+    """The sum of `rows` that come earlier by the last of `keys`, and agree in the others."""
+    return F.sum("rows").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1])) - F.col("rows")
 
-    def rows_before(*keys: str) -> Column:
-        return F.sum("rows").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1])) - F.col("rows")
 
+def _number_slots(nodes: DataFrame) -> DataFrame:
+    """(id, shard, slot, n_slots): a running count of rows in each lane, after the earlier lanes."""
     nodes = nodes.withColumn("order", F.xxhash64(F.lit("slot"), "id"))
     nodes = nodes.withColumn("lane", F.pmod("order", _LANES))
     lanes = nodes.groupBy("shard", "lane").agg(F.sum("rows").alias("rows"))
-    starts = lanes.select("shard", "lane", rows_before("shard", "lane").alias("start"))
-    slot = F.col("start") + rows_before("shard", "lane", "order")
+    starts = lanes.select("shard", "lane", _rows_before("shard", "lane").alias("start"))
+    slot = F.col("start") + _rows_before("shard", "lane", "order")
     placed = nodes.join(F.broadcast(starts), ["shard", "lane"])
-    return placed.select("id", "shard", slot.alias("slot"))
+    return placed.select("id", "shard", slot.alias("slot"), F.col("rows").alias("n_slots"))
+
+
+def _take_turns(rows: DataFrame, *keys: str) -> DataFrame:
+    """Unpack each `row`, and give those that agree in `keys` the slots from their `slot` on."""
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) - 1
+    return rows.withColumn("slot", F.col("slot") + turn).select("row.*", "shard", "slot")
+
+
+def _place_in_lanes(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Share out the slots of each of `places` among lanes, and each lane's among its rows."""
+    # Equal rows differ only by position. Storing them fixes their lanes before these are counted.
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), _LANES))
+    places = places.withColumnRenamed("id", "hot_id")
+    rows = stored(rows.join(places, F.col("id").eqNullSafe(F.col("hot_id"))))
+    lane = ["shard", "slot", "lane"]
+    lanes = rows.groupBy(*lane).agg(F.count("*").alias("rows"))
+    starts = lanes.select(*lane, (F.col("slot") + _rows_before(*lane)).alias("start"))
+    return _take_turns(rows.join(starts, lane).withColumn("slot", F.col("start")), "shard", "slot")

@@ -69,5 +69,15 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
         assert written["slot"].to_pylist() == list(range(count))
 
 
+def test_the_many_rows_of_a_repeated_or_missing_id_each_get_a_slot(spark):
+    ids = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id DIV 6 END").alias("doc_id")
+    table = spark.range(9_000).select(ids, F.lit("the same").alias("text"))
+    plan = plan_shards(table, spark.createDataFrame([], "a long, b long"), 2, F.lit(1))
+    found = with_shards(table, plan, task_rows=100).collect()
+    assert Counter(row[:2] for row in found) == Counter(map(tuple, table.collect()))
+    assert {(row.doc_id, row.shard) for row in found} == {row[:2] for row in plan.collect()}
+    assert_gapless(found)
+
+
 def test_no_documents_give_no_rows(spark):
     assert sharded(documents(spark, []), 4).isEmpty()
