@@ -94,7 +94,7 @@ def embedding_duplicates(
         )
         placed = originals.withColumn("place", _place(originals, min_cosine, cell_rows))
         placed = placed.select("id", "copies", "group", "dimension", "vector", "place.*")
-        reports = _search_cells(scratch.keep(placed), min_cosine, cell_rows)
+        reports = _search_cells(scratch.keep(placed), min_cosine, cell_rows, scratch)
         copies = originals.select(*_FINGERPRINT, F.col("id").alias("original"), "copies")
         rows = points.join(copies, _FINGERPRINT, "left").select("id", "original", "copies")
         classes = link_classes(rows, reports, scratch)
@@ -170,12 +170,14 @@ def _by_space(spaces: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.nda
         yield int(keys[rows[0]]), rows, Directions(matrix).units
 
 
-def _search_cells(placed: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+def _search_cells(
+    placed: DataFrame, min_cosine: float, cell_rows: int, scratch: Scratch
+) -> DataFrame:
     """The reports of all tiles and families."""
     members, cell = placed.withColumn("cell", F.explode("cells")), ["group", "dimension", "cell"]
     is_guest = F.col("cell") != F.col("cells")[0]
     in_family = F.col("in_family") & ~is_guest
-    tiles = deal_into_tiles(members, cell, cell_rows, F.lit(1), [in_family, is_guest])
+    tiles = deal_into_tiles(members, cell, cell_rows, F.lit(1), [in_family, is_guest], scratch)
     reports = tiles.groupBy(*cell, *TILE).applyInArrow(
         lambda tile: _search(tile, min_cosine), TILE_REPORT
     )

@@ -94,7 +94,8 @@ def jaccard_join(
         members = _members_of(scratch.keep(_blocks_of(sets, scratch)), slice_rows)
         crowds = scratch.keep(_crowds(members, slice_rows))
         families = find_families(crowds, sets, rule.similarity, scratch, all_linked=count_links)
-        reports = _compare_blocks(members, families, sets, rule, slice_rows)
+        members = scratch.keep(_mark_families(members, families, slice_rows, scratch))
+        reports = _compare_blocks(members, sets, rule, slice_rows, scratch)
         reports = reports.union(family_report(families, ["family"]))
         rows = screened.join(originals, _FINGERPRINT, "left")
         rows = rows.select("id", F.col("size").alias("n_shingles"), "original", "copies")
@@ -294,23 +295,29 @@ def _crowds(members: DataFrame, slice_rows: int) -> DataFrame:
     return crowded.groupBy("id").agg(fullest.alias("family"))
 
 
-def _compare_blocks(
-    members: DataFrame, families: DataFrame, sets: DataFrame, rule: _LinkRule, slice_rows: int
+def _mark_families(
+    members: DataFrame, families: DataFrame, slice_rows: int, scratch: Scratch
 ) -> DataFrame:
-    """The reports on all links but those within a family.
+    """Keep the pairs within a family from being counted, and add who is `in_main_family`.
 
     A family is named after a block that all its members are in. Listing that as an earlier one
-    skips their pairs wherever they meet, and no other pair. The main family of a block is a camp.
+    skips their pairs wherever they meet, and no other pair. A block's main family is its largest,
+    if that is worth slices of its own.
     """
     earlier = F.array_compact(F.array_union("earlier", F.array("family")))
     members = members.join(families.drop("copies"), "id", "left").withColumn("earlier", earlier)
     shares = members.dropna(subset="family").groupBy("block", "family")
     shares = shares.agg(F.sum("room").alias("share")).where(2 * F.col("share") > slice_rows)
-    main = F.max_by("family", F.struct("share", "family")).alias("main_family")
-    members = members.join(summary_by(shares, ["block"], main), "block", "left")
+    mains = shares.groupBy("block").agg(F.max(F.struct("share", "family")).alias("main"))
+    in_main_family = (F.col("family") == F.col("main.family")).alias("in_main_family")
+    marked = members.join(scratch.keep(mains), "block", "left")
+    return marked.select("id", "room", "block", "earlier", in_main_family)
+
 
-    is_kin = F.col("family") == F.col("main_family")
-    tiles = deal_into_tiles(members, ["block"], slice_rows, F.col("room"), [is_kin])
-    tiles = tiles.drop("room", "family", "main_family")
-    tiles = tiles.join(sets.select("id", "copies", "shingles"), "id")
+def _compare_blocks(
+    members: DataFrame, sets: DataFrame, rule: _LinkRule, slice_rows: int, scratch: Scratch
+) -> DataFrame:
+    camps = [F.col("in_main_family")]
+    tiles = deal_into_tiles(members, ["block"], slice_rows, F.col("room"), camps, scratch)
+    tiles = tiles.drop("room", "in_main_family").join(sets.select("id", "copies", "shingles"), "id")
     return tiles.groupBy("block", *TILE).applyInArrow(lambda tile: rule.compare(tile), TILE_REPORT)

@@ -23,7 +23,12 @@ TILE_REPORT = "id long, links long, reaches long"
 
 
 def deal_into_tiles(
-    members: DataFrame, group: list[str], slice_rows: int, room: Column, camps: Sequence[Column]
+    members: DataFrame,
+    group: list[str],
+    slice_rows: int,
+    room: Column,
+    camps: Sequence[Column],
+    scratch: Scratch,
 ) -> DataFrame:
     """Repeat each member, by `id`, once for every `TILE` of its group that it takes part in.
 
@@ -39,13 +44,15 @@ def deal_into_tiles(
         for at in range(len(camps) + 1)
     ]
     bounds = F.array(F.lit(0), *accumulate(slices)).alias("bounds")
-    sizes = summary_by(members, group, bounds, F.count("*").alias("members"))
+    sizes = members.groupBy(*group).agg(bounds, F.count("*").alias("members"))
+    # Spark knows the size of a table beforehand, and shuffles the members only for a large one.
+    sizes = scratch.keep(sizes.where("members > 1").drop("members"))
 
     start, end, other = F.get("bounds", camp), F.get("bounds", camp + 1), F.col("other")
     skipped = F.when(camp > 0, end - start).otherwise(0)
     faced = F.element_at("bounds", -1) - skipped
     return (
-        members.join(sizes.where("members > 1"), group)
+        members.join(sizes, group)
         .withColumn("slice", start + F.pmod(F.xxhash64("id"), end - start))
         .withColumn("other", F.explode(F.when(faced > 0, F.sequence(F.lit(0), faced - 1))))
         .withColumn("other", F.when(other < start, other).otherwise(other + skipped))
