@@ -3,23 +3,26 @@
 An item that may suffer `k` edits is cut into `k + 1` pieces, of which one must then survive
 untouched. Documents are searched for exact pieces, and the surroundings of each hit are measured
 with Myers's bit-parallel edit distance. No match within the budget is missed. The items travel to
-the documents, whose texts are never shuffled.
+the documents, one block of bounded size at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreflow.functions.columns import column, digest
 from scoreflow.llm.arrays import GOLDEN, KeyIndex, Ragged, is_first, ranges
+from scoreflow.llm.frames import Scratch, sieve
 from scoreflow.llm.words import (
     find_runs,
     fold_case,
@@ -28,6 +31,7 @@ from scoreflow.llm.words import (
     translate,
     utf8_bytes,
 )
+from scoreflow.storage import stored
 
 LEAKS = "array<struct<item_id: long, distance: int, end_word: long>>"
 _LEAKS = pa.list_(
@@ -37,48 +41,52 @@ _LEAKS = pa.list_(
 _IS_WORD_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
 _UNSPACED_CHARACTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
+# A piece of more items than this is a stock phrase, such as the opening of a question template.
+_FEW_ITEMS = 8
 
 
 def find_leaks(
-    text: Column | str,
+    documents: DataFrame,
     benchmark: DataFrame,
     *,
     error_rate: float = 0.2,
     min_words: int = 5,
     block_bytes: int = 16 << 20,
-    id_column: str = "item_id",
     text_column: str = "text",
-) -> Column:
-    """For each whole `text`, the items of `benchmark` that it holds, closest first (`LEAKS`).
+    item_id_column: str = "item_id",
+    item_text_column: str = "text",
+) -> DataFrame:
+    """Add to each row the items of `benchmark` that its whole text holds, closest first.
 
     An item of `n` words is held if some passage is at most `floor(n * error_rate)` inserted,
     deleted or replaced words away from it. That is its `distance`, and `end_word` is the number of
     words up to the end of the first passage so close. Words are runs of letters and digits, or
     single characters of scripts without spaces; case, punctuation and spacing never matter.
 
-    Items with fewer than `min_words` words are ignored, because they occur by chance; so are null
-    ones. An item without an integer id is reported with a null one, and a repeated item once. A
-    null or empty text, or an empty benchmark, gives an empty list. The benchmark is sent out in
-    blocks of about `block_bytes`, however large it is.
+    The new column `leaks` (of type `LEAKS`) replaces any of that name. All rows and other columns
+    pass unchanged. Items with fewer than `min_words` words are ignored, because they occur by
+    chance; so are null ones. An item without an integer id is reported with a null one, and a
+    repeated item once. A null or empty text, or an empty benchmark, gives an empty list.
+
+    An executor holds about `block_bytes` of the benchmark at a time. Each further block costs
+    another pass over the texts, and changes nothing in the result.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("the error rate must be at least 0 and below 1, and items need a word")
     items = benchmark.select(
-        F.col(id_column).try_cast("long").alias("id"), F.make_valid_utf8(text_column).alias("text")
-    ).where(F.col("text").isNotNull())
+        column(item_id_column).try_cast("long").alias("id"),
+        F.make_valid_utf8(column(item_text_column)).alias("text"),
+    ).where(F.col("text") != "")
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
 
-    def search_block(block: int) -> Column:
+    def send(block: int) -> Broadcast:
         table = items.where(F.pmod(F.xxhash64("id", "text"), blocks) == block).distinct().toArrow()
         index = _PieceIndex(table, error_rate, min_words)
-        shared = benchmark.sparkSession.sparkContext.broadcast(index)
-        return map_texts(lambda texts: shared.value.search(texts), text, LEAKS)
-
-    def closer(a: Column, b: Column) -> Column:
-        a, b = (F.struct(leak.distance, leak.item_id, leak.end_word) for leak in (a, b))
-        return F.when(a < b, -1).when(a > b, 1).otherwise(0)
+        return benchmark.sparkSession.sparkContext.broadcast(index)
 
-    return F.array_sort(F.concat(*map(search_block, range(blocks))), closer)
+    if blocks == 1:
+        return documents.withColumn("leaks", _closest_first(_search(column(text_column), send(0))))
+    return _search_in_passes(documents, text_column, map(send, range(blocks)))
 
 
 def closest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int]:
@@ -112,6 +120,43 @@ def plain_words(texts: pa.Array) -> Ragged:
     return hash_runs(text, *find_runs(translate(text.values, _IS_WORD_BYTE).view(bool)))
 
 
+def _search(text: Column, index: Broadcast) -> Column:
+    return map_texts(lambda texts: index.value.search(texts), text, LEAKS)
+
+
+def _closest_first(leaks: Column) -> Column:
+    def closer(a: Column, b: Column) -> Column:
+        a, b = (F.struct(leak.distance, leak.item_id, leak.end_word) for leak in (a, b))
+        return F.when(a < b, -1).when(a > b, 1).otherwise(0)
+
+    return F.array_sort(leaks, closer)
+
+
+def _search_in_passes(
+    documents: DataFrame, text_column: str, indexes: Iterable[Broadcast]
+) -> DataFrame:
+    """Search with one index after another, and withdraw each before the next is sent out.
+
+    A pass stores only its finds, by the digest of their text. Rows that are certain to have none
+    go round the final join.
+    """
+    text, passes = column(text_column), []
+    with Scratch(documents.sparkSession) as scratch:
+        for index in indexes:
+            finds = documents.select(digest(text), F.posexplode(_search(text, index)))
+            passes.append(scratch.keep(finds.toDF("digest", "place", "leak").distinct()))
+            index.destroy()
+        finds = reduce(DataFrame.union, passes).groupBy("digest")
+        finds = stored(finds.agg(_closest_first(F.collect_list("leak")).alias("leaks")))
+
+    none = F.array().cast(LEAKS)
+    doubtful, clean = sieve(documents, digest(text), finds.select("digest"))
+    doubtful = doubtful.select(F.struct("*").alias("row"), digest(text).alias("digest"))
+    marked = F.col("row").withField("leaks", F.coalesce("leaks", none)).alias("row")
+    doubtful = doubtful.join(finds, "digest", "left").select(marked).select("row.*")
+    return clean.withColumn("leaks", none).union(doubtful)
+
+
 def _passage_hashes(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """Each of `lengths`, with the hash of the passage so long that begins at each word."""
     hashes = np.zeros(len(words) + 1, np.int64)
@@ -172,10 +217,22 @@ class _PieceIndex:
             order = np.argsort(groups)
             for same in np.split(order, np.flatnonzero(is_first(groups[order])))[1:]:
                 row, key = divmod(int(groups[same[0]]), len(self._keys))
-                for item, start in self._pieces[key].tolist():
-                    suspects[row, item].append(hits[same] - words.offsets[row] - start)
+                places, pieces = hits[same] - words.offsets[row], self._pieces[key]
+                if len(pieces) > _FEW_ITEMS:
+                    pieces = pieces[self._may_lie_around(pieces[:, 0], words[row], places)]
+                for item, start in pieces.tolist():
+                    suspects[row, item].append(places - start)
         return suspects
 
+    def _may_lie_around(
+        self, items: np.ndarray, text: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Rule out many items at once: each word that is nowhere near `places` costs an edit."""
+        words, budgets = self._words.take(items), self._budgets[items]
+        windows = _windows(places, 0, (words.lengths + budgets).max())
+        near = KeyIndex(np.unique(np.concatenate([text[start:stop] for start, stop in windows])))
+        return words.sums(near.find(words.values) < 0) <= budgets
+
 
 def _windows(beginnings: np.ndarray, length: int, budget: int) -> Iterator[tuple[int, int]]:
     """The stretches in which an item can lie, merged so that no word is examined twice."""

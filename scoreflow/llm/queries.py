@@ -97,9 +97,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns doc_id, `contaminated`, `n_items` found, and the `closest_item` with its `distance`.
     """
-    leaks = find_leaks("text", read_table(spark, data_dir, "benchmark"))
-    rows = read_table(spark, data_dir, "documents").select("doc_id", leaks.alias("leaks"))
-    return rows.select(
+    documents = read_table(spark, data_dir, "documents")
+    return find_leaks(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),

@@ -61,9 +61,9 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, data_dir:
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop each row that holds an item of the table `benchmark`. Null and empty texts stay."""
-    return documents.where(
-        F.size(find_leaks("text", read_table(spark, data_dir, "benchmark"))) == 0
-    )
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    searched = find_leaks(rows, read_table(spark, data_dir, "benchmark"))
+    return searched.where(F.size("leaks") == 0).select("row.*")
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import Broadcast, SparkContext
 
+from scoreflow.llm import decontamination
 from scoreflow.llm.decontamination import closest_passage, find_leaks
 from tests.llm.corpora import documents, with_clashes
 
@@ -23,7 +26,7 @@ def by_table(pattern, text):
 def leaks(spark, texts, items, **settings):
     benchmark = with_clashes(spark.createDataFrame(items, ITEMS))
     table = with_clashes(documents(spark, texts))
-    found = table.select("doc_id", find_leaks("text", benchmark, **settings))
+    found = find_leaks(table, benchmark, **settings).select("doc_id", "leaks")
     return [result for _, result in sorted(found.collect())]
 
 
@@ -66,3 +69,47 @@ def test_odd_items_and_texts(spark, prose):
     texts = [None, "", "too short", f"{prose.text(300_000)} {item}"]
     assert leaks(spark, texts, items) == [[], [], [], [(None, 0, 300_020), (1, 0, 300_020)]]
     assert leaks(spark, [item], []) == [[]] and leaks(spark, [], items) == []
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
+def test_all_rows_and_other_columns_pass_unchanged(spark, prose, block_bytes):
+    items = [prose.text(20) for _ in range(6)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    rows = [(1, "old", items[2])] * 2 + [(None, "old", f"{items[5]} {items[0]}"), (2, None, None)]
+    table = with_clashes(spark.createDataFrame(rows, "digest long, leaks string, body string"))
+    found = find_leaks(table, benchmark, block_bytes=block_bytes, text_column="body")
+    assert found.columns == table.columns
+    assert found.drop("leaks").exceptAll(table.drop("leaks")).isEmpty()
+    expected = [[(0, 0, 40), (5, 0, 20)], [(2, 0, 20)], [(2, 0, 20)], []]
+    assert [row.leaks for row in found.orderBy("digest").collect()] == expected
+
+
+def test_a_large_benchmark_is_sent_out_one_block_at_a_time(spark, prose, monkeypatch):
+    events, send, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: events.append("sent") or send(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("withdrawn") or destroy(*a))
+    items = [prose.text(20) for _ in range(30)]
+    block_bytes = sum(map(len, items)) // 3 + 1
+    found = leaks(spark, items, list(enumerate(items)), block_bytes=block_bytes)
+    assert found == [[(at, 0, 20)] for at in range(30)]
+    assert events == ["sent", "withdrawn"] * 3
+
+
+def test_items_that_only_share_a_stock_phrase_with_a_text_are_not_measured(prose, monkeypatch):
+    phrase = "which of the following".split()
+    items = [[*phrase, *prose.words(16)] for _ in range(500)]
+    table = pa.table({"id": range(500), "text": list(map(" ".join, items))})
+    measured = []
+
+    def measure(pattern, text):
+        measured.append(pattern)
+        return closest_passage(pattern, text)
+
+    # Four edits use up the budget, and leave the phrase as the only piece that is still whole.
+    replaced = ["x" if at in (5, 9, 13, 17) else word for at, word in enumerate(items[7])]
+    stretched = [f"x {word}" if at in (5, 9, 13, 17) else word for at, word in enumerate(items[8])]
+    texts = [replaced, stretched, [*prose.words(50), *phrase, *prose.words(50)]]
+    monkeypatch.setattr(decontamination, "closest_passage", measure)
+    found = decontamination._PieceIndex(table, 0.2, 5).search(pa.array(map(" ".join, texts)))
+    found = [[(leak["item_id"], leak["distance"]) for leak in row] for row in found.to_pylist()]
+    assert found == [[(7, 4)], [(8, 4)], []] and len(measured) == 2
