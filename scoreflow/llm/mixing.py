@@ -32,7 +32,7 @@ _BUCKET_LEVELS = 3
 
 @dataclass(frozen=True)
 class Corpus:
-    """What the mix reads from a table of documents. Ids decide the rounding, so reruns agree."""
+    """What the mix reads from a table of documents."""
 
     id_column: str = "doc_id"
     source_column: str = "source"
@@ -46,6 +46,11 @@ class Corpus:
             return word_count(self.text_column)
         return F.greatest(F.col(self.size_column).cast("long"), F.lit(0))
 
+    @property
+    def draw(self) -> Column:
+        """A row's luck in the rounding. It depends on the id and the content, so reruns agree."""
+        return uniform(F.lit("mix"), self.id_column, self.size_column or self.text_column)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -92,7 +97,8 @@ class Mix:
 
         These replace any columns of the same names. `copies` is the rate rounded up or down, such
         that each source's tokens come as near their target as one more document can bring them.
-        Rows that repeat an id, or lack one, are rounded alike.
+        Rows that repeat an id, or lack one, are rounded alike only if their texts are equal too
+        (with a `size_column`, their sizes).
         """
         added = ["size", "source_size", "target", "rate", "copies"]
         others = [F.col("row")[name].alias(name) for name in documents.drop(*added).columns]
@@ -109,7 +115,7 @@ class Mix:
         ]
         return [
             _source_key(self.corpus.source_column),
-            uniform(F.lit("mix"), self.corpus.id_column).alias("draw"),
+            self.corpus.draw.alias("draw"),
             self.corpus.size.alias("size"),
             F.array(*offsets).cast("array<double>").alias("x"),
         ]

@@ -61,6 +61,15 @@ def test_a_prescribed_mean_tilts_the_rates_exponentially(spark, table):
         assert np.allclose(source.rate, np.minimum(tilted, 3))
 
 
+def test_targets_are_met_by_texts_without_an_id_or_with_the_same_one(spark, prose):
+    owners = [(None, "a")] * 300 + [(7, "b")] * 300
+    rows = [(*owner, prose.text(prose.randint(1, 40))) for owner in owners]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = Mix.solve(table, cyclic_weights(table, [1, 2])).copies(table)
+    totals = mixed.groupBy("target").agg(F.sum(F.col("size") * F.col("copies"))).collect()
+    assert len(totals) == 2 and all(abs(taken - target) <= 3 for target, taken in totals)
+
+
 def test_an_impossible_mean_is_an_error(table):
     with pytest.raises(ValueError, match="cannot be met"):
         Mix.solve(table, cyclic_weights(table, [1]), means=[(F.col("merit"), 2)], corpus=SIZED)
