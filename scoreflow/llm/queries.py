@@ -21,7 +21,7 @@ from scoreflow.llm.language import LanguageIdentifier
 from scoreflow.llm.mixing import Mix, cyclic_weights
 from scoreflow.llm.pii import pseudonymise
 from scoreflow.llm.quality import QualityClassifier
-from scoreflow.llm.sharding import equal_text_links, plan_shards, with_shards
+from scoreflow.llm.sharding import equal_text_links, shard_documents
 from scoreflow.llm.stages import SHARDS, SOURCE_WEIGHTS, read_table, record_size
 from scoreflow.llm.suffix_tree import SuffixTree
 from scoreflow.llm.warc import capture_runs, write_archives
@@ -127,14 +127,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     is null, because another number of shards needs a new plan.
     """
     documents = read_table(spark, data_dir, "documents")
-    plan = plan_shards(documents, equal_text_links(documents), SHARDS, record_size())
     records = documents.select(
         "doc_id",
         record_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
     )
-    return with_shards(records, plan).withColumn("grown_shard", F.lit(None).cast("int"))
+    sharded = shard_documents(records, equal_text_links(documents), SHARDS, F.col("size"))
+    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreflow.functions.columns import digest
+from scoreflow.functions.columns import column, digest
 from scoreflow.llm.frames import Scratch, lookup_table, summary_by, uniform
 from scoreflow.storage import stored
 
 MAX_SHARDS = 1024
+MAX_REPEATS = 64
+"""Up to so many rows with the same id are placed as one document."""
 
 _TICKETS = 128
 _GAIN_CLASSES = 8
@@ -47,7 +49,7 @@ def equal_text_links(
         return stored(links.select("copy", "first"))
 
 
-def plan_shards(
+def shard_documents(
     documents: DataFrame,
     links: DataFrame,
     shards: int,
@@ -59,54 +61,61 @@ def plan_shards(
 ) -> DataFrame:
     """Put documents into `shards` of about equal total `size`, cutting few of the `links`.
 
-    `links` has two id columns. Its direction, repeats, loops, nulls and unknown ids do not matter.
-    The rounds end when one of them closes less than `min_progress` of the links that were cut.
-    Balance comes first: a group that is larger than a shard is split.
+    `links` has two columns of integer ids. Its direction, repeats, loops, nulls and unknown ids do
+    not matter. The rounds end when one of them closes less than `min_progress` of the links that
+    were cut. Balance comes first: a group that is larger than a shard is split.
 
-    Returns a row per integer id with its `shard` and `slot`. Slots run from 0 without gaps in each
-    shard, in the order of a hash of the id. Rows that repeat an id, or lack one, move as one
-    document, and take `n_slots` consecutive slots from `slot` on. A null or negative size is 0. An
-    empty table gives an empty one, and reruns agree.
+    Returns every row with its `shard` and `slot`, in place of any columns of those names. Slots run
+    from 0 without gaps in each shard, in the order of a hash of the id. Rows that repeat an id, or
+    lack one, move as one document and take consecutive slots. If they outgrow a shard or number
+    more than `MAX_REPEATS`, each is instead a document without links, told from the others by its
+    position in the input. A null or negative size is 0. An empty table gives an empty one, and
+    reruns agree.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}")
     rows = documents.select(
-        F.col(id_column).cast("long").alias("id"),
+        column(id_column).cast("long").alias("id"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.struct(*map(column, documents.drop("shard", "slot").columns)).alias("row"),
     )
     with Scratch(documents.sparkSession) as scratch:
-        nodes = rows.groupBy("id").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        nodes = scratch.keep(nodes)
+        nodes = scratch.keep(_nodes(rows))
         planner = _Planner(shards, (nodes.agg(F.sum("size")).first()[0] or 0) / shards, scratch)
+        is_bulky = (F.col("rows") > MAX_REPEATS) | (F.col("size") > planner.capacity)
+        bulky = nodes.where((F.col("rows") > 1) & is_bulky).select(F.col("id").alias("bulky_id"))
+        if not bulky.isEmpty():
+            rows = _set_apart(rows, stored(bulky))
+            nodes = scratch.keep(_nodes(rows))
+
         edges = scratch.keep(_edges(links, nodes))
         settled, loads = planner.trim(planner.propagate(nodes, edges, max_rounds, min_progress))
         nodes = scratch.keep(nodes.join(settled, "id", "left"))
-        slots = _number_slots(planner.fill(nodes, loads))
-        return stored(slots.withColumnRenamed("id", id_column))
-
-
-def with_shards(
-    documents: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", task_rows: int = 10_000
-) -> DataFrame:
-    """Each row with its `shard` and a `slot` of its own, in place of any columns of those names.
-
-    One task numbers up to `task_rows` rows of an id. More, or those without one, are shared out.
-    """
-    rows = documents.drop("shard", "slot")
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    places = plan.select(F.col(id_column).alias("id"), "shard", "slot", "n_slots")
-    is_hot = F.col("id").isNull() | (F.col("n_slots") > task_rows)
-    placed = _take_turns(rows.join(places.where(~is_hot), "id"), "id")
-    hot = places.where(is_hot)
-    return placed if hot.isEmpty() else placed.union(_place_in_lanes(rows, hot))
+        return _take_slots(rows, stored(_number_slots(planner.fill(nodes, loads))))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `with_shards` as Parquet: a folder per shard, its files in slot order."""
+    """Write sharded documents as Parquet: a folder per shard, with its files in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _nodes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+
+
+def _set_apart(rows: DataFrame, bulky: DataFrame) -> DataFrame:
+    """Give each row of a `bulky_id` a hashed id of its own.
+
+    Equal rows differ only by position, so they are stored to fix their ids. One that happens to get
+    the id of another document merely moves with it.
+    """
+    is_bulky = F.col("id").eqNullSafe(F.col("bulky_id"))
+    own_id = F.xxhash64(F.monotonically_increasing_id())
+    apart = stored(rows.join(bulky, is_bulky, "left_semi").withColumn("id", own_id))
+    return rows.join(bulky, is_bulky, "left_anti").union(apart)
+
+
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """(id, neighbour) in both directions, for each distinct link between two documents."""
     a, b = (F.col(name).cast("long") for name in "ab")
@@ -252,29 +261,19 @@ def _rows_before(*keys: str) -> Column:
 
 
 def _number_slots(nodes: DataFrame) -> DataFrame:
-    """(id, shard, slot, n_slots): a running count of rows in each lane, after the earlier lanes."""
+    """(id, shard, slot): a running count of the rows in each lane, after the earlier lanes."""
     nodes = nodes.withColumn("order", F.xxhash64(F.lit("slot"), "id"))
     nodes = nodes.withColumn("lane", F.pmod("order", _LANES))
     lanes = nodes.groupBy("shard", "lane").agg(F.sum("rows").alias("rows"))
     starts = lanes.select("shard", "lane", _rows_before("shard", "lane").alias("start"))
     slot = F.col("start") + _rows_before("shard", "lane", "order")
     placed = nodes.join(F.broadcast(starts), ["shard", "lane"])
-    return placed.select("id", "shard", slot.alias("slot"), F.col("rows").alias("n_slots"))
-
-
-def _take_turns(rows: DataFrame, *keys: str) -> DataFrame:
-    """Unpack each `row`, and give those that agree in `keys` the slots from their `slot` on."""
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) - 1
-    return rows.withColumn("slot", F.col("slot") + turn).select("row.*", "shard", "slot")
+    return placed.select("id", "shard", slot.alias("slot"))
 
 
-def _place_in_lanes(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Share out the slots of each of `places` among lanes, and each lane's among its rows."""
-    # Equal rows differ only by position. Storing them fixes their lanes before these are counted.
-    rows = rows.withColumn("lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), _LANES))
-    places = places.withColumnRenamed("id", "hot_id")
-    rows = stored(rows.join(places, F.col("id").eqNullSafe(F.col("hot_id"))))
-    lane = ["shard", "slot", "lane"]
-    lanes = rows.groupBy(*lane).agg(F.count("*").alias("rows"))
-    starts = lanes.select(*lane, (F.col("slot") + _rows_before(*lane)).alias("start"))
-    return _take_turns(rows.join(starts, lane).withColumn("slot", F.col("start")), "shard", "slot")
+def _take_slots(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Unpack each `row`, and give those of one id the slots from that id's `slot` on."""
+    # Inside a struct, null matches null, and the window can reuse the shuffle of the join.
+    rows, places = (frame.withColumn("id", F.struct("id")) for frame in (rows, places))
+    turn = F.row_number().over(Window.partitionBy("id").orderBy("size")) - 1
+    return rows.join(places, "id").select("row.*", "shard", (F.col("slot") + turn).alias("slot"))

@@ -14,7 +14,7 @@ from scoreflow.llm.frames import ship_library
 from scoreflow.llm.jaccard import drop_near_duplicates
 from scoreflow.llm.language import LanguageIdentifier
 from scoreflow.llm.mixing import Mix, cyclic_weights
-from scoreflow.llm.sharding import equal_text_links, plan_shards, with_shards
+from scoreflow.llm.sharding import equal_text_links, shard_documents
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 40
@@ -78,8 +78,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 def assign_shards(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Add a `shard` of `SHARDS` and a `slot` to every row, replacing columns of those names.
 
-    Shards are about equal in bytes. Rows with the same id stay together, as do those without one,
-    and equal texts do as far as the balance allows.
+    Shards are about equal in bytes. As far as that allows, equal texts stay together, and so do a
+    few rows that have the same id or none.
     """
-    links = equal_text_links(documents)
-    return with_shards(documents, plan_shards(documents, links, SHARDS, record_size()))
+    return shard_documents(documents, equal_text_links(documents), SHARDS, record_size())

@@ -3,12 +3,12 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from scoreflow.llm.sharding import equal_text_links, plan_shards, with_shards, write_shards
+from scoreflow.llm.sharding import equal_text_links, shard_documents, write_shards
 from tests.llm.corpora import documents, with_clashes
 
 
 def sharded(table, shards):
-    return with_shards(table, plan_shards(table, equal_text_links(table), shards, F.length("text")))
+    return shard_documents(table, equal_text_links(table), shards, F.length("text"))
 
 
 def assert_gapless(rows):
@@ -24,7 +24,7 @@ def test_communities_are_gathered_when_every_document_has_links(spark, prose):
     links += [(prose.randrange(2_400), prose.randrange(2_400)) for _ in range(200)]
     table = spark.createDataFrame(list(sizes.items()), "doc_id long, bytes long")
     edges = spark.createDataFrame([*links, (None, 1), (1, 99_999)], "x long, y long")
-    plan = plan_shards(table, edges, 8, F.col("bytes")).collect()
+    plan = shard_documents(table, edges, 8, F.col("bytes")).collect()
 
     shard = {row.doc_id: row.shard for row in plan}
     # Placing at random would cut seven links in eight.
@@ -69,15 +69,23 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
         assert written["slot"].to_pylist() == list(range(count))
 
 
-def test_the_many_rows_of_a_repeated_or_missing_id_each_get_a_slot(spark):
+def test_the_many_rows_of_a_repeated_or_missing_id_leave_the_shards_even(spark):
     ids = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id DIV 6 END").alias("doc_id")
     table = spark.range(9_000).select(ids, F.lit("the same").alias("text"))
-    plan = plan_shards(table, spark.createDataFrame([], "a long, b long"), 2, F.lit(1))
-    found = with_shards(table, plan, task_rows=100).collect()
+    no_links = spark.createDataFrame([], "a long, b long")
+    found = shard_documents(table, no_links, 10, F.lit(1)).collect()
     assert Counter(row[:2] for row in found) == Counter(map(tuple, table.collect()))
-    assert {(row.doc_id, row.shard) for row in found} == {row[:2] for row in plan.collect()}
+    loads = Counter(row.shard for row in found)
+    assert sorted(loads) == list(range(10)) and max(loads.values()) - min(loads.values()) <= 2
+    homes = Counter(doc_id for doc_id, _ in {(row.doc_id, row.shard) for row in found})
+    assert homes.pop(None) == homes.pop(-1) == 10 and set(homes.values()) == {1}
     assert_gapless(found)
 
 
+def test_a_few_rows_of_one_id_are_parted_if_they_outgrow_a_shard(spark):
+    table = spark.createDataFrame([(1, "text")] * 4, "doc_id long, text string")
+    assert sorted(sharded(table, 4).collect()) == [(1, "text", shard, 0) for shard in range(4)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert sharded(documents(spark, []), 4).isEmpty()
