@@ -1,8 +1,8 @@
 """One sorted index over many web archives, by an external merge of their sorted runs.
 
 Spark cuts the key space into ranges of about equal size and hands each task its slice of every
-run. The task merges these with a tree of losers. The record id is part of the key, so a URL with
-very many captures spreads over several ranges, and its history is numbered across them.
+run. The task merges these with a tree of losers. A range can end between any two captures, even
+equal ones, so a URL with very many spreads over several, and its history is numbered across them.
 """
 
 from __future__ import annotations
@@ -94,8 +94,9 @@ def merge_runs(runs: DataFrame, range_captures: int = 100_000) -> DataFrame:
     with Scratch(spark) as scratch:
         runs = scratch.keep(runs)
         tasks = max(spark.sparkContext.defaultParallelism, runs.count() // range_captures + 1)
+        slices = runs.repartitionByRange(tasks, *KEY, "run", "run_position")
         # A shuffle does not keep the order of rows, so each slice of a run is lined up again.
-        slices = runs.repartitionByRange(tasks, *KEY).sortWithinPartitions("run", "run_position")
+        slices = slices.sortWithinPartitions("run", "run_position")
         slices = slices.withColumn("part", F.spark_partition_id())
         numbers = StructType.fromDDL("position long, capture_number long")
         merged = slices.mapInArrow(_merge_range, StructType([*slices.schema, *numbers]))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from scoreflow.llm import capture_index
 from scoreflow.llm.capture_index import loser_tree_merge, merge_runs, url_key
 from scoreflow.llm.warc import capture_runs, read_payloads, write_archives
 from tests.llm.corpora import with_clashes
@@ -87,6 +88,20 @@ def test_histories_are_in_order_even_when_one_url_spans_many_ranges(spark, prose
     assert sorted(found.collect()) == expected
 
 
+def test_a_flood_of_equal_captures_is_merged_by_many_tasks(spark, tmp_path, monkeypatch):
+    loads, range_starts = [], capture_index._range_starts
+
+    def counting(merged):
+        loads.extend(rows for _, rows in merged.groupBy("part").count().collect())
+        return range_starts(merged)
+
+    monkeypatch.setattr(capture_index, "_range_starts", counting)
+    pages = spark.createDataFrame([(1, "http://a.example/", "the same")] * 2_000, PAGES)
+    index = merge_runs(capture_runs(write_archives(pages, str(tmp_path))), range_captures=200)
+    found = index.select("rank", "capture_number").collect()
+    assert sorted(found) == [(at, at) for at in range(2_000)] and max(loads) < 400
+
+
 @pytest.mark.parametrize(
     "damage, complaint",
     [
