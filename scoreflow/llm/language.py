@@ -11,6 +11,7 @@ and a batch of texts is then scored by a single product with its own presence ma
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from scoreflow.llm.arrays import KeyIndex, Ragged, is_first
 from scoreflow.llm.frames import Scratch, lookup_table, uniform
 from scoreflow.llm.words import byte_windows, fold_case, map_texts, translate, utf8_bytes
+from scoreflow.storage import StoragePath
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -141,6 +143,28 @@ class LanguageIdentifier:
             lambda texts: shared.value._identify(texts), text, "language string, score double"
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the identifier to a new `folder`. Its description comes last, and completes it."""
+        path = StoragePath(spark, folder)
+        rows = Ragged(self.weights.ravel(), np.arange(len(self.weights) + 1) * len(self.languages))
+        table = pa.table({"ngram": self.spectrum.ngrams, "weights": rows.to_arrow()})
+        spark.createDataFrame(table).write.parquet(str(path / "weights"))
+        model = {"languages": self.languages, "sharpness": self.sharpness}
+        (path / "model.json").write_text(json.dumps(model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
+        """The identifier that `save` wrote to `folder`."""
+        path = StoragePath(spark, folder)
+        model = json.loads((path / "model.json").read_text())
+        table = spark.read.parquet(str(path / "weights")).toArrow().sort_by("ngram")
+        weights = Ragged.from_arrow(table["weights"]).values
+        return cls(
+            spectrum=_Spectrum(table["ngram"].to_numpy()),
+            weights=weights.reshape(table.num_rows, len(model["languages"])),
+            **model,
+        )
+
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = pc.indices_nonzero(pc.match_substring_regex(texts, _LETTER)).to_numpy()

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm.additive_model import AdditiveModel, Boosting
+from scoreflow.llm.additive_model import AdditiveModel, Boosting, Term
 from scoreflow.llm.arrays import Ragged
 from scoreflow.llm.frames import Scratch, bounded_sample, uniform
 from scoreflow.llm.text_features import FEATURES, measure
 from scoreflow.llm.words import map_texts
+from scoreflow.storage import StoragePath
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,27 @@ class QualityClassifier:
             for term in self.model.terms
         }
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the lookup tables to a new `folder`, as JSON that a person can read."""
+        tables = [
+            {"features": names, "edges": edges, "log_odds": log_odds}
+            for names, (edges, log_odds) in self.tables().items()
+        ]
+        model = {"intercept": self.model.intercept, "tables": tables}
+        text = json.dumps(model, indent=1, default=np.ndarray.tolist)
+        (StoragePath(spark, folder) / "model.json").write_text(text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        """The classifier that `save` wrote to `folder`."""
+        model, terms = json.loads((StoragePath(spark, folder) / "model.json").read_text()), []
+        for table in model["tables"]:
+            features = tuple(map(FEATURES.index, table["features"]))
+            term = Term(features, tuple(map(np.array, table["edges"])))
+            term.table[...] = table["log_odds"]
+            terms.append(term)
+        return cls(AdditiveModel(model["intercept"], terms))
+
 
 def _measure_lists(texts: pa.Array) -> pa.Array:
     return Ragged(measure(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES)).to_arrow()

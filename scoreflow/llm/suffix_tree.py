@@ -16,6 +16,7 @@ As each of these is rare, no key of that join is hot.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,14 +26,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.llm.arrays import KeyIndex, Ragged, chain
 from scoreflow.llm.frames import Scratch, lookup_table
 from scoreflow.llm.words import map_texts, text_blocks, word_hashes
 from scoreflow.session import temporary_settings
-from scoreflow.storage import stored
+from scoreflow.storage import StoragePath, stored
 
 WORD_PRIOR = 0.1
 BROADCAST_SHARE = 2e-6
@@ -149,6 +150,22 @@ class SuffixTree:
             ]
             return stored(reduce(DataFrame.union, scores).withColumnRenamed("id", id_column))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the tree's tables to a new `folder`. Its totals come last, and complete it."""
+        path = StoragePath(spark, folder)
+        self.contexts.write.parquet(str(path / "contexts"))
+        self.ngrams.write.parquet(str(path / "ngrams"))
+        totals = {"train_tokens": self.train_tokens, "vocabulary": self.vocabulary}
+        (path / "model.json").write_text(json.dumps(totals))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuffixTree:
+        """The tree that `save` wrote to `folder`. Its tables stay there, and are read when used."""
+        path = StoragePath(spark, folder)
+        totals = json.loads((path / "model.json").read_text())
+        tables = {name: spark.read.parquet(str(path / name)) for name in ("contexts", "ngrams")}
+        return cls(**totals, **tables)
+
     def _score(self, texts: DataFrame, shared: Broadcast, rare: DataFrame) -> DataFrame:
         at_hand = map_texts(
             lambda texts: _score_frequent(texts, *shared.value),
