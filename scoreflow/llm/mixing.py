@@ -28,6 +28,8 @@ _TOLERANCE = 1e-7
 _MAX_EVALUATIONS = 60
 _BUCKETS = 256
 _BUCKET_LEVELS = 3
+# So many rows after a source's cutoff queue up for the gap that it leaves.
+_QUEUE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class Mix:
         """Each row with its `size`, its source's `source_size` and `target`, `rate` and `copies`.
 
         These replace any columns of the same names. `copies` is the rate rounded up or down, such
-        that each source's tokens come as near their target as one more document can bring them.
+        that each source's tokens miss their target by at most half a document, and mostly less.
         Rows that repeat an id, or lack one, are rounded alike only if their texts are equal too
         (with a `size_column`, their sizes).
         """
@@ -137,7 +139,7 @@ class Mix:
 
     def _decide(self, documents: DataFrame) -> DataFrame:
         rated = self._rated(documents.select(F.struct("*").alias("row"), *self._inputs()))
-        rounds_up = (F.col("turn") < F.col("cutoff")) | (F.col("turn") == F.col("last_turn"))
+        rounds_up = (F.col("turn") < F.col("cutoff")) | F.array_contains("late", F.col("turn"))
         copies = F.floor("rate") + F.when(rounds_up, 1).otherwise(0)
         return rated.withColumn("copies", copies.cast("int"))
 
@@ -266,10 +268,10 @@ def _balance(mix: Mix, rows: DataFrame, scratch: Scratch) -> Mix:
 
 
 def _rounding_marks(mix: Mix, rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add each source's `cutoff` and `last_turn`.
+    """Add each source's `cutoff`, and the `late` turns that are rounded up although they miss it.
 
     Rows are rounded up in the order of their turns for as long as they fit into the tokens that
-    the fractions add up to. Of the later ones, that which best fills the rest is rounded up too.
+    the fractions add up to. That leaves a `rest` smaller than one document, for later ones to fill.
 
     No source is sorted as a whole. Its turns are summed by `_BUCKETS`, and only the first bucket
     that does not fit is divided further, until the turns themselves are few.
@@ -296,11 +298,47 @@ def _rounding_marks(mix: Mix, rows: DataFrame, scratch: Scratch) -> DataFrame:
             .drop("size")
         )
     cutoffs = misfits.withColumnRenamed("place", "cutoff")
-    last = (
-        turns.join(cutoffs, "source")
-        .where((turn >= F.col("cutoff")) & (size > 0) & (size < 2 * rest))
-        .groupBy("source")
-        .agg(F.min_by("turn", F.abs(size - rest) + turn).alias("last_turn"))
-    )
-    marked = mix.sources.join(cutoffs.drop("rest"), "source", "left").join(last, "source", "left")
+    may_help = (turn >= F.col("cutoff")) & (size > 0) & (size < 2 * rest)
+    late = _late_turns(turns.join(cutoffs, "source").where(may_help), scratch)
+    marked = mix.sources.join(cutoffs.drop("rest"), "source", "left").join(late, "source", "left")
     return marked.fillna(math.inf, "cutoff")
+
+
+def _late_turns(later: DataFrame, scratch: Scratch) -> DataFrame:
+    """(source, late): those turns of `later` whose sizes come nearest to their source's `rest`.
+
+    Two ways compete: the best single row, and a queue of which each row is taken if it still fits,
+    followed by the best single row for what is then left.
+    """
+    size, rest, turn, queue = map(F.col, ["size", "rest", "turn", "queue"])
+
+    def take_if_fits(state: Column, row: Column) -> Column:
+        left, turns = state["left"] - row["size"], F.array_append(state["turns"], row["turn"])
+        taken = F.struct(left.alias("left"), turns.alias("turns"))
+        return F.when(left >= 0, taken).otherwise(state)
+
+    def way(gap: Column, takes_queue: bool, last: Column) -> Column:
+        fields = F.struct(F.coalesce(F.abs(gap), F.lit(math.inf)), F.lit(takes_queue), last)
+        return fields.cast("struct<gap: double, takes_queue: boolean, last: double>")
+
+    none = F.array().cast("array<double>")
+    start = F.struct(rest, none).cast("struct<left: double, turns: array<double>>")
+    waiting = F.sort_array(F.collect_list(F.struct(turn, size)))
+    queues = scratch.keep(
+        later.where(size <= rest)
+        .withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy(turn)))
+        .where(F.col("place") <= _QUEUE_ROWS)
+        .groupBy("source", rest)
+        .agg(F.aggregate(waiting, start, take_if_fits).alias("queue"))
+        .drop("rest")
+    )
+    is_free = ~F.array_contains(queue["turns"], turn)
+    best = F.least(
+        way(rest - size, False, turn),
+        way(queue["left"], True, F.lit(None)),
+        way(F.when(is_free, queue["left"] - size), True, turn),
+    )
+    ways = later.join(queues, "source", "left").groupBy("source").agg(F.min(best).alias("way"))
+    queued = F.when(F.col("way.takes_queue"), queue["turns"]).otherwise(none)
+    late = F.array_compact(F.array_append(queued, F.col("way.last")))
+    return ways.join(queues, "source", "left").select("source", late.alias("late"))

@@ -70,6 +70,14 @@ def test_targets_are_met_by_texts_without_an_id_or_with_the_same_one(spark, pros
     assert len(totals) == 2 and all(abs(taken - target) <= 3 for target, taken in totals)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    sizes = [500, *[10] * 150]
+    rows = [(1_000 * n + at, str(n), size) for n in range(40) for at, size in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+    mixed = Mix.solve(table, cyclic_weights(table, [1]), budget=0.5, corpus=SIZED).apply(table)
+    assert [taken for _, taken in mixed.groupBy("source").sum("tokens").collect()] == [1_000] * 40
+
+
 def test_an_impossible_mean_is_an_error(table):
     with pytest.raises(ValueError, match="cannot be met"):
         Mix.solve(table, cyclic_weights(table, [1]), means=[(F.col("merit"), 2)], corpus=SIZED)
