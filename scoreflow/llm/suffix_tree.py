@@ -10,8 +10,8 @@ is scored by the longest retained suffix of its history.
 Because of this smoothing, the log-probability of a token is a plain sum: one weight for each
 retained context in its history, and one for each n-gram of such a context and the token. Only
 contexts and n-grams with a fixed share of the corpus are sent to the executors, which bounds their
-number. The rest of the vocabulary and of the n-grams stays a table of any size, and is joined.
-As each of these is rare, no key of that join is hot.
+number. The other contexts, words and n-grams stay tables of any size, and are joined. As each of
+these is rare, no key of that join is hot. The shares decide where work is done, never its result.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreflow.llm.arrays import KeyIndex, Ragged, chain
+from scoreflow.llm.arrays import KeyIndex, Ragged, chain, is_first
 from scoreflow.llm.frames import Scratch, lookup_table
 from scoreflow.llm.words import map_texts, text_blocks, word_hashes
 from scoreflow.session import temporary_settings
@@ -37,11 +37,15 @@ from scoreflow.storage import StoragePath, stored
 
 WORD_PRIOR = 0.1
 BROADCAST_SHARE = 2e-6
-"""An n-gram with this share of the training tokens is looked up without a join."""
+"""A context or n-gram with this share of the training tokens is looked up without a join."""
 
 # Reserved hashes. The end token also stands before the first word of a text.
-_ROOT, _END = 0, 1
+_ROOT, _END, _ANY = 0, 1, 2
 _COUNTING_BLOCK_BYTES = 6 << 20
+_BUCKET_TOKENS = 1 << 19
+# Rare contexts are counted in so many turns, which divides the disk that their shuffle needs.
+_COUNTING_WAVES = 3
+_MAX_FILTER_WORDS = 1 << 21
 _SETTINGS = {
     # A batch's keys are as large as its texts, and a worker holds several copies of both.
     "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
@@ -56,8 +60,9 @@ class Growth:
 
     max_depth: int = 3
     min_share: float = 1e-5
-    """A context must precede this share of the tokens, and at least `min_count` of them."""
+    """Contexts with this share of the tokens are broadcast for counting; the rest are shuffled."""
     min_count: int = 3
+    """A context must precede so many tokens, however large the corpus is."""
     min_divergence: float = 0.002
     """In nats per token. It is estimated by leaving each token out, so chance does not pass."""
     prior: float = 4.0
@@ -77,12 +82,29 @@ class _Table:
         return KeyIndex(self["key"])
 
 
+class _KeyFilter:
+    """A Bloom filter of a table's `key`. It misses none; a fuller one passes more others too."""
+
+    _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+
+    def __init__(self, table: DataFrame):
+        self._words = np.zeros(min(table.count() // 4 + 1, _MAX_FILTER_WORDS), np.int64)
+        word = F.pmod(F.shiftright("key", self._WORD_SHIFT), len(self._words))
+        bits = " | ".join(f"(1L << int((key >> {shift}) & 63))" for shift in self._BIT_SHIFTS)
+        filled = table.groupBy(word).agg(F.expr(f"bit_or({bits})")).toArrow()
+        self._words[filled[0].to_numpy()] = filled[1].to_numpy()
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in self._BIT_SHIFTS))
+        return self._words[(keys >> self._WORD_SHIFT) % len(self._words)] & bits == bits
+
+
 @dataclass(frozen=True)
 class SuffixTree:
     train_tokens: int
     vocabulary: int
     contexts: DataFrame
-    """(key, depth, retained, weight): at most `max_depth / min_share` rows, besides the root."""
+    """(key, depth, n, retained, weight): all retained contexts, and the other frequent ones."""
     ngrams: DataFrame
     """(key, n, is_word, weight): all words, and all that recur after a retained context."""
 
@@ -95,28 +117,41 @@ class SuffixTree:
         spark = documents.sparkSession
         with Scratch(spark) as scratch, temporary_settings(spark, _SETTINGS):
             candidates, tokens = _frequent_contexts(texts, growth, scratch)
-            counts = scratch.keep(_count_followers(texts, candidates))
-            contexts = scratch.keep(_describe_contexts(counts, candidates, tokens, growth))
+            shared, buckets = spark.sparkContext.broadcast(candidates), tokens // _BUCKET_TOKENS + 1
+            counts = scratch.keep(_count_followers(texts, shared, buckets))
+            contexts = scratch.keep(_describe_contexts(counts, candidates, growth))
             counts = counts.where(F.col("word").isNotNull())
+            waves = [
+                scratch.keep(_count_rare_followers(texts, shared, buckets, wave, growth))
+                for wave in range(min(_COUNTING_WAVES, buckets))
+            ]
+            rare = reduce(DataFrame.union, waves)
             words = counts.where("context = 0")
             vocabulary = words.count()
 
             chance = (F.col("n") + WORD_PRIOR) / (tokens + WORD_PRIOR * (vocabulary + 1))
             predictions = words.select("context", "word", chance.alias("chance"))
+            above = predictions.withColumnRenamed("context", "key")
             weight = F.log10(F.col("n") / WORD_PRIOR + 1)
             ngrams = [words.select("word", "n", F.lit(True), weight)]
-            nodes = [spark.range(1).select("id", F.lit(0), F.lit(True), F.lit(0.0))]
-            for depth in range(1, int(candidates["depth"].max()) + 1):
+            nodes = [spark.range(1).select("id", *map(F.lit, [0, tokens, True, 0.0]))]
+            node = ["key", "depth", "total", "retained", "weight"]
+            for depth in range(1, growth.max_depth + 1):
                 level = contexts.where(F.col("depth") == depth)
                 level, predictions = _grow_level(level, counts, predictions, growth, scratch)
-                nodes.append(level.select("key", "depth", "retained", "weight"))
+                others = _grow_rare_level(rare.where(F.col("depth") == depth), above, growth)
+                others = scratch.keep(others)
+                nodes += [level.select(node), others.where("retained AND leads").select(node)]
+                columns = ["key", "word", "n", "retained", "chance", "gain"]
+                above = predictions.select(columns).union(others.select(columns))
                 key = F.col("key").bitwiseXOR(F.col("word"))
-                ngrams.append(predictions.where("retained").select(key, "n", F.lit(False), "gain"))
+                ngrams.append(above.where("retained").select(key, "n", F.lit(False), "gain"))
+            nodes, ngrams = reduce(DataFrame.union, nodes), reduce(DataFrame.union, ngrams)
             return cls(
                 tokens,
                 vocabulary,
-                stored(reduce(DataFrame.union, nodes).toDF("key", "depth", "retained", "weight")),
-                stored(reduce(DataFrame.union, ngrams).toDF("key", "n", "is_word", "weight")),
+                stored(nodes.toDF("key", "depth", "n", "retained", "weight")),
+                stored(ngrams.toDF("key", "n", "is_word", "weight")),
             )
 
     def score(
@@ -138,11 +173,14 @@ class SuffixTree:
         another, which divides the disk that its shuffle needs.
         """
         frequent = F.col("n") >= BROADCAST_SHARE * self.train_tokens
-        tables = _Table(self.contexts.toArrow()), _Table(self.ngrams.where(frequent).toArrow())
+        contexts = self.contexts.where("retained AND depth > 0")
+        depth = contexts.agg(F.max("depth")).first()[0] or 0
+        weights = self.ngrams.union(contexts.select("key", "n", F.lit(False), "weight"))
+        at_hand, rare = weights.where(frequent).drop("n"), weights.where(~frequent).drop("n")
         spark = documents.sparkSession
-        shared = spark.sparkContext.broadcast(tables)
+        shared = spark.sparkContext.broadcast((_Table(at_hand.toArrow()), _KeyFilter(rare), depth))
         texts = documents.select(id_column, text_column).toDF("id", "text")
-        wave, rare = F.pmod(F.xxhash64("id"), waves), self.ngrams.where(~frequent)
+        wave = F.pmod(F.xxhash64("id"), waves)
         with Scratch(spark) as scratch, temporary_settings(spark, _SETTINGS):
             scores = [
                 scratch.keep(self._score(texts.where(wave == number), shared, rare))
@@ -274,29 +312,139 @@ def _frequent_contexts(texts: DataFrame, growth: Growth, scratch: Scratch) -> tu
     return _Table(pa.concat_tables([root, found.sort_by("depth")])), tokens
 
 
-def _count_followers(texts: DataFrame, candidates: _Table) -> DataFrame:
+def _count_buckets(
+    texts: DataFrame,
+    deal: Callable[[np.ndarray], Iterator[tuple[int, np.ndarray, np.ndarray]]],
+    count: Callable[[np.ndarray, int], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
+    """`count` the rows of each depth and bucket, which travel packed.
+
+    For a block of tokens, `deal` gives each depth with the buckets and the matrix of its rows.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"], _COUNTING_BLOCK_BYTES):
+                for depth, bucket, rows in deal(_tokens(block).values):
+                    order = np.argsort(bucket)
+                    starts = np.flatnonzero(is_first(bucket[order]))
+                    parts = [rows[part].tobytes() for part in np.split(order, starts)[1:]]
+                    yield pa.record_batch(
+                        {
+                            "depth": np.full(len(starts), depth),
+                            "bucket": bucket[order[starts]],
+                            "rows": pa.array(parts, pa.binary()),
+                        }
+                    )
+
+    def unpack(bucket: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(bucket["rows"].to_pylist()), np.int64)
+        return pa.concat_tables(map(pa.table, count(values, bucket["depth"][0].as_py())))
+
+    packed = texts.mapInArrow(pack, "depth long, bucket long, rows binary")
+    return packed.groupBy("depth", "bucket").applyInArrow(unpack, schema)
+
+
+def _count_followers(texts: DataFrame, candidates: Broadcast, buckets: int) -> DataFrame:
     """(context, word, n), where `context` is a row of `candidates` and a null word means any.
 
     Smoothing leaves nothing of a count of 1, so below the root these need no row.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
-    def count(tokens: np.ndarray) -> Iterator[dict]:
+    def deal(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         code, words = pd.factorize(tokens)
-        for places, rows in _walk(tokens, shared.value):
+        for depth, (places, rows) in enumerate(_walk(tokens, candidates.value)):
             pairs, n = np.unique(rows << 32 | code[places], return_counts=True)
-            yield {"context": pairs >> 32, "word": words[pairs & 0xFFFFFFFF], "n": n}
-            contexts, n = np.unique(rows, return_counts=True)
-            yield {"context": contexts, "word": pa.nulls(len(n), pa.int64()), "n": n}
+            contexts, totals = np.unique(rows, return_counts=True)
+            context, n = np.append(pairs >> 32, contexts), np.append(n, totals)
+            word = np.append(words[pairs & 0xFFFFFFFF], np.full(len(contexts), _ANY))
+            yield depth, chain(context, word) % buckets, np.column_stack([context << 32 | n, word])
+
+    def count(values: np.ndarray, depth: int) -> Iterator[dict]:
+        context, n, word = values[::2] >> 32, values[::2] & 0xFFFFFFFF, values[1::2]
+        pair = pd.factorize(chain(context, word))[0]
+        n = np.bincount(pair, n).astype(np.int64)
+        needed = (n > 1) | (depth == 0)
+        example = _examples(pair, len(n))[needed]
+        word = pa.array(word[example], mask=word[example] == _ANY)
+        yield {"context": context[example], "word": word, "n": n[needed]}
 
-    counts = _count_blocks(texts, count, "context long, word long, n long")
-    return counts.where("n > 1 OR context = 0")
+    return _count_buckets(texts, deal, count, "context long, word long, n long")
 
 
-def _describe_contexts(
-    counts: DataFrame, candidates: _Table, tokens: int, growth: Growth
+def _count_rare_followers(
+    texts: DataFrame, candidates: Broadcast, buckets: int, wave: int, growth: Growth
 ) -> DataFrame:
-    """The truly frequent contexts, with the `total` of their counts and the `spare` part of it."""
+    """The words that recur after each context that is no candidate, with that context's totals.
+
+    A token is sent once, to the bucket of its shortest such context. All longer ones descend from
+    that, so a bucket holds whole branches of the tree, each with under `min_share` of the tokens.
+    Every bucket belongs to one `wave`.
+    """
+
+    def deal(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        places, keys = np.arange(len(tokens)), np.full(len(tokens), _ROOT)
+        for depth in range(1, growth.max_depth + 1):
+            places, parents, keys = _look_further(tokens, places, keys, depth)
+            is_rare, bucket = candidates.value.index.find(keys) < 0, keys % buckets
+            sent = np.flatnonzero(is_rare & (bucket % _COUNTING_WAVES == wave))
+            steps = [0, *range(depth, growth.max_depth + 1)]
+            history = [tokens.take(places[sent] - step, mode="wrap") for step in steps]
+            yield depth, bucket[sent], np.column_stack([parents[sent], *history])
+            places, keys = places[~is_rare], keys[~is_rare]
+
+    def count(values: np.ndarray, depth: int) -> Iterator[dict]:
+        return _count_branches(values.reshape(-1, growth.max_depth - depth + 3), depth, growth)
+
+    pair = "key long, parent long, depth long, word long, n long"
+    schema = f"{pair}, total long, kinds long, singles long, leads boolean"
+    return _count_buckets(texts, deal, count, schema)
+
+
+def _examples(codes: np.ndarray, kinds: int) -> np.ndarray:
+    """For each code from 0 on, one of its places."""
+    places = np.empty(kinds, np.int64)
+    places[codes] = np.arange(len(codes))
+    return places
+
+
+def _count_branches(rows: np.ndarray, first_depth: int, growth: Growth) -> Iterator[dict]:
+    """Count the `rows` of whole branches, depth by depth. One word of each context `leads`.
+
+    A row holds the key above its branch, a token, and the rest of its history, newest first.
+    A context that no word follows twice predicts exactly as its parent does, and so do all below
+    it. These need no result.
+    """
+    places, keys = np.arange(len(rows)), rows[:, 0]
+    for depth, oldest in enumerate(rows.T[2:], first_depth):
+        parents, words, oldest = keys, rows[places, 1], oldest[places]
+        keys = chain(parents, oldest)
+        context, pair = pd.factorize(keys)[0], pd.factorize(keys ^ words)[0]
+        total, n = np.bincount(context), np.bincount(pair)
+        example = _examples(pair, len(n))
+        singles = np.bincount(context[example[n == 1]], minlength=len(total))
+        example = example[(n > 1) & (total[context[example]] >= growth.min_count)]
+        example = example[np.argsort(context[example])]
+        owner = context[example]
+        kinds = np.bincount(owner, minlength=len(total))
+        yield {
+            "key": keys[example],
+            "parent": parents[example],
+            "depth": np.full(len(example), depth),
+            "word": words[example],
+            "n": n[pair[example]],
+            "total": total[owner],
+            "kinds": kinds[owner],
+            "singles": singles[owner],
+            "leads": is_first(owner),
+        }
+        deeper = (kinds[context] > 0) & (oldest != _END)
+        places, keys = places[deeper], keys[deeper]
+
+
+def _describe_contexts(counts: DataFrame, candidates: _Table, growth: Growth) -> DataFrame:
+    """The candidates to be tested, with the `total` of their counts and the `spare` part of it."""
     tree = lookup_table(
         counts.sparkSession,
         context=np.arange(len(candidates["key"])),
@@ -310,7 +458,7 @@ def _describe_contexts(
         .agg(
             F.max("n").alias("total"), recurring.alias("recurring"), F.count("word").alias("kinds")
         )
-        .where(F.col("total") >= max(growth.min_count, growth.min_share * tokens))
+        .where(F.col("total") >= growth.min_count)
         .withColumn("singles", F.col("total") - F.col("recurring"))
         .withColumn("spare", F.col("kinds") + F.col("singles") + growth.prior)
         .join(tree, "context")
@@ -325,54 +473,84 @@ def _grow_level(
     Returns the contexts with `retained` and their `weight`, and their recurring words with the
     `chance` now in force and with the `gain` that the pair adds to that weight.
     """
-    n, total, spare, inherited = map(F.col, ["n", "total", "spare", "inherited"])
     above = above.select("context", "word", "chance").toDF("parent", "word", "inherited")
     pairs = scratch.keep(
         counts.join(F.broadcast(level.select("context", "parent")), "context")
         .join(above, ["parent", "word"])
         .drop("parent")
     )
-    others = total - 1 + growth.prior
     evidence = (
         pairs.join(F.broadcast(level), "context")
         .groupBy("context")
-        .agg(F.sum(n * F.log(((n - 2) / inherited + spare) / others)).alias("evidence"))
+        .agg(_evidence(growth).alias("evidence"))
     )
-    divergence = F.coalesce("evidence", F.lit(0)) + F.col("singles") * F.log((spare - 1) / others)
-    level = scratch.keep(
-        level.join(evidence, "context", "left")
-        .withColumn("retained", divergence >= growth.min_divergence * total)
-        .withColumn("weight", F.log10(spare / (total + growth.prior)))
+    level = scratch.keep(_judge(level.join(evidence, "context", "left"), growth))
+    return level, _predict(pairs.join(F.broadcast(level), "context"), growth)
+
+
+def _grow_rare_level(pairs: DataFrame, above: DataFrame, growth: Growth) -> DataFrame:
+    """The same for rare contexts, in one table. Each has few words, so these can meet in a task."""
+    above = above.select("key", "word", "chance").toDF("parent", "word", "inherited")
+    pairs = (
+        pairs.join(above, ["parent", "word"])
+        .withColumn("spare", F.col("kinds") + F.col("singles") + growth.prior)
+        .withColumn("evidence", _evidence(growth).over(Window.partitionBy("key")))
     )
+    used_up = ["parent", "kinds", "singles", "spare", "inherited", "evidence"]
+    return _predict(_judge(pairs, growth), growth).drop(*used_up)
+
+
+def _evidence(growth: Growth) -> Column:
+    """Sums up how much better a context predicts its recurring words than its parent does."""
+    n, total, spare, inherited = map(F.col, ["n", "total", "spare", "inherited"])
+    return F.sum(n * F.log(((n - 2) / inherited + spare) / (total - 1 + growth.prior)))
+
+
+def _judge(contexts: DataFrame, growth: Growth) -> DataFrame:
+    total, spare, singles = map(F.col, ["total", "spare", "singles"])
+    others = total - 1 + growth.prior
+    divergence = F.coalesce("evidence", F.lit(0)) + singles * F.log((spare - 1) / others)
+    retained = divergence >= growth.min_divergence * total
+    weight = F.log10(spare / (total + growth.prior))
+    return contexts.withColumns({"retained": retained, "weight": weight})
+
+
+def _predict(pairs: DataFrame, growth: Growth) -> DataFrame:
+    n, total, spare, inherited = map(F.col, ["n", "total", "spare", "inherited"])
     own = (n - 1 + spare * inherited) / (total + growth.prior)
-    predictions = (
-        pairs.join(F.broadcast(level), "context")
-        .withColumn("chance", F.when(F.col("retained"), own).otherwise(inherited))
-        .withColumn("gain", F.log10((n - 1) / (spare * inherited) + 1))
-    )
-    return level, predictions
+    chance = F.when(F.col("retained"), own).otherwise(inherited)
+    return pairs.withColumns({"chance": chance, "gain": F.log10((n - 1) / (spare * inherited) + 1)})
 
 
-def _score_frequent(texts: pa.Array, contexts: _Table, ngrams: _Table) -> pa.StructArray:
-    """Add up the weights that are at hand, and list the keys of the `rare` n-grams."""
+def _score_frequent(
+    texts: pa.Array, weights: _Table, others: _KeyFilter, max_depth: int
+) -> pa.StructArray:
+    """Add up the weights that are at hand, and list the keys that may be among the `rare` ones."""
     tokens = _tokens(texts)
     owners = tokens.owners
     known, base, gain = np.zeros((3, len(tokens)))
-    rare_owners, rare_keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for places, rows in _walk(tokens.values, contexts):
-        retained = contexts["retained"][rows]
-        places, rows = places[retained], rows[retained]
-        owner, keys = owners[places], contexts["key"][rows] ^ tokens.values[places]
-        gain += np.bincount(owner, contexts["weight"][rows], len(tokens))
-
-        found = ngrams.index.find(keys)
-        rare_owners.append(owner[found < 0])
-        rare_keys.append(keys[found < 0])
-        owner, found = owner[found >= 0], found[found >= 0]
-        is_word, weight = ngrams["is_word"][found], ngrams["weight"][found]
-        known += np.bincount(owner, is_word, len(tokens))
-        base += np.bincount(owner, weight * is_word, len(tokens))
-        gain += np.bincount(owner, weight * ~is_word, len(tokens))
+    rare_owners, rare_keys = [], []
+
+    def look_up(places: np.ndarray, keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Marks the keys that the tree may hold."""
+        owner, rows = owners[places], weights.index.find(keys)
+        held = rows >= 0
+        sums += np.bincount(owner[held], weights["weight"][rows[held]], len(tokens))
+        if sums is base:
+            known[:] = np.bincount(owner[held], minlength=len(tokens))
+        rare = np.flatnonzero(~held)
+        rare = rare[others.passes(keys[rare])]
+        rare_owners.append(owner[rare])
+        rare_keys.append(keys[rare])
+        held[rare] = True
+        return held
+
+    places, keys = np.arange(len(owners)), np.full(len(owners), _ROOT)
+    look_up(places, tokens.values, base)
+    for depth in range(1, max_depth + 1):
+        places, _, keys = _look_further(tokens.values, places, keys, depth)
+        held = look_up(places, keys, gain)
+        look_up(places[held], keys[held] ^ tokens.values[places[held]], gain)
 
     owner = np.concatenate(rare_owners)
     order = np.argsort(owner, kind="stable")

@@ -36,7 +36,7 @@ class PlainTree:
 
     def is_retained(self, context):
         counts = self.counts[context]
-        if counts.total() < max(self.growth.min_count, self.growth.min_share * self.tokens):
+        if counts.total() < self.growth.min_count:
             return False
         gain = 0
         for token, n in counts.items():
@@ -86,6 +86,21 @@ def test_scores_equal_the_plain_tree(spark, texts, monkeypatch, growth, broadcas
     assert all(row.score > row.base_score for row in found[10:60])
 
 
+def test_a_passage_is_learnt_however_small_its_share(spark, texts, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 0.02)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TOKENS", 500, raising=False)
+    monkeypatch.setattr(suffix_tree, "_MAX_FILTER_WORDS", 2, raising=False)
+    passages = ["one two three four", "five two three six"]
+    training, growth = [*texts, *passages * 3], Growth(min_share=0.05)
+    tree, plain = SuffixTree.fit(documents(spark, training), growth), PlainTree(training, growth)
+    assert plain.is_retained(("one",)) and plain.is_retained(("one", "two", "three"))
+
+    scored = [*passages, "one two three six", *texts[:20]]
+    found = sorted(tree.score(documents(spark, scored)).collect())
+    assert found == [(at, *plain.score(text)) for at, text in enumerate(scored)]
+    assert found[0].score > found[2].score
+
+
 def test_the_model_is_a_distribution_with_as_much_memory_as_it_needs(texts):
     plain = PlainTree(texts, Growth())
     assert all(map(plain.is_retained, [("new",), ("a", "x"), ("p", "q", "r")]))
