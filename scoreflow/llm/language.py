@@ -7,6 +7,9 @@ kernel ridge regression is solved in the span of a few landmark texts (the Nystr
 A text's margins are its kernel values with the landmarks times the fitted coefficients. The kernel
 is a product of presence matrices, so the landmarks' matrix is multiplied by the coefficients once,
 and a batch of texts is then scored by a single product with its own presence matrix.
+
+Margins only rank the learnt languages. Whether a text is in any of them shows in the share of its
+n-grams that the landmarks hold too.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ UNDETERMINED = "und"
 ORDER = 4
 MAX_LANGUAGES = 512
 MAX_MODEL_BYTES = 256 << 20
+MIN_FAMILIARITY = 0.5
+"""A text in a language has this part of the share of known n-grams that is usual for it."""
 
 _LETTER = r"\p{L}"
 _LETTERS_OR_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -51,6 +56,18 @@ class _Spectrum:
     def _index(self) -> KeyIndex:
         return KeyIndex(self.ngrams)
 
+    def known_shares(self, texts: pa.Array) -> np.ndarray:
+        """How much of each text's run of longest n-grams is known, whatever its length.
+
+        `ORDER` known ones are added, so that a few letters do not speak against a text.
+        """
+        text = _spaced_words(texts)
+        bytes_left = np.repeat(text.offsets[1:], text.lengths) - np.arange(len(text.values))
+        longest = Ragged(byte_windows(text.values, f">u{ORDER}").astype(np.int64), text.offsets)
+        longest = longest.where(bytes_left >= ORDER)
+        known = longest.sums(self._index.find(longest.values) >= 0)
+        return (known + ORDER) / (longest.lengths + ORDER)
+
     def multiply(self, texts: pa.Array, rows_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The texts' normalised presence matrix times a matrix that has a row for each n-gram."""
         present = distinct_ngrams(texts)
@@ -79,6 +96,8 @@ class LanguageIdentifier:
     weights: np.ndarray
     """For each n-gram and language, the sum of the coefficients of the landmarks that hold it."""
     sharpness: float
+    usual_shares: list[float] | None = None
+    """For each language, the median share of known n-grams in a landmark that is left out."""
 
     @classmethod
     def fit(
@@ -111,11 +130,12 @@ class LanguageIdentifier:
             if len(languages) > min(MAX_LANGUAGES, landmarks, max_training_rows):
                 raise ValueError(f"there are too many languages: {len(languages)} or more")
             if not languages:
-                return cls([], _Spectrum(np.empty(0, np.int64)), np.empty((0, 0)), 1.0)
+                return cls([], _Spectrum(np.empty(0, np.int64)), np.empty((0, 0)), 1.0, [])
             chosen = F.broadcast(_even_sample(draws, sizes, max_training_rows // len(sizes)))
             sample = labelled.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
             sample = scratch.keep(sample)
-            held = distinct_ngrams(_choose_landmarks(sample, landmarks // len(sizes)))
+            marks = _choose_landmarks(sample, landmarks // len(sizes))
+            held = distinct_ngrams(marks["text"].combine_chunks())
             spectrum = _Spectrum(np.unique(held.values))
             if len(spectrum.ngrams) * max(8 * len(languages), len(held) // 8) > MAX_MODEL_BYTES:
                 raise ValueError("the model would be too large to send out; use fewer landmarks")
@@ -130,7 +150,10 @@ class LanguageIdentifier:
         for landmark, row in enumerate(coefficients):
             weights[held[landmark]] += row / np.sqrt(len(held[landmark]))
         errors = [((_softmax(s * left_out) - (targets > 0)) ** 2).sum() for s in _SHARPNESSES]
-        return cls(languages, spectrum, weights, float(_SHARPNESSES[np.argmin(errors)]))
+        in_others = _Spectrum(spectrum.ngrams[np.bincount(held.values) > 1])
+        shares = in_others.known_shares(marks["text"].combine_chunks())
+        usual = [float(np.median(shares[marks["lang"].to_numpy() == name])) for name in languages]
+        return cls(languages, spectrum, weights, float(_SHARPNESSES[np.argmin(errors)]), usual)
 
     def identify(self, text: Column | str) -> Column:
         """A struct of each whole text's likeliest `language` and its probability, `score`.
@@ -143,13 +166,23 @@ class LanguageIdentifier:
             lambda texts: shared.value._identify(texts), text, "language string, score double"
         )
 
+    def recognises(self, text: Column | str, min_score: float = 0.0) -> Column:
+        """Whether each whole text is in a learnt language, identified with at least `min_score`.
+
+        It must have `MIN_FAMILIARITY` with that language, which a close relative may have too.
+        """
+        if self.usual_shares is None:
+            raise ValueError("this identifier was saved without its usual shares; fit it again")
+        shared = SparkSession.active().sparkContext.broadcast(self)
+        return map_texts(lambda texts: shared.value._recognises(texts, min_score), text, "boolean")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the identifier to a new `folder`. Its description comes last, and completes it."""
         path = StoragePath(spark, folder)
         rows = Ragged(self.weights.ravel(), np.arange(len(self.weights) + 1) * len(self.languages))
         table = pa.table({"ngram": self.spectrum.ngrams, "weights": rows.to_arrow()})
         spark.createDataFrame(table).write.parquet(str(path / "weights"))
-        model = {"languages": self.languages, "sharpness": self.sharpness}
+        model = {name: getattr(self, name) for name in ("languages", "sharpness", "usual_shares")}
         (path / "model.json").write_text(json.dumps(model))
 
     @classmethod
@@ -175,17 +208,28 @@ class LanguageIdentifier:
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, score], ["language", "score"])
 
+    def _recognises(self, texts: pa.Array, min_score: float) -> pa.Array:
+        language, score = self._identify(texts).flatten()
+        usual = dict(zip(self.languages, self.usual_shares))
+        least = MIN_FAMILIARITY * np.array([usual.get(name, 0.0) for name in language.to_pylist()])
+        identified = (score.to_numpy() > 0) & (score.to_numpy() >= min_score)
+        return pa.array(identified & (self.spectrum.known_shares(texts) >= least))
 
-def distinct_ngrams(texts: pa.Array) -> Ragged:
-    """Each text's distinct n-grams of 1 to `ORDER` bytes, each packed into an integer.
 
-    Case is folded, and words are set between single spaces, which are no n-gram by themselves.
-    """
+def _spaced_words(texts: pa.Array) -> Ragged:
     text = utf8_bytes(pc.binary_join_element_wise("", fold_case(texts), " "))
     data = translate(text.values, _LETTERS_OR_SPACE)
     keep = is_first(data) | (data != 32)
     keep[text.offsets[:-1]] = True
-    text = Ragged(data, text.offsets).where(keep)
+    return Ragged(data, text.offsets).where(keep)
+
+
+def distinct_ngrams(texts: pa.Array) -> Ragged:
+    """Each text's distinct n-grams of 1 to `ORDER` bytes, each packed into an integer.
+
+    Case is folded, and words are set between single spaces, which are no n-gram by themselves.
+    """
+    text = _spaced_words(texts)
 
     # Only the longest n-grams are sorted; those that run over the end of a text are cut short.
     longest = byte_windows(text.values, f">u{ORDER}").astype(f"u{ORDER}")
@@ -216,10 +260,10 @@ def _even_sample(draws: DataFrame, sizes: dict[str, int], quota: int) -> DataFra
     return _first_of_each_language(drawn.where("draw < share"), quota).drop("share")
 
 
-def _choose_landmarks(sample: DataFrame, quota: int) -> pa.Array:
+def _choose_landmarks(sample: DataFrame, quota: int) -> pa.Table:
     bulk = F.greatest(F.octet_length("text"), F.lit(_HANDY_LANDMARK_BYTES))
     chosen = _first_of_each_language(sample, quota, bulk).toArrow()
-    return chosen.sort_by("draw")["text"].combine_chunks()
+    return chosen.sort_by("draw")
 
 
 def _holders(held: Ragged) -> np.ndarray:

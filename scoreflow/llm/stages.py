@@ -38,8 +38,9 @@ def record_size() -> Column:
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the texts that are in a language learnt from the documents' own `lang` labels.
 
-    Texts that are null, have no letter or resemble no such language go. A document's own label,
-    null or wrong, does not matter. If no document has a label, none can be judged and all stay.
+    Texts go that are null, have no letter, are a tie between all languages, or have under half the
+    share of known n-grams that is usual in their likeliest one. A document's own label, null or
+    wrong, does not matter. If no document has a label, none can be judged and all stay.
     """
     ship_library(spark)
     identifier = LanguageIdentifier.fit(documents)
@@ -47,7 +48,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
         return documents
     guess = 1 / len(identifier.languages)
     least = guess + MIN_LANGUAGE_EVIDENCE * (1 - guess)
-    return documents.where(identifier.identify("text")["score"] >= least)
+    return documents.where(identifier.recognises("text", least))
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
+import base64
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from scoreflow.llm.language import ORDER, LanguageIdentifier, distinct_ngrams
+from scoreflow.llm.stages import keep_known_languages
 from tests.llm.corpora import SYLLABLES, documents, with_clashes
 
 LABELLED = "text string, lang string"
@@ -65,6 +68,21 @@ def test_held_out_and_odd_texts_under_a_dominant_language(spark, prose):
     assert foreign == ("aa", pytest.approx(1 / 3)) and long.language == "bb"
 
 
+def test_texts_in_unlearnt_languages_are_dropped(spark, prose):
+    clean = [(prose.text(prose.randint(20, 80), name), name) for name in [*SYLLABLES] * 40]
+    clean += [(prose.text(words, name), None) for name in SYLLABLES for words in (3, 30, 5_000)]
+    # Made up for this test: Finnish, Indonesian and Polish sentences, random letters and base64.
+    foreign = [
+        "Eilen illalla kävelimme järven rannalla ja katselimme kuinka aurinko laski.",
+        "Kemarin sore kami berjalan di tepi danau dan melihat matahari terbenam.",
+        "Wczoraj wieczorem spacerowaliśmy nad jeziorem i patrzyliśmy na zachód słońca.",
+        "".join(prose.choices(string.ascii_lowercase + "    ", k=500)),
+        base64.b64encode(prose.randbytes(300)).decode(),
+    ]
+    table = spark.createDataFrame([*clean, *((text, None) for text in foreign)], LABELLED)
+    assert set(keep_known_languages(spark, table, "").collect()) == set(clean)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     identifier = LanguageIdentifier.fit(spark.createDataFrame([], LABELLED))
     assert identify(spark, identifier, ["words"]) == [("und", 0)]
