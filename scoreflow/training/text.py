@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import product
 from statistics import mean
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.text import tokens
 from scoreflow.models.term_table import INTERCEPT_TERM
-from scoreflow.models.text import TERM_COUNTS, TOKENS, linear_text_model, tokenizer
+from scoreflow.models.text import (
+    TERM_COUNTS,
+    TOKENS,
+    linear_text_model,
+    softmax_classifier,
+    tokenizer,
+)
 from scoreflow.partitioning import MAX_BROADCAST_ROWS
-from scoreflow.session import cached, submit
+from scoreflow.session import cached
 from scoreflow.storage import stored
 from scoreflow.training import EVERY_TERM, UNTIL_CONVERGED
-from scoreflow.training.examples import declare_classes
+from scoreflow.training.presence import PresenceTable, Trial
+
+
+class FitSummary(NamedTuple):
+    """The course of a fit, under the names that MLlib's summaries use."""
+
+    totalIterations: int
+    objectiveHistory: list[float]
+
+
+class FittedRegression(LogisticRegressionModel):
+    """MLlib's model with the `summary` of the fit that made it. It is saved as the stock class."""
+
+    summary: FitSummary | None = None
 
 
 @dataclass(frozen=True)
@@ -44,7 +63,18 @@ class TextRegression:
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Learn `label` from the texts of `examples`."""
         features = self._features(examples)
-        return PipelineModel([*features.stages, self._fit_weights(features.transform(examples))])
+        with self._table(features, examples.withColumn("fold", F.lit(0))) as table:
+            weights, intercepts, losses = table.fit(self.penalty, self.tolerance)
+        model = softmax_classifier(weights.T, intercepts, FittedRegression)
+        model._set(
+            family="multinomial",
+            regParam=self.penalty,
+            standardization=False,
+            maxIter=UNTIL_CONVERGED,
+            tol=self.tolerance,
+        )
+        model.summary = FitSummary(len(losses) - 1, losses)
+        return PipelineModel([*features.stages, model])
 
     def cross_validate(
         self, examples: DataFrame, penalties: Sequence[float], parallel_fits: int = 8
@@ -56,21 +86,12 @@ class TextRegression:
         nothing, because a token that only the held-out fold has keeps a weight of zero.
         """
         spark = examples.sparkSession
-        features = self._features(examples).transform(examples).select(TERM_COUNTS, "label", "fold")
-
-        def n_correct(penalty: float, fold: int) -> int:
-            held_out = F.col("fold") == fold
-            model = replace(self, penalty=penalty)._fit_weights(features.where(~held_out))
-            scored = model.transform(features.where(held_out))
-            return scored.agg(F.count_if(F.col("prediction") == F.col("label"))).first()[0]
-
-        with cached(features), ThreadPoolExecutor(parallel_fits) as pool:
-            sizes = dict(features.groupBy("fold").count().collect())
+        with self._table(self._features(examples), examples) as table:
+            sizes = table.fold_sizes
             if len(sizes) < 2:
                 raise ValueError("cross-validation needs examples in at least two folds")
-            trials = list(product(penalties, sorted(sizes)))
-            fits = [submit(pool, spark, n_correct, *trial) for trial in trials]
-            hits = {trial: fit.result() for trial, fit in zip(trials, fits)}
+            trials = [Trial(penalty, fold) for penalty in penalties for fold in sorted(sizes)]
+            hits = table.count_correct(trials, self.tolerance, parallel_fits)
 
         # Exact fractions, so that the order of a floating-point sum cannot break a tie.
         means = {p: mean(Fraction(hits[p, fold], sizes[fold]) for fold in sizes) for p in penalties}
@@ -98,17 +119,14 @@ class TextRegression:
             columns = HashingTF(numFeatures=self.n_features, **presence)
         return Pipeline(stages=[tokenizer(self.text_column), columns]).fit(examples)
 
-    def _fit_weights(self, features: DataFrame) -> LogisticRegressionModel:
-        # Standardising would all but lift the penalty from rare words, which then overfit.
-        regression = LogisticRegression(
-            featuresCol=TERM_COUNTS,
-            family="multinomial",
-            regParam=self.penalty,
-            standardization=False,
-            maxIter=UNTIL_CONVERGED,
-            tol=self.tolerance,
-        )
-        return regression.fit(declare_classes(features, self.n_classes))
+    @contextmanager
+    def _table(self, features: PipelineModel, examples: DataFrame) -> Iterator[PresenceTable]:
+        vectors = features.transform(examples)
+        # Read from the JVM's array, which spares a copy of the vocabulary in Python.
+        n_columns = self.n_features or len(features.stages[-1]._java_obj.vocabulary())
+        columns = F.unwrap_udt(TERM_COUNTS)["indices"].alias("columns")
+        with cached(vectors.select(columns, "label", "fold")) as rows:
+            yield PresenceTable(rows, n_columns, self.n_classes)
 
 
 def fit_naive_bayes(
