@@ -94,10 +94,19 @@ def shard_documents(
         return _take_slots(rows, stored(_number_slots(planner.fill(nodes, loads))))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write sharded documents as Parquet: a folder per shard, with its files in slot order."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def lay_out(sharded: DataFrame) -> DataFrame:
+    """Move sharded documents into their order: shard after shard, and in each slot after slot."""
+    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write sharded documents as Parquet: a folder per shard, with its files in slot order.
+
+    Returns them as read from there, so that a filter on `shard` opens only that shard's files.
+    """
+    lay_out(sharded).write.partitionBy("shard").parquet(path)
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    return written.select(*map(column, sharded.columns))
 
 
 def _nodes(rows: DataFrame) -> DataFrame:

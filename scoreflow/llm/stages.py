@@ -14,7 +14,7 @@ from scoreflow.llm.frames import ship_library
 from scoreflow.llm.jaccard import drop_near_duplicates
 from scoreflow.llm.language import LanguageIdentifier
 from scoreflow.llm.mixing import Mix, cyclic_weights
-from scoreflow.llm.sharding import equal_text_links, shard_documents
+from scoreflow.llm.sharding import equal_text_links, lay_out, shard_documents
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 40
@@ -77,9 +77,9 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def assign_shards(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Add a `shard` of `SHARDS` and a `slot` to every row, replacing columns of those names.
+    """Move every row to its `shard` of `SHARDS` and its `slot` there, and add these two columns.
 
-    Shards are about equal in bytes. As far as that allows, equal texts stay together, and so do a
-    few rows that have the same id or none.
+    They replace any of the same names. Shards are about equal in bytes. As far as that allows,
+    equal texts stay together, and so do a few rows that have the same id or none.
     """
-    return shard_documents(documents, equal_text_links(documents), SHARDS, record_size())
+    return lay_out(shard_documents(documents, equal_text_links(documents), SHARDS, record_size()))

@@ -149,6 +149,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, prose, tmp_path):
     assert {row.shard for row in rows} == set(range(40))
 
 
+def test_the_last_stage_lays_the_corpus_out_in_shards(spark, prose, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    table = spark.createDataFrame([(at, prose.text(30), "aa", "a") for at in range(200)], DOCUMENTS)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    places = corpus_pipeline.STAGES[0][1](spark, table, "").select("shard", "slot").collect()
+    assert places == sorted(places)
+
+    corpus, slots = corpus_pipeline.run(spark, str(tmp_path)), defaultdict(list)
+    assert corpus.columns == [*table.columns, "shard", "slot"]
+    for file in sorted(corpus.inputFiles()):
+        slots[file.split("/")[-2]] += pq.read_table(file)["slot"].to_pylist()
+    sizes = Counter(place.shard for place in places)
+    assert slots == {f"shard={at}": list(range(sizes[at])) for at in range(40)}
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_accepts_no_documents_and_a_single_long_one(spark, prose, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
