@@ -64,3 +64,12 @@ def test_the_fits_of_a_cross_validation_share_their_passes(spark, passes):
     alone = TextRegression("clean_text", 3, 0.01).fit(examples.where("fold != 1"))
     hits = alone.transform(examples.where("fold = 1")).where("prediction = label").count()
     assert report.where("penalty = 0.01 AND fold = 1").first().accuracy == hits / 100
+
+
+def test_words_of_a_single_text_get_weights_without_travelling_in_every_pass(spark, passes):
+    examples = comments(spark, 3_000)
+    *_, model = TextRegression("clean_text", 3).fit(examples).stages
+    words = {word for row in examples.collect() for word in row.clean_text.split()}
+    assert model.numFeatures == len(words) == 60 + 1_480
+    assert np.abs(model.coefficientMatrix.toArray()).max(axis=0).min() > 0
+    assert set(passes) == {3 * (60 + 1) + 1}
