@@ -1,6 +1,7 @@
 """The text regression finds MLlib's optimum, in few passes that send little to the driver."""
 
 import random
+import shutil
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
 from scoreflow.models.text import TERM_COUNTS
+from scoreflow.plans import training
 from scoreflow.training.presence import PresenceTable
 from scoreflow.training.text import TextRegression
 
@@ -73,3 +75,12 @@ def test_words_of_a_single_text_get_weights_without_travelling_in_every_pass(spa
     assert model.numFeatures == len(words) == 60 + 1_480
     assert np.abs(model.coefficientMatrix.toArray()).max(axis=0).min() > 0
     assert set(passes) == {3 * (60 + 1) + 1}
+
+
+def test_retraining_sends_only_the_recurring_words_in_its_passes(spark, handmade, tmp_path, passes):
+    data, name = tmp_path / "data", "labeled_comments.parquet"
+    shutil.copytree(handmade.folder, data, ignore=shutil.ignore_patterns(name))
+    comments(spark, 3_000).write.parquet(str(data / name))
+    winner = training.retrain_promote_serve(spark, str(data)).where("serving").first()
+    assert (winner.role, winner.n_served) == ("candidate", len(handmade.predicted()))
+    assert 0 < max(passes) <= 3 * (60 + 1) + 1
