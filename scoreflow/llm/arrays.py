@@ -29,6 +29,11 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(first * GOLDEN.view(np.int64) + second)
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Deal hashes evenly into `buckets` by their high bits, which is faster than dividing."""
+    return (hashes >> 42 & 0x3FFFFF) * buckets >> 22
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several lists begins when they lie end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -47,6 +52,11 @@ def is_first(ordered: np.ndarray) -> np.ndarray:
     return first
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of numbers from 0 up. NumPy sorts those under 2**16 in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 class KeyIndex:
     """A hash table from distinct integers to their positions."""
 
@@ -58,6 +68,29 @@ class KeyIndex:
         return self._index.get_indexer(keys)
 
 
+class HashIndex:
+    """A `KeyIndex` for keys that are hashes. It finds most of them by their low bits alone."""
+
+    _SHARED = -2
+
+    def __init__(self, keys: np.ndarray):
+        self._slots = np.full(8 << len(keys).bit_length(), -1, np.int32)
+        slots, places = keys & len(self._slots) - 1, np.arange(len(keys))
+        self._slots[slots] = places
+        self._slots[slots[self._slots[slots] != places]] = self._SHARED
+        crowded = np.flatnonzero(self._slots[slots] == self._SHARED)
+        self._crowded, self._crowded_places = KeyIndex(keys[crowded]), np.append(crowded, -1)
+        self._keys = np.append(keys, [0, 0])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        places = self._slots.take(keys & len(self._slots) - 1).astype(np.int64)
+        unsure = np.flatnonzero(places == self._SHARED)
+        places = (places + 1) * (self._keys.take(places) == keys) - 1
+        places[unsure] = self._crowded_places[self._crowded.find(keys[unsure])]
+        return places
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Lists of different lengths: list `i` is `values[offsets[i]:offsets[i + 1]]`."""

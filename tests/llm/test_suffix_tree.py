@@ -119,3 +119,32 @@ def test_long_texts_odd_ids_and_empty_tables(spark):
     assert tree.score(documents(spark, [])).isEmpty()
     ignorant = SuffixTree.fit(documents(spark, []))
     assert ignorant.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0, 0)]
+
+
+def with_shuffled_rows(spark, action):
+    """The result of `action`, and the number of rows that its jobs wrote to shuffles."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "counted")
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counted"))
+    stages, store = {at for job in jobs for at in job.stageIds}, context._jsc.sc().statusStore()
+    return result, sum(store.lastStageAttempt(at).shuffleWriteRecords() for at in stages)
+
+
+def test_rare_keys_are_shuffled_in_packets_and_not_as_rows(spark, texts, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 1.0)
+    tree, plain = SuffixTree.fit(documents(spark, texts)), PlainTree(texts, Growth())
+    found, rows = with_shuffled_rows(spark, lambda: tree.score(documents(spark, texts * 8)))
+    expected = list(map(plain.score, texts)) * 8
+    assert sorted(found.collect()) == [(at, *scores) for at, scores in enumerate(expected)]
+    assert 0 < rows < sum(tokens for tokens, *_ in expected) / 10
+
+
+def test_a_saved_tree_with_other_keys_is_refused(spark, tmp_path):
+    (tmp_path / "model.json").write_text('{"train_tokens": 1, "vocabulary": 1}')
+    with pytest.raises(ValueError, match="fit it again"):
+        SuffixTree.load(spark, str(tmp_path))
