@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Generator
+from collections.abc import Callable, Generator
 
 import numpy as np
 
@@ -17,24 +17,24 @@ _FLAT = 1e-8
 _SHORTEST_STEP = 1e-10
 
 
-def minimise(point: np.ndarray, tolerance: float) -> Search:
+def minimise(point: np.ndarray, tolerance: float, dot: Callable = np.vdot) -> Search:
     """Descend a smooth convex loss from `point`.
 
     As in MLlib, the search ends when the gradient, or the gain of the last `_PATIENCE` steps, is at
-    most `tolerance` times the loss.
+    most `tolerance` times the loss. Points need not be arrays, if `dot` is their inner product.
     """
     loss, gradient = yield point
     losses, history = [loss], deque(maxlen=_MEMORY)
-    while np.linalg.norm(gradient) > max(tolerance * loss, _FLAT):
-        step = -_newton_step(gradient, history)
+    while dot(gradient, gradient) > max(tolerance * loss, _FLAT) ** 2:
+        step = -_newton_step(gradient, history, dot)
         new_loss, new_gradient = yield point + step
-        while not new_loss <= loss + _SUFFICIENT_DECREASE * np.vdot(gradient, step):
+        while not new_loss <= loss + _SUFFICIENT_DECREASE * dot(gradient, step):
             step /= 4
-            if not np.abs(step).max() > _SHORTEST_STEP:
+            if not dot(step, step) > _SHORTEST_STEP**2:
                 return point, losses
             new_loss, new_gradient = yield point + step
         change = new_gradient - gradient
-        if (curvature := np.vdot(step, change)) > 0:
+        if (curvature := dot(step, change)) > 0:
             history.append((step, change, curvature))
         point, loss, gradient = point + step, new_loss, new_gradient
         losses.append(loss)
@@ -43,15 +43,15 @@ def minimise(point: np.ndarray, tolerance: float) -> Search:
     return point, losses
 
 
-def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _newton_step(gradient: np.ndarray, history: deque, dot: Callable) -> np.ndarray:
     """`gradient` times the inverse Hessian, as far as the recent steps reveal that."""
     result, shares = gradient.copy(), []
     for step, change, curvature in reversed(history):
-        shares.append(np.vdot(step, result) / curvature)
+        shares.append(dot(step, result) / curvature)
         result -= shares[-1] * change
     if history:
         _, change, curvature = history[-1]
-        result *= curvature / np.vdot(change, change)
+        result *= curvature / dot(change, change)
     for step, change, curvature in history:
-        result += (shares.pop() - np.vdot(change, result) / curvature) * step
+        result += (shares.pop() - dot(change, result) / curvature) * step
     return result

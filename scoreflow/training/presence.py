@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 
 from scoreflow.training import softmax_loss
 from scoreflow.training.lbfgs import minimise
-from scoreflow.training.softmax_loss import RowBatch
+from scoreflow.training.softmax_loss import RowBatch, column_scales
 
 # Executors need not have this library installed.
 cloudpickle.register_pickle_by_value(softmax_loss)
 
 # A gradient is summed in slices of so many numbers, so that no task gathers all of it.
 _SLICE = 1 << 14
-# About the second derivative of a row's loss by one of its margins.
-_CURVATURE = 0.25
 
 
 class Trial(NamedTuple):
@@ -39,18 +37,36 @@ class Trial(NamedTuple):
     held_out: int | None = None
 
 
+def count_classes(rows: DataFrame, n_classes: int) -> dict[int, np.ndarray]:
+    """For each `fold`, how many rows have each `label`."""
+    sizes: dict[int, np.ndarray] = {}
+    for fold, label, n in rows.groupBy("fold", "label").count().collect():
+        if fold is None or label not in range(n_classes):
+            raise ValueError(f"every example needs a fold and a label below {n_classes}")
+        sizes.setdefault(fold, np.zeros(n_classes))[int(label)] = n
+    if not sizes:
+        raise ValueError("a regression needs at least one example")
+    return sizes
+
+
+def prior(class_sizes: np.ndarray) -> np.ndarray:
+    """The intercepts from which a fit starts."""
+    return np.log1p(class_sizes) - np.log1p(class_sizes).mean()
+
+
+def min_shared_count(penalties: Sequence[float]) -> int:
+    """Without a penalty, a row's own weights have no best value, so all count as shared."""
+    if min(penalties) < 0:
+        raise ValueError("a penalty must not be negative")
+    return 2 if min(penalties) > 0 else 1
+
+
 class PresenceTable:
     """Fits models to cached `rows` of distinct `columns`, a `label` and an integer `fold`."""
 
     def __init__(self, rows: DataFrame, n_columns: int, n_classes: int):
         self._rows, self._n_classes = rows, n_classes
-        self._class_sizes: dict[int, np.ndarray] = {}
-        for fold, label, n in rows.groupBy("fold", "label").count().collect():
-            if fold is None or label not in range(n_classes):
-                raise ValueError(f"every example needs a fold and a label below {n_classes}")
-            self._class_sizes.setdefault(fold, np.zeros(n_classes))[int(label)] = n
-        if not self._class_sizes:
-            raise ValueError("a regression needs at least one example")
+        self._class_sizes = count_classes(rows, n_classes)
         self.fold_sizes = {fold: int(sizes.sum()) for fold, sizes in self._class_sizes.items()}
 
         counts = rows.select(F.explode("columns").alias("column"), "fold").groupBy("column", "fold")
@@ -98,10 +114,7 @@ class PresenceTable:
         return dict(chain.from_iterable(run(trials[at : at + parallel_fits]) for at in starts))
 
     def _shared_columns(self, penalties: Sequence[float]) -> _SharedColumns:
-        """Without a penalty, a row's own weights have no best value, so all count as shared."""
-        if min(penalties) < 0:
-            raise ValueError("a penalty must not be negative")
-        counts = self._counts.where("total > 1") if min(penalties) > 0 else self._counts
+        counts = self._counts.where(F.col("total") >= min_shared_count(penalties))
         return _SharedColumns(counts.drop("total").toArrow(), self._n_columns)
 
     def _descend(
@@ -190,10 +203,9 @@ class _Problem:
         sizes = sum(sizes for fold, sizes in class_sizes.items() if fold != trial.held_out)
         self._trial, self._n_rows = trial, sizes.sum()
         self._means = shared.counts(trial.held_out) / self._n_rows
-        variances = np.maximum(self._means * (1 - self._means), 1 / self._n_rows)
-        self._scales = np.sqrt(np.append(variances + trial.penalty / _CURVATURE, 1))
+        self._scales = np.append(column_scales(self._means, self._n_rows, trial.penalty), 1)
         self.start = np.zeros((len(sizes), len(self._scales)))
-        self.start[:, -1] = np.log1p(sizes) - np.log1p(sizes).mean()
+        self.start[:, -1] = prior(sizes)
 
     def weights(self, point: np.ndarray) -> np.ndarray:
         weights = point / self._scales

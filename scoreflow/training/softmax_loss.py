@@ -11,6 +11,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# About the second derivative of a row's loss by one of its margins.
+_CURVATURE = 0.25
+
+
+def column_scales(means: np.ndarray, n_rows: float, penalty: float) -> np.ndarray:
+    """The factors on the weights of columns with these `means` that even out their curvature."""
+    return np.sqrt(np.maximum(means * (1 - means), 1 / n_rows) + penalty / _CURVATURE)
+
 
 class RowBatch:
     """Rows of `columns`, `label` and `fold`; `places` gives each shared column's place, or -1."""

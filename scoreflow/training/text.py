@@ -9,27 +9,30 @@ from fractions import Fraction
 from statistics import mean
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.text import tokens
-from scoreflow.models.term_table import INTERCEPT_TERM
+from scoreflow.models.term_table import INTERCEPT_TERM, TermTableModel
 from scoreflow.models.text import (
     TERM_COUNTS,
     TOKENS,
     linear_text_model,
     softmax_classifier,
+    term_counter,
     tokenizer,
 )
-from scoreflow.partitioning import MAX_BROADCAST_ROWS
+from scoreflow.partitioning import MAX_BROADCAST_ROWS, fetch_if_small
 from scoreflow.session import cached
 from scoreflow.storage import stored
-from scoreflow.training import EVERY_TERM, UNTIL_CONVERGED
+from scoreflow.training import UNTIL_CONVERGED
 from scoreflow.training.presence import PresenceTable, Trial
+from scoreflow.training.spread import SpreadTable
 
 
 class FitSummary(NamedTuple):
@@ -49,9 +52,12 @@ class FittedRegression(LogisticRegressionModel):
 class TextRegression:
     """A multinomial logistic regression on the presence of tokens, with an L2 `penalty`.
 
-    Every token gets a column of its own. For a vocabulary too large for one vector of weights,
-    give `n_features`, and tokens are hashed into so many columns. A fit ends when the loss changes
-    by less than `tolerance`.
+    Every token gets a column of its own, unless tokens are hashed into `n_features` columns. A fit
+    ends when the loss changes by less than `tolerance`.
+
+    Two limits say where the weights of the tokens live, and have no bearing on their values. A fit
+    with more than `max_driver_weights` keeps them on the executors. A model with more than
+    `max_broadcast_terms` keeps them in a table that is joined, in place of MLlib's stock stages.
     """
 
     text_column: str
@@ -59,22 +65,20 @@ class TextRegression:
     penalty: float = 0.003
     n_features: int | None = None
     tolerance: float = 1e-4
+    max_driver_weights: int = MAX_BROADCAST_ROWS
+    max_broadcast_terms: int = MAX_BROADCAST_ROWS
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Learn `label` from the texts of `examples`."""
-        features = self._features(examples)
-        with self._table(features, examples.withColumn("fold", F.lit(0))) as table:
+        vectoriser = self._vectoriser(examples)
+        with self._table(vectoriser, examples.withColumn("fold", F.lit(0))) as table:
             weights, intercepts, losses = table.fit(self.penalty, self.tolerance)
-        model = softmax_classifier(weights.T, intercepts, FittedRegression)
-        model._set(
-            family="multinomial",
-            regParam=self.penalty,
-            standardization=False,
-            maxIter=UNTIL_CONVERGED,
-            tol=self.tolerance,
-        )
-        model.summary = FitSummary(len(losses) - 1, losses)
-        return PipelineModel([*features.stages, model])
+        if vectoriser is None:
+            stages = self._stages_from_table(weights, intercepts)
+        else:
+            stages = [vectoriser, self._classifier(weights.T, intercepts)]
+        stages[-1].summary = FitSummary(len(losses) - 1, losses)
+        return PipelineModel([tokenizer(self.text_column), *stages])
 
     def cross_validate(
         self, examples: DataFrame, penalties: Sequence[float], parallel_fits: int = 8
@@ -86,7 +90,7 @@ class TextRegression:
         nothing, because a token that only the held-out fold has keeps a weight of zero.
         """
         spark = examples.sparkSession
-        with self._table(self._features(examples), examples) as table:
+        with self._table(self._vectoriser(examples), examples) as table:
             sizes = table.fold_sizes
             if len(sizes) < 2:
                 raise ValueError("cross-validation needs examples in at least two folds")
@@ -111,23 +115,56 @@ class TextRegression:
         frame = spark.createDataFrame(pa.Table.from_pylist(report))
         return replace(self, penalty=best), frame.withColumn("fold", F.col("fold").cast("int"))
 
-    def _features(self, examples: DataFrame) -> PipelineModel:
-        presence = {"inputCol": TOKENS, "outputCol": TERM_COUNTS, "binary": True}
-        if self.n_features is None:
-            columns = CountVectorizer(vocabSize=EVERY_TERM, **presence)
-        else:
-            columns = HashingTF(numFeatures=self.n_features, **presence)
-        return Pipeline(stages=[tokenizer(self.text_column), columns]).fit(examples)
+    def _vectoriser(self, examples: DataFrame) -> Transformer | None:
+        """The stage that gives tokens their columns, or None if the driver cannot hold them all."""
+        if self.n_features is not None:
+            presence = {"inputCol": TOKENS, "outputCol": TERM_COUNTS, "binary": True}
+            return HashingTF(numFeatures=self.n_features, **presence)
+        found = examples.select(F.explode(tokens(self.text_column)).alias("term"))
+        with cached(found.groupBy("term").count()) as counts:
+            vocabulary = fetch_if_small(counts, self.max_driver_weights // self.n_classes)
+        if vocabulary is None:
+            return None
+        terms = vocabulary.sort_by([("count", "descending"), ("term", "ascending")])["term"]
+        return term_counter(examples.sparkSession, terms.to_pylist()).setBinary(True)
 
     @contextmanager
-    def _table(self, features: PipelineModel, examples: DataFrame) -> Iterator[PresenceTable]:
-        vectors = features.transform(examples)
+    def _table(
+        self, vectoriser: Transformer | None, examples: DataFrame
+    ) -> Iterator[PresenceTable | SpreadTable]:
+        if vectoriser is None:
+            terms = F.array_distinct(tokens(self.text_column)).alias("terms")
+            yield SpreadTable(examples.select(terms, "label", "fold"), self.n_classes)
+            return
+        vectors = vectoriser.transform(tokenizer(self.text_column).transform(examples))
         # Read from the JVM's array, which spares a copy of the vocabulary in Python.
-        n_columns = self.n_features or len(features.stages[-1]._java_obj.vocabulary())
+        n_columns = self.n_features or len(vectoriser._java_obj.vocabulary())
         columns = F.unwrap_udt(TERM_COUNTS)["indices"].alias("columns")
         with cached(vectors.select(columns, "label", "fold")) as rows:
             yield PresenceTable(rows, n_columns, self.n_classes)
 
+    def _stages_from_table(self, weights: DataFrame, intercepts: np.ndarray) -> list[Transformer]:
+        """The stages that score tokens by a table of each `term` and its `weights`."""
+        spark = weights.sparkSession
+        classes = [F.col("weights")[i].alias(f"class_{i}") for i in range(self.n_classes)]
+        table = fetch_if_small(weights.select("term", *classes), self.max_broadcast_terms)
+        if table is None:
+            intercept = spark.range(1).select(F.lit(INTERCEPT_TERM), F.lit(intercepts.tolist()))
+            by_term = weights.union(intercept).select("term", *classes)
+            return [TermTableModel(by_term, inputCol=self.text_column, binary=True)]
+        terms, *by_class = table.sort_by("term").columns
+        vectoriser = term_counter(spark, terms.to_pylist()).setBinary(True)
+        return [vectoriser, self._classifier(np.column_stack(by_class), intercepts)]
+
+    def _classifier(self, weights: np.ndarray, intercepts: np.ndarray) -> FittedRegression:
+        return softmax_classifier(weights, intercepts, FittedRegression)._set(
+            family="multinomial",
+            regParam=self.penalty,
+            standardization=False,
+            maxIter=UNTIL_CONVERGED,
+            tol=self.tolerance,
+        )
+
 
 def fit_naive_bayes(
     examples: DataFrame,
