@@ -3,6 +3,7 @@ from functools import cache
 from math import log, log10
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from scoreflow.llm import suffix_tree
 from scoreflow.llm.suffix_tree import Growth, SuffixTree
@@ -121,6 +122,16 @@ def test_long_texts_odd_ids_and_empty_tables(spark):
     assert ignorant.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0, 0)]
 
 
+def rows_written(store, stage):
+    """A long session forgets skipped stages, which write nothing, before any that has just run."""
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+            raise
+        return 0
+
+
 def with_shuffled_rows(spark, action):
     """The result of `action`, and the number of rows that its jobs wrote to shuffles."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
@@ -132,7 +143,7 @@ def with_shuffled_rows(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counted"))
     stages, store = {at for job in jobs for at in job.stageIds}, context._jsc.sc().statusStore()
-    return result, sum(store.lastStageAttempt(at).shuffleWriteRecords() for at in stages)
+    return result, sum(rows_written(store, at) for at in stages)
 
 
 def test_rare_keys_are_shuffled_in_packets_and_not_as_rows(spark, texts, monkeypatch):
