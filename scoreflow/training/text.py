@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.text import tokens
-from scoreflow.models.term_table import INTERCEPT_TERM, TermTableModel
+from scoreflow.models.common_terms import CommonTermsModel
+from scoreflow.models.term_table import INTERCEPT_TERM
 from scoreflow.models.text import (
     TERM_COUNTS,
     TOKENS,
@@ -57,7 +58,8 @@ class TextRegression:
 
     Two limits say where the weights of the tokens live, and have no bearing on their values. A fit
     with more than `max_driver_weights` keeps them on the executors. A model with more than
-    `max_broadcast_terms` keeps them in a table that is joined, in place of MLlib's stock stages.
+    `max_broadcast_terms` keeps them in a table in place of MLlib's stock stages, and joins it to
+    the tokens that make up no more than one in so many of those learnt from.
     """
 
     text_column: str
@@ -70,13 +72,14 @@ class TextRegression:
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Learn `label` from the texts of `examples`."""
-        vectoriser = self._vectoriser(examples)
-        with self._table(vectoriser, examples.withColumn("fold", F.lit(0))) as table:
-            weights, intercepts, losses = table.fit(self.penalty, self.tolerance)
-        if vectoriser is None:
-            stages = self._stages_from_table(weights, intercepts)
-        else:
-            stages = [vectoriser, self._classifier(weights.T, intercepts)]
+        with cached(self._term_counts(examples)) as counts:
+            vectoriser = self._vectoriser(counts)
+            with self._table(vectoriser, examples.withColumn("fold", F.lit(0))) as table:
+                weights, intercepts, losses = table.fit(self.penalty, self.tolerance)
+            if vectoriser is None:
+                stages = self._stages_from_table(weights, intercepts, counts)
+            else:
+                stages = [vectoriser, self._classifier(weights.T, intercepts)]
         stages[-1].summary = FitSummary(len(losses) - 1, losses)
         return PipelineModel([tokenizer(self.text_column), *stages])
 
@@ -90,7 +93,9 @@ class TextRegression:
         nothing, because a token that only the held-out fold has keeps a weight of zero.
         """
         spark = examples.sparkSession
-        with self._table(self._vectoriser(examples), examples) as table:
+        with cached(self._term_counts(examples)) as counts:
+            vectoriser = self._vectoriser(counts)
+        with self._table(vectoriser, examples) as table:
             sizes = table.fold_sizes
             if len(sizes) < 2:
                 raise ValueError("cross-validation needs examples in at least two folds")
@@ -115,18 +120,20 @@ class TextRegression:
         frame = spark.createDataFrame(pa.Table.from_pylist(report))
         return replace(self, penalty=best), frame.withColumn("fold", F.col("fold").cast("int"))
 
-    def _vectoriser(self, examples: DataFrame) -> Transformer | None:
+    def _term_counts(self, examples: DataFrame) -> DataFrame:
+        found = examples.select(F.explode(tokens(self.text_column)).alias("term"))
+        return found.groupBy("term").count()
+
+    def _vectoriser(self, counts: DataFrame) -> Transformer | None:
         """The stage that gives tokens their columns, or None if the driver cannot hold them all."""
         if self.n_features is not None:
             presence = {"inputCol": TOKENS, "outputCol": TERM_COUNTS, "binary": True}
             return HashingTF(numFeatures=self.n_features, **presence)
-        found = examples.select(F.explode(tokens(self.text_column)).alias("term"))
-        with cached(found.groupBy("term").count()) as counts:
-            vocabulary = fetch_if_small(counts, self.max_driver_weights // self.n_classes)
+        vocabulary = fetch_if_small(counts, self.max_driver_weights // self.n_classes)
         if vocabulary is None:
             return None
         terms = vocabulary.sort_by([("count", "descending"), ("term", "ascending")])["term"]
-        return term_counter(examples.sparkSession, terms.to_pylist()).setBinary(True)
+        return term_counter(counts.sparkSession, terms.to_pylist()).setBinary(True)
 
     @contextmanager
     def _table(
@@ -143,15 +150,22 @@ class TextRegression:
         with cached(vectors.select(columns, "label", "fold")) as rows:
             yield PresenceTable(rows, n_columns, self.n_classes)
 
-    def _stages_from_table(self, weights: DataFrame, intercepts: np.ndarray) -> list[Transformer]:
+    def _stages_from_table(
+        self, weights: DataFrame, intercepts: np.ndarray, counts: DataFrame
+    ) -> list[Transformer]:
         """The stages that score tokens by a table of each `term` and its `weights`."""
         spark = weights.sparkSession
         classes = [F.col("weights")[i].alias(f"class_{i}") for i in range(self.n_classes)]
         table = fetch_if_small(weights.select("term", *classes), self.max_broadcast_terms)
         if table is None:
-            intercept = spark.range(1).select(F.lit(INTERCEPT_TERM), F.lit(intercepts.tolist()))
-            by_term = weights.union(intercept).select("term", *classes)
-            return [TermTableModel(by_term, inputCol=self.text_column, binary=True)]
+            # Fewer than `max_broadcast_terms` terms can each have so large a share of the tokens.
+            share = F.col("count") / counts.agg(F.sum("count")).first()[0]
+            common = (share * self.max_broadcast_terms > 1).alias("common")
+            marked = weights.join(counts, "term").select("term", "weights", common)
+            row = INTERCEPT_TERM, intercepts.tolist(), True
+            intercept = spark.range(1).select(*map(F.lit, row))
+            by_term = marked.union(intercept).select("term", *classes, "common")
+            return [CommonTermsModel(by_term, inputCol=self.text_column, binary=True)]
         terms, *by_class = table.sort_by("term").columns
         vectoriser = term_counter(spark, terms.to_pylist()).setBinary(True)
         return [vectoriser, self._classifier(np.column_stack(by_class), intercepts)]
